@@ -2,7 +2,11 @@ import os
 
 import pytest
 
+from tests.awkward_tables import write_awkward_tables
+from weirline.operators import count_windows
+from weirline.plans import blocks, lookup
 from weirline.session import build_session
+from weirline.streaming.replay import MIN_BATCHES
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +30,34 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_tables(data_root) -> str:
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def tiny_blocks(monkeypatch):
+    """Treat a key of a few dozen rows as heavy, so that small tables take the paths of huge ones."""
+    monkeypatch.setattr(blocks, "SAMPLE_RATE", 1.0)
+    monkeypatch.setattr(blocks, "SAMPLES_PER_BLOCK", 2)
+    monkeypatch.setattr(count_windows, "CHUNK_ROWS", 10)
+
+
+@pytest.fixture
+def no_broadcasts(monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
+
+
+@pytest.fixture
+def three_batches(spark):
+    """Replay streams in three parts, stopping and restarting the job between them."""
+    spark.conf.set(MIN_BATCHES, "3")
+    yield
+    spark.conf.unset(MIN_BATCHES)

@@ -50,7 +50,8 @@ def _summarize(updates: Iterator[tuple]) -> Summary:
 def _resume(state: Blend | None, summary: Summary) -> Blend:
     first_of_stretch, salaries, endings = summary
     first_employee, blended = state or (first_of_stretch, salaries[0])
-    return first_employee, endings[reduce(halfway, salaries, blended)]
+    blended = reduce(halfway, salaries, blended)
+    return first_employee, endings[blended] if len(salaries) == _STEPS_TO_FORGET else blended
 
 
 BLENDING = KeyedProcess(

@@ -11,7 +11,7 @@ from weirline.operators.running import Total, row_count, running
 
 ROW_NO = "_row_no"
 
-_CHUNK_ROWS = 8192
+CHUNK_ROWS = 8192
 
 
 @dataclass(frozen=True)
@@ -82,8 +82,8 @@ def over_recent_rows(
     Each key is evaluated in chunks, and every chunk is lent the ``reach`` rows before it.
     """
     numbered = running(rows, keys, order, **{ROW_NO: row_count()})
-    home = floor_div(F.col(ROW_NO), _CHUNK_ROWS)
-    chunks = F.sequence(home, floor_div(F.col(ROW_NO) + reach, _CHUNK_ROWS))
+    home = floor_div(F.col(ROW_NO), CHUNK_ROWS)
+    chunks = F.sequence(home, floor_div(F.col(ROW_NO) + reach, CHUNK_ROWS))
     return (
         numbered.withColumn("_chunk", F.explode(chunks))
         .withColumns(columns(Window.partitionBy(*keys, "_chunk").orderBy(ROW_NO)))
