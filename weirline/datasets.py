@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weirline.storage import Location
 
 # Parquet is split at row groups, so files smaller than this per core leave cores without a task.
-_BYTES_TO_OCCUPY_A_CORE = 16 << 20
+_BYTES_TO_OCCUPY_A_CORE = 3 << 20
 
 
 @dataclass(frozen=True)

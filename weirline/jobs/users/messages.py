@@ -57,7 +57,7 @@ def publish_users(
 def publish_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all accounts, and show each message with what a reader decodes from it."""
     outbox = scratch_folder(spark, "user-outbox")
-    publish_users(USER_ACCOUNTS.load(spark, data_dir), outbox)
+    publish_users(USER_ACCOUNTS.load(spark, data_dir, spread=True), outbox)
     published, user = parse_json_object(read_table(spark, outbox), "value")
     return published.select(
         user["id"].integer().alias("user_id"),

@@ -2,15 +2,20 @@
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import datetime, timezone
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from weirline.session import shuffle_partitions
+
 _ROWS_PER_BATCH = 10_000
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def map_rows(
@@ -45,8 +50,10 @@ def map_sorted_groups(
             for result in transform(key, group):
                 yield *key, *result
 
+    # The number of tasks is fixed, as merging them by size would underrate the cost of Python.
+    tasks = shuffle_partitions(rows.sparkSession)
     return map_rows(
-        arranged.repartition(*keys).sortWithinPartitions(*keys, *order),
+        arranged.repartition(tasks, *keys).sortWithinPartitions(*keys, *order),
         each_group,
         StructType([*arranged.schema[: len(keys)], *schema]),
     )
@@ -59,9 +66,12 @@ def _to_tuples(batches: Iterator[pa.RecordBatch], names: Sequence[str]) -> Itera
 
 
 def _to_values(column: pa.Array) -> list:
+    """Common types go by way of NumPy, which is many times faster than ``to_pylist``."""
     is_number = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
     if pa.types.is_string(column.type) or (is_number and not column.null_count):
         return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_timestamp(column.type) and column.type.tz and not column.null_count:
+        return [_EPOCH + span for span in (column.to_numpy() - np.datetime64(0, "us")).tolist()]
     return column.to_pylist()
 
 

@@ -27,8 +27,9 @@ _BLOCKS_PER_TASK = 4
 
 
 class _Cuts(NamedTuple):
-    positions: Column
-    number: int
+    """The positions at which blocks begin, in order and as JSON, and the keys that they cut."""
+
+    positions: list[str]
     key_hashes: list[int]
 
 
@@ -40,10 +41,13 @@ def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """
     position = _position(rows, keys, order)
     cuts = _find_cuts(rows, position)
-    if not cuts.number:
+    if not cuts.positions:
         return rows.withColumn(BLOCK, F.lit(0))
     is_heavy = _key_hash(keys).isin(cuts.key_hashes)
-    return rows.withColumn(BLOCK, F.when(is_heavy, _cuts_reached(cuts, position) + 1).otherwise(0))
+    searched = _count_cuts_reached(rows.withColumn("_position", F.when(is_heavy, position)), cuts)
+    block = F.when(F.isnull("_position"), 0).otherwise(F.col("_reached") + 1)
+    # A filter on the block would be rewritten with the whole search inlined; a generator stops it.
+    return searched.select(*rows.columns, F.explode(F.array(block)).alias(BLOCK))
 
 
 def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -79,25 +83,21 @@ def _find_cuts(rows: DataFrame, position: Column) -> _Cuts:
         block_start = F.get("sample", index - SAMPLES_PER_BLOCK)
         return (index % SAMPLES_PER_BLOCK == 0) & (block_start["_key"] == candidate["_key"])
 
-    text, number, key_hashes = (
-        sample.select(F.filter("sample", closes_block).alias("cuts"))
-        .select(F.to_json("cuts"), F.size("cuts"), F.array_distinct("cuts._key"))
-        .first()
-    )
-    cuts = F.from_json(F.lit(text), ArrayType(positions.schema[0].dataType))
-    return _Cuts(F.sort_array(cuts), number, key_hashes)
-
+    cuts = sample.select(F.filter("sample", closes_block).alias("cuts"))
+    as_json = F.transform("cuts", lambda cut: F.to_json(cut))
+    return _Cuts(*cuts.select(as_json, F.array_distinct("cuts._key")).first())
 
-def _cuts_reached(cuts: _Cuts, position: Column) -> Column:
-    """The number of cuts at or before ``position``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(cuts.number.bit_length()))])
 
-    def search(target: Column) -> Column:
-        def advance(reached: Column, stride: Column) -> Column:
-            ahead = reached + stride
-            return F.when(F.get(cuts.positions, ahead - 1) <= target, ahead).otherwise(reached)
+def _count_cuts_reached(rows: DataFrame, cuts: _Cuts) -> DataFrame:
+    """Add ``_reached``, the number of cuts at or before ``_position``.
 
-        return F.aggregate(strides, F.lit(0), advance)
-
-    # Passing the position as a lambda argument builds it once per row, not once per step.
-    return F.transform(F.array(position), search)[0]
+    This is a binary search with one projection per step, so that it stays in generated code.
+    """
+    layout = ArrayType(rows.schema["_position"].dataType)
+    reached = F.lit(0)
+    for bit in reversed(range(len(cuts.positions).bit_length())):
+        midpoints = ",".join(cuts.positions[(1 << bit) - 1 :: 2 << bit])
+        midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), layout), reached)
+        goes_right = F.when(midpoint <= F.col("_position"), 1).otherwise(0)
+        rows, reached = rows.withColumn("_reached", reached * 2 + goes_right), F.col("_reached")
+    return rows
