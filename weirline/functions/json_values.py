@@ -1,18 +1,24 @@
-"""Strict, typed access to JSON messages through Spark's variant type.
+"""Strict, typed reading of JSON messages with Spark's own parser.
 
-``from_json`` converts between types and accepts more than JSON allows. Here a value counts only if
-it has the very type asked for, so ``"12"`` and ``12.0`` are not integers.
+Left to itself, ``from_json`` turns any value into a string, accepts more than JSON allows, and
+ignores whatever follows the first value. Here a message must be valid UTF-8 holding exactly one
+JSON value, and a member counts only if it has the very type asked for: ``"12"`` and ``12.0`` are
+not integers, and ``12`` is not a string.
 """
 
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.binary import strict_text
 
+IS_OBJECT = "is_object"
+
 # The first three letters of each variant type name, with the JSON kind that it stands for.
-_KINDS = {
+_VARIANT_KINDS = {
     "OBJ": "object",
     "ARR": "array",
     "STR": "string",
@@ -22,86 +28,125 @@ _KINDS = {
     "BOO": "boolean",
     "VOI": "null",
 }
+# The characters with which each JSON kind but numbers begins.
+_OPENINGS = {
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
+# Strings are first read as variants, which remember the type that the value had.
+_READ_AS = {"string": "variant", "array<string>": "array<variant>"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_flawed",
+}
 
 
-@dataclass(frozen=True, eq=False)
-class Json:
-    """A place in a parsed document, such as ``message["tags"]["host_ip"]``.
+class Member(NamedTuple):
+    """A dotted path of plain names, such as ``tags.host_ip``, and the Spark type expected there.
 
-    Each accessor gives null where the place is absent or holds another type.
+    The type is a number type, ``string``, ``array<string>``, ``variant`` or a map of variants.
     """
 
-    document: Column
-    path: str = "$"
+    path: str
+    type: str
+
+
+def decode_members(rows: DataFrame, source: str, members: Mapping[str, Member]) -> DataFrame:
+    """Add ``IS_OBJECT`` and one column per member of the JSON object in the bytes of ``source``.
+
+    A member is null where it is absent or of another type. Each row is parsed once, and members
+    that are not asked for are skipped.
+    """
+    # JSON allows a member name to repeat. With this setting the last one counts.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    data = F.col(source)
+    text = F.when(_opening(data) == "{", F.concat(F.lit('{"all":'), _sealed(data), F.lit("}")))
+    layout = _layout([*members.values(), Member("_seal", "bigint")])
+    parsed = F.from_json(text, f"all array<{layout}>, _flawed string", _STRICT)
+    # The parser flags wrong types and broken syntax alike, so flagged rows are looked at again.
+    is_valid = F.isnull("_parsed._flawed") | F.try_parse_json(text).isNotNull()
+    is_object = F.get("_parsed.all", 1)["_seal"].eqNullSafe(F.xxhash64(data)) & is_valid
+    values = (_typed(F.col(f"_content.{path}"), kind) for path, kind in members.values())
+    decoded = F.struct(F.isnotnull("_content"), *values)
+    return (
+        rows.withColumn("_parsed", parsed)
+        .withColumn("_content", F.explode(F.array(F.when(is_object, F.get("_parsed.all", 0)))))
+        # Filters are not pushed below a generator, so they cannot repeat any of this work.
+        .select(*rows.columns, F.inline(F.array(decoded)).alias(IS_OBJECT, *members))
+    )
+
+
+def json_kind(data: Column) -> Column:
+    """One of object, array, string, number, boolean and null; null if the bytes are not JSON."""
+    opening, sealed = _opening(data), _sealed(data)
+    # Skipping through an object is twice as fast as building a variant of it.
+    after_object = F.get(F.from_json(sealed, "array<struct<_seal bigint>>", _STRICT), 1)["_seal"]
+    after_other = F.try_variant_get(F.try_parse_json(sealed), "$[1]._seal", "bigint")
+    seal = F.when(opening == "{", after_object).otherwise(after_other)
+    kind = F.coalesce(_look_up(_OPENINGS, opening), F.lit("number"))
+    return F.when(seal == F.xxhash64(data), kind)
+
+
+def member_names(data: Column) -> Column:
+    """The distinct member names of a JSON object, in code point order."""
+    return F.sort_array(F.array_distinct(F.json_object_keys(data.cast("string"))))
 
-    def __getitem__(self, step: str | int) -> "Json":
-        suffix = f"[{step}]" if isinstance(step, int) else f'["{step}"]'
-        return Json(self.document, self.path + suffix)
 
-    def _as(self, data_type: str) -> Column:
-        return F.try_variant_get(self.document, self.path, data_type)
+def variant_kind(value: Column) -> Column:
+    """One of object, array, string, number, boolean and null."""
+    return _look_up(_VARIANT_KINDS, _variant_type(value))
 
-    def _type(self) -> Column:
-        return F.substring(F.schema_of_variant(self._as("variant")), 1, 3)
 
-    def is_readable(self) -> Column:
-        """Whether the document as a whole was accepted by the parser."""
-        return self.document.isNotNull()
+def variant_integer(value: Column) -> Column:
+    """The value if it is a 64-bit number without fraction or exponent, otherwise null."""
+    return F.when(_variant_type(value) == "BIG", value.cast("bigint"))
 
-    def kind(self) -> Column:
-        """One of object, array, string, number, boolean and null."""
-        kinds = F.create_map(*(F.lit(text) for pair in _KINDS.items() for text in pair))
-        return F.try_element_at(kinds, self._type())
 
-    def string(self) -> Column:
-        return F.when(self._type() == "STR", self._as("string"))
+def _variant_string(value: Column) -> Column:
+    return F.when(_variant_type(value) == "STR", value.cast("string"))
 
-    def boolean(self) -> Column:
-        return F.when(self._type() == "BOO", self._as("boolean"))
 
-    def integer(self, data_type: str = "bigint") -> Column:
-        """A number without fraction or exponent that fits ``data_type``."""
-        return F.when(self._type() == "BIG", self._as(data_type))
+def _variant_type(value: Column) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, 3)
 
-    def number(self) -> Column:
-        return F.when(self._type().isin("BIG", "DEC", "DOU"), self._as("double"))
 
-    def members(self) -> Column:
-        """An object as a map from names to variants; wrap those in ``Json`` to read them."""
-        return self._as("map<string, variant>")
+def _typed(value: Column, data_type: str) -> Column:
+    if data_type == "array<string>":
+        return F.transform(value, _variant_string)
+    return _variant_string(value) if data_type == "string" else value
 
-    def strings(self) -> Column:
-        """A list, with null in place of each element that is not a string."""
-        return F.transform(self._as("array<variant>"), lambda element: Json(element).string())
 
+def _layout(members: Iterable[Member]) -> str:
+    """The struct type that has all the members, nested as their paths say."""
+    fields, nested = {}, defaultdict(list)
+    for path, data_type in members:
+        name, _, rest = path.partition(".")
+        if rest:
+            nested[name].append(Member(rest, data_type))
+        else:
+            fields[name] = _READ_AS.get(data_type, data_type)
+    fields |= {name: _layout(inner) for name, inner in nested.items()}
+    return f"struct<{', '.join(f'{name} {data_type}' for name, data_type in fields.items())}>"
 
-def parse_json(rows: DataFrame, source: str) -> tuple[DataFrame, Json]:
-    """Parse the bytes in ``source`` once per row; give the rows and the root of each document.
 
-    A document is readable if it is valid UTF-8 holding exactly one JSON value.
+def _sealed(data: Column) -> Column:
+    """The text in a list that ends with its hash.
+
+    Anything after the text's first value either breaks the list or displaces the hash.
     """
-    return _parse(rows, strict_text(F.col(source)), f"_{source}_json")
+    seal = F.xxhash64(data).cast("string")
+    return F.concat(F.lit("["), strict_text(data), F.lit(',{"_seal":'), seal, F.lit("}]"))
 
 
-def parse_json_object(rows: DataFrame, source: str) -> tuple[DataFrame, Json]:
-    """Like ``parse_json``, but only an object is readable."""
-    text = strict_text(F.col(source))
-    opens_object = F.ltrim(F.col(source).cast("string"), F.lit(" \t\r\n")).startswith("{")
-    return _parse(rows, F.when(opens_object, text), f"_{source}_json")
+def _opening(data: Column) -> Column:
+    return F.substring(F.ltrim(data.cast("string"), F.lit(" \t\r\n")), 1, 1)
 
 
-def _parse(rows: DataFrame, text: Column, name: str) -> tuple[DataFrame, Json]:
-    # JSON allows a member name to repeat. With this setting the last one counts.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser ignores whatever follows the first value. Inside a list that ends with the
-    # text's own hash, anything extra either breaks the list or displaces the hash.
-    seal = F.xxhash64("_text")
-    listed = F.concat(F.lit("["), "_text", F.lit(","), seal.cast("string"), F.lit("]"))
-    is_sealed = F.try_variant_get("_listed", "$[1]", "bigint") == seal
-    parsed = (
-        rows.withColumn("_text", text)
-        .withColumn("_listed", F.try_parse_json(listed))
-        # Filters are not pushed below a generator, so they cannot repeat the parse.
-        .select(*rows.columns, F.explode(F.array(F.when(is_sealed, F.col("_listed")))).alias(name))
-    )
-    return parsed, Json(F.col(name), "$[0]")
+def _look_up(table: Mapping[str, str], key: Column) -> Column:
+    entries = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
+    return F.try_element_at(entries, key)

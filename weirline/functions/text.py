@@ -12,23 +12,21 @@ def ascii_words(text: Column | str) -> Column:
 def word_tokens(text: Column) -> Column:
     """Lower-case the text and cut it at each run of non-word characters.
 
-    Unlike ``ascii_words`` this keeps the empty token before a leading separator.
+    Unlike ``ascii_words`` this gives an empty token for an empty text, and one before a separator
+    that precedes the first word.
     """
-    return _split_without_empty_tail(F.lower(text), r"\W", r"\W+")
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\w+|\A(?=\z|\W++\w)"), 0)
 
 
 def whitespace_tokens(text: Column) -> Column:
-    """Cut the text at every single ASCII white-space character, keeping case and punctuation."""
-    return _split_without_empty_tail(text, r"\s", r"\s")
+    """Cut the text at every single ASCII white-space character, keeping case and punctuation.
 
-
-def _split_without_empty_tail(text: Column, separator: str, cut: str) -> Column:
-    """Split so that an empty text has one empty token and a text of separators has none."""
-    # The look-behind tries each run of separators once, which keeps long runs linear.
-    trimmed = F.regexp_replace(text, rf"(?<!{separator}){separator}++\z", "")
-    return F.when(~text.rlike(rf"\A{separator}++\z"), F.split(trimmed, cut)).otherwise(F.array())
+    Empty tokens at the end are dropped, but an empty text has one.
+    """
+    trimmed = F.rtrim(text, F.lit(" \t\n\v\f\r"))
+    return F.when((trimmed != "") | (text == ""), F.split(trimmed, r"\s")).otherwise(F.array())
 
 
 def labelled(label: Column | str, value: Column | str) -> Column:
     """The text ``label : value``."""
-    return F.format_string("%s : %s", label, value)
+    return F.concat_ws(" : ", label, value)

@@ -10,13 +10,13 @@ from weirline.functions.nulls import all_present
 from weirline.jobs.edits.measures import edit_count, net_bytes
 from weirline.operators.routing import union_all
 from weirline.sinks.files import write_records
-from weirline.sinks.table import Table, read_table
+from weirline.sinks.table import read_table
 from weirline.sources.files import read_files
 from weirline.storage import scratch_folder
 from weirline.streaming.fan_out import fan_out
+from weirline.streaming.history import keep_first_arrivals
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Run
-from weirline.streaming.stateful import first_arrivals
 
 _EXPORT_FORMATS = ("csv", "json")
 _UNKNOWN = "unknown"
@@ -95,11 +95,8 @@ def side_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pass_first_deliveries(edits: DataFrame, target: str, run: Run) -> StreamingQuery:
     """Append only the first delivery of each revision; edits without a revision all pass."""
-    columns = ["seq", "revision_id", "ts", "received_at", "editor", "byte_diff"]
-    unmatched = F.when(F.isnull("revision_id"), F.col("seq")).alias("unmatched")
-    firsts = first_arrivals(edits.select(*columns, unmatched), ["revision_id", "unmatched"], ["seq"])
-    passed = firsts.select(*columns)
-    return run.into(passed, Table.create(edits.sparkSession, target, passed.schema), mode="update")
+    deliveries = edits.select("seq", "revision_id", "ts", "received_at", "editor", "byte_diff")
+    return keep_first_arrivals(deliveries, target, run, "revision_id", ["seq"])
 
 
 def first_delivery_of_edits(spark: SparkSession, data_dir: str) -> DataFrame:

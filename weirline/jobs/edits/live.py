@@ -11,9 +11,9 @@ from weirline.functions.clock import DAY, HOUR, SECOND, utc_date
 from weirline.jobs.edits.measures import byte_change, edit_count, net_bytes
 from weirline.operators.windows import TimeWindows, aggregate_windows
 from weirline.sinks.console import console_if
-from weirline.sinks.table import DELETED, Table, read_table
+from weirline.sinks.table import Table, read_table
 from weirline.storage import scratch_folder
-from weirline.streaming.incremental import continue_sessions
+from weirline.streaming.history import keep_sessions, keep_window_sums
 from weirline.streaming.replay import replay, stream_table
 from weirline.streaming.run import Batch, Run
 from weirline.streaming.stateful import aggregate_by_wall_clock
@@ -34,40 +34,37 @@ def total_bytes_per_editor(
     echo: bool = False,
 ) -> StreamingQuery:
     """Keep a table of the net bytes that each editor changes per window of arrival time."""
-    totals = aggregate_windows(
-        edits, ["editor"], "received_at", TimeWindows(size), net_bytes(), max_delay=max_delay
-    ).select("window_start", "window_end", "editor", "net_bytes")
-    return run.upsert(totals, target, ["window_start", "editor"], *console_if(echo))
+    return keep_window_sums(
+        edits.select("editor", "received_at", "byte_diff"),
+        target,
+        run,
+        ["editor"],
+        "received_at",
+        TimeWindows(size),
+        {"net_bytes": byte_change()},
+        max_delay=max_delay,
+        also=console_if(echo),
+    )
 
 
 def edit_bytes_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes that each editor adds or removes per second."""
-    return read_table(spark, replay(spark, data_dir, PAGE_EDITS, total_bytes_per_editor))
+    totals = read_table(spark, replay(spark, data_dir, PAGE_EDITS, total_bytes_per_editor))
+    return totals.select("window_start", "window_end", "editor", "net_bytes")
 
 
 def track_sessions(
     edits: DataFrame, target: str, run: Run, *, gap: timedelta = 5 * SECOND
 ) -> StreamingQuery:
     """Keep a table of each editor's sessions, which late edits may extend or merge."""
-    schema = (
-        "editor string, session_start timestamp, session_end timestamp, edits bigint, "
-        f"net_bytes bigint, {DELETED} boolean"
-    )
-    sessions = Table.create(edits.sparkSession, target, schema, keys=["editor", "session_start"])
+    events = edits.select("editor", "ts", F.lit(1).alias("edits"), byte_change().alias("net_bytes"))
     measures = {"edits": F.sum, "net_bytes": F.sum}
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        changes = continue_sessions(rows, batch, sessions, ["editor"], "ts", gap, measures)
-        batch.emit(changes, sessions)
-
-    named = edits.where(F.col("editor").isNotNull())
-    amounts = [F.lit(1).alias("edits"), byte_change().alias("net_bytes")]
-    return run.each_batch(named.select("editor", "ts", *amounts), handle)
+    return keep_sessions(events, target, run, ["editor"], "ts", gap, measures)
 
 
 def session_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each editor's sessions, which close after five seconds of silence."""
-    return read_table(spark, replay(spark, data_dir, PAGE_EDITS, track_sessions, order=["seq"]))
+    return read_table(spark, replay(spark, data_dir, PAGE_EDITS, track_sessions))
 
 
 def estimate_active_editors(
@@ -124,7 +121,13 @@ def latest_daily_totals(publications: DataFrame) -> DataFrame:
 def periodic_partial_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's daily totals as last published, the feed arriving in several parts."""
     target = replay(
-        spark, data_dir, PAGE_EDITS, publish_daily_totals, order=["seq"], min_batches=3, interval=_TICK
+        spark,
+        data_dir,
+        PAGE_EDITS,
+        publish_daily_totals,
+        merge=lambda edits: edits.select("channel", "received_at", "byte_diff"),
+        min_batches=2,
+        interval=_TICK,
     )
     return latest_daily_totals(read_table(spark, target))
 

@@ -12,11 +12,11 @@ from weirline.functions.clock import MINUTE, SECOND
 from weirline.functions.nulls import all_present
 from weirline.jobs.edits.measures import edit_count
 from weirline.operators.folds import floored_balance
-from weirline.operators.joins import join_in_windows
 from weirline.operators.ranking import top_per_group
 from weirline.operators.user_code import scalar_function
 from weirline.operators.windows import TimeWindows, aggregate_windows
 from weirline.sinks.table import read_table
+from weirline.streaming.history import keep_window_pairs
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Run
 
@@ -75,7 +75,6 @@ def pair_people_with_bots(
     run: Run,
     *,
     size: timedelta = 5 * SECOND,
-    salts: int = 4,
     max_delay: timedelta | None = None,
 ) -> StreamingQuery:
     """Append each pair of a person's and a bot's edit of one page in one window of event time."""
@@ -85,13 +84,12 @@ def pair_people_with_bots(
         return edits.where(F.col("is_bot") == is_bot).select(*PAGE, "ts", *own)
 
     people, bots = side("human", False), side("bot", True)
-    pairs = join_in_windows(
-        people, bots, PAGE, "ts", TimeWindows(size), salts=salts, max_delay=max_delay
+    return keep_window_pairs(
+        people, bots, target, run, PAGE, "ts", TimeWindows(size), max_delay=max_delay
     )
-    columns = ["human_seq", "bot_seq", *PAGE, "window_start", "human_diff", "bot_diff"]
-    return run.append(pairs.select(*columns), target)
 
 
 def window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """People's edits paired with bots' edits of the same page in the same five seconds."""
-    return read_table(spark, replay(spark, data_dir, PAGE_EDITS, pair_people_with_bots))
+    pairs = read_table(spark, replay(spark, data_dir, PAGE_EDITS, pair_people_with_bots))
+    return pairs.select("human_seq", "bot_seq", *PAGE, "window_start", "human_diff", "bot_diff")

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.datasets import PAGE_EDITS
-from weirline.functions.clock import MINUTE, SECOND, floor_time, millis_between, shifted
+from weirline.functions.clock import MINUTE, SECOND, floor_time, millis_between
 from weirline.functions.nulls import all_present
-from weirline.operators.lateness import LatenessPolicy, judge_lateness
+from weirline.operators.lateness import mark_overdue
 from weirline.operators.running import max_of, running
 
 CANDIDATE_DELAYS = (0, 5, 10, 60, 300, 1800)
@@ -50,27 +50,26 @@ def late_after_marker(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_watermark_delays(
     edits: DataFrame, *, seconds: Sequence[int] = CANDIDATE_DELAYS, size: timedelta = MINUTE
 ) -> DataFrame:
-    """Show how many rows and windows each candidate delay would lose or spoil, in one pass."""
-    undelayed = judge_lateness(edits, ["seq"], "ts", LatenessPolicy(size, timedelta(0)))
-    delays = sorted(set(seconds))
-
-    def is_late(delay: int) -> Column:
-        return F.col("watermark_ts") >= shifted("window_end", delay * SECOND)
-
-    def outcome(index: int, delay: int) -> Column:
-        late_rows = F.coalesce(F.sum(F.col("late")[index]), F.lit(0))
+    """Show how many rows and windows each candidate delay would lose or spoil."""
+    if min(seconds) < 0:
+        raise ValueError("a watermark delay must not be negative")
+    delays = {f"late_at_{delay}": delay for delay in sorted(seconds)}
+    lags = {name: delay * SECOND for name, delay in delays.items()}
+
+    def outcome(name: str) -> Column:
+        late_rows = F.coalesce(F.sum(name), F.lit(0))
         return F.struct(
-            F.lit(delay).alias("delay_seconds"),
+            F.lit(delays[name]).alias("delay_seconds"),
             late_rows.alias("late_rows"),
             F.coalesce(late_rows / F.sum("rows"), F.lit(0.0)).alias("late_share"),
-            F.count_if(F.col("late")[index] > 0).alias("windows_hit"),
+            F.count_if(F.col(name) > 0).alias("windows_hit"),
         )
 
-    late = F.array(*(F.count_if(is_late(delay)) for delay in delays))
     return (
-        undelayed.groupBy("window_end")
-        .agg(F.count("*").alias("rows"), late.alias("late"))
-        .agg(F.array(*(outcome(*numbered) for numbered in enumerate(delays))).alias("outcomes"))
+        mark_overdue(edits, "seq", "ts", size, lags)
+        .groupBy("window_end")
+        .agg(F.count("*").alias("rows"), *(F.count_if(name).alias(name) for name in delays))
+        .agg(F.array(*map(outcome, delays)).alias("outcomes"))
         .select(F.inline("outcomes"))
     )
 

@@ -4,50 +4,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.datasets import MESSAGE_ID, MESSAGE_ORDER, METRIC_MESSAGES
-from weirline.functions.json_values import Json, parse_json_object
+from weirline.functions.json_values import Member, decode_members, variant_kind
 from weirline.functions.nulls import all_present
 
 SERIES = ("host_ip", "metric_name")
 
+METRIC_SCHEMA = {
+    "metric_name": Member("name", "string"),
+    "event_ms": Member("timestamp", "bigint"),
+    "cluster_name": Member("tags.cluster", "string"),
+    "host_ip": Member("tags.host_ip", "string"),
+    "used_percent": Member("fields.used_percent", "double"),
+}
 
-def decode_metrics(messages: DataFrame) -> DataFrame:
-    """The parts of each message, null where absent or wrongly typed. Unused parts cost nothing."""
-    parsed, metric = parse_json_object(messages, "msg_value")
-    return parsed.select(
-        *messages.columns,
-        metric.is_readable().alias("is_object"),
-        metric["name"].string().alias("metric_name"),
-        metric["timestamp"].integer().alias("event_ms"),
-        metric["tags"]["cluster"].string().alias("cluster_name"),
-        metric["tags"]["host_ip"].string().alias("host_ip"),
-        metric["fields"]["used_percent"].number().alias("used_percent"),
-        metric["fields"].members().alias("fields"),
-    )
+
+def decode_metrics(messages: DataFrame, *columns: str) -> DataFrame:
+    """Add the named columns of the metric schema, or all; null where absent or wrongly typed."""
+    members = {name: METRIC_SCHEMA[name] for name in columns or METRIC_SCHEMA}
+    return decode_members(messages, "msg_value", members)
 
 
 def usage_samples(messages: DataFrame) -> DataFrame:
     """The messages that report the ``used_percent`` of a named metric on a known host."""
     columns = (*SERIES, "used_percent")
-    return decode_metrics(messages).where(all_present(*columns)).select(*MESSAGE_ORDER, *columns)
+    decoded = decode_metrics(messages, *columns)
+    return decoded.where(all_present(*columns)).select(*MESSAGE_ORDER, *columns)
 
 
 def metric_fields(messages: DataFrame) -> DataFrame:
-    """One typed row per field of each message."""
-    value = Json(F.col("value"))
-    fields = decode_metrics(messages).select("*", F.explode("fields").alias("field_name", "value"))
-    return fields.select(
-        *MESSAGE_ID,
-        "field_name",
-        "metric_name",
-        "event_ms",
-        "host_ip",
-        value.kind().alias("value_kind"),
-        value.number().alias("number_value"),
-        F.coalesce(value.string(), value.boolean().cast("string")).alias("text_value"),
+    """One row per field of each message, with its ``field_name`` and its ``value``, a variant."""
+    header = {name: METRIC_SCHEMA[name] for name in ("metric_name", "event_ms", "host_ip")}
+    members = {**header, "fields": Member("fields", "map<string, variant>")}
+    return decode_members(messages, "msg_value", members).select(
+        *MESSAGE_ID, *header, F.explode("fields").alias("field_name", "value")
+    )
+
+
+def flatten_fields(messages: DataFrame) -> DataFrame:
+    """List every field of a metric topic with its kind, and its value as a number or a text."""
+    kind, value = F.col("value_kind"), F.col("value")
+    return (
+        metric_fields(messages)
+        .withColumn("value_kind", variant_kind(value))
+        .select(
+            *MESSAGE_ID,
+            "field_name",
+            "metric_name",
+            "host_ip",
+            "value_kind",
+            F.when(kind == "number", value.cast("double")).alias("number_value"),
+            F.when(kind.isin("string", "boolean"), value.cast("string")).alias("text_value"),
+        )
+        .distinct()
     )
 
 
 def flatten_metric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field of every metric message, with its kind and its value as a number or a text."""
-    fields = metric_fields(METRIC_MESSAGES.load(spark, data_dir, spread=True))
-    return fields.drop("event_ms").distinct()
+    """One typed row for every field of every metric message."""
+    return flatten_fields(METRIC_MESSAGES.load(spark, data_dir, spread=True))

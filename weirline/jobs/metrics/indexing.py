@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirline.datasets import MESSAGE_ID, METRIC_MESSAGES
+from weirline.functions.json_values import IS_OBJECT
 from weirline.jobs.metrics.decode import decode_metrics
 from weirline.sinks import Sink
 from weirline.sinks.clients import SEARCH_BULK_SIZE
@@ -47,10 +48,10 @@ def index_metrics(
     well, pass ``sinks.clients.search_writer`` in ``also``.
     """
     spark = messages.sparkSession
-    reason = F.when(~F.col("is_object"), NOT_AN_OBJECT).when(
+    reason = F.when(~F.col(IS_OBJECT), NOT_AN_OBJECT).when(
         F.coalesce("metric_name", F.lit("")) == "", "name is not a non-empty string"
     )
-    judged = decode_metrics(messages).select(
+    judged = decode_metrics(messages, "metric_name").select(
         "topic", *MESSAGE_ID, "msg_value", "metric_name", reason.alias("reason")
     )
     quarantine = Quarantine(spark, target)

@@ -9,70 +9,61 @@ from weirline.functions.clock import MINUTE, floor_time, from_epoch_millis
 from weirline.functions.nulls import all_present
 from weirline.jobs.metrics.decode import decode_metrics
 from weirline.sinks.table import Table, read_table
+from weirline.streaming.history import FRESH, log_batch, recall
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
-from weirline.streaming.stateful import distinct_arrivals
 
 _MINUTE = ("cluster_name", "metric_name", "minute_start")
-_SCHEMA = (
-    "cluster_name string, metric_name string, minute_start timestamp, samples bigint, "
-    "hosts bigint, mean_percent double, max_percent double, percent_sum double"
-)
+_SAMPLE = (*_MINUTE, *MESSAGE_ID, "host_ip", "used_percent")
 
 
-def _new_facts(messages: DataFrame) -> DataFrame:
-    """Two facts per sample, each passed on only when first seen: its value, and its host's visit.
-
-    Counting new facts makes both the samples and the distinct hosts of a minute plain sums.
-    """
+def _timed_samples(messages: DataFrame) -> DataFrame:
     minute_start = floor_time(from_epoch_millis(F.col("event_ms")), MINUTE)
-    samples = (
+    return (
         decode_metrics(messages)
         .withColumn("minute_start", minute_start)
         .where(all_present("metric_name", "minute_start", "used_percent"))
-    )
-    is_value = F.col("is_value")
-    return distinct_arrivals(
-        samples.withColumn("is_value", F.explode(F.lit([True, False]))).select(
-            *_MINUTE,
-            *(F.when(is_value, F.col(name)).alias(name) for name in (*MESSAGE_ID, "used_percent")),
-            F.when(~is_value, F.col("host_ip")).alias("host_ip"),
-        )
+        .select(*_SAMPLE)
     )
 
 
-def _updated_minutes(facts: DataFrame, stored: DataFrame) -> DataFrame:
-    increments = facts.select(
-        *_MINUTE,
-        F.isnotnull("used_percent").cast("long").alias("samples"),
-        F.isnotnull("host_ip").cast("long").alias("hosts"),
-        F.col("used_percent").alias("max_percent"),
-        F.col("used_percent").alias("percent_sum"),
-        F.lit(True).alias("changed"),
-    )
+def _changed_minutes(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The figures of each minute that has gained a sample; a copy of an earlier one is no gain."""
     return (
-        increments.unionByName(stored, allowMissingColumns=True)
+        fresh.withColumn(FRESH, F.lit(True))
+        .unionByName(earlier.withColumn(FRESH, F.lit(False)))
+        .groupBy(*_SAMPLE)
+        .agg(F.bool_and(FRESH).alias(FRESH))
         .groupBy(*_MINUTE)
         .agg(
-            *(F.sum(name).alias(name) for name in ("samples", "hosts", "percent_sum")),
-            *(F.max(name).alias(name) for name in ("max_percent", "changed")),
+            F.count("*").alias("samples"),
+            F.count_distinct("host_ip").alias("hosts"),
+            F.avg("used_percent").alias("mean_percent"),
+            F.max("used_percent").alias("max_percent"),
+            F.bool_or(FRESH).alias(FRESH),
         )
-        .where("changed")
-        .withColumn("mean_percent", F.col("percent_sum") / F.col("samples"))
+        .where(FRESH)
+        .drop(FRESH)
     )
 
 
 def roll_up_usage(messages: DataFrame, target: str, run: Run) -> StreamingQuery:
-    """Keep usage figures per cluster, metric and minute, upserting the minutes that change."""
-    table = Table.create(messages.sparkSession, target, _SCHEMA, keys=_MINUTE)
+    """Keep usage figures per cluster, metric and minute, upserting the minutes that change.
+
+    Repeated messages and distinct hosts cannot be told from totals, so the decoded samples are
+    logged in the checkpoint, and a minute is worked out anew from them whenever it gains one.
+    """
+    spark, samples = messages.sparkSession, _timed_samples(messages)
+    log = Table.create(spark, f"{run.checkpoint}/samples", samples.schema)
+    table = Table.create(spark, target, _changed_minutes(samples, samples).schema, keys=_MINUTE)
 
-    def handle(facts: DataFrame, batch: Batch) -> None:
-        batch.emit(_updated_minutes(facts, table.read()), table)
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        fresh = log_batch(rows, batch, log)
+        batch.emit(_changed_minutes(fresh, recall(log, batch, fresh, "minute_start")), table)
 
-    return run.each_batch(_new_facts(messages), handle, "update")
+    return run.each_batch(samples, handle)
 
 
 def metric_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples, hosts, mean and peak usage for every cluster, metric and minute."""
-    target = replay(spark, data_dir, METRIC_MESSAGES, roll_up_usage, spread=True)
-    return read_table(spark, target).drop("percent_sum")
+    return read_table(spark, replay(spark, data_dir, METRIC_MESSAGES, roll_up_usage, spread=True))

@@ -27,8 +27,8 @@ def maintain_catalog(messages: DataFrame, target: str, run: Run) -> StreamingQue
         .when(status == FROZEN, "frozen")
         .otherwise("unknown")
     )
-    identified = decode_products(messages).where(all_present("product_id"))
-    changes = identified.select(
+    events = decode_products(messages, "product_id", "name", "shop_id", "price", "status")
+    changes = events.where(all_present("product_id")).select(
         "product_id",
         "name",
         "shop_id",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.datasets import MESSAGE_ID, PAGE_EDITS, PRODUCT_MESSAGES
-from weirline.functions.json_values import parse_json_object
+from weirline.functions.json_values import IS_OBJECT, Member, decode_members
 from weirline.functions.text import ascii_words
 from weirline.operators.routing import union_all
 from weirline.plans.lineage import cached
@@ -15,29 +15,35 @@ from weirline.storage import scratch_folder
 # The values of a product's `status`.
 LISTED, DELISTED, FROZEN, REMOVED = 1, -1, -2, -3
 
-
-def decode_products(messages: DataFrame) -> DataFrame:
-    """The messages with the full product schema added, and a ``reason`` if they are unreadable.
-
-    An absent or wrongly typed member is null, or 0 for status and type. Unused ones cost nothing.
+PRODUCT_SCHEMA = {
+    "product_id": Member("id", "bigint"),
+    "category_id": Member("categoryId", "bigint"),
+    "code": Member("code", "string"),
+    "shop_id": Member("shopId", "bigint"),
+    "shop_name": Member("shopName", "string"),
+    "brand_id": Member("brandId", "bigint"),
+    "brand_name": Member("brandName", "string"),
+    "name": Member("name", "string"),
+    "image_url": Member("imageUrl", "string"),
+    "status": Member("status", "int"),
+    "product_type": Member("type", "int"),
+    "tags": Member("tags", "array<string>"),
+    "price": Member("price", "bigint"),
+}
+_ZERO_IF_UNSET = ("status", "product_type")
+
+
+def decode_products(messages: DataFrame, *columns: str) -> DataFrame:
+    """Add the named columns of the product schema, or all, and a ``reason`` to unreadable messages.
+
+    An absent or wrongly typed member is null, or 0 for status and type.
     """
-    parsed, event = parse_json_object(messages, "msg_value")
-    return parsed.select(
-        *messages.columns,
-        event["id"].integer().alias("product_id"),
-        event["categoryId"].integer().alias("category_id"),
-        event["code"].string().alias("code"),
-        event["shopId"].integer().alias("shop_id"),
-        event["shopName"].string().alias("shop_name"),
-        event["brandId"].integer().alias("brand_id"),
-        event["brandName"].string().alias("brand_name"),
-        event["name"].string().alias("name"),
-        event["imageUrl"].string().alias("image_url"),
-        F.coalesce(event["status"].integer("int"), F.lit(0)).alias("status"),
-        F.coalesce(event["type"].integer("int"), F.lit(0)).alias("product_type"),
-        event["tags"].strings().alias("tags"),
-        event["price"].integer().alias("price"),
-        F.when(~event.is_readable(), NOT_AN_OBJECT).alias("reason"),
+    members = {name: PRODUCT_SCHEMA[name] for name in columns or PRODUCT_SCHEMA}
+    zeros = {name: F.coalesce(name, F.lit(0)) for name in _ZERO_IF_UNSET if name in members}
+    return (
+        decode_members(messages, "msg_value", members)
+        .withColumns({**zeros, "reason": F.when(~F.col(IS_OBJECT), NOT_AN_OBJECT)})
+        .drop(IS_OBJECT)
     )
 
 
@@ -50,9 +56,7 @@ def store_product_events(messages: DataFrame, target: str, *, strict: bool = Fal
     with cached(decode_products(messages)) as decoded:
         if strict:
             fail_if_rejected(decoded)
-        sound = accepted(decoded)
-        members = [name for name in sound.columns if name not in messages.columns]
-        events = sound.select(*MESSAGE_ID, *members).distinct()
+        events = accepted(decoded).select(*MESSAGE_ID, *PRODUCT_SCHEMA).distinct()
         Table.create(spark, f"{target}/events", events.schema, keys=MESSAGE_ID).write(events)
         Quarantine(spark, target).write(decoded)
 
@@ -66,7 +70,8 @@ def decode_product_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def composite_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, products and the top price by shop, first tag and whether the product is listed."""
-    events = accepted(decode_products(PRODUCT_MESSAGES.load(spark, data_dir, spread=True)))
+    messages = PRODUCT_MESSAGES.load(spark, data_dir, spread=True)
+    events = accepted(decode_products(messages, "shop_id", "tags", "status", "product_id", "price"))
     key = {
         "shop_id": F.col("shop_id"),
         "first_tag": F.get("tags", 0),
@@ -87,7 +92,7 @@ def composite_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_shared_terms(messages: DataFrame, edits: DataFrame) -> DataFrame:
     """Count each term's uses as a word of an edit summary and as a product tag."""
-    tagged = decode_products(messages).select(*MESSAGE_ID, "tags").distinct()
+    tagged = decode_products(messages, "tags").select(*MESSAGE_ID, "tags").distinct()
     terms = union_all(
         edits.select(F.explode(ascii_words("summary")).alias("term"), F.lit(False).alias("is_tag")),
         tagged.select(F.explode("tags").alias("term"), F.lit(True).alias("is_tag")),

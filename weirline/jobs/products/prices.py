@@ -22,6 +22,7 @@ from weirline.streaming.run import Batch, Run
 
 PRICE_HASH = "redis-sink"
 
+_PRICING = ("product_id", "price")
 _FIELD = ("hash_key", "field")
 _HASH_SCHEMA = (
     "hash_key string, field string, field_value string, "
@@ -52,13 +53,13 @@ def keep_latest_prices(
         F.when(F.isnull("product_id"), "id is not a 64-bit integer"),
         F.when(F.isnull("price"), "price is not a 64-bit integer"),
     )
-    entries = decode_products(messages).select(
+    entries = decode_products(messages, *_PRICING).select(
         F.lit(hash_key).alias("hash_key"),
         F.col("product_id").cast("string").alias("field"),
         F.col("price").cast("string").alias("field_value"),
         *MESSAGE_ORDER,
         "topic",
-        "msg_value",
+        F.when(reason.isNotNull(), F.col("msg_value")).alias("msg_value"),
         reason.alias("reason"),
     )
 
@@ -83,8 +84,8 @@ def product_prices_to_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_price_periods(messages: DataFrame) -> DataFrame:
     """Turn a product topic into the periods in which each product kept one price."""
-    priced = decode_products(messages).where(all_present("product_id", "price"))
-    prices = materialize(priced.select("product_id", "price", *MESSAGE_ORDER).distinct(), "prices")
+    priced = decode_products(messages, *_PRICING).where(all_present(*_PRICING))
+    prices = materialize(priced.select(*_PRICING, *MESSAGE_ORDER).distinct(), "prices")
     periods = value_periods(prices, ["product_id"], MESSAGE_ORDER, "msg_ts", "price")
     return periods.withColumnsRenamed({"previous": "previous_price", "length": "messages"})
 

@@ -11,9 +11,11 @@ from weirline.datasets import TEXT_LINES
 from weirline.functions.clock import SECOND
 from weirline.functions.text import ascii_words, labelled, whitespace_tokens, word_tokens
 from weirline.operators.running import row_count, running
-from weirline.operators.windows import TimeWindows, aggregate_windows
+from weirline.operators.windows import TimeWindows
+from weirline.plans.blocks import BLOCK, sample_of, with_blocks
 from weirline.sinks.console import Console, console_if
 from weirline.sinks.table import Table, read_table
+from weirline.streaming.history import keep_window_sums
 from weirline.streaming.incremental import continue_totals
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
@@ -28,7 +30,9 @@ def _tokens(lines: DataFrame) -> DataFrame:
 
 def count_words_so_far(lines: DataFrame, *, echo: bool = False) -> DataFrame:
     """Give every token of the lines with the number of times that its word has occurred so far."""
-    counts = running(_tokens(lines), ["word"], _TOKEN_ORDER, count_so_far=row_count())
+    # Common words are found in a sample of the lines, which spares cutting all lines once more.
+    tokens = with_blocks(_tokens(lines), ["word"], _TOKEN_ORDER, _tokens(sample_of(lines)))
+    counts = running(tokens, ["word"], _TOKEN_ORDER, count_so_far=row_count()).drop(BLOCK)
     if echo:
         Console(labelled("word", "count_so_far")).write(counts)
     return counts
@@ -68,21 +72,23 @@ def count_recent_words(
 ) -> StreamingQuery:
     """Keep a table of word counts per sliding window of arrival time."""
     word = F.explode(whitespace_tokens(F.col("line_text"))).alias("word")
-    counts = aggregate_windows(
+    return keep_window_sums(
         lines.select("received_at", word),
+        target,
+        run,
         ["word"],
         "received_at",
         TimeWindows(size, slide),
-        F.count("*").alias("word_count"),
+        {"word_count": F.lit(1)},
         max_delay=max_delay,
-    ).select("window_start", "window_end", "word", "word_count")
-    console = console_if(echo, labelled("word", "word_count"))
-    return run.upsert(counts, target, ["window_start", "word"], *console)
+        also=console_if(echo, labelled("word", "word_count")),
+    )
 
 
 def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the last five seconds, counted every second."""
-    return read_table(spark, replay(spark, data_dir, TEXT_LINES, count_recent_words, spread=True))
+    counts = read_table(spark, replay(spark, data_dir, TEXT_LINES, count_recent_words, spread=True))
+    return counts.select("window_start", "window_end", "word", "word_count")
 
 
 def track_frequent_words(

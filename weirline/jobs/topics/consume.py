@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirline.datasets import MESSAGE_ID, METRIC_MESSAGES, PRODUCT_MESSAGES, USER_MESSAGES
 from weirline.functions.binary import lenient_text
-from weirline.functions.json_values import Json, parse_json
+from weirline.functions.json_values import json_kind, member_names
 from weirline.operators.routing import union_all
 from weirline.sinks import Sink
 from weirline.sinks.console import console_if
@@ -41,11 +41,9 @@ def topic_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_envelopes(messages: DataFrame, metadata: bool = True) -> DataFrame:
     """Classify each message's key and value, and nest both in one JSON object if they are sound."""
-    parsed, key = parse_json(messages, "msg_key")
-    parsed, value = parse_json(parsed, "msg_value")
 
-    def kind(source: str, content: Json) -> Column:
-        return F.when(F.isnull(source), "absent").otherwise(F.coalesce(content.kind(), F.lit(_INVALID)))
+    def kind(data: Column) -> Column:
+        return F.coalesce(F.when(data.isNull(), "absent"), json_kind(data), F.lit(_INVALID))
 
     # Valid JSON text can be nested as it stands, which also keeps every digit of its numbers.
     members = {"key": F.col("msg_key").cast("string"), "value": F.col("msg_value").cast("string")}
@@ -54,12 +52,13 @@ def json_envelopes(messages: DataFrame, metadata: bool = True) -> DataFrame:
         members["metadata"] = F.to_json(F.struct("topic", *origin))
     inside = F.concat_ws(",", *(F.concat(F.lit(f'"{name}":'), members[name]) for name in members))
     is_sound = (F.col("key_kind") != _INVALID) & (F.col("value_kind") != _INVALID)
-    kinds = {"key_kind": kind("msg_key", key), "value_kind": kind("msg_value", value)}
-    return parsed.withColumns(kinds).select(
+    kinds = {"key_kind": kind(F.col("msg_key")), "value_kind": kind(F.col("msg_value"))}
+    names = F.array_join(member_names(F.col("msg_value")), ",")
+    return messages.withColumns(kinds).select(
         "topic",
         *MESSAGE_ID,
         *kinds,
-        F.array_join(F.sort_array(F.map_keys(value.members())), ",").alias("value_members"),
+        F.when(F.col("value_kind") == "object", names).alias("value_members"),
         F.when(is_sound, F.concat(F.lit("{"), inside, F.lit("}"))).alias("envelope"),
     )
 

@@ -1,6 +1,7 @@
 """Readings that reach us late: dropping, correcting, setting aside and measuring them."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ from weirline.streaming.stateful import closed_windows
 
 _READING = ("seq", "sensor_id", "gateway_id", "ts", "vehicles")
 _GATEWAY_WINDOW = ("gateway_id", "window_start")
+_TOTALS_SCHEMA = (
+    "gateway_id bigint, window_start timestamp, on_time bigint, corrections bigint, "
+    "vehicle_sum bigint"
+)
+_TOO_LATE_SCHEMA = (
+    "seq bigint, sensor_id bigint, gateway_id bigint, ts timestamp, vehicles int, "
+    "window_end timestamp, watermark_ts timestamp"
+)
 
 # Estimated quantiles lie within 1/2000 of the rows from their true position.
 _QUANTILE_ACCURACY = 2000
@@ -51,7 +60,7 @@ def drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
     policy = LatenessPolicy(MINUTE, delay=10 * SECOND)
     is_kept = F.col("verdict") == ON_TIME
     return (
-        judge_lateness(TRAFFIC_COUNTS.load(spark, data_dir), ["seq"], "ts", policy)
+        judge_lateness(TRAFFIC_COUNTS.load(spark, data_dir), "seq", "ts", policy)
         .groupBy(*_GATEWAY_WINDOW)
         .agg(
             F.count_if(is_kept).alias("readings"),
@@ -70,26 +79,17 @@ def total_with_corrections(
     size: timedelta = MINUTE,
     delay: timedelta = 10 * SECOND,
     lateness: timedelta = 2 * MINUTE,
+    side_output: bool = True,
 ) -> StreamingQuery:
     """Keep each gateway's window totals open to corrections for a while after the window closes.
 
-    Totals are upserted into ``totals``. Readings that come later still go to ``too_late``.
+    Totals are upserted into ``totals``. Readings that come later still go to the side output
+    ``too_late``, or are dropped without one.
     """
     policy = LatenessPolicy(size, delay, lateness)
     spark = readings.sparkSession
-    totals_table = Table.create(
-        spark,
-        f"{target}/totals",
-        "gateway_id bigint, window_start timestamp, on_time bigint, corrections bigint, "
-        "vehicle_sum bigint",
-        keys=_GATEWAY_WINDOW,
-    )
-    too_late_table = Table.create(
-        spark,
-        f"{target}/too_late",
-        "seq bigint, sensor_id bigint, gateway_id bigint, ts timestamp, vehicles int, "
-        "window_end timestamp, watermark_ts timestamp",
-    )
+    totals = Table.create(spark, f"{target}/totals", _TOTALS_SCHEMA, keys=_GATEWAY_WINDOW)
+    too_late = Table.create(spark, f"{target}/too_late", _TOO_LATE_SCHEMA) if side_output else None
     amounts = {
         "on_time": (F.col("verdict") == ON_TIME).cast("int"),
         "corrections": (F.col("verdict") == CORRECTION).cast("int"),
@@ -97,18 +97,18 @@ def total_with_corrections(
     }
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        totals, too_late = continue_late_windows(
-            rows, batch, ["gateway_id"], ["seq"], "ts", policy, **amounts
+        changed = continue_late_windows(
+            rows, batch, ["gateway_id"], "seq", "ts", policy, amounts, too_late
         )
-        batch.emit(totals, totals_table)
-        batch.emit(too_late, too_late_table)
+        batch.emit(changed, totals)
 
     return run.each_batch(readings.select(*_READING), handle)
 
 
 def allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gateway's minute totals, corrected by readings up to two minutes late."""
-    target = replay(spark, data_dir, TRAFFIC_COUNTS, total_with_corrections, order=["seq"])
+    job = partial(total_with_corrections, side_output=False)
+    target = replay(spark, data_dir, TRAFFIC_COUNTS, job, order=["seq"])
     return read_table(spark, f"{target}/totals")
 
 

@@ -13,8 +13,9 @@ from weirline.operators.count_windows import ROW_NO, CountWindows, close_windows
 from weirline.operators.eviction import keep_last, keep_near_last, keep_recent
 from weirline.operators.median import middle_values
 from weirline.operators.running import row_count, running, sum_of
-from weirline.operators.windows import TimeWindows, aggregate_windows
+from weirline.operators.windows import TimeWindows, aggregate_windows, sum_windows
 from weirline.sinks.table import read_table
+from weirline.streaming.history import keep_window_sums
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Run
 
@@ -35,14 +36,8 @@ def _in_windows(spark: SparkSession, data_dir: str, size: timedelta) -> DataFram
     return readings.withColumn("window_start", floor_time("ts", size))
 
 
-def vehicles_per_window(
-    readings: DataFrame, windows: TimeWindows, max_delay: timedelta | None = None
-) -> DataFrame:
-    """The readings and vehicles of each sensor and window, for a table or a stream."""
-    totals = [F.count("*").alias("readings"), _vehicle_sum()]
-    return aggregate_windows(
-        _complete(readings), ["sensor_id"], "ts", windows, *totals, max_delay=max_delay
-    )
+def _volume() -> dict[str, Column]:
+    return {"readings": F.lit(1), "vehicle_sum": F.col("vehicles")}
 
 
 def count_vehicles(
@@ -55,8 +50,10 @@ def count_vehicles(
     max_delay: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep a table of the vehicles that pass each sensor per window of event time."""
-    totals = vehicles_per_window(readings, TimeWindows(size, slide), max_delay)
-    return run.upsert(totals, target, _SENSOR_WINDOW)
+    counts, windows = _complete(readings).drop("seq"), TimeWindows(size, slide)
+    return keep_window_sums(
+        counts, target, run, ["sensor_id"], "ts", windows, _volume(), max_delay=max_delay
+    )
 
 
 def tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +63,8 @@ def tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 30 seconds, the vehicles that passed each sensor in the last minute."""
-    return vehicles_per_window(TRAFFIC_COUNTS.load(spark, data_dir), TimeWindows(MINUTE, 30 * SECOND))
+    readings = _complete(TRAFFIC_COUNTS.load(spark, data_dir))
+    return sum_windows(readings, ["sensor_id"], "ts", TimeWindows(MINUTE, 30 * SECOND), _volume())
 
 
 def window_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,20 @@
-"""Users as JSON messages: ``id``, ``username``, ``age`` and ``createDate`` in epoch milliseconds."""
+"""Users as JSON messages, in which ``createDate`` travels as epoch milliseconds."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.datasets import MESSAGE_ORDER, USER_ACCOUNTS
+from weirline.datasets import USER_ACCOUNTS
 from weirline.functions.clock import from_epoch_millis, midnight_millis, utc_date
-from weirline.functions.json_values import parse_json_object
+from weirline.functions.json_values import (
+    IS_OBJECT,
+    Member,
+    decode_members,
+    member_names,
+    variant_integer,
+    variant_kind,
+)
 from weirline.sinks import Sink, write_to_all
 from weirline.sinks.quarantine import NOT_AN_OBJECT
 from weirline.sinks.table import Table, read_table
@@ -16,19 +23,21 @@ from weirline.storage import scratch_folder
 
 MAX_NAME_LENGTH = 100
 
+# The date is optional, so it is read untyped in order to tell a wrong one from none.
+USER_SCHEMA = {
+    "user_id": Member("id", "bigint"),
+    "username": Member("username", "string"),
+    "age": Member("age", "int"),
+    "created": Member("createDate", "variant"),
+}
+
 
 def decode_users(messages: DataFrame) -> DataFrame:
     """Each message as a user, with the first of the table's constraints it breaks as ``reason``."""
-    parsed, user = parse_json_object(messages, "msg_value")
-    members = {
-        "user_id": user["id"].integer(),
-        "username": user["username"].string(),
-        "age": user["age"].integer("int"),
-        "create_date": utc_date(from_epoch_millis(user["createDate"].integer())),
-    }
-    is_undated = F.coalesce(user["createDate"].kind(), F.lit("null")) == "null"
+    created = F.col("created")
+    is_undated = F.coalesce(variant_kind(created), F.lit("null")) == "null"
     constraints = {
-        NOT_AN_OBJECT: user.is_readable(),
+        NOT_AN_OBJECT: F.col(IS_OBJECT),
         "id is not a non-negative 64-bit integer": F.col("user_id") >= 0,
         f"username is not a string of up to {MAX_NAME_LENGTH} characters": (
             F.length("username") <= MAX_NAME_LENGTH
@@ -37,8 +46,12 @@ def decode_users(messages: DataFrame) -> DataFrame:
         "createDate is not a time in epoch milliseconds": F.isnotnull("create_date") | is_undated,
     }
     reason = F.coalesce(*(F.when(met, None).otherwise(text) for text, met in constraints.items()))
-    return parsed.withColumns(members).select(
-        *members, *MESSAGE_ORDER, "topic", "msg_value", reason.alias("reason")
+    return (
+        decode_members(messages, "msg_value", USER_SCHEMA)
+        .withColumn("create_ms", variant_integer(created))
+        .withColumn("create_date", utc_date(from_epoch_millis(F.col("create_ms"))))
+        .withColumn("reason", reason)
+        .drop(IS_OBJECT, "created", "create_ms", "msg_key")
     )
 
 
@@ -49,8 +62,9 @@ def publish_users(
 
     To send them to a broker as well, pass ``sinks.topics.KafkaProducer`` in ``also``.
     """
+    user_id = F.col("user_id").alias("id")
     created = midnight_millis("create_date").alias("createDate")
-    messages = json_messages(accounts, topic, F.col("user_id").alias("id"), "username", "age", created)
+    messages = json_messages(accounts, topic, user_id, "username", "age", created)
     write_to_all(messages, [Table.create(accounts.sparkSession, target, messages.schema), *also])
 
 
@@ -58,14 +72,13 @@ def publish_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all accounts, and show each message with what a reader decodes from it."""
     outbox = scratch_folder(spark, "user-outbox")
     publish_users(USER_ACCOUNTS.load(spark, data_dir, spread=True), outbox)
-    published, user = parse_json_object(read_table(spark, outbox), "value")
-    return published.select(
-        user["id"].integer().alias("user_id"),
+    return decode_members(read_table(spark, outbox), "value", USER_SCHEMA).select(
+        "user_id",
         "topic",
         F.isnotnull("key").alias("has_key"),
         F.col("value").cast("string").alias("value_text"),
-        user["username"].string().alias("username"),
-        user["age"].integer("int").alias("age"),
-        user["createDate"].integer().alias("create_ms"),
-        F.size(user.members()).alias("member_count"),
+        "username",
+        "age",
+        variant_integer(F.col("created")).alias("create_ms"),
+        F.size(member_names(F.col("value"))).alias("member_count"),
     )

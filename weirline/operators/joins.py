@@ -11,6 +11,7 @@ from weirline.functions.nulls import all_present
 from weirline.operators.running import max_of, running
 from weirline.operators.windows import TimeWindows, assign_windows
 from weirline.plans.lookup import fetch_if_small
+from weirline.plans.tiles import tiled_join
 
 # A broadcast join compares each event with every version of its key.
 BROADCAST_VERSIONS_PER_KEY = 128
@@ -23,26 +24,26 @@ def join_in_windows(
     time: str,
     windows: TimeWindows,
     *,
-    salts: int = 1,
     max_delay: timedelta | None = None,
+    stream_salts: int = 4,
 ) -> DataFrame:
-    """Pair rows that have equal keys and lie in the same window; works on two streams too.
+    """Pair rows that have equal keys and lie in the same window, of two tables or two streams.
 
-    Gives the keys, ``window_start`` and both sides' other columns, whose names must differ. Each
-    key's window is split ``salts`` ways, at the price of that many copies of ``right``.
+    Gives the keys, ``window_start`` and both sides' other columns, whose names must differ. A
+    stream's heavy keys are not known ahead, so all are split ``stream_salts`` ways, at the price of
+    that many copies of ``right``.
     """
-    if salts < 1:
-        raise ValueError("the number of salts must be positive")
-    dealt = left.withColumn("_salt", F.pmod(F.hash(*left.columns), F.lit(salts)))
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    dealt, copied = (
-        assign_windows(side, time, windows, max_delay).drop(time) for side in (dealt, copied)
-    )
-    return (
-        dealt.join(copied, [*keys, "window", "_salt"])
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window", "_salt")
+    rest = [name for name in (*left.columns, *right.columns) if name not in (*keys, time)]
+    left, right = (
+        assign_windows(side, time, windows, max_delay).drop(time) for side in (left, right)
     )
+    if left.isStreaming or right.isStreaming:
+        dealt = left.withColumn("_salt", F.pmod(F.hash(*left.columns), F.lit(stream_salts)))
+        copied = right.withColumn("_salt", F.explode(F.lit(list(range(stream_salts)))))
+        pairs = dealt.join(copied, [*keys, "window", "_salt"])
+    else:
+        pairs = tiled_join(left, right, [*keys, "window"])
+    return pairs.select(*keys, F.col("window.start").alias("window_start"), *rest)
 
 
 def as_of_join(

@@ -2,24 +2,33 @@
 
 Spark moves its own watermark once per micro-batch, so which rows it drops depends on how a stream
 happens to be cut. The watermark here moves with every row, which makes the verdicts repeatable.
+
+Throughout, ``arrival`` names a unique integer column that rises as rows come in, and
+``newest_before`` is the greatest time among rows that came ahead of all the given ones.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirline.functions.clock import shifted
+from weirline.functions.clock import floor_time, micros, shifted
 from weirline.functions.nulls import all_present
 from weirline.operators.running import max_of, running
 from weirline.operators.windows import TimeWindows
+from weirline.plans.lookup import fetch_if_small
 
 ON_TIME = "on_time"
 CORRECTION = "correction"
 TOO_LATE = "too_late"
 
+_NEVER = np.iinfo(np.int64).max
+
 
 @dataclass(frozen=True)
 class LatenessPolicy:
@@ -39,27 +48,85 @@ class LatenessPolicy:
 
 def judge_lateness(
     rows: DataFrame,
-    order: Sequence[str],
+    arrival: str,
     time: str,
     policy: LatenessPolicy,
     newest_before: Column | None = None,
 ) -> DataFrame:
-    """Add ``window_start``, ``window_end``, ``watermark_ts`` and ``verdict`` to rows with a time.
+    """Add ``window_start``, ``window_end`` and ``verdict`` to the rows that have a time."""
+    lags = {"_closed": policy.delay, "_expired": policy.delay + policy.allowed}
+    verdict = F.when(F.col("_expired"), TOO_LATE).when(F.col("_closed"), CORRECTION)
+    marked = mark_overdue(rows, arrival, time, policy.size, lags, newest_before)
+    return marked.withColumn("verdict", verdict.otherwise(ON_TIME)).drop(*lags)
 
-    ``newest_before`` is the greatest time among rows that came ahead of all of these.
-    """
-    windows = TimeWindows(policy.size)
-    timed = running(rows.where(all_present(time)), [], order, _newest=max_of(time).before())
+
+def too_late_rows(
+    rows: DataFrame,
+    arrival: str,
+    time: str,
+    policy: LatenessPolicy,
+    newest_before: Column | None = None,
+) -> DataFrame:
+    """The rows that are too late, each with its ``window_end`` and the ``watermark_ts`` it met."""
     newest = F.col("_newest") if newest_before is None else F.greatest("_newest", newest_before)
-    watermark = F.col("watermark_ts")
-    verdict = (
-        F.when(watermark >= shifted("window_end", policy.allowed), TOO_LATE)
-        .when(watermark >= F.col("window_end"), CORRECTION)
-        .otherwise(ON_TIME)
+    return (
+        _with_newest(rows.where(all_present(time)), arrival, time)
+        .withColumn("window_end", TimeWindows(policy.size).end_of(time))
+        .withColumn("watermark_ts", shifted(newest, -policy.delay))
+        .where(F.col("watermark_ts") >= shifted("window_end", policy.allowed))
+        .drop("_newest")
+    )
+
+
+def mark_overdue(
+    rows: DataFrame,
+    arrival: str,
+    time: str,
+    size: timedelta,
+    lags: Mapping[str, timedelta],
+    newest_before: Column | None = None,
+) -> DataFrame:
+    """Add the window's bounds and, per lag, whether an earlier row lay that far past its end.
+
+    It is enough to know at which arrival each window was first passed. As long as the windows prove
+    few enough to broadcast that, the rows are neither shuffled nor sorted.
+    """
+    windows = TimeWindows(size)
+    bounds = {"window_start": windows.start_of(time), "window_end": windows.end_of(time)}
+    timed = rows.where(all_present(time)).withColumns(bounds)
+    deadlines = {name: shifted("window_end", lag) for name, lag in lags.items()}
+    passings = _first_passings(timed, arrival, time, size, lags)
+    if passings is None:
+        informed = _with_newest(timed, arrival, time)
+        marks = {name: F.col("_newest") >= deadlines[name] for name in lags}
+    else:
+        informed = timed.join(F.broadcast(passings), F.unix_micros("window_end") == F.col("_end"))
+        marks = {name: F.col(arrival) > F.col(name) for name in lags}
+    if newest_before is not None:
+        marks = {name: marks[name] | (newest_before >= deadlines[name]) for name in lags}
+    flags = (F.coalesce(mark, F.lit(False)).alias(name) for name, mark in marks.items())
+    return informed.select(*timed.columns, *flags)
+
+
+def _with_newest(rows: DataFrame, arrival: str, time: str) -> DataFrame:
+    return running(rows, [], [arrival], _newest=max_of(time).before())
+
+
+def _first_passings(
+    rows: DataFrame, arrival: str, time: str, size: timedelta, lags: Mapping[str, timedelta]
+) -> DataFrame | None:
+    """Per window ``_end`` and lag, the first arrival that far past it; None if they are many."""
+    span = micros(size)
+    slot = floor_time(time, timedelta(microseconds=math.gcd(span, *map(micros, lags.values()))))
+    firsts = fetch_if_small(
+        rows.groupBy(F.unix_micros(slot).alias("slot")).agg(F.min(arrival).cast("long"))
     )
-    bounds = {
-        "window_start": windows.start_of(time),
-        "window_end": windows.end_of(time),
-        "watermark_ts": shifted(newest, -policy.delay),
+    if firsts is None:
+        return None
+    slots, arrivals = (column.to_numpy() for column in firsts.sort_by("slot").columns)
+    from_slot_on = np.minimum.accumulate(np.append(arrivals, _NEVER)[::-1])[::-1]
+    ends = np.unique(slots - slots % span + span)
+    passings = {
+        name: from_slot_on[np.searchsorted(slots, ends + micros(lag))] for name, lag in lags.items()
     }
-    return timed.withColumns(bounds).withColumn("verdict", verdict).drop("_newest")
+    return rows.sparkSession.createDataFrame(pa.table({"_end": ends, **passings}))

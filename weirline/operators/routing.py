@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 def tags_where(**conditions: Column) -> Column:
     """The names of all conditions that hold for a row, in alphabetical order."""
-    tags = (F.when(conditions[name], F.lit(name)) for name in sorted(conditions))
-    return F.array_compact(F.array(*tags))
+    # Unlike `array_compact`, joining lists stays within generated code.
+    no_tag = F.array().cast("array<string>")
+    return F.concat(
+        *(F.when(conditions[name], F.lit([name])).otherwise(no_tag) for name in sorted(conditions))
+    )
 
 
 def has_any_tag(tags: Column | str, names: Sequence[str]) -> Column:

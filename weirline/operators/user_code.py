@@ -35,7 +35,8 @@ def scalar_function(function: Callable[..., Any], result_type: str) -> Callable[
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.array(map(function, *(column.to_pylist() for column in columns)), arrow_type)
 
-    return F.arrow_udf(apply, spark_type)
+    # Declared so, it is not called a second time for a filter on its result.
+    return F.arrow_udf(apply, spark_type).asNondeterministic()
 
 
 def flat_map(

@@ -1,6 +1,7 @@
 """Tumbling, sliding and cumulative time windows, for tables and streams alike."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from weirline.functions.clock import floor_time, interval_text, micros, shifted
 
+# With fewer windows over a row, repeating the row costs less than the extra shuffle of panes.
+_OVERLAP_FOR_PANES = 4
+
 
 @dataclass(frozen=True)
 class TimeWindows:
@@ -78,6 +82,27 @@ def aggregate_windows(
     )
 
 
+def sum_windows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    windows: TimeWindows,
+    amounts: Mapping[str, Column],
+    max_delay: timedelta | None = None,
+) -> DataFrame:
+    """``aggregate_windows`` with one sum per amount.
+
+    Where many windows overlap, a table is first summed per pane, the stretch between two borders,
+    so that only those sums are repeated for each window (Li et al., "No pane, no gain", 2005).
+    """
+    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    if windows.size >= _OVERLAP_FOR_PANES * windows.step and not rows.isStreaming:
+        pane = timedelta(microseconds=math.gcd(micros(windows.size), micros(windows.step)))
+        rows = rows.groupBy(*keys, floor_time(time, pane, windows.offset).alias(time)).agg(*sums)
+        sums = [F.sum(name).alias(name) for name in amounts]
+    return aggregate_windows(rows, keys, time, windows, *sums, max_delay=max_delay)
+
+
 def cumulative_sums(
     rows: DataFrame,
     keys: Sequence[str],

@@ -5,12 +5,12 @@ every group near a fixed share of the input, and since blocks are consecutive, t
 joined up afterwards. The cuts come from a sample; they decide how work is shared, never a result.
 """
 
+import json
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from weirline.session import shuffle_partitions
 
@@ -20,59 +20,72 @@ BLOCK = "_block"
 # the bound under which tables with one row per numbered block are broadcast.
 MAX_CUTS = 32_768
 
-# A block spans this many sampled rows, so keys below roughly 8,000 rows are never cut.
-SAMPLE_RATE = 1 / 512
+# A block spans this many sampled rows, so keys below roughly 16,000 rows are never cut.
+SAMPLE_RATE = 1 / 1024
 SAMPLES_PER_BLOCK = 16
-_BLOCKS_PER_TASK = 4
+_BLOCKS_PER_TASK = 8
 
+_KEY = "_key"
 
-class _Cuts(NamedTuple):
-    """The positions at which blocks begin, in order and as JSON, and the keys that they cut."""
 
-    positions: list[str]
-    key_hashes: list[int]
+def sample_of(rows: DataFrame) -> DataFrame:
+    """The share of the rows from which cuts are found."""
+    return rows.sample(SAMPLE_RATE, seed=1)
 
 
-def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: DataFrame | None = None
+) -> DataFrame:
     """Add ``BLOCK``: 0 for a key that stays whole, else a positive number rising with ``order``.
 
     Rows that tie in ``order`` share a block. Finding the cuts takes one pass over ``keys`` and
-    ``order`` when this function is called.
+    ``order`` when this function is called. Where the rows are costly to derive, derive a ``sample``
+    in the same way from ``sample_of`` their source.
     """
     position = _position(rows, keys, order)
-    cuts = _find_cuts(rows, position)
-    if not cuts.positions:
+    cuts = _find_cuts(sample_of(rows) if sample is None else sample, position)
+    if not cuts:
         return rows.withColumn(BLOCK, F.lit(0))
-    is_heavy = _key_hash(keys).isin(cuts.key_hashes)
-    searched = _count_cuts_reached(rows.withColumn("_position", F.when(is_heavy, position)), cuts)
-    block = F.when(F.isnull("_position"), 0).otherwise(F.col("_reached") + 1)
+    telling = {name: position[name] for name in _telling_fields(cuts, order)}
+    marked = rows.withColumn("_is_heavy", _is_cut(keys, cuts))
+    block = F.when(F.col("_is_heavy"), F.col("_reached") + 1).otherwise(0)
     # A filter on the block would be rewritten with the whole search inlined; a generator stops it.
-    return searched.select(*rows.columns, F.explode(F.array(block)).alias(BLOCK))
+    return _count_cuts_reached(marked, telling, cuts).select(
+        *rows.columns, F.explode(F.array(block)).alias(BLOCK)
+    )
 
 
 def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A condition on ``keys`` that holds for those with more than a block's worth of ``rows``."""
-    return _key_hash(keys).isin(_find_cuts(rows, _position(rows, keys, ())).key_hashes)
+    return _is_cut(keys, _find_cuts(sample_of(rows), _position(rows, keys, ())))
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    types = dict(rows.dtypes)
-    exact = [F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in order]
-    return F.struct(_key_hash(keys).alias("_key"), *exact)
+def _is_cut(keys: Sequence[str], cuts: list[dict]) -> Column:
+    return _key_hash(keys).isin(sorted({cut[_KEY] for cut in cuts}))
+
+
+def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+    """The fields by which rows are lined up. Times become numbers, which JSON keeps exactly."""
+    times = {name for name, data_type in rows.dtypes if data_type == "timestamp"}
+    fields = {name: F.unix_micros(name) if name in times else F.col(name) for name in order}
+    return {_KEY: _key_hash(keys), **fields}
+
+
+def _as_struct(fields: dict[str, Column]) -> Column:
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
-def _find_cuts(rows: DataFrame, position: Column) -> _Cuts:
-    """Sort a bounded sample, and cut wherever one key fills a whole block of it."""
-    wanted = min(_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_CUTS)
-    positions = rows.select(position.alias("position"))
+def _find_cuts(sampled: DataFrame, position: dict[str, Column]) -> list[dict]:
+    """The positions, in order, at which one key has filled a whole block of a bounded sample."""
+    wanted = min(_BLOCKS_PER_TASK * shuffle_partitions(sampled.sparkSession), MAX_CUTS)
     # Drawing a fixed number from each of `wanted` random lots bounds the sample without a count.
     draw = F.row_number().over(Window.partitionBy("lot").orderBy("luck"))
     sample = (
-        positions.sample(SAMPLE_RATE, seed=1)
+        sampled.select(_as_struct(position).alias("position"))
         .withColumns({"lot": F.floor(F.rand(1 << 20) * wanted), "luck": F.rand(2 << 20)})
         .withColumn("draw", draw)
         .where(F.col("draw") <= SAMPLES_PER_BLOCK)
@@ -81,23 +94,38 @@ def _find_cuts(rows: DataFrame, position: Column) -> _Cuts:
 
     def closes_block(candidate: Column, index: Column) -> Column:
         block_start = F.get("sample", index - SAMPLES_PER_BLOCK)
-        return (index % SAMPLES_PER_BLOCK == 0) & (block_start["_key"] == candidate["_key"])
+        return (index % SAMPLES_PER_BLOCK == 0) & (block_start[_KEY] == candidate[_KEY])
 
-    cuts = sample.select(F.filter("sample", closes_block).alias("cuts"))
-    as_json = F.transform("cuts", lambda cut: F.to_json(cut))
-    return _Cuts(*cuts.select(as_json, F.array_distinct("cuts._key")).first())
+    return json.loads(sample.select(F.to_json(F.filter("sample", closes_block))).first()[0])
 
 
-def _count_cuts_reached(rows: DataFrame, cuts: _Cuts) -> DataFrame:
-    """Add ``_reached``, the number of cuts at or before ``_position``.
+def _telling_fields(cuts: list[dict], order: Sequence[str]) -> list[str]:
+    """The fewest leading fields that tell the cuts apart. One alone is by far the fastest."""
+    fields = [_KEY] if cuts[0][_KEY] != cuts[-1][_KEY] else []
+    for name in order:
+        fields.append(name)
+        if len({repr([cut.get(field) for field in fields]) for cut in cuts}) == len(cuts):
+            break
+    return fields
+
+
+def _count_cuts_reached(
+    rows: DataFrame, position: dict[str, Column], cuts: list[dict]
+) -> DataFrame:
+    """Add ``_reached``, the number of cuts at or before the position of each heavy row.
 
     This is a binary search with one projection per step, so that it stays in generated code.
     """
-    layout = ArrayType(rows.schema["_position"].dataType)
-    reached = F.lit(0)
-    for bit in reversed(range(len(cuts.positions).bit_length())):
-        midpoints = ",".join(cuts.positions[(1 << bit) - 1 :: 2 << bit])
-        midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), layout), reached)
+    layout: StructType = rows.select(_as_struct(position)).schema[0].dataType.toNullable()
+
+    def comparable(struct: Column) -> Column:
+        return struct[layout.names[0]] if len(layout) == 1 else struct
+
+    own = F.when(F.col("_is_heavy"), comparable(_as_struct(position).cast(layout)))
+    rows, reached = rows.withColumn("_position", own), F.lit(0)
+    for bit in reversed(range(len(cuts).bit_length())):
+        listed = F.lit(json.dumps(cuts[(1 << bit) - 1 :: 2 << bit]))
+        midpoint = F.get(comparable(F.from_json(listed, ArrayType(layout))), reached)
         goes_right = F.when(midpoint <= F.col("_position"), 1).otherwise(0)
         rows, reached = rows.withColumn("_reached", reached * 2 + goes_right), F.col("_reached")
     return rows

@@ -9,6 +9,8 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +21,12 @@ from weirline.storage import Location
 
 DELETED = "_deleted"
 
+# This many small writes in a row are merged, so frequent batches do not slow reading down.
+MERGE_WRITES = 16
+_SMALL_WRITE_BYTES = 64 << 20
+
 _COMMIT = "commit"
 _LAYOUT_FILE = "_layout.json"
-_SNAPSHOT = "snapshot"
 
 
 @dataclass(frozen=True)
@@ -38,6 +43,23 @@ class Layout:
     folders: list[str] = field(default_factory=list)
 
 
+class _Commit(NamedTuple):
+    """A published folder. It stands in for all those numbered from ``first`` up to itself."""
+
+    number: int
+    first: int
+    token: str
+
+    @classmethod
+    def parse(cls, folder: str) -> "_Commit":
+        number, first, token = folder.removeprefix(f"{_COMMIT}=").split("-", 2)
+        return cls(int(number), int(first), token)
+
+    @property
+    def folder(self) -> str:
+        return f"{_COMMIT}={self.number:012d}-{self.first}-{self.token}"
+
+
 class Table:
     """A handle on a stored table. Get one from ``create`` or ``open``."""
 
@@ -81,63 +103,81 @@ class Table:
     def write(self, rows: DataFrame, token: str | None = None) -> None:
         """Add rows, at most one per key, unless a write with this ``token`` has succeeded."""
         commits = self._commits()
-        if token in map(_token_of, commits):
+        if any(commit.token == token for commit in commits):
             # A repeated batch of a stateful stream must still be computed to advance its state.
             rows.write.format("noop").mode("append").save()
-        else:
-            self._publish(rows, commits, token or uuid.uuid4().hex)
+            return
+        latest = _live(commits)[-MERGE_WRITES:]
+        if len(latest) == MERGE_WRITES and all(map(self._is_small, latest)):
+            self._publish(self._newest(latest), "merged", first=latest[0].first)
+        self._publish(rows, token or uuid.uuid4().hex)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole content. Readers skip all earlier writes."""
-        self._publish(rows, self._commits(), _SNAPSHOT)
+        self._publish(rows, "whole", first=0)
 
-    def read(self, among: Column | None = None) -> DataFrame:
-        """The current rows.
+    def read(self, among: Column | None = None, before: str | None = None) -> DataFrame:
+        """The current rows, or those that were current ``before`` the write with that token.
 
         ``among`` narrows the scan. Once it holds for a row it must hold for the key's newer rows.
         """
-        rows = self._newest(among)
+        rows = self._newest(_live(self._commits(before)), among)
         return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
 
-    def is_unwritten(self) -> bool:
-        return not self._commits()
+    def written_by(self, token: str) -> DataFrame:
+        """The rows of the one write with this ``token``."""
+        return self._newest([commit for commit in self._commits() if commit.token == token])
+
+    def is_unwritten(self, before: str | None = None) -> bool:
+        return not self._commits(before)
 
     def compact(self) -> None:
         """Rewrite the content in one piece, so that reading no longer has to compare versions."""
-        self.replace(self._newest())
+        self.replace(self._newest(_live(self._commits())))
 
-    def _commits(self) -> list[str]:
+    def _commits(self, before: str | None = None) -> list[_Commit]:
         names = Location(self.spark, self.path).names()
-        return [name for name in names if name.startswith(f"{_COMMIT}=")]
+        commits = (_Commit.parse(name) for name in names if name.startswith(f"{_COMMIT}="))
+        return list(takewhile(lambda commit: commit.token != before, commits))
 
-    def _publish(self, rows: DataFrame, commits: list[str], token: str) -> None:
+    def _is_small(self, commit: _Commit) -> bool:
+        return Location(self.spark, f"{self.path}/{commit.folder}").size() < _SMALL_WRITE_BYTES
+
+    def _publish(self, rows: DataFrame, token: str, first: int | None = None) -> None:
         chosen = rows.select(*self.schema.names)
         if chosen.schema.simpleString() != self.schema.simpleString():
             raise ValueError(f"{chosen.schema.simpleString()} does not fit the table {self.path}")
-        number = _number_of(commits[-1]) + 1 if commits else 0
+        number = max((commit.number + 1 for commit in self._commits()), default=0)
+        commit = _Commit(number, number if first is None else first, token)
         writer = chosen.write.partitionBy(*self.layout.folders)
         if self._rows_per_file:
             writer = writer.option("maxRecordsPerFile", self._rows_per_file)
-        Location(self.spark, f"{self.path}/{_COMMIT}={number:012d}-{token}").publish_parquet(writer)
+        Location(self.spark, f"{self.path}/{commit.folder}").publish_parquet(writer)
 
-    def _newest(self, among: Column | None = None) -> DataFrame:
-        commits = self._commits()
-        snapshots = [index for index, name in enumerate(commits) if _token_of(name) == _SNAPSHOT]
-        live = commits[max(snapshots, default=0) :]
-        if not live:
+    def _newest(self, commits: Sequence[_Commit], among: Column | None = None) -> DataFrame:
+        if not commits:
             return no_rows(self.spark, self.schema)
         rows = (
             self.spark.read.schema(StructType([*self.schema]).add(_COMMIT, "string"))
             .option("basePath", self.path)
-            .parquet(*(f"{self.path}/{name}" for name in live))
+            .parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
         )
         if among is not None:
             rows = rows.where(among)
-        if self.layout.keys and len(live) > 1:
+        if self.layout.keys and len(commits) > 1:
             rows = last_per_key(rows, self.layout.keys, [*self.layout.version, _COMMIT])
         return rows.select(*self.schema.names)
 
 
+def _live(commits: Sequence[_Commit]) -> list[_Commit]:
+    """The commits for which no later one stands in."""
+    live = []
+    for commit in reversed(commits):
+        if not live or commit.number < live[-1].first:
+            live.append(commit)
+    return live[::-1]
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table at ``path``."""
     return Table.open(spark, path).read()
@@ -158,11 +198,3 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty relation that the optimizer knows to be empty, so joins and unions with it vanish."""
     nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
     return spark.range(1).select(*nulls).limit(0)
-
-
-def _number_of(commit: str) -> int:
-    return int(commit.partition("=")[2].partition("-")[0])
-
-
-def _token_of(commit: str) -> str:
-    return commit.partition("-")[2]

@@ -6,7 +6,7 @@ small state table through the checkpoint. Call one of them inside ``Run.each_bat
 in the order in which they come, and rows within a batch in the given order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import timedelta
 
@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 from weirline.functions.clock import shifted
 from weirline.operators.count_windows import ROW_NO, CountWindows, close_windows
 from weirline.operators.keyed_process import KeyedProcess, emitted_rows, final_states, trace_process
-from weirline.operators.lateness import TOO_LATE, LatenessPolicy, judge_lateness
+from weirline.operators.lateness import TOO_LATE, LatenessPolicy, judge_lateness, too_late_rows
 from weirline.operators.ranking import top_per_group
 from weirline.operators.running import Total, min_of, row_count, running
-from weirline.operators.sessions import Measures, combine_spans, label_spans, session_spans
 from weirline.operators.silences import unanswered_timers
-from weirline.sinks.table import DELETED, Table
+from weirline.sinks import Sink
 from weirline.streaming.run import Batch
 
-# True for the batch's own rows and null for carried ones, which therefore sort first.
+# True for the batch's own rows and null for carried ones.
 _FRESH = "_fresh"
 
 
@@ -36,7 +35,8 @@ def continue_totals(
         {_FRESH: F.lit(True), **{name: total.value for name, total in totals.items()}}
     )
     totals = {name: replace(total, value=F.col(name)) for name, total in totals.items()}
-    order = [_FRESH, *order]
+    # Carried totals have nulls for the order, so they sort ahead of the batch's rows.
+    order = [*order, _FRESH]
     so_far = [total.grouped(order).alias(name) for name, total in totals.items()]
     state = batch.carried(valued.groupBy(*keys).agg(*so_far).schema)
     timeline = valued.unionByName(state, allowMissingColumns=True)
@@ -54,8 +54,9 @@ def continue_count_windows(
 ) -> DataFrame:
     """The count windows that close in this batch. The state is each key's last few rows."""
     state = batch.carried(rows.withColumn(ROW_NO, F.lit(0).cast("long")).schema)
-    timeline = rows.withColumn(_FRESH, F.lit(True)).unionByName(state, allowMissingColumns=True)
-    counted = running(timeline, keys, [_FRESH, *order], _seen=row_count(), _from=min_of(ROW_NO))
+    places = {f"_place_{name}": F.col(name) for name in order} | {_FRESH: F.lit(True)}
+    timeline = rows.withColumns(places).unionByName(state, allowMissingColumns=True)
+    counted = running(timeline, keys, [*places, ROW_NO], _seen=row_count(), _from=min_of(ROW_NO))
     row_no = F.coalesce("_from", F.lit(1)) + F.col("_seen") - 1
     numbered = batch.keep(counted.select(*rows.columns, _FRESH, row_no.alias(ROW_NO)))
     tail = top_per_group(numbered, keys, [F.desc(ROW_NO)], max(windows.size - 1, 1))
@@ -91,27 +92,30 @@ def continue_late_windows(
     rows: DataFrame,
     batch: Batch,
     keys: Sequence[str],
-    order: Sequence[str],
+    arrival: str,
     time: str,
     policy: LatenessPolicy,
-    /,
-    **amounts: Column,
-) -> tuple[DataFrame, DataFrame]:
+    amounts: Mapping[str, Column],
+    too_late: Sink | None = None,
+) -> DataFrame:
     """Sum amounts per key and window under a lateness policy; they may refer to ``verdict``.
 
-    Gives the new totals of the windows that changed, and the rows that came too late. The state is
-    the totals of the windows that can still change, and with them the newest time.
+    Gives the new totals of the windows that changed, and writes the rows that missed their window
+    to ``too_late``. The state is the totals of the windows that can still change, and with them the
+    newest time.
     """
     window = [*keys, "window_start"]
     shares = [*window, *(amount.alias(name) for name, amount in amounts.items()), time]
     sums = [*(F.sum(name).alias(name) for name in amounts), F.max(time).alias(time)]
     blank = rows.withColumns({"window_start": F.col(time), "verdict": F.lit(TOO_LATE)})
     state = batch.carried(blank.select(*shares).groupBy(*window).agg(*sums).schema)
+    newest_before = _constant(state, F.max(time)) if batch.number else None
 
-    judged = batch.keep(judge_lateness(rows, order, time, policy, _constant(state, F.max(time))))
-    is_too_late = F.col("verdict") == TOO_LATE
+    if too_late:
+        batch.emit(too_late_rows(rows, arrival, time, policy, newest_before), too_late)
     totals = batch.keep(
-        judged.where(~is_too_late)
+        judge_lateness(rows, arrival, time, policy, newest_before)
+        .where(F.col("verdict") != TOO_LATE)
         .select(*shares, F.lit(True).alias(_FRESH))
         .unionByName(state, allowMissingColumns=True)
         .groupBy(*window)
@@ -119,38 +123,7 @@ def continue_late_windows(
     )
     closes_for_good = shifted("window_start", policy.size + policy.allowed + policy.delay)
     batch.carry(totals.where(closes_for_good > _constant(totals, F.max(time))).drop(_FRESH))
-    return totals.where(_FRESH).drop(_FRESH, time), judged.where(is_too_late)
-
-
-def continue_sessions(
-    rows: DataFrame,
-    batch: Batch,
-    sessions: Table,
-    keys: Sequence[str],
-    time: str,
-    gap: timedelta,
-    measures: Measures,
-) -> DataFrame:
-    """The upserts and deletes that bring a table of sessions up to date with this batch.
-
-    The table is the state, so a row can extend or merge sessions however late it comes. Only the
-    stored sessions within the batch's span of time are read. Keys must not be null.
-    """
-    fresh = batch.keep(session_spans(rows, keys, time, gap, measures))
-    if sessions.is_unwritten():
-        return combine_spans(label_spans(fresh, keys), keys, measures).withColumn(DELETED, F.lit(False))
-    # A session's end only ever grows, and a delete keeps it, as narrowing a table read requires.
-    in_reach = (F.col("session_end") >= _constant(fresh, F.min("session_start"))) & (
-        F.col("session_start") <= _constant(fresh, F.max("session_end"))
-    )
-    stored = sessions.read(in_reach).join(fresh.select(*keys).distinct(), list(keys), "left_semi")
-    spans = fresh.withColumn(_FRESH, F.lit(True)).unionByName(stored, allowMissingColumns=True)
-    labelled = batch.keep(label_spans(batch.keep(spans), keys))
-    absorbed = labelled.where(F.col(_FRESH).isNull() & (F.col("opened_at") < F.col("session_start")))
-    merged = combine_spans(labelled, keys, measures)
-    return merged.withColumn(DELETED, F.lit(False)).unionByName(
-        absorbed.select(*merged.columns, F.lit(True).alias(DELETED))
-    )
+    return totals.where(_FRESH).drop(_FRESH, time)
 
 
 def _constant(rows: DataFrame, time_aggregate: Column) -> Column:

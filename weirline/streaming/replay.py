@@ -36,7 +36,7 @@ def replay(
     """Run ``job(stream, target, run)`` over whole tables and give the scratch ``target`` it wrote.
 
     The number of batches follows the size of the tables and of the cluster. With ``order``, no row
-    comes in a later batch than a row that follows it. ``merge`` makes one input out of several
+    comes in a later batch than a row that follows it. ``merge`` makes the job's input out of the
     tables, and ``spread`` is as for ``Dataset.load``.
     """
     datasets = [datasets] if isinstance(datasets, Dataset) else datasets
@@ -56,7 +56,7 @@ def replay(
     inbox = Location(spark, f"{folder}/inbox")
     inbox.make_folder()
     stream = read_files(spark, f"{inbox.path}/*", "parquet", rows.schema, watch=True)
-    deliveries = _cut(rows, order or datasets[0].arrival, batches, f"{folder}/deliveries")
+    deliveries = _cut(rows, order, batches, f"{folder}/deliveries")
     for number, delivery in enumerate(deliveries):
         delivery.move_to(Location(spark, f"{inbox.path}/{number}"))
         run.drain(job(stream, target, run))
@@ -80,14 +80,17 @@ def _batch_bytes(spark: SparkSession) -> int:
 
 
 def _cut(rows: DataFrame, order: Sequence[str], batches: int, folder: str) -> list[Location]:
-    """Write the rows as consecutive ranges of ``order``, each a folder with a file per core."""
+    """Write the rows to one folder per batch: consecutive ranges of ``order``, or dealt in turn."""
     spark = rows.sparkSession
     files = spark.sparkContext.defaultParallelism
-    (
-        rows.repartitionByRange(batches * files, *order)
-        .withColumn("delivery", F.floor(F.spark_partition_id() / files))
-        .write.partitionBy("delivery")
-        .parquet(folder)
-    )
+    numbered = rows.withColumn("_row_id", F.monotonically_increasing_id())
+    if order:
+        # The row id lets a long run of copies spread over several tasks.
+        numbered = numbered.repartitionByRange(batches * files, *order, "_row_id")
+        batch_no = F.floor(F.spark_partition_id() / files)
+    else:
+        batch_no = F.col("_row_id") % batches
+    placed = numbered.select(*rows.columns, batch_no.alias("delivery"))
+    placed.write.partitionBy("delivery").parquet(folder)
     deliveries = (Location(spark, f"{folder}/delivery={number}") for number in range(batches))
     return [delivery for delivery in deliveries if delivery.exists()]

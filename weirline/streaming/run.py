@@ -114,6 +114,10 @@ class Run:
             f"{prefix}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
             # Only append mode has anything to emit when the watermark moves without new rows.
             f"{prefix}.noDataMicroBatches.enabled": str(mode == "append").lower(),
+            # Unlike the default, this type has statistics by which reads skip files.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # Rows are cached for one batch only, which does not repay compressing them.
+            "spark.sql.inMemoryColumnarStorage.compressed": "false",
             # A stream cannot resize its shuffles as it goes, so fit them to the cores at hand.
             "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         }
@@ -160,17 +164,20 @@ class _CarriedStates:
 
 
 class Batch:
-    """What a ``Run.each_batch`` handler needs in order to be safely repeatable."""
+    """What a ``Run.each_batch`` handler needs in order to be safely repeatable.
+
+    ``token`` names the batch's writes, and is the same when the batch is run again.
+    """
 
     def __init__(self, number: int, token: str, states: _CarriedStates, held: ExitStack):
         self.number = number
-        self._token = token
+        self.token = token
         self._states = states
         self._held = held
 
     def emit(self, rows: DataFrame, *sinks: Sink) -> None:
         """Write this batch's output. Each table takes one write per batch."""
-        write_to_all(rows, sinks, self._token)
+        write_to_all(rows, sinks, self.token)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that are used more than once, until the batch ends."""

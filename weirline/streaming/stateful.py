@@ -19,35 +19,6 @@ from weirline.operators.windows import TimeWindows, aggregate_windows
 _BEYOND_YEAR_ONE = timedelta(days=730_485)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Pass on each key's first row, and nothing for that key ever after. Run it in update mode.
-
-    ``dropDuplicates`` would keep any one row of a batch and shuffle every copy. As an aggregate,
-    this keeps the first by ``order`` and drops most copies before the shuffle.
-    """
-    rest = [name for name in stream.columns if name not in keys]
-    # Within a micro-batch the current time is one constant, which a repeated batch gets again.
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    first = F.min_by(F.struct("_batch", *rest), F.struct("_batch", *order))
-    return (
-        stamped.groupBy(*keys)
-        .agg(first.alias("_first"))
-        .where(F.col("_first._batch") == F.current_timestamp())
-        .select(*(name if name in keys else f"_first.{name}" for name in stream.columns))
-    )
-
-
-def distinct_arrivals(stream: DataFrame) -> DataFrame:
-    """``first_arrivals`` with the whole row as the key. Run it in update mode."""
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.min("_batch").alias("_batch"))
-        .where(F.col("_batch") == F.current_timestamp())
-        .drop("_batch")
-    )
-
-
 def closed_windows(
     stream: DataFrame,
     keys: Sequence[str],
