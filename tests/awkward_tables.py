@@ -14,7 +14,7 @@ from random import Random
 import pyarrow as pa
 from pyarrow import parquet
 
-from weirline.datasets import DATASETS, Dataset
+from weirline.datasets import DATASETS
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 MIDNIGHT = datetime(2024, 5, 18, tzinfo=timezone.utc)
@@ -61,7 +61,8 @@ UNREADABLE = [
     b'{"id":1,"name":"\xffcpu","price":2}',
     b"\x01\xf0\x9f\x8c\xed\xa0\x80",
 ]
-WRONG_VALUES = [None, "7", "", 7.0, 1e21, True, [7], {"n": 7}, 2**31, 2**63 - 1, 2**63, -(2**63), -1]
+EXTREME_NUMBERS = [2**31, 2**63 - 1, 2**63, -(2**63), -1]
+WRONG_VALUES = [None, "7", "", 7.0, 1e21, True, [7], {"n": 7}, *EXTREME_NUMBERS]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -75,8 +76,8 @@ _ARROW_TYPES = {
 }
 
 
-def arrow_table(dataset: Dataset, rows: list[tuple]) -> pa.Table:
-    columns = (column.split() for column in dataset.schema.split(", "))
+def arrow_table(layout: str, rows: list[tuple]) -> pa.Table:
+    columns = (column.split() for column in layout.split(", "))
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns)
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
@@ -86,7 +87,13 @@ def write_awkward_tables(folder: Path, size: int = 600, seed: int = 7) -> str:
     for dataset in DATASETS:
         rows = getattr(maker, dataset.name)()
         maker.shuffle(rows)
-        parquet.write_table(arrow_table(dataset, rows), dataset.path(str(folder)))
+        parquet.write_table(arrow_table(dataset.schema, rows), dataset.path(str(folder)))
+    return str(folder)
+
+
+def write_empty_tables(folder: Path) -> str:
+    for dataset in DATASETS:
+        parquet.write_table(arrow_table(dataset.schema, []), dataset.path(str(folder)))
     return str(folder)
 
 
@@ -109,7 +116,8 @@ class _Maker(Random):
         """Bursts of time about midnight and one o'clock, roughly in the order of ``index``."""
         half, progress = divmod(2 * index / self.size, 1)
         seconds = 3600 * half + int(800 * progress) - 400 + self.choice([0, 0, -5, 5])
-        return MIDNIGHT + timedelta(seconds=seconds, microseconds=self.choice([0, 0, 0, 1, -1, 1500]))
+        microseconds = self.choice([0, 0, 0, 1, -1, 1500])
+        return MIDNIGHT + timedelta(seconds=seconds, microseconds=microseconds)
 
     def event_time(self, index: int) -> datetime | None:
         if index < 3:
@@ -124,7 +132,9 @@ class _Maker(Random):
                 self.mostly(self.skewed(1, self.randrange(self.size)), None),
                 self.event_time(index),
                 self.moment(index),
-                self.mostly(self.skewed("Busy", f"e{self.randrange(self.size // 6)}"), None, *TEXTS),
+                self.mostly(
+                    self.skewed("Busy", f"e{self.randrange(self.size // 6)}"), None, *TEXTS
+                ),
                 self.skewed("#a", self.choice(["#a", "#A", ""])),
                 self.mostly(self.skewed("Hot_page", self.choice([*TEXTS, "hot  PAGE"])), None),
                 self.mostly(self.randint(-6, 6) * 100, None, *INT_LIMITS),
@@ -142,7 +152,9 @@ class _Maker(Random):
                 self.skewed(1, self.randrange(3)),
                 self.event_time(index),
                 self.moment(index),
-                self.mostly(self.choice([index % 40, self.randrange(30)]), None, -1, 65535, *INT_LIMITS),
+                self.mostly(
+                    self.choice([index % 40, self.randrange(30)]), None, -1, 65535, *INT_LIMITS
+                ),
             )
             for index, seq in enumerate(self.numbers(self.size))
         ]
@@ -159,8 +171,9 @@ class _Maker(Random):
         ]
 
     def text_lines(self) -> list[tuple]:
+        common = "the THE, the end"
         return [
-            (number, self.moment(index), self.skewed("the THE, the end", self.choice([None, *TEXTS])))
+            (number, self.moment(index), self.skewed(common, self.choice([None, *TEXTS])))
             for index, number in enumerate(self.numbers(self.size))
         ]
 

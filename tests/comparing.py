@@ -31,8 +31,8 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(found) == len(wanted), (len(found), len(wanted))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    found, wanted = result.toArrow(), run_sql(data_dir, sql)
+def assert_matches_sql(found: pa.Table, data_dir: str, sql: str) -> None:
+    wanted = run_sql(data_dir, sql)
     assert _layout(found) == _layout(wanted), (_layout(found), _layout(wanted))
     assert_rows(found, rows_of(wanted))
 

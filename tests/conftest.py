@@ -2,12 +2,15 @@ import os
 
 import pytest
 
-from tests.awkward_tables import write_awkward_tables
-from weirline.operators import count_windows
-from weirline.plans import blocks, lookup
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.feeds import Feed
+from tests.limits import forbid_broadcasts, shrink_blocks
 from weirline.session import build_session
 from weirline.streaming.replay import MIN_BATCHES
 
+# Tiny inputs never repay the optimizing compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +19,8 @@ def spark(tmp_path_factory):
         "weirline-tests",
         "local[4]",
         {
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={root}",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(root / "scratch"),
             "spark.sql.warehouse.dir": str(root / "warehouse"),
@@ -42,17 +47,22 @@ def awkward_tables(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def tiny_blocks(monkeypatch):
-    """Treat a key of a few dozen rows as heavy, so that small tables take the paths of huge ones."""
-    monkeypatch.setattr(blocks, "SAMPLE_RATE", 1.0)
-    monkeypatch.setattr(blocks, "SAMPLES_PER_BLOCK", 2)
-    monkeypatch.setattr(count_windows, "CHUNK_ROWS", 10)
+    shrink_blocks(monkeypatch)
 
 
-@pytest.fixture
-def no_broadcasts(monkeypatch):
-    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_plan(request, monkeypatch):
+    """Run a test once as it is, and once as if its tables were huge and skewed."""
+    if request.param == "shuffled":
+        shrink_blocks(monkeypatch)
+        forbid_broadcasts(monkeypatch)
 
 
 @pytest.fixture
@@ -61,3 +71,8 @@ def three_batches(spark):
     spark.conf.set(MIN_BATCHES, "3")
     yield
     spark.conf.unset(MIN_BATCHES)
+
+
+@pytest.fixture
+def feed_of(spark, tmp_path):
+    return lambda schema: Feed(spark, tmp_path, schema)

@@ -1,21 +1,43 @@
-"""Every query that has a SQL statement returns exactly what the statement does."""
+"""Every query that has a SQL statement returns exactly what the statement does.
+
+On the awkward tables, heavy keys are split, nothing is broadcast, and streams are stopped and
+resumed twice. Queries this small mostly wait for planning, so several run side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tests.limits import forbid_broadcasts, shrink_blocks
 from weirline.jobs import all_queries, stated_sql
+from weirline.streaming.replay import MIN_BATCHES
 
 STATED = {name: query for name, query in all_queries().items() if stated_sql(query)}
 
-each_query = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
 
+@pytest.fixture(scope="module", params=["small_tables", "awkward_tables", "empty_tables"])
+def outcomes(request, spark):
+    """The folder of tables, and the coming result of each query that is selected for it."""
+    tables, is_awkward = request.getfixturevalue(request.param), request.param == "awkward_tables"
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = (item.callspec.params for item in selected)
+    names = [case["name"] for case in cases if case["outcomes"] == request.param]
+
+    def run(name: str):
+        session = spark.newSession()
+        session.conf.set(MIN_BATCHES, "3" if is_awkward else "1")
+        return STATED[name](session, tables).toArrow()
 
-@each_query
-def test_on_supplied_tables(spark, small_tables, query):
-    assert_matches_sql(query(spark, small_tables), small_tables, stated_sql(query))
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        if is_awkward:
+            shrink_blocks(patch)
+            forbid_broadcasts(patch)
+        yield tables, {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-@pytest.mark.usefixtures("tiny_blocks", "no_broadcasts", "three_batches")
-def test_on_awkward_tables_with_split_keys_and_restarts(spark, awkward_tables, query):
-    assert_matches_sql(query(spark, awkward_tables), awkward_tables, stated_sql(query))
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(outcomes, name):
+    tables, results = outcomes
+    assert_matches_sql(results[name].result(), tables, stated_sql(STATED[name]))

@@ -98,7 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in signature.parameters.values():
             _add_options(command, parameter)
         if signature.return_annotation is DataFrame:
-            command.add_argument("--output", help="a new Parquet folder; without it, show a preview")
+            command.add_argument("--output", help="a new Parquet folder (default: show a preview)")
     return parser
 
 
@@ -116,7 +116,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--interval", type=duration, help="keep running, polling this often")
     elif parameter.annotation is not SparkSession:
         usual = {} if required else {"default": parameter.default, "help": "default: %(default)s"}
-        command.add_argument(flag, required=required, **usual, **_OPTION_FORMS[parameter.annotation])
+        form = _OPTION_FORMS[parameter.annotation]
+        command.add_argument(flag, required=required, **usual, **form)
 
 
 def _argument(

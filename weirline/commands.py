@@ -15,12 +15,20 @@ from weirline.datasets import (
 )
 from weirline.jobs.cells import reading, writing
 from weirline.jobs.edits import bots, delivery, editors, live, pages, timing
-from weirline.jobs.metrics import alarms, alerts, baselines, indexing, rollup
+from weirline.jobs.metrics import alarms, alerts, baselines, decode, indexing, rollup
 from weirline.jobs.payroll import blending, salaries, stores
 from weirline.jobs.products import catalog, events, prices
 from weirline.jobs.text import word_counts
-from weirline.jobs.topics import consume, positions, progress
-from weirline.jobs.traffic import changes, forecast, late_data, limits, monitoring, readings, volumes
+from weirline.jobs.topics import consume, positions, progress, rejections
+from weirline.jobs.traffic import (
+    changes,
+    forecast,
+    late_data,
+    limits,
+    monitoring,
+    readings,
+    volumes,
+)
 from weirline.jobs.users import accounts, messages
 
 COMMANDS = {
@@ -40,6 +48,7 @@ COMMANDS = {
     delivery.route_edits: {"edits": PAGE_EDITS},
     delivery.pass_first_deliveries: {"edits": PAGE_EDITS},
     bots.classify_later_edits: {"edits": PAGE_EDITS},
+    bots.classify_edits: {"edits": PAGE_EDITS},
     volumes.count_vehicles: {"readings": TRAFFIC_COUNTS},
     readings.sum_last_readings: {"readings": TRAFFIC_COUNTS},
     changes.report_changes: {"readings": TRAFFIC_COUNTS},
@@ -47,12 +56,15 @@ COMMANDS = {
     limits.report_breaches: {"readings": TRAFFIC_COUNTS, "limits": SENSOR_LIMITS},
     late_data.emit_closed_windows: {"readings": TRAFFIC_COUNTS},
     late_data.total_with_corrections: {"readings": TRAFFIC_COUNTS},
+    late_data.wait_for_all_gateways: {"readings": TRAFFIC_COUNTS},
     monitoring.alert_on_silence: {"readings": TRAFFIC_COUNTS},
     monitoring.track_sensor_state: {"readings": TRAFFIC_COUNTS},
     monitoring.total_watched_readings: {},
     forecast.forecast_later_readings: {"readings": TRAFFIC_COUNTS},
+    forecast.forecast_readings: {"readings": TRAFFIC_COUNTS},
     salaries.raise_salaries: {"updates": EMPLOYEE_UPDATES},
     salaries.report_shop_totals: {"updates": EMPLOYEE_UPDATES},
+    salaries.store_in_partitions: {"updates": EMPLOYEE_UPDATES},
     blending.blend_salaries: {"updates": EMPLOYEE_UPDATES},
     stores.track_shop_totals: {"updates": EMPLOYEE_UPDATES},
     consume.deliver_text: {"messages": METRIC_MESSAGES},
@@ -62,11 +74,18 @@ COMMANDS = {
     positions.resume_group: {"messages": METRIC_MESSAGES, "commits": OFFSET_COMMITS},
     progress.flag_order_violations: {"messages": METRIC_MESSAGES},
     progress.measure_progress: {"messages": METRIC_MESSAGES},
+    rejections.tally_rejections: {
+        "metrics": METRIC_MESSAGES,
+        "products": PRODUCT_MESSAGES,
+        "users": USER_MESSAGES,
+    },
+    decode.flatten_fields: {"messages": METRIC_MESSAGES},
     indexing.index_metrics: {"messages": METRIC_MESSAGES},
     alerts.raise_alerts: {"messages": METRIC_MESSAGES},
     rollup.roll_up_usage: {"messages": METRIC_MESSAGES},
     alarms.track_alarms: {"messages": METRIC_MESSAGES},
     baselines.score_later_samples: {"messages": METRIC_MESSAGES},
+    baselines.score_usage: {"messages": METRIC_MESSAGES},
     events.store_product_events: {"messages": PRODUCT_MESSAGES},
     events.count_shared_terms: {"messages": PRODUCT_MESSAGES, "edits": PAGE_EDITS},
     prices.keep_latest_prices: {"messages": PRODUCT_MESSAGES},

@@ -70,12 +70,13 @@ def decode_members(rows: DataFrame, source: str, members: Mapping[str, Member])
     parsed = F.from_json(text, f"all array<{layout}>, _flawed string", _STRICT)
     # The parser flags wrong types and broken syntax alike, so flagged rows are looked at again.
     is_valid = F.isnull("_parsed._flawed") | F.try_parse_json(text).isNotNull()
-    is_object = F.get("_parsed.all", 1)["_seal"].eqNullSafe(F.xxhash64(data)) & is_valid
+    opens, closes = (F.get("_parsed.all", end)["_seal"] == F.xxhash64(data) for end in (0, 2))
+    content = F.when(opens & closes, F.when(is_valid, F.get("_parsed.all", 1)))
     values = (_typed(F.col(f"_content.{path}"), kind) for path, kind in members.values())
     decoded = F.struct(F.isnotnull("_content"), *values)
     return (
         rows.withColumn("_parsed", parsed)
-        .withColumn("_content", F.explode(F.array(F.when(is_object, F.get("_parsed.all", 0)))))
+        .withColumn("_content", F.explode(F.array(content)))
         # Filters are not pushed below a generator, so they cannot repeat any of this work.
         .select(*rows.columns, F.inline(F.array(decoded)).alias(IS_OBJECT, *members))
     )
@@ -85,8 +86,8 @@ def json_kind(data: Column) -> Column:
     """One of object, array, string, number, boolean and null; null if the bytes are not JSON."""
     opening, sealed = _opening(data), _sealed(data)
     # Skipping through an object is twice as fast as building a variant of it.
-    after_object = F.get(F.from_json(sealed, "array<struct<_seal bigint>>", _STRICT), 1)["_seal"]
-    after_other = F.try_variant_get(F.try_parse_json(sealed), "$[1]._seal", "bigint")
+    after_object = F.get(F.from_json(sealed, "array<struct<_seal bigint>>", _STRICT), 2)["_seal"]
+    after_other = F.try_variant_get(F.try_parse_json(sealed), "$[2]._seal", "bigint")
     seal = F.when(opening == "{", after_object).otherwise(after_other)
     kind = F.coalesce(_look_up(_OPENINGS, opening), F.lit("number"))
     return F.when(seal == F.xxhash64(data), kind)
@@ -135,12 +136,12 @@ def _layout(members: Iterable[Member]) -> str:
 
 
 def _sealed(data: Column) -> Column:
-    """The text in a list that ends with its hash.
+    """The text in a list, between two copies of its hash.
 
-    Anything after the text's first value either breaks the list or displaces the hash.
+    Anything after the text's first value either breaks the list or displaces a hash.
     """
-    seal = F.xxhash64(data).cast("string")
-    return F.concat(F.lit("["), strict_text(data), F.lit(',{"_seal":'), seal, F.lit("}]"))
+    seal = F.lit('{"_seal":'), F.xxhash64(data).cast("string"), F.lit("}")
+    return F.concat(F.lit("["), *seal, F.lit(","), strict_text(data), F.lit(","), *seal, F.lit("]"))
 
 
 def _opening(data: Column) -> Column:

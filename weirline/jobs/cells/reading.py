@@ -24,8 +24,8 @@ def find_values_with_prefix(
 ) -> DataFrame:
     """Scan one column and keep the row keys whose current value begins with a prefix."""
     key, value = F.col("row_key"), F.col("cell_value")
-    matching = scan_column(cells, family, qualifier).where(F.startswith(value, F.lit(prefix.encode())))
-    found = matching.select(
+    current = scan_column(cells, family, qualifier)
+    found = current.where(F.startswith(value, F.lit(prefix.encode()))).select(
         F.hex(key).alias("row_key_hex"),
         lenient_text(key).alias("row_key_text"),
         lenient_text(value).alias("value_text"),

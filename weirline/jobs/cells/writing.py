@@ -94,7 +94,9 @@ def put_accounts(cells: DataFrame, accounts: DataFrame, target: str) -> None:
     """
     stored = current_cells(cells).select(*CELL_ID, F.col("cell_value").alias("stored"))
     puts = account_cells(accounts).withColumnRenamed("cell_value", "put")
-    outcome = F.when(F.isnull("stored"), "added").when(F.isnull("put"), "kept").otherwise("replaced")
+    outcome = (
+        F.when(F.isnull("stored"), "added").when(F.isnull("put"), "kept").otherwise("replaced")
+    )
     merged = stored.join(puts, list(CELL_ID), "full").select(
         *CELL_ID, F.coalesce("put", "stored").alias("cell_value"), outcome.alias("outcome")
     )

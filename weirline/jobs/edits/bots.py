@@ -61,7 +61,8 @@ def _log_scale(amount: Column) -> Column:
 
 def train_bot_model(described: DataFrame) -> LinearModel:
     """Fit a logistic regression to the flagged edits. Without both flags, all edits score 0.5."""
-    examples = described.where(all_present("is_bot")).withColumn("label", F.col("is_bot").cast("int"))
+    flagged = described.where(all_present("is_bot"))
+    examples = flagged.withColumn("label", F.col("is_bot").cast("int"))
     if tuple(examples.agg(F.min("label"), F.max("label")).first()) != (0, 1):
         return LinearModel(0.0, {})
     return LinearModel.fit(LogisticRegression(regParam=0.001, tol=0.001), examples, FEATURES)
@@ -83,6 +84,11 @@ def classify_later_edits(
     return score_edits(described.where(~is_past), LinearModel.load(spark, model_path))
 
 
+def classify_edits(edits: DataFrame, *, model_path: str) -> DataFrame:
+    """Score every edit with a stored model."""
+    return score_edits(describe_edits(edits), LinearModel.load(edits.sparkSession, model_path))
+
+
 def bot_edit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bot scores for the edits received after the training period."""
     model_path = f"{scratch_folder(spark, 'bot-model')}/model.json"

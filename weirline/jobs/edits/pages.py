@@ -27,7 +27,7 @@ def fold_page_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's final and greatest size, replaying its changes from zero and never below it."""
     changes = PAGE_EDITS.load(spark, data_dir).where(all_present("title", "byte_diff"))
     sizes = floored_balance(changes, PAGE, ["seq"], "byte_diff")
-    return sizes.withColumnsRenamed({"changes": "edits", "final": "final_size", "peak": "peak_size"})
+    return sizes.toDF(*PAGE, "edits", "final_size", "peak_size")
 
 
 def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:

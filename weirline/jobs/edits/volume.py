@@ -54,8 +54,8 @@ def cumulative_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_reduce_then_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel and minute, the byte rate and how long the minute was quiet at its end."""
     edits = PAGE_EDITS.load(spark, data_dir)
-    last_edit = F.max("ts").alias("last_ts")
-    minutes = aggregate_windows(edits, ["channel"], "ts", TimeWindows(MINUTE), net_bytes(), last_edit)
+    totals = net_bytes(), F.max("ts").alias("last_ts")
+    minutes = aggregate_windows(edits, ["channel"], "ts", TimeWindows(MINUTE), *totals)
     finish = {
         "bytes_per_second": F.col("net_bytes") / MINUTE.total_seconds(),
         "quiet_ms": millis_between("last_ts", "window_end"),

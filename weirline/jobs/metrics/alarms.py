@@ -1,8 +1,7 @@
 """Alarms that open at high usage and close on recovery, as a state machine in Python.
 
-A series' state is ``(alarms so far, opened, samples, peak, partition, offset)``. The middle three
-describe the open alarm and are None without one. The last two name the latest sample, so that a copy
-of it at the start of the next batch is not counted again.
+A series' state is ``(alarms so far, opened, samples, peak)``. The last three describe the open
+alarm and are None without one.
 """
 
 from collections.abc import Iterator
@@ -12,16 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirline.datasets import MESSAGE_ORDER, METRIC_MESSAGES
+from weirline.datasets import MESSAGE_ID, MESSAGE_ORDER, METRIC_MESSAGES
 from weirline.jobs.metrics.decode import SERIES, usage_samples
 from weirline.operators.keyed_process import KeyedProcess, Shortcut, State
 from weirline.sinks.table import Table, read_table
+from weirline.streaming.history import log_batch, unseen_rows
 from weirline.streaming.incremental import continue_process
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
 
 _QUIET = (None, None, None)
-_UNSEEN = (0, *_QUIET, None, None)
+_UNSEEN = (0, *_QUIET)
+_ALARM_SCHEMA = (
+    "host_ip string, metric_name string, alarm_no bigint, opened_at timestamp, "
+    "closed_at timestamp, samples bigint, peak_percent double"
+)
 
 
 @dataclass(frozen=True)
@@ -37,19 +41,17 @@ class AlarmRule:
 
     def step(self, state: State, sample: tuple) -> tuple[tuple, list]:
         """Emit the alarm as it stands whenever a sample changes it."""
-        count, opened, samples, peak, *latest = state or _UNSEEN
-        origin, percent = [sample.partition_no, sample.msg_offset], sample.used_percent
-        if origin == latest:
-            return state, []
+        count, opened, samples, peak = state = state or _UNSEEN
+        percent = sample.used_percent
         if opened is None:
             if percent < self.open_at:
-                return (count, *_QUIET, *origin), []
+                return state, []
             alarm = (count + 1, sample.msg_ts, 1, percent)
         elif percent < self.close_below:
-            return (count, *_QUIET, *origin), [(count, opened, samples, peak, sample.msg_ts)]
+            return (count, *_QUIET), [(*state, sample.msg_ts)]
         else:
             alarm = (count, opened, samples + 1, max(peak, percent))
-        return (*alarm, *origin), [(*alarm, None)]
+        return alarm, [(*alarm, None)]
 
     def summarize(self, samples: Iterator[tuple]) -> tuple:
         """The outcome from a quiet start, and what an alarm already open would have seen."""
@@ -62,20 +64,20 @@ class AlarmRule:
         return state, recovered, lead_samples, lead_peak
 
     def resume(self, state: State, summary: tuple) -> tuple:
-        count, opened, samples, peak, *_ = state or _UNSEEN
-        (added, *alarm, partition, offset), recovered, lead_samples, lead_peak = summary
+        count, opened, samples, peak = state or _UNSEEN
+        (added, *alarm), recovered, lead_samples, lead_peak = summary
         if opened is not None:
             # What would have opened a new alarm before the recovery belongs to the open one.
             added -= lead_peak >= self.open_at
             if not recovered:
                 alarm = opened, samples + lead_samples, max(peak, lead_peak)
-        return count + added, *alarm, partition, offset
+        return count + added, *alarm
 
     def process(self) -> KeyedProcess:
         alarm = "alarm_no bigint, opened_us bigint, samples bigint, peak_percent double"
         return KeyedProcess(
             self.step,
-            state_schema=f"{alarm}, partition_no bigint, msg_offset bigint",
+            state_schema=alarm,
             output_schema=f"{alarm}, closed_us bigint",
             shortcut=Shortcut(self.summarize, self.resume),
         )
@@ -84,16 +86,18 @@ class AlarmRule:
 def track_alarms(
     messages: DataFrame, target: str, run: Run, *, open_at: float = 90.0, close_below: float = 80.0
 ) -> StreamingQuery:
-    """Keep a table of every host's and metric's usage alarms, open or closed."""
-    process = AlarmRule(open_at, close_below).process()
-    schema = (
-        "host_ip string, metric_name string, alarm_no bigint, opened_at timestamp, "
-        "closed_at timestamp, samples bigint, peak_percent double"
-    )
-    alarms = Table.create(messages.sparkSession, target, schema, keys=[*SERIES, "alarm_no"])
+    """Keep a table of every host's and metric's usage alarms, open or closed.
+
+    Samples are logged in the checkpoint, so that a message that comes again is not counted again.
+    """
+    spark, process = messages.sparkSession, AlarmRule(open_at, close_below).process()
+    samples = usage_samples(messages).withColumn("msg_ts", F.unix_micros("msg_ts"))
+    log = Table.create(spark, f"{run.checkpoint}/samples", samples.schema)
+    alarms = Table.create(spark, target, _ALARM_SCHEMA, keys=[*SERIES, "alarm_no"])
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        changes = continue_process(batch.keep(rows.distinct()), batch, SERIES, MESSAGE_ORDER, process)
+        fresh = log_batch(unseen_rows(log, batch, rows.distinct(), MESSAGE_ID), batch, log)
+        changes = continue_process(fresh, batch, SERIES, MESSAGE_ORDER, process)
         # All of an alarm's figures only grow, so their maxima are its latest state.
         latest = changes.groupBy(*SERIES, "alarm_no").agg(
             F.timestamp_micros(F.max("opened_us")).alias("opened_at"),
@@ -103,11 +107,12 @@ def track_alarms(
         )
         batch.emit(latest, alarms)
 
-    samples = usage_samples(messages).withColumn("msg_ts", F.unix_micros("msg_ts"))
     return run.each_batch(samples, handle)
 
 
 def custom_stateful_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alarms that open at 90% usage and close below 80%."""
-    target = replay(spark, data_dir, METRIC_MESSAGES, track_alarms, order=MESSAGE_ORDER, spread=True)
+    target = replay(
+        spark, data_dir, METRIC_MESSAGES, track_alarms, order=MESSAGE_ORDER, spread=True
+    )
     return read_table(spark, target)

@@ -16,6 +16,7 @@ from weirline.plans.lineage import computed_once
 from weirline.sinks.console import console_if
 from weirline.sinks.table import Table, read_table
 from weirline.sources.locate import Source
+from weirline.streaming.history import unseen_rows
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
 
@@ -49,7 +50,7 @@ def raise_alerts(
     The rules are read anew for every batch, so new versions apply without a restart.
     """
     spark = messages.sparkSession
-    alerts = Table.create(spark, target, _ALERT_SCHEMA, keys=[*MESSAGE_ID, "field_name"])
+    alerts = Table.create(spark, target, _ALERT_SCHEMA)
     numbers = (
         metric_fields(messages)
         .where(all_present("metric_name", "event_ms"))
@@ -60,7 +61,8 @@ def raise_alerts(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         raised = _above_threshold(rows, rules.read(rows.sparkSession, ALERT_RULES))
-        batch.emit(raised.distinct(), alerts, *console_if(echo))
+        new = unseen_rows(alerts, batch, raised.distinct(), ["field_name", *MESSAGE_ID])
+        batch.emit(new, alerts, *console_if(echo))
 
     return run.each_batch(computed_once(numbers), handle)
 

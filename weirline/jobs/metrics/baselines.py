@@ -10,7 +10,7 @@ from weirline.jobs.metrics.decode import SERIES, usage_samples
 from weirline.operators.median import middle_values
 from weirline.plans.lineage import materialize
 from weirline.plans.lookup import lookup_join
-from weirline.sinks.table import Table
+from weirline.sinks.table import Table, read_table
 from weirline.storage import scratch_folder
 
 TRAINING_ENDS = datetime(2024, 5, 18, tzinfo=timezone.utc)
@@ -51,6 +51,12 @@ def score_later_samples(
     return score_samples(samples.where(~is_past), stored.read())
 
 
+def score_usage(messages: DataFrame, *, model_path: str) -> DataFrame:
+    """Score every sample against stored baselines."""
+    baselines = read_table(messages.sparkSession, model_path)
+    return score_samples(usage_samples(messages).distinct(), baselines)
+
+
 def metric_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores for the samples after the training period."""
     messages = METRIC_MESSAGES.load(spark, data_dir, spread=True)

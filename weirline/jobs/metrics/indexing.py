@@ -23,6 +23,14 @@ def _folder_name(index_name: Column) -> Column:
     return F.concat_ws("-", readable, F.md5(index_name))
 
 
+def judge_metrics(messages: DataFrame) -> DataFrame:
+    """Add each message's ``metric_name``, and a ``reason`` if it cannot be indexed."""
+    reason = F.when(~F.col(IS_OBJECT), NOT_AN_OBJECT).when(
+        F.coalesce("metric_name", F.lit("")) == "", "name is not a non-empty string"
+    )
+    return decode_metrics(messages, "metric_name").withColumn("reason", reason).drop(IS_OBJECT)
+
+
 def _documents(judged: DataFrame) -> DataFrame:
     """The id comes from the message's place in the topic, so indexing it again changes nothing."""
     return accepted(judged).select(
@@ -48,12 +56,7 @@ def index_metrics(
     well, pass ``sinks.clients.search_writer`` in ``also``.
     """
     spark = messages.sparkSession
-    reason = F.when(~F.col(IS_OBJECT), NOT_AN_OBJECT).when(
-        F.coalesce("metric_name", F.lit("")) == "", "name is not a non-empty string"
-    )
-    judged = decode_metrics(messages, "metric_name").select(
-        "topic", *MESSAGE_ID, "msg_value", "metric_name", reason.alias("reason")
-    )
+    judged = judge_metrics(messages).drop("msg_ts", "msg_key")
     quarantine = Quarantine(spark, target)
     store = Table.create(
         spark,

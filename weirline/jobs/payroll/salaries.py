@@ -1,6 +1,6 @@
 """Raises, rankings and running figures over salary records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,15 +15,16 @@ from weirline.streaming.incremental import continue_totals
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
 
-SHOP_PARTITIONS = 64
-LARGEST_SHOP = 1
+# Shops are dealt over 62 partitions. The largest shop and the unknown ones get one more each.
+SHOP_RULE = "CASE WHEN shop_id IS NULL THEN 63 WHEN shop_id = 1 THEN 62 ELSE pmod(shop_id, 62) END"
 
 
 def raise_salaries(updates: DataFrame, *, by: int = 5000, at_least: int = 40_000) -> DataFrame:
     """Raise every salary, and keep the records that then reach a minimum."""
     # The filter is put on the stored column, so that it is applied while the files are read.
     kept = updates.where(F.col("salary") >= at_least - by)
-    return kept.select("seq", "employee_id", (F.col("salary").cast("long") + by).alias("new_salary"))
+    raised = F.col("salary").cast("long") + by
+    return kept.select("seq", "employee_id", raised.alias("new_salary"))
 
 
 def raise_and_filter_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,19 +60,15 @@ def rolling_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, target)
 
 
-def shop_partition(count: int) -> Column:
-    """Deal shops over ``count`` partitions, keeping the last two for the largest and the unknown."""
-    shop = F.col("shop_id")
-    return (
-        F.when(shop.isNull(), count - 1)
-        .when(shop == LARGEST_SHOP, count - 2)
-        .otherwise(F.pmod(shop, F.lit(count - 2)))
-    )
+def store_in_partitions(
+    updates: DataFrame, target: str, *, rule: str = SHOP_RULE, count: int = 64
+) -> None:
+    """Write each record to the folder of the partition that a SQL expression picks for it."""
+    write_partitions(updates, target, F.expr(rule), count)
 
 
 def partition_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records in 64 partitions by shop, and show where each is then found."""
     folder = scratch_folder(spark, "shop-partitions")
-    updates = EMPLOYEE_UPDATES.load(spark, data_dir)
-    write_partitions(updates, folder, shop_partition(SHOP_PARTITIONS), SHOP_PARTITIONS)
+    store_in_partitions(EMPLOYEE_UPDATES.load(spark, data_dir), folder)
     return spark.read.schema(f"{EMPLOYEE_UPDATES.schema}, partition_no int").parquet(folder)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirline.datasets import MESSAGE_ORDER, PRODUCT_MESSAGES
-from weirline.functions.nulls import all_present
 from weirline.functions.text import labelled
 from weirline.jobs.products.events import decode_products
 from weirline.operators.folds import value_periods
@@ -22,7 +21,6 @@ from weirline.streaming.run import Batch, Run
 
 PRICE_HASH = "redis-sink"
 
-_PRICING = ("product_id", "price")
 _FIELD = ("hash_key", "field")
 _HASH_SCHEMA = (
     "hash_key string, field string, field_value string, "
@@ -30,6 +28,16 @@ _HASH_SCHEMA = (
 )
 
 
+def judge_prices(messages: DataFrame) -> DataFrame:
+    """Add each message's ``product_id`` and ``price``, and a ``reason`` if it lacks either."""
+    reason = F.coalesce(
+        "reason",
+        F.when(F.isnull("product_id"), "id is not a 64-bit integer"),
+        F.when(F.isnull("price"), "price is not a 64-bit integer"),
+    )
+    return decode_products(messages, "product_id", "price").withColumn("reason", reason)
+
+
 def keep_latest_prices(
     messages: DataFrame,
     target: str,
@@ -48,19 +56,14 @@ def keep_latest_prices(
     stored = Table.create(spark, f"{target}/hash", _HASH_SCHEMA, keys=_FIELD, version=MESSAGE_ORDER)
     quarantine = Quarantine(spark, target)
     followers = [*also, *console_if(echo, labelled("field", "field_value"))]
-    reason = F.coalesce(
-        "reason",
-        F.when(F.isnull("product_id"), "id is not a 64-bit integer"),
-        F.when(F.isnull("price"), "price is not a 64-bit integer"),
-    )
-    entries = decode_products(messages, *_PRICING).select(
+    entries = judge_prices(messages).select(
         F.lit(hash_key).alias("hash_key"),
         F.col("product_id").cast("string").alias("field"),
         F.col("price").cast("string").alias("field_value"),
         *MESSAGE_ORDER,
         "topic",
-        F.when(reason.isNotNull(), F.col("msg_value")).alias("msg_value"),
-        reason.alias("reason"),
+        F.when(F.isnotnull("reason"), F.col("msg_value")).alias("msg_value"),
+        "reason",
     )
 
     def handle(rows: DataFrame, batch: Batch) -> None:
@@ -84,8 +87,8 @@ def product_prices_to_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_price_periods(messages: DataFrame) -> DataFrame:
     """Turn a product topic into the periods in which each product kept one price."""
-    priced = decode_products(messages, *_PRICING).where(all_present(*_PRICING))
-    prices = materialize(priced.select(*_PRICING, *MESSAGE_ORDER).distinct(), "prices")
+    priced = accepted(judge_prices(messages)).select("product_id", "price", *MESSAGE_ORDER)
+    prices = materialize(priced.distinct(), "prices")
     periods = value_periods(prices, ["product_id"], MESSAGE_ORDER, "msg_ts", "price")
     return periods.withColumnsRenamed({"previous": "previous_price", "length": "messages"})
 

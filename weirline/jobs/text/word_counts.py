@@ -34,7 +34,7 @@ def count_words_so_far(lines: DataFrame, *, echo: bool = False) -> DataFrame:
     tokens = with_blocks(_tokens(lines), ["word"], _TOKEN_ORDER, _tokens(sample_of(lines)))
     counts = running(tokens, ["word"], _TOKEN_ORDER, count_so_far=row_count()).drop(BLOCK)
     if echo:
-        Console(labelled("word", "count_so_far")).write(counts)
+        Console(labelled("word", "count_so_far"), _TOKEN_ORDER).write(counts)
     return counts
 
 
@@ -49,7 +49,7 @@ def keep_counting_words(
     """Append every token of a stream of lines to a table, with its word's count so far."""
     schema = "line_no bigint, token_pos int, word string, count_so_far bigint"
     table = Table.create(lines.sparkSession, target, schema)
-    console = console_if(echo, labelled("word", "count_so_far"))
+    console = console_if(echo, labelled("word", "count_so_far"), _TOKEN_ORDER)
 
     def handle(tokens: DataFrame, batch: Batch) -> None:
         counts = continue_totals(
@@ -81,7 +81,7 @@ def count_recent_words(
         TimeWindows(size, slide),
         {"word_count": F.lit(1)},
         max_delay=max_delay,
-        also=console_if(echo, labelled("word", "word_count")),
+        also=console_if(echo, labelled("word", "word_count"), ["window_start", "word"]),
     )
 
 

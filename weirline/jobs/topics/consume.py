@@ -1,8 +1,4 @@
-"""Consuming a topic as text or as JSON.
-
-Targets are keyed by partition and offset, so a message that comes again replaces itself. That needs
-no stream state, however long ago the first delivery was.
-"""
+"""Consuming a topic as text or as JSON. A message that comes again is not delivered again."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +11,20 @@ from weirline.operators.routing import union_all
 from weirline.sinks import Sink
 from weirline.sinks.console import console_if
 from weirline.sinks.table import Table, read_table
+from weirline.streaming.history import unseen_rows
 from weirline.streaming.replay import replay
-from weirline.streaming.run import Run
+from weirline.streaming.run import Batch, Run
 
 _INVALID = "invalid"
 
 
 def _deliver(decoded: DataFrame, target: str, run: Run, *also: Sink) -> StreamingQuery:
-    table = Table.create(decoded.sparkSession, target, decoded.schema, keys=MESSAGE_ID)
-    return run.each_batch(decoded, lambda rows, batch: batch.emit(rows.distinct(), table, *also))
+    table = Table.create(decoded.sparkSession, target, decoded.schema)
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        batch.emit(unseen_rows(table, batch, rows.distinct(), MESSAGE_ID), table, *also)
+
+    return run.each_batch(decoded, handle)
 
 
 def deliver_text(

@@ -45,9 +45,11 @@ def train_forecaster(described: DataFrame) -> LinearModel:
     """Fit by weighted least squares, in one pass. Without examples, the longest mean is used."""
     if described.isEmpty():
         return _UNTRAINED
-    # Counts vary more the larger they are. The weights keep busy sensors and spikes from dominating.
+    # Large counts vary more. The weights keep busy sensors and spikes from dominating.
     examples = described.withColumn("weight", 1 / (1 + F.greatest("vehicles", *FEATURES)))
-    learner = LinearRegression(labelCol="vehicles", weightCol="weight", solver="normal", regParam=0.01)
+    learner = LinearRegression(
+        labelCol="vehicles", weightCol="weight", solver="normal", regParam=0.01
+    )
     return LinearModel.fit(learner, examples, list(FEATURES))
 
 
@@ -68,6 +70,12 @@ def forecast_later_readings(
     return forecast(later, LinearModel.load(spark, model_path))
 
 
+def forecast_readings(readings: DataFrame, *, model_path: str) -> DataFrame:
+    """Forecast every reading that follows another, with a stored model."""
+    model = LinearModel.load(readings.sparkSession, model_path)
+    return forecast(describe_readings(readings), model)
+
+
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for the readings received after the training period."""
     model_path = f"{scratch_folder(spark, 'forecast-model')}/model.json"

@@ -10,9 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from weirline.datasets import TRAFFIC_COUNTS
 from weirline.functions.clock import MINUTE, SECOND, millis_between, shifted
 from weirline.functions.nulls import all_present
-from weirline.operators.lateness import CORRECTION, ON_TIME, LatenessPolicy, judge_lateness
+from weirline.operators.lateness import (
+    CORRECTION,
+    ON_TIME,
+    LatenessPolicy,
+    closings_by_slowest_source,
+    judge_lateness,
+)
 from weirline.operators.running import max_of, running
 from weirline.operators.windows import TimeWindows
+from weirline.plans.lookup import lookup_join
 from weirline.sinks.table import Table, read_table
 from weirline.streaming.incremental import continue_late_windows
 from weirline.streaming.replay import replay
@@ -118,6 +125,33 @@ def late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{target}/too_late")
 
 
+def wait_for_all_gateways(
+    readings: DataFrame, *, size: timedelta = MINUTE, delay: timedelta = 10 * SECOND
+) -> DataFrame:
+    """Show when each window closes under one watermark per gateway, and what still comes late.
+
+    The lowest of the watermarks counts, so one gateway's backlog is not made late by the others.
+    The price is waiting, and each window names the gateway that it waited for the longest.
+    """
+    closings = closings_by_slowest_source(readings, "gateway_id", "seq", "ts", size, delay).toDF(
+        "window_start", "closing_seq", "slowest_gateway_id"
+    )
+    start = TimeWindows(size).start_of("ts").alias("window_start")
+    return (
+        lookup_join(readings.select("seq", start), closings, ["window_start"])
+        .groupBy(*closings.columns)
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(F.col("seq") > F.col("closing_seq")).alias("late_readings"),
+        )
+    )
+
+
+def slowest_gateway_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes of traffic, each closed only once every gateway is ten seconds past it."""
+    return wait_for_all_gateways(TRAFFIC_COUNTS.load(spark, data_dir))
+
+
 def monotone_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its gateway's greatest time so far, and a watermark five seconds behind."""
     readings = TRAFFIC_COUNTS.load(spark, data_dir).select("seq", "gateway_id", "ts")

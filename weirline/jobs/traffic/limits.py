@@ -106,8 +106,6 @@ def report_breaches(
 
 def limit_breach_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breaches found when both logs are replayed as one stream in time order."""
-    logs = [TRAFFIC_COUNTS, SENSOR_LIMITS]
-    target = replay(
-        spark, data_dir, logs, report_timeline_breaches, merge=arrival_timeline, order=TIMELINE_ORDER
-    )
+    logs, job = [TRAFFIC_COUNTS, SENSOR_LIMITS], report_timeline_breaches
+    target = replay(spark, data_dir, logs, job, merge=arrival_timeline, order=TIMELINE_ORDER)
     return read_table(spark, target)

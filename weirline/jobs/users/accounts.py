@@ -18,6 +18,7 @@ from weirline.sinks.quarantine import Quarantine, accepted
 from weirline.sinks.table import Table, read_table
 from weirline.sources.locate import Source
 from weirline.storage import scratch_folder
+from weirline.streaming.history import log_batch, recall
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
 
@@ -49,8 +50,8 @@ def insert_new_users(
 ) -> StreamingQuery:
     """Insert the first valid message of each new id into the table users; quarantine all others.
 
-    The table starts as a copy of ``accounts``. An inserted row names its message, which tells a copy
-    of that message from another one with the same id. Sinks in ``also``, such as a keyed
+    The table starts as a copy of ``accounts``. An inserted row names its message, which tells a
+    copy of that message from another one with the same id. Sinks in ``also``, such as a keyed
     ``sinks.jdbc.JdbcInsert``, get the inserted users too.
     """
     spark = messages.sparkSession
@@ -63,13 +64,14 @@ def insert_new_users(
     def handle(rows: DataFrame, batch: Batch) -> None:
         judged = batch.keep(rows.distinct())
         valid = accepted(judged).select(*_USER, *MESSAGE_ORDER)
+        stored = recall(users, batch, valid, "user_id")
         firsts = first_per_key(valid, ["user_id"], MESSAGE_ORDER)
-        batch.emit(firsts.join(users.read().select("user_id"), "user_id", "left_anti"), users)
+        inserted = log_batch(firsts.join(stored, "user_id", "left_anti"), batch, users)
+        batch.emit(inserted.select(*_USER), *also)
 
-        inserted = users.read().where(all_present(*MESSAGE_ID)).select(*MESSAGE_ID)
-        refused = judged.join(inserted, list(MESSAGE_ID), "left_anti")
+        origins = inserted.union(stored).where(all_present(*MESSAGE_ID))
+        refused = judged.join(origins, list(MESSAGE_ID), "left_anti")
         batch.emit(refused.fillna({"reason": _ID_TAKEN}), quarantine)
-        batch.emit(valid.join(inserted, list(MESSAGE_ID), "left_semi").select(*_USER), *also)
 
     return run.each_batch(decode_users(messages), handle)
 

@@ -1,8 +1,9 @@
 """Connected components of a graph of any size and diameter.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020). Each pass is expected to remove a fixed share of the nodes, so the number
-of passes grows with the logarithm of the size. A remainder of bounded size is finished in one task.
+component analysis", 2020). Each pass is expected to remove a fixed share of the nodes, so the
+number of passes grows with the logarithm of the size. Only a remainder that has been counted and
+found small is finished in one task.
 """
 
 from collections.abc import Iterator

@@ -16,7 +16,7 @@ CHUNK_ROWS = 8192
 
 @dataclass(frozen=True)
 class CountWindows:
-    """A window over the last ``size`` rows closes at every ``slide``-th row (by default ``size``)."""
+    """Windows over the last ``size`` rows; one closes every ``slide`` (or ``size``) rows."""
 
     size: int
     slide: int | None = None

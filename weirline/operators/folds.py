@@ -53,8 +53,8 @@ def value_periods(
 ) -> DataFrame:
     """Fold each run of equal values into one period.
 
-    Gives the keys, ``period_no`` from 1, the value, the ``previous`` period's value, ``valid_from``,
-    ``valid_to`` (null for a key's last period) and the ``length`` of the run in rows.
+    Gives the keys, ``period_no`` from 1, the value, the ``previous`` period's value,
+    ``valid_from``, ``valid_to`` (null for a key's last period) and the run's ``length`` in rows.
     """
     blocked = with_blocks(rows, keys, order)
     numbered = running(

@@ -89,7 +89,9 @@ def broadcast_as_of_join(
     described = [name for name in versions.columns if name not in keys]
     valid_to = F.lead(valid_from).over(Window.partitionBy(*keys).orderBy(valid_from, *ties))
     ranges = events.sparkSession.createDataFrame(fetched, versions.schema).select(
-        *(F.col(name).alias(f"_of_{name}") for name in keys), *described, valid_to.alias("_valid_to")
+        *(F.col(name).alias(f"_of_{name}") for name in keys),
+        *described,
+        valid_to.alias("_valid_to"),
     )
     in_force = [
         *(F.col(name) == F.col(f"_of_{name}") for name in keys),

@@ -90,8 +90,9 @@ def trace_process(
                 yield output, None
         yield None, state
 
-    layout = StructType().add("_output", StructType.fromDDL(process.output_schema))
-    return map_sorted_groups(blocked, [*keys, BLOCK], in_order, run, layout.add("_state", state_type))
+    output_type = StructType.fromDDL(process.output_schema)
+    layout = StructType().add("_output", output_type).add("_state", state_type)
+    return map_sorted_groups(blocked, [*keys, BLOCK], in_order, run, layout)
 
 
 def emitted_rows(trace: DataFrame, keys: Sequence[str]) -> DataFrame:

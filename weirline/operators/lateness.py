@@ -21,6 +21,7 @@ from weirline.functions.clock import floor_time, micros, shifted
 from weirline.functions.nulls import all_present
 from weirline.operators.running import max_of, running
 from weirline.operators.windows import TimeWindows
+from weirline.plans.lineage import materialize
 from weirline.plans.lookup import fetch_if_small
 
 ON_TIME = "on_time"
@@ -108,6 +109,41 @@ def mark_overdue(
     return informed.select(*timed.columns, *flags)
 
 
+def closings_by_slowest_source(
+    rows: DataFrame, source: str, arrival: str, time: str, size: timedelta, delay: timedelta
+) -> DataFrame:
+    """When each occupied window closes if every source has a watermark and the lowest one counts.
+
+    Gives ``window_start``, the arrival ``closed_at`` and the source ``closed_by``. For a window
+    that never closes, the arrival is null and the source is one that it is still waiting for.
+    """
+    windows = TimeWindows(size)
+    # A row takes its source past all windows that start before `_frontier`.
+    frontier = windows.start_of(shifted(time, -delay)).alias("_frontier")
+    firsts = materialize(
+        rows.where(all_present(time))
+        .groupBy(source, frontier, windows.start_of(time).alias("window_start"))
+        .agg(F.min(arrival).cast("long").alias("_arrival")),
+        "frontiers",
+    )
+    ends = firsts.select(source, F.lit(_NEVER).alias("_arrival")).distinct()
+    steps = firsts.unionByName(ends, allowMissingColumns=True)
+    # Each window from a source's frontier on must wait at least until that source's next step.
+    waits = (
+        running(steps, [source], ["_arrival"], window_start=max_of("_frontier").before())
+        .select("window_start", F.struct("_arrival", source).alias("_wait"))
+        .unionByName(firsts.select("window_start"), allowMissingColumns=True)
+        .groupBy("window_start")
+        .agg(F.max("_wait").alias("_wait"), F.bool_or(F.isnull("_wait")).alias("_occupied"))
+    )
+    longest = running(materialize(waits, "waits"), [], ["window_start"], _wait=max_of("_wait"))
+    return longest.where("_occupied").select(
+        "window_start",
+        F.nullif("_wait._arrival", F.lit(_NEVER)).alias("closed_at"),
+        F.col(f"_wait.{source}").alias("closed_by"),
+    )
+
+
 def _with_newest(rows: DataFrame, arrival: str, time: str) -> DataFrame:
     return running(rows, [], [arrival], _newest=max_of(time).before())
 

@@ -9,7 +9,7 @@ from weirline.operators.running import running, sum_of
 
 
 def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key: its ``size``, the ``lower`` and ``upper`` middle value, and the rows ``above`` lower.
+    """Per key: its ``size``, the ``lower`` and ``upper`` middle value, and rows ``above`` lower.
 
     The two middle values are the same when the size is odd. Null values are skipped. Values are
     counted first and the counts summed in value order, so no task ever holds a group.

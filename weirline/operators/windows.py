@@ -48,8 +48,8 @@ def assign_windows(
 ) -> DataFrame:
     """Repeat each row for every window that covers it, adding the column ``window``.
 
-    On a stream, ``max_delay`` sets a watermark: windows that it passes are closed and their state is
-    released. Without one, no row is ever too late.
+    On a stream, ``max_delay`` sets a watermark: windows that it passes are closed and their state
+    is released. Without one, no row is ever too late.
     """
     if max_delay is not None:
         rows = rows.withWatermark(time, interval_text(max_delay))
@@ -121,9 +121,8 @@ def cumulative_sums(
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
     steps = aggregate_windows(rows, keys, time, TimeWindows(step), *sums)
     whole = TimeWindows(size)
-    step_ends = F.sequence(
-        F.unix_micros("window_end"), F.unix_micros(whole.end_of("window_start")), F.lit(micros(step))
-    )
+    last_end = F.unix_micros(whole.end_of("window_start"))
+    step_ends = F.sequence(F.unix_micros("window_end"), last_end, F.lit(micros(step)))
     return (
         steps.withColumn("step_end", F.explode(step_ends))
         .groupBy(

@@ -6,6 +6,7 @@ joined up afterwards. The cuts come from a sample; they decide how work is share
 """
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +22,8 @@ BLOCK = "_block"
 MAX_CUTS = 32_768
 
 # A block spans this many sampled rows, so keys below roughly 16,000 rows are never cut.
-SAMPLE_RATE = 1 / 1024
-SAMPLES_PER_BLOCK = 16
+SAMPLE_RATE = 1 / 512
+SAMPLES_PER_BLOCK = 32
 _BLOCKS_PER_TASK = 8
 
 _KEY = "_key"
@@ -80,7 +81,7 @@ def _as_struct(fields: dict[str, Column]) -> Column:
 
 
 def _find_cuts(sampled: DataFrame, position: dict[str, Column]) -> list[dict]:
-    """The positions, in order, at which one key has filled a whole block of a bounded sample."""
+    """Evenly spaced positions in a sorted, bounded sample, for the keys that span several."""
     wanted = min(_BLOCKS_PER_TASK * shuffle_partitions(sampled.sparkSession), MAX_CUTS)
     # Drawing a fixed number from each of `wanted` random lots bounds the sample without a count.
     draw = F.row_number().over(Window.partitionBy("lot").orderBy("luck"))
@@ -91,12 +92,10 @@ def _find_cuts(sampled: DataFrame, position: dict[str, Column]) -> list[dict]:
         .where(F.col("draw") <= SAMPLES_PER_BLOCK)
         .agg(F.sort_array(F.collect_list("position")).alias("sample"))
     )
-
-    def closes_block(candidate: Column, index: Column) -> Column:
-        block_start = F.get("sample", index - SAMPLES_PER_BLOCK)
-        return (index % SAMPLES_PER_BLOCK == 0) & (block_start[_KEY] == candidate[_KEY])
-
-    return json.loads(sample.select(F.to_json(F.filter("sample", closes_block))).first()[0])
+    spaced = F.filter("sample", lambda _, index: (index + 1) % SAMPLES_PER_BLOCK == 0)
+    marks = json.loads(sample.select(F.to_json(spaced)).first()[0])
+    marks_of_key = Counter(mark[_KEY] for mark in marks)
+    return [mark for mark in marks if marks_of_key[mark[_KEY]] > 1]
 
 
 def _telling_fields(cuts: list[dict], order: Sequence[str]) -> list[str]:

@@ -29,17 +29,22 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     fetched = shapes.toArrow()
     if not fetched.num_rows:
         return left.join(right, list(keys))
-    grid, tile = F.broadcast(spark.createDataFrame(fetched)), [*keys, "_down", "_across"]
+    grid = F.broadcast(spark.createDataFrame(fetched))
 
     def placed(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
         shaped = rows.select("*", key_hash).join(grid, "_key", "left").fillna(1, [dealt, copied])
-        one = F.pmod(F.hash(*rows.columns), F.col(dealt)).alias(dealt)
-        every = F.explode(F.sequence(F.lit(0), F.col(copied) - 1)).alias(copied)
-        # The number of tasks is fixed, as merging them by input size would overlook the pairs.
-        return shaped.select(*rows.columns, one, every).repartition(tasks, *tile)
+        place = {dealt: F.pmod(F.hash(*rows.columns), dealt), copied: F.col("_copy")}
+        tile = place["_down"] * F.col("_across") + place["_across"]
+        # A key's tiles go to the tasks in turn. Hashing them would give some tasks many more.
+        task = (F.pmod("_key", F.lit(tasks)) + tile).cast("int") % tasks
+        return (
+            shaped.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
+            .select(*rows.columns, tile.alias("_tile"), task.alias("_task"))
+            .repartitionById(tasks, "_task")
+        )
 
-    tiles = placed(left, "_down", "_across").join(placed(right, "_across", "_down"), tile)
-    return tiles.drop("_down", "_across")
+    lefts, rights = placed(left, "_down", "_across"), placed(right, "_across", "_down")
+    return lefts.join(rights, [*keys, "_tile", "_task"]).drop("_tile", "_task")
 
 
 def _grid_shapes(left_keys: DataFrame, right_keys: DataFrame, most_tiles: int) -> DataFrame:

@@ -27,3 +27,8 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

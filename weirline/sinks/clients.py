@@ -23,8 +23,8 @@ def _close(client: Any) -> None:
 class BulkWriter:
     """Each task calls ``open()`` once, ``send(client, bulk)`` per bulk, and ``close(client)``.
 
-    A bulk is an Arrow table of at most ``bulk_size`` rows. ``writers`` limits how many tasks talk to
-    the store at once.
+    A bulk is an Arrow table of at most ``bulk_size`` rows. ``writers`` limits how many tasks talk
+    to the store at once.
     """
 
     open: Callable[[], Any]
@@ -46,7 +46,7 @@ class BulkWriter:
         dealt.mapInArrow(run, "unused int").write.format("noop").mode("append").save()
 
     def send_all(self, batches: Iterator[pa.RecordBatch]) -> None:
-        """One task's work. Rows already taken in are flushed and the client closed, come what may."""
+        """One task's work. Rows taken in are flushed and the client closed, come what may."""
         client = self.open()
         held: list[pa.RecordBatch] = []
 

@@ -1,5 +1,6 @@
 """Printing results, for watching a job at work."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +12,18 @@ class Console:
     """Prints ``line`` for each row, by default the row as JSON, a partition at a time."""
 
     line: Column | None = None
+    order: Sequence[str] = ()
 
     def write(self, rows: DataFrame, token: str | None = None) -> None:
         as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        for (text,) in rows.select(as_json if self.line is None else self.line).toLocalIterator():
+        ordered = rows.orderBy(*self.order) if self.order else rows
+        lines = ordered.select(as_json if self.line is None else self.line)
+        for (text,) in lines.toLocalIterator():
             print("null" if text is None else text)
 
 
-def console_if(wanted: bool, line: Column | None = None) -> list[Console]:
+def console_if(
+    wanted: bool, line: Column | None = None, order: Sequence[str] = ()
+) -> list[Console]:
     """The sinks to add for a job's ``echo`` option."""
-    return [Console(line)] if wanted else []
+    return [Console(line, order)] if wanted else []

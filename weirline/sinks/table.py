@@ -195,6 +195,6 @@ class NamedView:
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty relation that the optimizer knows to be empty, so joins and unions with it vanish."""
+    """A relation that the optimizer knows to be empty, so joins and unions with it vanish."""
     nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
     return spark.range(1).select(*nulls).limit(0)

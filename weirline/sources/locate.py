@@ -24,8 +24,8 @@ class Source:
     """Where an input lies.
 
     ``location`` is a path, or the topic for ``kafka``, the table for ``jdbc`` and ``host:port`` for
-    ``socket``. ``options`` go to Spark's reader and hold any connection settings. ``columns`` maps a
-    declared column to the stored table's name for it, where the two differ.
+    ``socket``. ``options`` go to Spark's reader and hold any connection settings. ``columns`` maps
+    a declared column to the stored table's name for it, where the two differ.
     """
 
     location: str

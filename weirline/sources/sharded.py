@@ -18,9 +18,9 @@ from pyspark.sql.datasource import (
 class ShardReader:
     """The caller's code. Positions are whole numbers that count up from 0 in each shard.
 
-    ``ends()`` gives each shard's present end. A task calls ``open(shard)``, then takes Arrow batches
-    or tuples laid out as ``schema`` from ``read(handle, start, end)``, then calls ``close(handle)``.
-    No task reads more than ``span`` positions, so a large shard is shared among many.
+    ``ends()`` gives each shard's present end. A task calls ``open(shard)``, then takes Arrow
+    batches or tuples laid out as ``schema`` from ``read(handle, start, end)``, and finally calls
+    ``close(handle)``. No task reads more than ``span`` positions, so a large shard is shared out.
     """
 
     schema: str

@@ -62,11 +62,11 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 
 def start_offsets(messages: DataFrame, start: Start) -> DataFrame:
-    """Each partition's ``start_offset``. For a time, partitions with nothing so new have none."""
+    """The ``start_offset`` of each partition of one topic; none if all it has is before a time."""
     if isinstance(start, datetime):
         messages, start = messages.where(F.col("msg_ts") >= _in_utc(start)), "earliest"
     offset = F.min("msg_offset") if _named_start(start) == "earliest" else F.max("msg_offset") + 1
-    return messages.groupBy(*PARTITION).agg(offset.alias("start_offset"))
+    return messages.groupBy("partition_no").agg(offset.alias("start_offset"))
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def latest_commits(commits: DataFrame) -> DataFrame:
 
 def messages_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """The messages at or after their partition's ``start_offset``; other partitions give none."""
-    started = lookup_join(messages, starts, PARTITION)
+    started = lookup_join(messages, starts, [name for name in PARTITION if name in starts.columns])
     return started.where(F.col("msg_offset") >= F.col("start_offset"))
 
 

@@ -8,12 +8,14 @@ import uuid
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from weirline.session import is_single_machine
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name an unused folder under ``spark.checkpoint.dir``, which every executor can reach."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = _single_machine_root()
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"

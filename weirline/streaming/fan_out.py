@@ -12,7 +12,7 @@ from weirline.streaming.run import Batch, Run
 def fan_out(
     stream: DataFrame, target: str, run: Run, /, **routes: Callable[[DataFrame], DataFrame]
 ) -> StreamingQuery:
-    """Append what each route makes of the stream to a table of the route's name under ``target``."""
+    """Append what each route makes of the stream to the table of its name under ``target``."""
     tables = {
         name: Table.create(stream.sparkSession, f"{target}/{name}", route(stream).schema)
         for name, route in routes.items()

@@ -63,6 +63,17 @@ def log_batch(rows: DataFrame, batch: Batch, log: Table) -> DataFrame:
     return log.written_by(batch.token)
 
 
+def unseen_rows(table: Table, batch: Batch, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys earlier batches have not left in the table.
+
+    The last key is a time or an integer, and narrows the search best if it rises with the stream.
+    """
+    if table.is_unwritten(batch.token):
+        return rows
+    kept = batch.keep(rows)
+    return kept.join(recall(table, batch, kept, keys[-1]), list(keys), "left_anti")
+
+
 def keep_window_sums(
     stream: DataFrame,
     target: str,
@@ -166,7 +177,7 @@ def keep_first_arrivals(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         firsts = first_per_key(rows.where(all_present(key)), [key], order)
-        unseen = firsts.join(recall(table, batch, rows, key).select(key), key, "left_anti")
+        unseen = unseen_rows(table, batch, firsts, [key])
         batch.emit(unseen.unionByName(rows.where(F.isnull(key))), table)
 
     return run.each_batch(stream, handle)

@@ -84,7 +84,8 @@ def continue_timers(
     )
     # Nothing answers the newest row, so its timer is always pending and keeps the clock.
     clock = _constant(timers, F.max("last_seen"))
-    batch.carry(timers.where(F.col("deadline") >= clock).select(*keys, F.col("last_seen").alias(time)))
+    pending = timers.where(F.col("deadline") >= clock)
+    batch.carry(pending.select(*keys, F.col("last_seen").alias(time)))
     return timers.where(F.col("deadline") < clock)
 
 

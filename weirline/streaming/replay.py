@@ -16,7 +16,7 @@ from weirline.streaming.run import Run
 # A session setting: cut every replay into at least this many batches.
 MIN_BATCHES = "spark.weirline.replay.minBatches"
 
-_BATCH_BYTES_PER_CORE = 256 << 20
+BATCH_BYTES_PER_CORE = 256 << 20
 
 Job = Callable[[DataFrame, str, Run], StreamingQuery]
 
@@ -76,7 +76,7 @@ def stream_table(
 
 
 def _batch_bytes(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
 
 
 def _cut(rows: DataFrame, order: Sequence[str], batches: int, folder: str) -> list[Location]:

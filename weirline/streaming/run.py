@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from weirline.functions.clock import interval_text
 from weirline.plans.lineage import cached
+from weirline.session import is_single_machine, shuffle_partitions
 from weirline.sinks import Sink, write_to_all
 from weirline.sinks.table import Table, no_rows
 from weirline.storage import Location, OwnFolder
@@ -27,8 +28,8 @@ class Run:
     """How a streaming job runs.
 
     ``checkpoint`` is the shared folder that holds its progress and state; starting again with the
-    same folder resumes the job. With an ``interval`` the job looks for new input that often until it
-    is stopped. Without one it works off what is there and ends.
+    same folder resumes the job. With an ``interval`` the job looks for new input that often until
+    it is stopped. Without one it works off what is there and ends.
     """
 
     checkpoint: str
@@ -37,7 +38,7 @@ class Run:
     def upsert(
         self, totals: DataFrame, target: str, keys: Sequence[str], *also: Sink
     ) -> StreamingQuery:
-        """Keep the table at ``target`` equal to a streaming aggregate, writing only changed keys."""
+        """Keep the table at ``target`` equal to a streaming aggregate, by writing changed keys."""
         table = Table.create(totals.sparkSession, target, totals.schema, keys=keys)
         return self.into(totals, table, *also, mode="update")
 
@@ -118,8 +119,7 @@ class Run:
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             # Rows are cached for one batch only, which does not repay compressing them.
             "spark.sql.inMemoryColumnarStorage.compressed": "false",
-            # A stream cannot resize its shuffles as it goes, so fit them to the cores at hand.
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.shuffle.partitions": str(_state_partitions(spark)),
         }
         if Location(spark, self.checkpoint).uri().startswith("file:"):
             # On a mounted folder, the default manager starts several processes for every file.
@@ -128,9 +128,15 @@ class Run:
         return settings
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. State cannot be divided anew later, so a cluster is left room to grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, shuffle_partitions(spark))
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open. A stream keeps them once it has started."""
+    """Apply the settings that the session leaves open. A stream keeps them once started."""
     added = [name for name in settings if spark.conf.get(name, None) is None]
     for name in added:
         spark.conf.set(name, settings[name])
