@@ -1,9 +1,13 @@
 """The command line, from arguments to written output."""
 
+from inspect import signature
+
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.comparing import assert_matches_sql, assert_rows
 from weirline.cli import build_parser, run_command
+from weirline.commands import COMMANDS, INPUTS
 from weirline.datasets import TRAFFIC_COUNTS
 from weirline.jobs import stated_sql
 from weirline.jobs.traffic.volumes import sliding_window
@@ -38,6 +42,11 @@ def test_reader_options_and_parameters_reach_the_job(spark, run, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/raised"), [(1, 7, 15)])
 
 
+def test_every_input_of_every_command_has_a_layout():
+    parameters = (each for job in COMMANDS for each in signature(job).parameters.values())
+    assert {each.name for each in parameters if each.annotation is DataFrame} == INPUTS.keys()
+
+
 def test_a_ready_made_query_runs_by_name(run, small_tables, capsys):
     run(f"query --name first_n --data {small_tables}")
     assert "byte_diff" in capsys.readouterr().out

@@ -163,6 +163,7 @@ def test_json_kinds(spark):
 
 
 def test_the_last_of_repeated_members_counts(spark):
-    data = b'{"a":1,"c":{"x":1,"x":2},"a":2,"c":"last"}'
-    decoded = decode_members(spark.createDataFrame([(data,)], "data binary"), "data", MEMBERS)
-    assert_rows(decoded.select("whole", "text"), [(2, "last")])
+    data = b'{"a":1,"c":{"x":1,"x":2},"a":2,"c":"last","f":{"x":1,"x":[2]}}'
+    members = {**MEMBERS, "fields": Member("f", "map<string, variant>")}
+    decoded = decode_members(spark.createDataFrame([(data,)], "data binary"), "data", members)
+    assert_rows(decoded.select("whole", "text", F.to_json("fields")), [(2, "last", '{"x":[2]}')])

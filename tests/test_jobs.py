@@ -22,6 +22,7 @@ from weirline.jobs.text import word_counts
 from weirline.jobs.topics.consume import deliver_json, deliver_text
 from weirline.jobs.topics.positions import list_messages_from, resume_group
 from weirline.jobs.traffic import forecast, monitoring
+from weirline.jobs.traffic.changes import report_changes
 from weirline.jobs.users.accounts import insert_new_users, merge_users
 from weirline.sinks.quarantine import NOT_AN_OBJECT
 from weirline.sinks.table import read_table
@@ -185,6 +186,14 @@ def test_a_resumed_reader_group_gets_nothing_twice(spark, tmp_path):
     assert [sorted(write["msg_offset"].to_pylist()) for write in reader.writes] == [[2, 3], [], [4]]
 
 
+@pytest.mark.parametrize("small_batches", [False, True])
+def test_changes_are_reported_alike_wherever_the_baselines_are_kept(feed_of, small_batches):
+    feed = feed_of("seq bigint, sensor_id bigint, vehicles int")
+    batches = [(2, 7, 15), (1, 7, 5)], [(5, 7, 4), (3, 7, 16), (4, 7, 7)]
+    feed.play(report_changes, *batches, small_batches=small_batches)
+    assert_rows(feed.table(), [(3, 7, 16, 5, 1), (5, 7, 4, 16, 3)])
+
+
 def test_a_silence_is_reported_once_without_the_sensor_returning(feed_of):
     feed = feed_of(TRAFFIC_COUNTS.schema)
     feed.play(monitoring.alert_on_silence, [reading(1, 7, 0)], [reading(2, None, 60)])

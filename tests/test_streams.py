@@ -8,14 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.feeds import Recorder, at
 from weirline.datasets import TRAFFIC_COUNTS
 from weirline.functions.clock import DAY, SECOND
 from weirline.jobs import all_queries, stated_sql
 from weirline.operators.keyed_process import KeyedProcess
 from weirline.operators.running import first_of, last_of, max_of, sum_of
-from weirline.operators.windows import TimeWindows
+from weirline.operators.windows import TimeWindows, aggregate_windows, cumulative_sums, sum_windows
 from weirline.sinks import table as tables
 from weirline.storage import Location
 from weirline.streaming import replay
@@ -69,6 +69,31 @@ def test_window_pairs_span_batches_and_restarts(feed, max_delay, partners):
     assert_rows(feed.table(), [("k", at(0), 1, partner) for partner in partners])
 
 
+def extremes_and_members(rows):
+    totals = F.min("v").alias("low"), F.max_by("ts", "v").alias("peak_ts")
+    members = F.sort_array(F.collect_list("v")).alias("members")
+    return aggregate_windows(rows, [], "ts", WINDOWS, *totals, members)
+
+
+def overlapping_sums(rows):
+    return sum_windows(rows, [], "ts", TimeWindows(5 * SECOND, SECOND), {"v": F.col("v")})
+
+
+def sums_to_date(rows):
+    return cumulative_sums(rows, [], "ts", 6 * SECOND, 2 * SECOND, {"v": F.col("v")})
+
+
+@pytest.mark.parametrize("operator", [extremes_and_members, overlapping_sums, sums_to_date])
+def test_a_window_operator_gives_the_same_on_a_stream_as_on_a_table(spark, feed, operator):
+    def job(stream, target, run):
+        totals = operator(stream)
+        return run.upsert(totals, target, totals.columns[:2])
+
+    first, second = events(1, v=5) + events(7, v=2), events(3, v=9) + [("k", None, 1)]
+    feed.play(job, first, second)
+    assert_rows(feed.table(), rows_of(operator(spark.createDataFrame(first + second, SCHEMA))))
+
+
 def test_closed_windows_are_written_once_and_leave_the_state(spark, feed):
     def job(stream, target, run):
         counts = closed_windows(stream, [], "ts", WINDOWS, SECOND, F.count("*").alias("rows"))

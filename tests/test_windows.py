@@ -71,7 +71,7 @@ def test_reports_from_an_endless_window_are_cumulative(series):
 
 
 def test_cumulative_sums_go_on_to_the_end_of_their_window(series):
-    sums = cumulative_sums(series, [], "ts", 3 * MINUTE, MINUTE, v=F.col("v"))
+    sums = cumulative_sums(series, [], "ts", 3 * MINUTE, MINUTE, {"v": F.col("v")})
     assert in_order(sums, "step_end") == [7, 19, 7, 26, 26]
 
 

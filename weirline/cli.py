@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from weirline.commands import COMMANDS
+from weirline.commands import COMMANDS, INPUTS
 from weirline.jobs import all_queries
 from weirline.session import build_session
 from weirline.sinks import Sink
@@ -94,14 +94,18 @@ def build_parser() -> argparse.ArgumentParser:
             job.__name__.replace("_", "-"), help=purpose.splitlines()[0], description=purpose
         )
         command.set_defaults(job=job)
-        signature = inspect.signature(job)
-        for parameter in signature.parameters.values():
+        for parameter in _parameters(job):
             _add_options(command, parameter)
-        if signature.return_annotation is DataFrame:
+        if inspect.signature(job).return_annotation is DataFrame:
             command.add_argument("--output", help="a new Parquet folder (default: show a preview)")
     return parser
 
 
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind != parameter.VAR_POSITIONAL]
+
+
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
     required = parameter.default is parameter.empty
@@ -120,9 +124,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, required=required, **usual, **form)
 
 
-def _argument(
-    spark: SparkSession, job: Callable, parameter: inspect.Parameter, given: dict[str, Any]
-) -> Any:
+def _argument(spark: SparkSession, parameter: inspect.Parameter, given: dict[str, Any]) -> Any:
     name = parameter.name
     if parameter.annotation is SparkSession:
         return spark
@@ -135,14 +137,13 @@ def _argument(
     if parameter.annotation is not DataFrame:
         return source
     open_input = source.stream if "checkpoint" in given else source.read
-    return open_input(spark, COMMANDS[job][name])
+    return open_input(spark, INPUTS[name])
 
 
 def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Call the chosen job, then wait for its stream or deliver its result."""
     job, given = options.job, vars(options)
-    parameters = inspect.signature(job).parameters.values()
-    result = job(**{each.name: _argument(spark, job, each, given) for each in parameters})
+    result = job(**{each.name: _argument(spark, each, given) for each in _parameters(job)})
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif given.get("output"):

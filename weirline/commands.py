@@ -1,26 +1,15 @@
-"""The jobs that the command line offers, each with the layouts of its inputs."""
+"""The jobs that the command line offers, and the layouts of their inputs."""
 
-from weirline.datasets import (
-    EMPLOYEE_UPDATES,
-    METRIC_MESSAGES,
-    OFFSET_COMMITS,
-    PAGE_EDITS,
-    PRODUCT_MESSAGES,
-    SENSOR_LIMITS,
-    TEXT_LINES,
-    TRAFFIC_COUNTS,
-    USER_ACCOUNTS,
-    USER_MESSAGES,
-    WIDE_CELLS,
-)
+from weirline import datasets
 from weirline.jobs.cells import reading, writing
-from weirline.jobs.edits import bots, delivery, editors, live, pages, timing
+from weirline.jobs.edits import bots, delivery, editors, live, pages, timing, volume
 from weirline.jobs.metrics import alarms, alerts, baselines, decode, indexing, rollup
 from weirline.jobs.payroll import blending, salaries, stores
-from weirline.jobs.products import catalog, events, prices
-from weirline.jobs.text import word_counts
+from weirline.jobs.products import catalog, compression, events, prices
+from weirline.jobs.text import lines, word_counts
 from weirline.jobs.topics import consume, positions, progress, rejections
 from weirline.jobs.traffic import (
+    build_ups,
     changes,
     forecast,
     late_data,
@@ -31,73 +20,127 @@ from weirline.jobs.traffic import (
 )
 from weirline.jobs.users import accounts, messages
 
-COMMANDS = {
-    word_counts.count_words_so_far: {"lines": TEXT_LINES},
-    word_counts.keep_counting_words: {"lines": TEXT_LINES},
-    word_counts.count_recent_words: {"lines": TEXT_LINES},
-    word_counts.track_frequent_words: {"lines": TEXT_LINES},
-    live.total_bytes_per_editor: {"edits": PAGE_EDITS},
-    live.track_sessions: {"edits": PAGE_EDITS},
-    live.estimate_active_editors: {"edits": PAGE_EDITS},
-    live.publish_daily_totals: {"edits": PAGE_EDITS},
-    live.count_by_wall_clock: {"edits": PAGE_EDITS},
-    pages.pair_people_with_bots: {"edits": PAGE_EDITS},
-    editors.group_coeditors: {"edits": PAGE_EDITS},
-    timing.compare_watermark_delays: {"edits": PAGE_EDITS},
-    delivery.archive_edits: {"edits": PAGE_EDITS},
-    delivery.route_edits: {"edits": PAGE_EDITS},
-    delivery.pass_first_deliveries: {"edits": PAGE_EDITS},
-    bots.classify_later_edits: {"edits": PAGE_EDITS},
-    bots.classify_edits: {"edits": PAGE_EDITS},
-    volumes.count_vehicles: {"readings": TRAFFIC_COUNTS},
-    readings.sum_last_readings: {"readings": TRAFFIC_COUNTS},
-    changes.report_changes: {"readings": TRAFFIC_COUNTS},
-    limits.apply_limits: {"readings": TRAFFIC_COUNTS, "limits": SENSOR_LIMITS},
-    limits.report_breaches: {"readings": TRAFFIC_COUNTS, "limits": SENSOR_LIMITS},
-    late_data.emit_closed_windows: {"readings": TRAFFIC_COUNTS},
-    late_data.total_with_corrections: {"readings": TRAFFIC_COUNTS},
-    late_data.wait_for_all_gateways: {"readings": TRAFFIC_COUNTS},
-    monitoring.alert_on_silence: {"readings": TRAFFIC_COUNTS},
-    monitoring.track_sensor_state: {"readings": TRAFFIC_COUNTS},
-    monitoring.total_watched_readings: {},
-    forecast.forecast_later_readings: {"readings": TRAFFIC_COUNTS},
-    forecast.forecast_readings: {"readings": TRAFFIC_COUNTS},
-    salaries.raise_salaries: {"updates": EMPLOYEE_UPDATES},
-    salaries.report_shop_totals: {"updates": EMPLOYEE_UPDATES},
-    salaries.store_in_partitions: {"updates": EMPLOYEE_UPDATES},
-    blending.blend_salaries: {"updates": EMPLOYEE_UPDATES},
-    stores.track_shop_totals: {"updates": EMPLOYEE_UPDATES},
-    consume.deliver_text: {"messages": METRIC_MESSAGES},
-    consume.deliver_json: {"messages": METRIC_MESSAGES},
-    consume.measure_partitions: {"messages": METRIC_MESSAGES},
-    positions.list_messages_from: {"messages": METRIC_MESSAGES},
-    positions.resume_group: {"messages": METRIC_MESSAGES, "commits": OFFSET_COMMITS},
-    progress.flag_order_violations: {"messages": METRIC_MESSAGES},
-    progress.measure_progress: {"messages": METRIC_MESSAGES},
-    rejections.tally_rejections: {
-        "metrics": METRIC_MESSAGES,
-        "products": PRODUCT_MESSAGES,
-        "users": USER_MESSAGES,
-    },
-    decode.flatten_fields: {"messages": METRIC_MESSAGES},
-    indexing.index_metrics: {"messages": METRIC_MESSAGES},
-    alerts.raise_alerts: {"messages": METRIC_MESSAGES},
-    rollup.roll_up_usage: {"messages": METRIC_MESSAGES},
-    alarms.track_alarms: {"messages": METRIC_MESSAGES},
-    baselines.score_later_samples: {"messages": METRIC_MESSAGES},
-    baselines.score_usage: {"messages": METRIC_MESSAGES},
-    events.store_product_events: {"messages": PRODUCT_MESSAGES},
-    events.count_shared_terms: {"messages": PRODUCT_MESSAGES, "edits": PAGE_EDITS},
-    prices.keep_latest_prices: {"messages": PRODUCT_MESSAGES},
-    prices.list_price_periods: {"messages": PRODUCT_MESSAGES},
-    catalog.maintain_catalog: {"messages": PRODUCT_MESSAGES},
-    accounts.read_users: {},
-    accounts.insert_new_users: {"messages": USER_MESSAGES},
-    accounts.merge_users: {"messages": USER_MESSAGES, "accounts": USER_ACCOUNTS},
-    messages.publish_users: {"accounts": USER_ACCOUNTS},
-    reading.find_values_with_prefix: {"cells": WIDE_CELLS},
-    writing.store_word_counts: {"lines": TEXT_LINES},
-    writing.store_arrivals: {"lines": TEXT_LINES},
-    writing.put_accounts: {"cells": WIDE_CELLS, "accounts": USER_ACCOUNTS},
-    writing.archive_messages: {"messages": USER_MESSAGES},
+# The name of a job's DataFrame parameter says which layout it takes.
+INPUTS = {
+    "accounts": datasets.USER_ACCOUNTS,
+    "cells": datasets.WIDE_CELLS,
+    "commits": datasets.OFFSET_COMMITS,
+    "edits": datasets.PAGE_EDITS,
+    "limits": datasets.SENSOR_LIMITS,
+    "lines": datasets.TEXT_LINES,
+    "messages": datasets.METRIC_MESSAGES,
+    "metrics": datasets.METRIC_MESSAGES,
+    "products": datasets.PRODUCT_MESSAGES,
+    "readings": datasets.TRAFFIC_COUNTS,
+    "updates": datasets.EMPLOYEE_UPDATES,
+    "users": datasets.USER_MESSAGES,
 }
+
+COMMANDS = (
+    word_counts.count_words_so_far,
+    word_counts.keep_counting_words,
+    word_counts.count_recent_words,
+    word_counts.track_frequent_words,
+    lines.export_lines,
+    lines.tally_lines,
+    lines.locate_words,
+    live.total_bytes_per_editor,
+    live.track_sessions,
+    live.estimate_active_editors,
+    live.publish_daily_totals,
+    live.count_by_wall_clock,
+    volume.total_feed_by_time,
+    volume.total_feed_by_count,
+    volume.total_channels,
+    volume.total_channels_to_date,
+    volume.measure_channel_pace,
+    pages.replay_page_sizes,
+    pages.rank_pages,
+    pages.merge_title_spellings,
+    pages.pair_people_with_bots,
+    editors.take_first_edits,
+    editors.take_first_edits_per_editor,
+    editors.thin_out_bursts,
+    editors.follow_extreme_edits,
+    editors.report_milestones,
+    editors.measure_change_variance,
+    editors.group_coeditors,
+    timing.compare_clocks,
+    timing.find_edits_behind_markers,
+    timing.compare_watermark_delays,
+    delivery.export_edits,
+    delivery.import_edits,
+    delivery.archive_edits,
+    delivery.route_edits,
+    delivery.pass_first_deliveries,
+    bots.classify_later_edits,
+    bots.classify_edits,
+    volumes.count_vehicles,
+    volumes.total_vehicles,
+    volumes.find_extreme_readings,
+    volumes.find_median_readings,
+    volumes.report_early_sums,
+    volumes.sum_last_arrivals,
+    volumes.sum_newest_readings,
+    volumes.sum_readings_near_last,
+    readings.select_tagged_readings,
+    readings.follow_sensor_totals,
+    readings.sum_last_readings,
+    build_ups.find_build_ups,
+    changes.report_changes,
+    limits.label_timeline,
+    limits.apply_limits,
+    limits.report_breaches,
+    late_data.emit_closed_windows,
+    late_data.total_timely_readings,
+    late_data.total_with_corrections,
+    late_data.wait_for_all_gateways,
+    late_data.repair_clocks,
+    late_data.estimate_delays,
+    monitoring.chart_gateway_minutes,
+    monitoring.alert_on_silence,
+    monitoring.track_sensor_state,
+    monitoring.total_watched_readings,
+    forecast.forecast_later_readings,
+    forecast.forecast_readings,
+    salaries.raise_salaries,
+    salaries.rank_lowest_salaries,
+    salaries.report_shop_totals,
+    salaries.store_in_partitions,
+    blending.blend_salaries,
+    stores.track_shop_totals,
+    consume.deliver_text,
+    consume.deliver_json,
+    consume.measure_partitions,
+    positions.list_messages_from,
+    positions.resume_group,
+    positions.measure_lag,
+    progress.flag_order_violations,
+    progress.measure_progress,
+    rejections.tally_rejections,
+    decode.flatten_fields,
+    indexing.index_metrics,
+    alerts.raise_alerts,
+    rollup.roll_up_usage,
+    alarms.track_alarms,
+    baselines.score_later_samples,
+    baselines.score_usage,
+    events.store_product_events,
+    events.total_by_shop_and_tag,
+    events.count_shared_terms,
+    prices.keep_latest_prices,
+    prices.list_price_periods,
+    catalog.maintain_catalog,
+    compression.measure_compression,
+    accounts.read_users,
+    accounts.insert_new_users,
+    accounts.merge_users,
+    messages.publish_users,
+    reading.find_values_with_prefix,
+    reading.look_up_accounts,
+    reading.read_time_series,
+    writing.store_word_counts,
+    writing.store_arrivals,
+    writing.put_accounts,
+    writing.archive_messages,
+)

@@ -119,6 +119,10 @@ def _variant_type(value: Column) -> Column:
 def _typed(value: Column, data_type: str) -> Column:
     if data_type == "array<string>":
         return F.transform(value, _variant_string)
+    if data_type.startswith("map"):
+        # A parsed map keeps a repeated name twice, whereas a variant keeps only its last value.
+        has_repeats = F.size(F.array_distinct(F.map_keys(value))) < F.size(value)
+        return F.when(has_repeats, F.parse_json(F.to_json(value)).cast(data_type)).otherwise(value)
     return _variant_string(value) if data_type == "string" else value
 
 

@@ -40,11 +40,10 @@ def scan_cells_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_values_with_prefix(WIDE_CELLS.load(spark, data_dir), prefix=WIDE_CELLS.name)
 
 
-def wide_column_get(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current cells stored under the name of any account."""
-    accounts = USER_ACCOUNTS.load(spark, data_dir)
+def look_up_accounts(cells: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Fetch the rows whose keys are the accounts' names, all at once."""
     wanted = accounts.select(text_bytes(F.col("username")).alias("row_key"))
-    return get_rows(WIDE_CELLS.load(spark, data_dir), wanted).select(
+    return get_rows(cells, wanted).select(
         F.col("row_key").cast("string").alias("username"),
         "col_family",
         "qualifier",
@@ -53,11 +52,18 @@ def wide_column_get(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def decode_time_keyed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``feed:reading`` cells, whose keys are binary epoch milliseconds, as a time series."""
+def wide_column_get(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current cells stored under the name of any account."""
+    return look_up_accounts(WIDE_CELLS.load(spark, data_dir), USER_ACCOUNTS.load(spark, data_dir))
+
+
+def read_time_series(
+    cells: DataFrame, *, family: str = "feed", qualifier: str = "reading"
+) -> DataFrame:
+    """Decode one column's row keys as times and its current values as plain decimal numbers."""
     text = lenient_text(F.col("cell_value"))
     return (
-        scan_column(WIDE_CELLS.load(spark, data_dir), "feed", "reading")
+        scan_column(cells, family, qualifier)
         .withColumn("epoch_ms", bytes_long(F.col("row_key")))
         .withColumn("cell_time", from_epoch_millis(F.col("epoch_ms")))
         .where(all_present("cell_time"))
@@ -68,3 +74,8 @@ def decode_time_keyed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double")).alias("reading"),
         )
     )
+
+
+def decode_time_keyed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``feed:reading`` cells, whose keys are binary epoch milliseconds, as a time series."""
+    return read_time_series(WIDE_CELLS.load(spark, data_dir))

@@ -11,7 +11,7 @@ from weirline.functions.binary import long_bytes, text_bytes
 from weirline.functions.nulls import all_present
 from weirline.functions.text import ascii_words
 from weirline.operators.ranking import last_per_key
-from weirline.operators.running import row_count, running
+from weirline.operators.running import row_count, running_over_distinct
 from weirline.sinks import Sink, write_to_all
 from weirline.sinks.cells import CELL_ID, cell_columns, cell_table
 from weirline.sinks.console import console_if
@@ -125,8 +125,8 @@ def archive_messages(
     also: Sequence[Sink] = (),
 ) -> None:
     """Put each message's value in a cell keyed by its partition and a gapless counter from 0."""
-    values = messages.where(all_present("msg_value")).dropDuplicates(list(MESSAGE_ID))
-    numbered = running(values, ["partition_no"], ["msg_offset"], place=row_count())
+    values = messages.where(all_present("msg_value")).select(*MESSAGE_ID, "msg_value")
+    numbered = running_over_distinct(values, ["partition_no"], ["msg_offset"], place=row_count())
     key = text_bytes(F.concat_ws(":", "partition_no", F.col("place") - 1))
     cells = numbered.select(*cell_columns(key, family, qualifier, F.col("msg_value")))
     write_to_all(cells, [cell_table(messages.sparkSession, target), *also])

@@ -24,15 +24,25 @@ _REQUIRED = ("byte_diff", "editor", "ts")
 _OUTPUTS = ("main", "large_removal", "incomplete")
 
 
+def export_edits(edits: DataFrame, target: str, *, file_format: str = "csv") -> None:
+    """Add the edits to a folder as CSV or JSON files, in a way that keeps every value."""
+    write_records(edits, target, file_format)
+
+
+def import_edits(spark: SparkSession, *, folder: str, file_format: str = "csv") -> DataFrame:
+    """Read the exported edits of one format, skipping all other files in the folder."""
+    return read_files(spark, folder, file_format, PAGE_EDITS.schema, pattern=f"*.{file_format}")
+
+
 def read_files_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the edits as CSV and as JSON into one folder, and read each format back by name."""
     folder = scratch_folder(spark, "exports")
     edits = PAGE_EDITS.load(spark, data_dir, spread=True)
     for file_format in _EXPORT_FORMATS:
-        write_records(edits, folder, file_format)
+        export_edits(edits, folder, file_format=file_format)
 
     def read_back(file_format: str) -> DataFrame:
-        rows = read_files(spark, folder, file_format, PAGE_EDITS.schema, pattern=f"*.{file_format}")
+        rows = import_edits(spark, folder=folder, file_format=file_format)
         columns = ["seq", "ts", "editor", "title", "byte_diff", "is_bot", "summary"]
         return rows.select(F.lit(file_format).alias("file_format"), *columns)
 

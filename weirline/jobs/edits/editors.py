@@ -1,5 +1,7 @@
 """What each editor has done, and with whom."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,31 +16,42 @@ from weirline.operators.running import min_of, row_count, running, sum_of
 from weirline.operators.user_code import Aggregate, aggregate_keyed
 
 
+def take_first_edits(edits: DataFrame, *, count: int = 5) -> DataFrame:
+    """Take the edits that arrived first."""
+    return edits.select("seq", "ts", "editor", "title", "byte_diff").orderBy("seq").limit(count)
+
+
 def first_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five edits to arrive."""
-    edits = PAGE_EDITS.load(spark, data_dir).select("seq", "ts", "editor", "title", "byte_diff")
-    return edits.orderBy("seq").limit(5)
+    return take_first_edits(PAGE_EDITS.load(spark, data_dir))
+
+
+def take_first_edits_per_editor(edits: DataFrame, *, count: int = 2) -> DataFrame:
+    """Take the edits of each editor that arrived first."""
+    firsts = top_per_group(edits, ["editor"], ["seq"], count)
+    return firsts.select("editor", "place", "seq", "title", "byte_diff")
 
 
 def group_first_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each editor's first two edits."""
-    firsts = top_per_group(PAGE_EDITS.load(spark, data_dir), ["editor"], ["seq"], 2)
-    return firsts.select("editor", "place", "seq", "title", "byte_diff")
+    return take_first_edits_per_editor(PAGE_EDITS.load(spark, data_dir))
+
+
+def thin_out_bursts(edits: DataFrame, *, size: timedelta = 5 * SECOND) -> DataFrame:
+    """Keep only the first edit to arrive for each editor and window of event time."""
+    start = floor_time("ts", size).alias("window_start")
+    windowed = edits.select("editor", start, "seq", "ts", "title", "byte_diff")
+    return first_per_key(windowed.where(all_present("ts")), ["editor", "window_start"], ["seq"])
 
 
 def window_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts thinned out to each editor's first arrival per five seconds of event time."""
-    edits = PAGE_EDITS.load(spark, data_dir).where(all_present("ts"))
-    start = floor_time("ts", 5 * SECOND).alias("window_start")
-    windowed = edits.select("editor", start, "seq", "ts", "title", "byte_diff")
-    return first_per_key(windowed, ["editor", "window_start"], ["seq"])
+    return thin_out_bursts(PAGE_EDITS.load(spark, data_dir))
 
 
-def rolling_min_by_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After every edit, the editor's edits with the smallest and the largest change so far."""
-    edits = PAGE_EDITS.load(spark, data_dir).where(all_present("byte_diff"))
+def follow_extreme_edits(edits: DataFrame) -> DataFrame:
+    """Give each edit the two that hold its editor's records; the earlier one wins a tie."""
     diff = F.col("byte_diff")
-    # Both extremes are the minimum of a rank followed by `seq`, so the earliest edit wins a tie.
     extremes = {
         end: min_of(F.struct(rank.alias("rank"), "seq", "title", diff.alias("diff")))
         for end, rank in (("min", diff), ("max", -diff.cast("long")))
@@ -48,16 +61,25 @@ def rolling_min_by_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
         for end in extremes
         for field in ("seq", "title", "diff")
     ]
-    return running(edits, ["editor"], ["seq"], **extremes).select("seq", "editor", *fields)
+    sized = edits.where(all_present("byte_diff"))
+    return running(sized, ["editor"], ["seq"], **extremes).select("seq", "editor", *fields)
+
+
+def rolling_min_by_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every edit, the editor's edits with the smallest and the largest change so far."""
+    return follow_extreme_edits(PAGE_EDITS.load(spark, data_dir))
+
+
+def report_milestones(edits: DataFrame, *, every: int = 10) -> DataFrame:
+    """Report an editor's totals so far each time that a further number of edits is complete."""
+    totals = {"edits_so_far": row_count(), "net_bytes": sum_of(byte_change())}
+    reports = report_every(edits, ["editor"], ["seq"], every, **totals)
+    return reports.select("editor", "edits_so_far", "seq", "net_bytes")
 
 
 def global_window_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each editor's lifetime totals at every tenth edit."""
-    edits = PAGE_EDITS.load(spark, data_dir)
-    reports = report_every(
-        edits, ["editor"], ["seq"], 10, edits_so_far=row_count(), net_bytes=sum_of(byte_change())
-    )
-    return reports.select("editor", "edits_so_far", "seq", "net_bytes")
+    return report_milestones(PAGE_EDITS.load(spark, data_dir))
 
 
 def _add_change(sums: tuple[int, int, int], edit: tuple) -> tuple[int, int, int]:
@@ -80,10 +102,15 @@ CHANGE_VARIANCE = Aggregate(
 )
 
 
+def measure_change_variance(edits: DataFrame) -> DataFrame:
+    """Give each editor's number of sized edits, their sum and their population variance."""
+    changes = edits.where(all_present("byte_diff")).select("editor", "byte_diff")
+    return aggregate_keyed(changes, ["editor"], CHANGE_VARIANCE)
+
+
 def custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact variance of each editor's byte changes, by a mergeable aggregate in Python."""
-    changes = PAGE_EDITS.load(spark, data_dir).where(all_present("byte_diff"))
-    return aggregate_keyed(changes.select("editor", "byte_diff"), ["editor"], CHANGE_VARIANCE)
+    return measure_change_variance(PAGE_EDITS.load(spark, data_dir))
 
 
 def group_coeditors(edits: DataFrame) -> DataFrame:

@@ -23,25 +23,32 @@ from weirline.streaming.run import Run
 PAGE = ("channel", "title")
 
 
-def fold_page_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's final and greatest size, replaying its changes from zero and never below it."""
-    changes = PAGE_EDITS.load(spark, data_dir).where(all_present("title", "byte_diff"))
+def replay_page_sizes(edits: DataFrame) -> DataFrame:
+    """Work out the sizes of pages from their changes, taken in the order of arrival."""
+    changes = edits.where(all_present("title", "byte_diff"))
     sizes = floored_balance(changes, PAGE, ["seq"], "byte_diff")
     return sizes.toDF(*PAGE, "edits", "final_size", "peak_size")
 
 
+def fold_page_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's final and greatest size, replaying its changes from zero and never below it."""
+    return replay_page_sizes(PAGE_EDITS.load(spark, data_dir))
+
+
+def rank_pages(
+    edits: DataFrame, *, size: timedelta = 10 * MINUTE, slide: timedelta = 5 * MINUTE, top: int = 3
+) -> DataFrame:
+    """Rank each channel's pages by their edits per sliding window; ties go by title."""
+    totals = edit_count(), F.count_distinct("editor").alias("editors")
+    titled = edits.where(all_present("title"))
+    activity = aggregate_windows(titled, PAGE, "ts", TimeWindows(size, slide), *totals)
+    leaders = top_per_group(activity, ["channel", "window_start"], [F.desc("edits"), "title"], top)
+    return leaders.select("channel", "window_start", "place", "title", "edits", "editors")
+
+
 def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five minutes, each channel's three most edited pages of the last ten minutes."""
-    activity = aggregate_windows(
-        PAGE_EDITS.load(spark, data_dir).where(all_present("title")),
-        PAGE,
-        "ts",
-        TimeWindows(10 * MINUTE, 5 * MINUTE),
-        edit_count(),
-        F.count_distinct("editor").alias("editors"),
-    )
-    leaders = top_per_group(activity, ["channel", "window_start"], [F.desc("edits"), "title"], 3)
-    return leaders.select("channel", "window_start", "place", "title", "edits", "editors")
+    return rank_pages(PAGE_EDITS.load(spark, data_dir))
 
 
 def canonical_title(title: str | None) -> str | None:
@@ -52,9 +59,8 @@ def canonical_title(title: str | None) -> str | None:
     return " ".join(filter(None, spaced.split(" ")))
 
 
-def custom_scalar_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edits grouped by canonical title. Python sees each distinct spelling once, not each edit."""
-    edits = PAGE_EDITS.load(spark, data_dir)
+def merge_title_spellings(edits: DataFrame) -> DataFrame:
+    """Total the edits by canonical title. Python sees each spelling once, not each edit."""
     spellings = edits.groupBy("title").agg(edit_count(), F.min("seq").alias("first_seq"))
     canonical = scalar_function(canonical_title, "string")
     return (
@@ -69,6 +75,11 @@ def custom_scalar_function(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def custom_scalar_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each canonical title with its edits, its number of spellings and the first of them."""
+    return merge_title_spellings(PAGE_EDITS.load(spark, data_dir))
+
+
 def pair_people_with_bots(
     edits: DataFrame,
     target: str,

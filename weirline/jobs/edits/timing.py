@@ -15,10 +15,10 @@ from weirline.operators.running import max_of, running
 CANDIDATE_DELAYS = (0, 5, 10, 60, 300, 1800)
 
 
-def event_vs_ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edits per minute by event time, by arrival time, and where both clocks agree."""
+def compare_clocks(edits: DataFrame) -> DataFrame:
+    """Show how the choice of clock changes the number of edits in each minute."""
     minutes = F.array(floor_time("ts", MINUTE), floor_time("received_at", MINUTE))
-    pairings = PAGE_EDITS.load(spark, data_dir).groupBy(minutes.alias("minutes")).count()
+    pairings = edits.groupBy(minutes.alias("minutes")).count()
     by_event = F.col("clock") == 0
 
     def edits_where(condition: Column) -> Column:
@@ -36,17 +36,27 @@ def event_vs_ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def late_after_marker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edits that arrive behind the newest marker, an edit whose millisecond divides by 3."""
-    edits = PAGE_EDITS.load(spark, data_dir).where(all_present("ts")).select("seq", "ts")
-    marker = F.when(F.unix_millis("ts") % 3 == 0, F.col("ts"))
+def event_vs_ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits per minute by event time, by arrival time, and where both clocks agree."""
+    return compare_clocks(PAGE_EDITS.load(spark, data_dir))
+
+
+def find_edits_behind_markers(edits: DataFrame, *, marker: str) -> DataFrame:
+    """Find the late edits when only those that meet a SQL condition advance the feed's time."""
+    marker_ts = max_of(F.when(F.expr(marker), F.col("ts"))).before()
     return (
-        running(edits, [], ["seq"], marker_ts=max_of(marker).before())
+        running(edits.where(all_present("ts")), [], ["seq"], marker_ts=marker_ts)
         .where(F.col("ts") < F.col("marker_ts"))
-        .withColumn("behind_ms", millis_between("ts", "marker_ts"))
+        .select("seq", "ts", "marker_ts", millis_between("ts", "marker_ts").alias("behind_ms"))
     )
 
 
+def late_after_marker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edits that arrive behind the newest marker, an edit whose millisecond divides by 3."""
+    edits = PAGE_EDITS.load(spark, data_dir)
+    return find_edits_behind_markers(edits, marker="unix_millis(ts) % 3 = 0")
+
+
 def compare_watermark_delays(
     edits: DataFrame, *, seconds: Sequence[int] = CANDIDATE_DELAYS, size: timedelta = MINUTE
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """How much is edited per window, from the logged feed."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,54 +12,65 @@ from weirline.operators.count_windows import CountWindows, aggregate_count_windo
 from weirline.operators.windows import TimeWindows, aggregate_windows, cumulative_sums
 
 
+def total_feed_by_time(edits: DataFrame, *, size: timedelta = 10 * SECOND) -> DataFrame:
+    """Count all edits, those of bots and their bytes per window of arrival time."""
+    totals = edit_count(), F.count_if("is_bot").alias("bot_edits"), net_bytes()
+    return aggregate_windows(edits, [], "received_at", TimeWindows(size), *totals)
+
+
 def time_window_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the whole feed for every ten seconds of arrival time."""
-    return aggregate_windows(
-        PAGE_EDITS.load(spark, data_dir),
-        [],
-        "received_at",
-        TimeWindows(10 * SECOND),
-        edit_count(),
-        F.count_if("is_bot").alias("bot_edits"),
-        net_bytes(),
-    )
+    return total_feed_by_time(PAGE_EDITS.load(spark, data_dir))
+
+
+def total_feed_by_count(edits: DataFrame, *, size: int = 100) -> DataFrame:
+    """Sum the bytes of each run of so many arrivals, leaving out an unfinished last run."""
+    totals = F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), net_bytes()
+    return aggregate_count_windows(edits, [], ["seq"], CountWindows(size), *totals)
 
 
 def count_window_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the whole feed for each full block of 100 edits, in arrival order."""
-    return aggregate_count_windows(
-        PAGE_EDITS.load(spark, data_dir),
-        [],
-        ["seq"],
-        CountWindows(100),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-        net_bytes(),
-    )
+    return total_feed_by_count(PAGE_EDITS.load(spark, data_dir))
+
+
+def total_channels(
+    edits: DataFrame, *, size: timedelta = HOUR, offset: timedelta = timedelta(0)
+) -> DataFrame:
+    """Total each channel per window of event time. An offset gives, say, another zone's days."""
+    windows = TimeWindows(size, offset=offset)
+    return aggregate_windows(edits, ["channel"], "ts", windows, edit_count(), net_bytes())
 
 
 def tumbling_window_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's totals for reporting hours that begin a quarter before the clock's."""
-    hours = TimeWindows(HOUR, offset=-15 * MINUTE)
-    edits = PAGE_EDITS.load(spark, data_dir)
-    return aggregate_windows(edits, ["channel"], "ts", hours, edit_count(), net_bytes())
+    return total_channels(PAGE_EDITS.load(spark, data_dir), offset=-15 * MINUTE)
+
+
+def total_channels_to_date(
+    edits: DataFrame, *, size: timedelta = HOUR, step: timedelta = 10 * MINUTE
+) -> DataFrame:
+    """Total each channel from the start of a window of event time to every step within it."""
+    amounts = {"edits": F.lit(1), "net_bytes": byte_change()}
+    return cumulative_sums(edits, ["channel"], "ts", size, step, amounts)
 
 
 def cumulative_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's hour-to-date totals at every ten-minute step of event time."""
-    edits = PAGE_EDITS.load(spark, data_dir)
-    return cumulative_sums(
-        edits, ["channel"], "ts", HOUR, 10 * MINUTE, edits=F.lit(1), net_bytes=byte_change()
-    )
+    return total_channels_to_date(PAGE_EDITS.load(spark, data_dir))
 
 
-def window_reduce_then_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per channel and minute, the byte rate and how long the minute was quiet at its end."""
-    edits = PAGE_EDITS.load(spark, data_dir)
+def measure_channel_pace(edits: DataFrame, *, size: timedelta = MINUTE) -> DataFrame:
+    """Give each channel's bytes per second in a window, and the silence before the window's end."""
     totals = net_bytes(), F.max("ts").alias("last_ts")
-    minutes = aggregate_windows(edits, ["channel"], "ts", TimeWindows(MINUTE), *totals)
+    windows = aggregate_windows(edits, ["channel"], "ts", TimeWindows(size), *totals)
     finish = {
-        "bytes_per_second": F.col("net_bytes") / MINUTE.total_seconds(),
+        "bytes_per_second": F.col("net_bytes") / size.total_seconds(),
         "quiet_ms": millis_between("last_ts", "window_end"),
     }
-    return minutes.withColumns(finish).drop("last_ts")
+    return windows.withColumns(finish).drop("last_ts")
+
+
+def window_reduce_then_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and minute, the byte rate and how long the minute was quiet at its end."""
+    return measure_channel_pace(PAGE_EDITS.load(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirline.datasets import MESSAGE_ID, MESSAGE_ORDER, METRIC_MESSAGES
+from weirline.datasets import MESSAGE_ORDER, METRIC_MESSAGES
 from weirline.jobs.metrics.decode import SERIES, usage_samples
 from weirline.operators.keyed_process import KeyedProcess, Shortcut, State
 from weirline.sinks.table import Table, read_table
@@ -96,7 +96,7 @@ def track_alarms(
     alarms = Table.create(spark, target, _ALARM_SCHEMA, keys=[*SERIES, "alarm_no"])
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        fresh = log_batch(unseen_rows(log, batch, rows.distinct(), MESSAGE_ID), batch, log)
+        fresh = log_batch(unseen_rows(log, batch, rows.distinct(), MESSAGE_ORDER), batch, log)
         changes = continue_process(fresh, batch, SERIES, MESSAGE_ORDER, process)
         # All of an alarm's figures only grow, so their maxima are its latest state.
         latest = changes.groupBy(*SERIES, "alarm_no").agg(

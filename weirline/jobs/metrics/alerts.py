@@ -61,7 +61,7 @@ def raise_alerts(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         raised = _above_threshold(rows, rules.read(rows.sparkSession, ALERT_RULES))
-        new = unseen_rows(alerts, batch, raised.distinct(), ["field_name", *MESSAGE_ID])
+        new = unseen_rows(alerts, batch, raised.distinct(), ["event_ms", *MESSAGE_ID, "field_name"])
         batch.emit(new, alerts, *console_if(echo))
 
     return run.each_batch(computed_once(numbers), handle)

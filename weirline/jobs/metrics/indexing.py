@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirline.datasets import MESSAGE_ID, METRIC_MESSAGES
+from weirline.datasets import MESSAGE_ID, MESSAGE_ORDER, METRIC_MESSAGES
 from weirline.functions.json_values import IS_OBJECT
 from weirline.jobs.metrics.decode import decode_metrics
 from weirline.sinks import Sink
 from weirline.sinks.clients import SEARCH_BULK_SIZE
 from weirline.sinks.quarantine import NOT_AN_OBJECT, Quarantine, accepted
 from weirline.sinks.table import Table, read_table
+from weirline.streaming.history import unseen_rows
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
 
@@ -20,7 +21,7 @@ from weirline.streaming.run import Batch, Run
 def _folder_name(index_name: Column) -> Column:
     """A readable name that any file system accepts; the hash keeps similar names apart."""
     readable = F.substring(F.regexp_replace(index_name, r"\W+", "_"), 1, 40)
-    return F.concat_ws("-", readable, F.md5(index_name))
+    return F.concat_ws("-", readable, F.hex(F.xxhash64(index_name)))
 
 
 def judge_metrics(messages: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def judge_metrics(messages: DataFrame) -> DataFrame:
 def _documents(judged: DataFrame) -> DataFrame:
     """The id comes from the message's place in the topic, so indexing it again changes nothing."""
     return accepted(judged).select(
-        *MESSAGE_ID,
+        *MESSAGE_ORDER,
         F.col("metric_name").alias("index_name"),
         F.concat_ws(":", "topic", *MESSAGE_ID).alias("doc_id"),
         F.col("msg_value").cast("string").alias("body"),
@@ -56,20 +57,19 @@ def index_metrics(
     well, pass ``sinks.clients.search_writer`` in ``also``.
     """
     spark = messages.sparkSession
-    judged = judge_metrics(messages).drop("msg_ts", "msg_key")
+    judged = judge_metrics(messages).drop("msg_key")
     quarantine = Quarantine(spark, target)
     store = Table.create(
         spark,
         f"{target}/documents",
         _documents(judged).schema,
-        keys=["index", "doc_id"],
         folders=["index"],
         rows_per_file=bulk_size,
     )
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         once = batch.keep(rows.distinct())
-        batch.emit(_documents(once), store, *also)
+        batch.emit(unseen_rows(store, batch, _documents(once), MESSAGE_ORDER), store, *also)
         batch.emit(once, quarantine)
 
     return run.each_batch(judged, handle)
@@ -78,4 +78,4 @@ def index_metrics(
 def metrics_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents in the search store after the whole metric topic has been indexed."""
     target = replay(spark, data_dir, METRIC_MESSAGES, index_metrics, spread=True)
-    return read_table(spark, f"{target}/documents").drop("index")
+    return read_table(spark, f"{target}/documents").drop("msg_ts", "index")

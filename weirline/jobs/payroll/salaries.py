@@ -32,11 +32,16 @@ def raise_and_filter_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return raise_salaries(EMPLOYEE_UPDATES.load(spark, data_dir))
 
 
+def rank_lowest_salaries(updates: DataFrame, *, count: int = 3) -> DataFrame:
+    """Take the records with the lowest salaries in each shop."""
+    paid = updates.where(all_present("salary"))
+    lowest = top_per_group(paid, ["shop_id"], ["salary", "seq"], count)
+    return lowest.select("shop_id", "place", "seq", "employee_id", "salary")
+
+
 def group_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's three lowest salary records; of equal ones the earlier ranks first."""
-    paid = EMPLOYEE_UPDATES.load(spark, data_dir).where(all_present("salary"))
-    lowest = top_per_group(paid, ["shop_id"], ["salary", "seq"], 3)
-    return lowest.select("shop_id", "place", "seq", "employee_id", "salary")
+    return rank_lowest_salaries(EMPLOYEE_UPDATES.load(spark, data_dir))
 
 
 def report_shop_totals(updates: DataFrame, target: str, run: Run) -> StreamingQuery:

@@ -36,10 +36,15 @@ class Codec:
         del self._packer, self._unpacker
 
 
-def custom_function_with_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product message's raw and compressed size, with a checksum that proves no loss."""
-    values = PRODUCT_MESSAGES.load(spark, data_dir).select(*MESSAGE_ID, "msg_value").distinct()
+def measure_compression(messages: DataFrame) -> DataFrame:
+    """Compress and restore each message's value on its own, to see what a store would save."""
+    values = messages.select(*MESSAGE_ID, "msg_value").distinct()
     schema = (
         "partition_no bigint, msg_offset bigint, raw_bytes int, packed_bytes int, checksum bigint"
     )
     return map_with_setup(values, Codec, Codec.measure, Codec.release, schema)
+
+
+def custom_function_with_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product message's raw and compressed size, with a checksum that proves no loss."""
+    return measure_compression(PRODUCT_MESSAGES.load(spark, data_dir))

@@ -68,9 +68,8 @@ def decode_product_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{target}/events")
 
 
-def composite_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, products and the top price by shop, first tag and whether the product is listed."""
-    messages = PRODUCT_MESSAGES.load(spark, data_dir, spread=True)
+def total_by_shop_and_tag(messages: DataFrame) -> DataFrame:
+    """Summarize what each shop offers under each leading tag, listed or not."""
     events = accepted(decode_products(messages, "shop_id", "tags", "status", "product_id", "price"))
     key = {
         "shop_id": F.col("shop_id"),
@@ -90,6 +89,11 @@ def composite_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def composite_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, products and the top price by shop, first tag and whether the product is listed."""
+    return total_by_shop_and_tag(PRODUCT_MESSAGES.load(spark, data_dir, spread=True))
+
+
 def count_shared_terms(messages: DataFrame, edits: DataFrame) -> DataFrame:
     """Count each term's uses as a word of an edit summary and as a product tag."""
     tagged = decode_products(messages, "tags").select(*MESSAGE_ID, "tags").distinct()

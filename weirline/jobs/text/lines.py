@@ -15,10 +15,13 @@ from weirline.storage import scratch_folder
 _WORD_OF_ANY_SCRIPT = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
 
-def read_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the lines as text files, and tally the distinct lines that are read back."""
-    folder = scratch_folder(spark, "text-files")
-    write_lines(TEXT_LINES.load(spark, data_dir), "line_text", folder)
+def export_lines(lines: DataFrame, target: str) -> None:
+    """Add the lines to a folder of UTF-8 text files."""
+    write_lines(lines, "line_text", target)
+
+
+def tally_lines(spark: SparkSession, *, folder: str) -> DataFrame:
+    """Give each distinct line in a folder of text files with its number of copies and length."""
     return (
         read_lines(spark, folder)
         .groupBy("line_text")
@@ -27,14 +30,25 @@ def read_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the lines as text files, and tally the distinct lines that are read back."""
+    folder = scratch_folder(spark, "text-files")
+    export_lines(TEXT_LINES.load(spark, data_dir), folder)
+    return tally_lines(spark, folder=folder)
+
+
 def placed_words(line: tuple) -> Iterator[tuple]:
     """Each run of letters, marks and numbers, with its number and position in the line."""
     for word_no, match in enumerate(_WORD_OF_ANY_SCRIPT.finditer(line.line_text), start=1):
         yield line.line_no, word_no, match.start(), match.group()
 
 
+def locate_words(lines: DataFrame) -> DataFrame:
+    """List where each word stands in its line, whatever script it is written in."""
+    texts = lines.select("line_no", "line_text").where(F.col("line_text").isNotNull())
+    return flat_map(texts, placed_words, "line_no bigint, word_no int, start_pos int, word string")
+
+
 def custom_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of any script in each line, with their positions."""
-    lines = TEXT_LINES.load(spark, data_dir, spread=True).select("line_no", "line_text")
-    schema = "line_no bigint, word_no int, start_pos int, word string"
-    return flat_map(lines.where(F.col("line_text").isNotNull()), placed_words, schema)
+    return locate_words(TEXT_LINES.load(spark, data_dir, spread=True))

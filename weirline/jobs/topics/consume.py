@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirline.datasets import MESSAGE_ID, METRIC_MESSAGES, PRODUCT_MESSAGES, USER_MESSAGES
+from weirline.datasets import MESSAGE_ORDER, METRIC_MESSAGES, PRODUCT_MESSAGES, USER_MESSAGES
 from weirline.functions.binary import lenient_text
 from weirline.functions.json_values import json_kind, member_names
 from weirline.operators.routing import union_all
@@ -22,7 +22,7 @@ def _deliver(decoded: DataFrame, target: str, run: Run, *also: Sink) -> Streamin
     table = Table.create(decoded.sparkSession, target, decoded.schema)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        batch.emit(unseen_rows(table, batch, rows.distinct(), MESSAGE_ID), table, *also)
+        batch.emit(unseen_rows(table, batch, rows.distinct(), MESSAGE_ORDER), table, *also)
 
     return run.each_batch(decoded, handle)
 
@@ -31,13 +31,13 @@ def deliver_text(
     messages: DataFrame, target: str, run: Run, *, echo: bool = False
 ) -> StreamingQuery:
     """Deliver every message's value as text, replacing ill-formed bytes with U+FFFD."""
-    texts = messages.select(*MESSAGE_ID, lenient_text(F.col("msg_value")).alias("value_text"))
+    texts = messages.select(*MESSAGE_ORDER, lenient_text(F.col("msg_value")).alias("value_text"))
     return _deliver(texts, target, run, *console_if(echo, F.col("value_text")))
 
 
 def topic_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of each metric message, as text."""
-    return read_table(spark, replay(spark, data_dir, METRIC_MESSAGES, deliver_text))
+    return read_table(spark, replay(spark, data_dir, METRIC_MESSAGES, deliver_text)).drop("msg_ts")
 
 
 def json_envelopes(messages: DataFrame, metadata: bool = True) -> DataFrame:
@@ -57,7 +57,7 @@ def json_envelopes(messages: DataFrame, metadata: bool = True) -> DataFrame:
     names = F.array_join(member_names(F.col("msg_value")), ",")
     return messages.withColumns(kinds).select(
         "topic",
-        *MESSAGE_ID,
+        *MESSAGE_ORDER,
         *kinds,
         F.when(F.col("value_kind") == "object", names).alias("value_members"),
         F.when(is_sound, F.concat(F.lit("{"), inside, F.lit("}"))).alias("envelope"),
@@ -74,7 +74,8 @@ def deliver_json(
 
 def topic_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric message wrapped with its topic, partition and offset."""
-    return read_table(spark, replay(spark, data_dir, METRIC_MESSAGES, deliver_json, spread=True))
+    target = replay(spark, data_dir, METRIC_MESSAGES, deliver_json, spread=True)
+    return read_table(spark, target).drop("msg_ts")
 
 
 def measure_partitions(messages: DataFrame, target: str, run: Run) -> StreamingQuery:

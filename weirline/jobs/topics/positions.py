@@ -77,23 +77,23 @@ def topic_from_group_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _receipts(read_table(spark, f"{target}/delivered"))
 
 
-def measure_lag(commits: DataFrame, *logs: DataFrame) -> DataFrame:
-    """The number and the oldest time of the unread messages behind each group's last commit.
+def measure_lag(commits: DataFrame, messages: DataFrame, *more_messages: DataFrame) -> DataFrame:
+    """Count the unread messages behind each group's last commit, and find the oldest.
 
     The commits cut each partition into stretches. A message is counted once, for its stretch, and a
     group's lag is the sum of the stretches from its own on, however many groups there are.
     """
     positions = latest_commits(commits).drop("commit_seq")
     stretch = [*PARTITION, "next_offset"]
-    messages = union_all(
+    logged = union_all(
         *(
             log.select(F.lit(number).alias("log_no"), *PARTITION, "msg_offset", "msg_ts")
-            for number, log in enumerate(logs)
+            for number, log in enumerate([messages, *more_messages])
         )
     )
     marks = positions.select(*stretch).distinct()
     stretches = (
-        broadcast_as_of_join(messages, marks, PARTITION, "msg_offset", "next_offset")
+        broadcast_as_of_join(logged, marks, PARTITION, "msg_offset", "next_offset")
         .where(all_present("next_offset"))
         .distinct()
         .groupBy(*stretch)

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from weirline.datasets import MESSAGE_ID, METRIC_MESSAGES
 from weirline.functions.clock import millis_between
-from weirline.operators.running import max_of, running
+from weirline.operators.running import max_of, running_over_distinct
 
 
 def flag_order_violations(messages: DataFrame) -> DataFrame:
     """Flag each message that is older than one ahead of it in its partition."""
-    stamps = messages.select(*MESSAGE_ID, "msg_ts").distinct()
-    seen = running(stamps, ["partition_no"], ["msg_offset"], prior_max_ts=max_of("msg_ts").before())
+    stamps = messages.select(*MESSAGE_ID, "msg_ts")
+    seen = running_over_distinct(
+        stamps, ["partition_no"], ["msg_offset"], prior_max_ts=max_of("msg_ts").before()
+    )
     return seen.withColumns(
         {
             "is_violation": F.coalesce(F.col("msg_ts") < F.col("prior_max_ts"), F.lit(False)),

@@ -5,7 +5,7 @@ by ``(readings, its first run, its longest run, its last run)``, which is enough
 """
 
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import datetime, timedelta
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,15 +66,15 @@ LONGEST_BUILD_UP = WindowFunction(
 )
 
 
-def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor and hour, the first of the longest runs in which readings strictly rise."""
+def find_build_ups(readings: DataFrame, *, size: timedelta = HOUR) -> DataFrame:
+    """Find the longest run of rising readings in each sensor's window of event time."""
     columns = ("sensor_id", "ts", "vehicles")
-    readings = TRAFFIC_COUNTS.load(spark, data_dir).where(all_present(*columns))
+    complete = readings.where(all_present(*columns)).select("seq", *columns)
     return apply_to_windows(
-        readings.select("seq", *columns),
-        ["sensor_id"],
-        "ts",
-        TimeWindows(HOUR),
-        ["ts", "seq"],
-        LONGEST_BUILD_UP,
+        complete, ["sensor_id"], "ts", TimeWindows(size), ["ts", "seq"], LONGEST_BUILD_UP
     ).drop("window_end")
+
+
+def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and hour, the first of the longest runs in which readings strictly rise."""
+    return find_build_ups(TRAFFIC_COUNTS.load(spark, data_dir))

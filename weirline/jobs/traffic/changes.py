@@ -16,6 +16,7 @@ from weirline.sinks.table import Table, read_table
 from weirline.streaming.incremental import continue_process
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
+from weirline.streaming.stateful import process_stream
 
 Baseline = tuple[int, int]
 Outcomes = list[tuple[int, Baseline]]
@@ -72,17 +73,24 @@ def change_detector(distance: int) -> KeyedProcess:
 
 
 def report_changes(
-    readings: DataFrame, target: str, run: Run, *, distance: int = 10
+    readings: DataFrame, target: str, run: Run, *, distance: int = 10, small_batches: bool = False
 ) -> StreamingQuery:
-    """Append each reading that lies more than a distance from its sensor's last reported one."""
+    """Append each reading that lies more than a distance from its sensor's last reported one.
+
+    For frequent small batches, the baselines can stay in Spark's state store instead. A batch then
+    touches only its own sensors, but each sensor is handled by a single task.
+    """
     schema = "seq bigint, sensor_id bigint, vehicles int, baseline int, baseline_seq bigint"
     table = Table.create(readings.sparkSession, target, schema)
+    counts = counted(readings).select("seq", "sensor_id", "vehicles")
     detector = change_detector(distance)
+    if small_batches:
+        return run.into(process_stream(counts, ["sensor_id"], ["seq"], detector), table)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         batch.emit(continue_process(rows, batch, ["sensor_id"], ["seq"], detector), table)
 
-    return run.each_batch(counted(readings).select("seq", "sensor_id", "vehicles"), handle)
+    return run.each_batch(counts, handle)
 
 
 def report_on_change(spark: SparkSession, data_dir: str) -> DataFrame:

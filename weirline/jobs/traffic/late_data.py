@@ -62,12 +62,13 @@ def final_window_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, target)
 
 
-def drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each gateway's minute totals without the readings whose minute had closed on arrival."""
-    policy = LatenessPolicy(MINUTE, delay=10 * SECOND)
+def total_timely_readings(
+    readings: DataFrame, *, size: timedelta = MINUTE, delay: timedelta = 10 * SECOND
+) -> DataFrame:
+    """Total a log as a live job would have, counting the readings that it would have dropped."""
     is_kept = F.col("verdict") == ON_TIME
     return (
-        judge_lateness(TRAFFIC_COUNTS.load(spark, data_dir), "seq", "ts", policy)
+        judge_lateness(readings, "seq", "ts", LatenessPolicy(size, delay))
         .groupBy(*_GATEWAY_WINDOW)
         .agg(
             F.count_if(is_kept).alias("readings"),
@@ -78,6 +79,11 @@ def drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gateway's minute totals without the readings whose minute had closed on arrival."""
+    return total_timely_readings(TRAFFIC_COUNTS.load(spark, data_dir))
+
+
 def total_with_corrections(
     readings: DataFrame,
     target: str,
@@ -152,20 +158,24 @@ def slowest_gateway_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     return wait_for_all_gateways(TRAFFIC_COUNTS.load(spark, data_dir))
 
 
+def repair_clocks(readings: DataFrame, *, delay: timedelta = 5 * SECOND) -> DataFrame:
+    """Replace each time that goes back with the greatest that its gateway has shown."""
+    stamps = readings.select("seq", "gateway_id", "ts")
+    repaired = running(stamps, ["gateway_id"], ["seq"], repaired_ts=max_of("ts"))
+    return repaired.withColumn("watermark_ts", shifted("repaired_ts", -delay))
+
+
 def monotone_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its gateway's greatest time so far, and a watermark five seconds behind."""
-    readings = TRAFFIC_COUNTS.load(spark, data_dir).select("seq", "gateway_id", "ts")
-    repaired = running(readings, ["gateway_id"], ["seq"], repaired_ts=max_of("ts"))
-    return repaired.withColumn("watermark_ts", shifted("repaired_ts", -5 * SECOND))
+    return repair_clocks(TRAFFIC_COUNTS.load(spark, data_dir))
 
 
-def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each gateway's readings typically arrive, as a basis for choosing a delay."""
+def estimate_delays(readings: DataFrame) -> DataFrame:
+    """Estimate quantiles of each gateway's delivery delay from a sketch of bounded size."""
     delay = millis_between("ts", "received_at")
     quantiles = F.percentile_approx(delay, [p / 100 for p in _PERCENTILES], _QUANTILE_ACCURACY)
     return (
-        TRAFFIC_COUNTS.load(spark, data_dir)
-        .where(all_present("ts"))
+        readings.where(all_present("ts"))
         .groupBy("gateway_id")
         .agg(
             F.count("*").alias("readings"),
@@ -173,3 +183,8 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(delay).alias("max_delay_ms"),
         )
     )
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each gateway's readings typically arrive, as a basis for choosing a delay."""
+    return estimate_delays(TRAFFIC_COUNTS.load(spark, data_dir))

@@ -29,14 +29,18 @@ def sensor_timeline(readings: DataFrame, limits: DataFrame, clock: str = "ts") -
     return union_all(*(side.toDF(*layout) for side in sides))
 
 
-def connect_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading and every limit change as a labelled entry of one timeline."""
-    readings, limits = TRAFFIC_COUNTS.load(spark, data_dir), SENSOR_LIMITS.load(spark, data_dir)
+def label_timeline(readings: DataFrame, limits: DataFrame) -> DataFrame:
+    """Merge readings and limit changes by event time, with a label that a person can read."""
     without_amount = F.when(F.col("side") == "limit", "lifted").otherwise("unknown")
     label = labelled("side", F.coalesce(F.col("amount").cast("string"), without_amount))
     return sensor_timeline(readings, limits).withColumn("label", label)
 
 
+def connect_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading and every limit change as a labelled entry of one timeline."""
+    return label_timeline(TRAFFIC_COUNTS.load(spark, data_dir), SENSOR_LIMITS.load(spark, data_dir))
+
+
 def apply_limits(readings: DataFrame, limits: DataFrame) -> DataFrame:
     """Give each reading the limit in force at its event time, and say whether it is over it."""
     events = readings.select("seq", "sensor_id", "ts", "vehicles")

@@ -16,12 +16,11 @@ from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
 
 
-def gateway_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrivals in all 60 minutes of each hour in which a gateway was heard; outages show as 0."""
+def chart_gateway_minutes(readings: DataFrame) -> DataFrame:
+    """Count each gateway's arrivals on a full grid of minutes, so that gaps become visible."""
     minute_no = F.pmod(floor_div(F.unix_micros("received_at"), micros(MINUTE)), F.lit(60))
     hours = (
-        TRAFFIC_COUNTS.load(spark, data_dir)
-        .groupBy(
+        readings.groupBy(
             "gateway_id",
             floor_time("received_at", HOUR).alias("hour_start"),
             minute_no.cast("int").alias("minute_no"),
@@ -30,12 +29,17 @@ def gateway_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("gateway_id", "hour_start")
         .agg(F.map_from_entries(F.collect_list(F.struct("minute_no", "count"))).alias("minutes"))
     )
-    readings = F.coalesce(F.try_element_at("minutes", "minute_no"), F.lit(0))
+    arrivals = F.coalesce(F.try_element_at("minutes", "minute_no"), F.lit(0))
     return hours.withColumn("minute_no", F.explode(F.sequence(F.lit(0), F.lit(59)))).select(
-        "gateway_id", "hour_start", "minute_no", readings.alias("readings")
+        "gateway_id", "hour_start", "minute_no", arrivals.alias("readings")
     )
 
 
+def gateway_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals in all 60 minutes of each hour in which a gateway was heard; outages show as 0."""
+    return chart_gateway_minutes(TRAFFIC_COUNTS.load(spark, data_dir))
+
+
 def alert_on_silence(
     readings: DataFrame, target: str, run: Run, *, timeout: timedelta = MINUTE
 ) -> StreamingQuery:

@@ -16,7 +16,6 @@ from weirline.streaming.incremental import continue_count_windows
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
 
-BUSY_FROM = 20
 SELECTIONS = {"even": ["even"], "odd_or_busy": ["odd", "busy"]}
 
 
@@ -25,13 +24,12 @@ def counted(readings: DataFrame) -> DataFrame:
     return readings.where(all_present("sensor_id", "vehicles"))
 
 
-def split_and_select_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings tagged even, odd or busy, once for each selection of tags that they belong to."""
+def select_tagged_readings(readings: DataFrame, *, busy_from: int = 20) -> DataFrame:
+    """Tag the readings, and make all selections of tags in a single pass."""
     vehicles = F.col("vehicles")
-    tags = tags_where(even=vehicles % 2 == 0, odd=vehicles % 2 != 0, busy=vehicles >= BUSY_FROM)
+    tags = tags_where(even=vehicles % 2 == 0, odd=vehicles % 2 != 0, busy=vehicles >= busy_from)
     chosen_by = tags_where(**{name: has_any_tag("tags", SELECTIONS[name]) for name in SELECTIONS})
-    tagged = TRAFFIC_COUNTS.load(spark, data_dir).withColumn("tags", tags)
-    return tagged.select(
+    return readings.withColumn("tags", tags).select(
         F.explode(chosen_by).alias("selection"),
         "seq",
         "vehicles",
@@ -39,16 +37,26 @@ def split_and_select_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rolling_sum_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After every reading, the sensor's sum, minimum and maximum so far, and its first gateway."""
+def split_and_select_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings tagged even, odd or busy, once for each selection of tags that they belong to."""
+    return select_tagged_readings(TRAFFIC_COUNTS.load(spark, data_dir))
+
+
+def follow_sensor_totals(readings: DataFrame) -> DataFrame:
+    """Give each logged reading the figures of its sensor as they stood once it had arrived."""
     totals = {
         "first_gateway_id": first_of("gateway_id"),
         "running_sum": sum_of("vehicles"),
         "running_min": min_of("vehicles"),
         "running_max": max_of("vehicles"),
     }
-    readings = counted(TRAFFIC_COUNTS.load(spark, data_dir))
-    return running(readings, ["sensor_id"], ["seq"], **totals).select("seq", "sensor_id", *totals)
+    so_far = running(counted(readings), ["sensor_id"], ["seq"], **totals)
+    return so_far.select("seq", "sensor_id", *totals)
+
+
+def rolling_sum_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every reading, the sensor's sum, minimum and maximum so far, and its first gateway."""
+    return follow_sensor_totals(TRAFFIC_COUNTS.load(spark, data_dir))
 
 
 def sum_last_readings(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirline.datasets import TRAFFIC_COUNTS
-from weirline.functions.clock import MINUTE, SECOND, floor_time
+from weirline.functions.clock import MINUTE, SECOND
 from weirline.functions.nulls import all_present
 from weirline.operators.count_windows import ROW_NO, CountWindows, close_windows
 from weirline.operators.eviction import keep_last, keep_near_last, keep_recent
@@ -31,9 +31,8 @@ def _complete(readings: DataFrame) -> DataFrame:
     return readings.where(all_present(*columns)).select("seq", *columns)
 
 
-def _in_windows(spark: SparkSession, data_dir: str, size: timedelta) -> DataFrame:
-    readings = _complete(TRAFFIC_COUNTS.load(spark, data_dir))
-    return readings.withColumn("window_start", floor_time("ts", size))
+def _in_windows(readings: DataFrame, size: timedelta) -> DataFrame:
+    return _complete(readings).withColumn("window_start", TimeWindows(size).start_of("ts"))
 
 
 def _volume() -> dict[str, Column]:
@@ -61,29 +60,41 @@ def tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, replay(spark, data_dir, TRAFFIC_COUNTS, count_vehicles))
 
 
+def total_vehicles(
+    readings: DataFrame, *, size: timedelta = MINUTE, slide: timedelta | None = None
+) -> DataFrame:
+    """Total the logged readings of each sensor per window of event time."""
+    windows = TimeWindows(size, slide)
+    return sum_windows(_complete(readings), ["sensor_id"], "ts", windows, _volume())
+
+
 def sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 30 seconds, the vehicles that passed each sensor in the last minute."""
-    readings = _complete(TRAFFIC_COUNTS.load(spark, data_dir))
-    return sum_windows(readings, ["sensor_id"], "ts", TimeWindows(MINUTE, 30 * SECOND), _volume())
+    return total_vehicles(TRAFFIC_COUNTS.load(spark, data_dir), slide=30 * SECOND)
 
 
-def window_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per gateway and minute: the sum, and the earliest readings that hold the two extremes."""
-    readings = TRAFFIC_COUNTS.load(spark, data_dir).where(all_present("vehicles"))
+def find_extreme_readings(readings: DataFrame, *, size: timedelta = MINUTE) -> DataFrame:
+    """Give each gateway's sum per window, with the readings that hold its minimum and maximum."""
     fields = ("vehicles", "seq", "sensor_id")
     ranks = {"min": F.col("vehicles"), "max": -F.col("vehicles").cast("long")}
     holders = (F.min_by(F.struct(*fields), F.struct(ranks[end], "seq")).alias(end) for end in ranks)
-    minutes = aggregate_windows(
-        readings, ["gateway_id"], "ts", TimeWindows(MINUTE), _vehicle_sum(), *holders
+    counts = readings.where(all_present("vehicles"))
+    windows = aggregate_windows(
+        counts, ["gateway_id"], "ts", TimeWindows(size), _vehicle_sum(), *holders
     )
     extremes = (F.col(end)[field].alias(f"{end}_{field}") for end in ranks for field in fields)
-    return minutes.select("gateway_id", "window_start", "vehicle_sum", *extremes)
+    return windows.select("gateway_id", "window_start", "vehicle_sum", *extremes)
 
 
-def window_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per gateway and ten minutes: the exact median reading and the number of readings above it."""
-    readings = TRAFFIC_COUNTS.load(spark, data_dir).where(all_present("ts"))
-    windowed = readings.withColumn("window_start", floor_time("ts", 10 * MINUTE))
+def window_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gateway and minute: the sum, and the earliest readings that hold the two extremes."""
+    return find_extreme_readings(TRAFFIC_COUNTS.load(spark, data_dir))
+
+
+def find_median_readings(readings: DataFrame, *, size: timedelta = 10 * MINUTE) -> DataFrame:
+    """Give each gateway's exact median per window, which fault values hardly move."""
+    timed = readings.where(all_present("ts"))
+    windowed = timed.withColumn("window_start", TimeWindows(size).start_of("ts"))
     return middle_values(windowed, ["gateway_id", "window_start"], "vehicles").select(
         "gateway_id",
         "window_start",
@@ -93,37 +104,67 @@ def window_median(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def report_every_n_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Early sums at every third reading of a ten-minute window: so far, and since the last one."""
-    readings = _in_windows(spark, data_dir, 10 * MINUTE)
+def window_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gateway and ten minutes: the exact median reading and the number of readings above it."""
+    return find_median_readings(TRAFFIC_COUNTS.load(spark, data_dir))
+
+
+def report_early_sums(
+    readings: DataFrame, *, size: timedelta = 10 * MINUTE, every: int = 3
+) -> DataFrame:
+    """Report from inside each sensor's time window whenever a few more readings have arrived."""
     totals = {ROW_NO: row_count(), "so_far": sum_of("vehicles")}
     return close_windows(
-        running(readings, _SENSOR_WINDOW, ["seq"], **totals),
+        running(_in_windows(readings, size), _SENSOR_WINDOW, ["seq"], **totals),
         _SENSOR_WINDOW,
-        CountWindows(3),
+        CountWindows(every),
         F.max("seq").alias("seq"),
         F.max_by("so_far", "seq").alias("sum_so_far"),
         F.sum("vehicles").alias("sum_since_last"),
     ).withColumnRenamed("window_no", "report_no")
 
 
+def report_every_n_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Early sums at every third reading of a ten-minute window: so far, and since the last one."""
+    return report_early_sums(TRAFFIC_COUNTS.load(spark, data_dir))
+
+
+def sum_last_arrivals(
+    readings: DataFrame, *, size: timedelta = 5 * MINUTE, count: int = 4
+) -> DataFrame:
+    """Sum only the readings that arrived last in each sensor's window."""
+    return keep_last(_in_windows(readings, size), _SENSOR_WINDOW, ["seq"], count, _vehicle_sum())
+
+
 def window_keep_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and five minutes, the sum of the last four readings to arrive."""
-    readings = _in_windows(spark, data_dir, 5 * MINUTE)
-    return keep_last(readings, _SENSOR_WINDOW, ["seq"], 4, _vehicle_sum())
+    return sum_last_arrivals(TRAFFIC_COUNTS.load(spark, data_dir))
+
+
+def sum_newest_readings(
+    readings: DataFrame, *, size: timedelta = 5 * MINUTE, within: timedelta = MINUTE
+) -> DataFrame:
+    """Sum only the readings taken shortly before the newest in each sensor's window."""
+    windowed = _in_windows(readings, size)
+    sums = keep_recent(windowed, _SENSOR_WINDOW, ["seq"], "ts", within, _vehicle_sum())
+    return sums.withColumnRenamed("newest", "newest_ts")
 
 
 def window_keep_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and five minutes, the sum of the readings within a minute of the newest."""
-    readings = _in_windows(spark, data_dir, 5 * MINUTE)
-    sums = keep_recent(readings, _SENSOR_WINDOW, ["seq"], "ts", MINUTE, _vehicle_sum())
-    return sums.withColumnRenamed("newest", "newest_ts")
+    return sum_newest_readings(TRAFFIC_COUNTS.load(spark, data_dir))
 
 
-def window_keep_near_last(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor and five minutes, the sum of the readings less than 5 from the last to arrive."""
-    readings = _in_windows(spark, data_dir, 5 * MINUTE)
-    vehicles = F.col("vehicles").cast("long")
-    sums = keep_near_last(readings, _SENSOR_WINDOW, ["seq"], vehicles, 5, _vehicle_sum())
+def sum_readings_near_last(
+    readings: DataFrame, *, size: timedelta = 5 * MINUTE, distance: int = 5
+) -> DataFrame:
+    """Sum only the readings whose value is close to the last one in each sensor's window."""
+    windowed, vehicles = _in_windows(readings, size), F.col("vehicles").cast("long")
+    sums = keep_near_last(windowed, _SENSOR_WINDOW, ["seq"], vehicles, distance, _vehicle_sum())
     last_vehicles = F.col("last_value").cast("int").alias("last_vehicles")
     return sums.select(*_SENSOR_WINDOW, last_vehicles, "kept", "evicted", "vehicle_sum")
+
+
+def window_keep_near_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and five minutes, the sum of the readings less than 5 from the last to arrive."""
+    return sum_readings_near_last(TRAFFIC_COUNTS.load(spark, data_dir))

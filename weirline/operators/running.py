@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.plans.blocks import BLOCK, with_blocks
+from weirline.plans.blocks import BLOCK, sample_of, with_blocks
 
 _PREVIOUS_ROW = -1
 
@@ -109,6 +109,14 @@ def running(
     )
 
 
+def running_over_distinct(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Total
+) -> DataFrame:
+    """``running`` after dropping copies of rows, without an extra shuffle to find heavy keys."""
+    blocked = with_blocks(rows.distinct(), keys, order, sample_of(rows).distinct())
+    return running(blocked, keys, order, **totals).drop(BLOCK)
+
+
 def _totals_across_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, Total]
 ) -> DataFrame:

@@ -95,11 +95,11 @@ def sum_windows(
     Where many windows overlap, a table is first summed per pane, the stretch between two borders,
     so that only those sums are repeated for each window (Li et al., "No pane, no gain", 2005).
     """
-    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    if windows.size >= _OVERLAP_FOR_PANES * windows.step and not rows.isStreaming:
+    if windows.size >= _OVERLAP_FOR_PANES * windows.step:
         pane = timedelta(microseconds=math.gcd(micros(windows.size), micros(windows.step)))
-        rows = rows.groupBy(*keys, floor_time(time, pane, windows.offset).alias(time)).agg(*sums)
-        sums = [F.sum(name).alias(name) for name in amounts]
+        rows = _summed_per_pane(rows, keys, time, floor_time(time, pane, windows.offset), amounts)
+        amounts = {name: F.col(name) for name in amounts}
+    sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
     return aggregate_windows(rows, keys, time, windows, *sums, max_delay=max_delay)
 
 
@@ -109,26 +109,33 @@ def cumulative_sums(
     time: str,
     size: timedelta,
     step: timedelta,
-    /,
-    **amounts: Column,
+    amounts: Mapping[str, Column],
 ) -> DataFrame:
     """Sum each amount from the start of a tumbling window to each ``step_end`` within it.
 
-    Rows are first summed per step, so only those sums are repeated for the later steps.
+    A table is first summed per step, so that only those sums are repeated for the later steps.
     """
+    whole, steps = TimeWindows(size), TimeWindows(step)
     if size % step:
         raise ValueError(f"a window of {size} does not divide into steps of {step}")
-    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    steps = aggregate_windows(rows, keys, time, TimeWindows(step), *sums)
-    whole = TimeWindows(size)
-    last_end = F.unix_micros(whole.end_of("window_start"))
-    step_ends = F.sequence(F.unix_micros("window_end"), last_end, F.lit(micros(step)))
+    shares = _summed_per_pane(rows, keys, time, steps.start_of(time), amounts)
+    first, last = (F.unix_micros(windows.end_of(time)) for windows in (steps, whole))
     return (
-        steps.withColumn("step_end", F.explode(step_ends))
+        shares.withColumn("step_end", F.explode(F.sequence(first, last, F.lit(micros(step)))))
         .groupBy(
             *keys,
-            whole.start_of("window_start").alias("window_start"),
+            whole.start_of(time).alias("window_start"),
             F.timestamp_micros("step_end").alias("step_end"),
         )
         .agg(*(F.sum(name).alias(name) for name in amounts))
     )
+
+
+def _summed_per_pane(
+    rows: DataFrame, keys: Sequence[str], time: str, pane: Column, amounts: Mapping[str, Column]
+) -> DataFrame:
+    """The keys, time and amounts. A stream can be aggregated only once, so it keeps its rows."""
+    if rows.isStreaming:
+        return rows.select(*keys, time, *(amount.alias(name) for name, amount in amounts.items()))
+    sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+    return rows.groupBy(*keys, pane.alias(time)).agg(*sums)

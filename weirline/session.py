@@ -25,8 +25,15 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks over which to spread a shuffle that Spark cannot resize as it goes.
+
+    Unless the session sets it, that is one per core, and on a cluster, which may yet grow, no fewer
+    than Spark's default.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if chosen := spark.conf.get(setting, None):
+        return int(chosen)
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get(setting)))
 
 
 def is_single_machine(spark: SparkSession) -> bool:

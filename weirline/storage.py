@@ -59,7 +59,11 @@ class Location:
         """The sorted names of this folder's entries."""
         statuses = self._files.listStatus(self._path)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        return sorted(path.getName() for path in paths)
+        if not paths:
+            return []
+        # Calls into the JVM are slow, so all paths are fetched as one text: {folder/a,folder/b}
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

@@ -66,12 +66,12 @@ def log_batch(rows: DataFrame, batch: Batch, log: Table) -> DataFrame:
 def unseen_rows(table: Table, batch: Batch, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys earlier batches have not left in the table.
 
-    The last key is a time or an integer, and narrows the search best if it rises with the stream.
+    The first key is a time or an integer, and narrows the search best if it rises with the stream.
     """
     if table.is_unwritten(batch.token):
         return rows
     kept = batch.keep(rows)
-    return kept.join(recall(table, batch, kept, keys[-1]), list(keys), "left_anti")
+    return kept.join(recall(table, batch, kept, keys[0]), list(keys), "left_anti")
 
 
 def keep_window_sums(

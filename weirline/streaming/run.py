@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from weirline.functions.clock import interval_text
 from weirline.plans.lineage import cached
-from weirline.session import is_single_machine, shuffle_partitions
+from weirline.session import shuffle_partitions
 from weirline.sinks import Sink, write_to_all
 from weirline.sinks.table import Table, no_rows
 from weirline.storage import Location, OwnFolder
@@ -119,7 +119,7 @@ class Run:
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             # Rows are cached for one batch only, which does not repay compressing them.
             "spark.sql.inMemoryColumnarStorage.compressed": "false",
-            "spark.sql.shuffle.partitions": str(_state_partitions(spark)),
+            "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
         }
         if Location(spark, self.checkpoint).uri().startswith("file:"):
             # On a mounted folder, the default manager starts several processes for every file.
@@ -128,12 +128,6 @@ class Run:
         return settings
 
 
-def _state_partitions(spark: SparkSession) -> int:
-    """One per core. State cannot be divided anew later, so a cluster is left room to grow."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores if is_single_machine(spark) else max(cores, shuffle_partitions(spark))
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream keeps them once started."""
