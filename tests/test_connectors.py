@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.feeds import at
-from weirline.datasets import MESSAGE_SCHEMA, TEXT_LINES, USER_ACCOUNTS
+from weirline.datasets import (
+    EMPLOYEE_UPDATES,
+    MESSAGE_SCHEMA,
+    TEXT_LINES,
+    USER_ACCOUNTS,
+    USER_MESSAGES,
+)
 from weirline.jobs.users.accounts import insert_new_users, read_users
 from weirline.sinks.clients import BulkWriter, cell_writer, hash_writer, search_writer
 from weirline.sinks.jdbc import JdbcInsert
@@ -22,7 +28,7 @@ from weirline.sinks.table import read_table
 from weirline.sinks.topics import KafkaProducer
 from weirline.sources.locate import Source
 from weirline.sources.sharded import ShardReader, read_shards
-from weirline.sources.topics import as_messages, kafka_options
+from weirline.sources.topics import kafka_options
 from weirline.storage import scratch_folder
 from weirline.streaming.run import Run
 
@@ -116,15 +122,29 @@ def test_kafka_start_positions():
         kafka_options("t", "somewhere")
 
 
-def test_kafka_records_take_the_layout_of_the_jobs(spark):
-    records = spark.createDataFrame([(None, b"v", "t", 2, 7, at(1), 0)], KAFKA_SCHEMA)
-    assert as_messages(records).dtypes == spark.createDataFrame([], MESSAGE_SCHEMA).dtypes
-    session, broker = MagicMock(), {"kafka.bootstrap.servers": "broker.invalid:9092"}
+def session_that_streams(rows) -> tuple[MagicMock, MagicMock]:
+    """A stand-in session whose every stream is ``rows``, and the call that gets the options."""
+    session = MagicMock()
     with_options = session.readStream.format.return_value.options
-    with_options.return_value.load.return_value = records
-    messages = Source("t", "kafka", broker).stream(session, TEXT_LINES)
-    assert_rows(messages, [(7, 2, "t", at(1), None, b"v")])
+    with_options.return_value.load.return_value = rows
+    return session, with_options
+
+
+def test_kafka_records_come_as_messages_or_are_decoded_into_the_layout_asked_for(spark):
+    value, broker = b'{"seq":1,"pay":9}', {"kafka.bootstrap.servers": "broker.invalid:9092"}
+    records = spark.createDataFrame([(None, value, "t", 2, 7, at(1), 0)], KAFKA_SCHEMA)
+    session, with_options = session_that_streams(records)
+    source = Source("t", "kafka", broker, columns={"salary": "pay"})
+    assert_rows(source.stream(session, USER_MESSAGES), [(7, 2, "t", at(1), None, value)])
     with_options.assert_called_once_with(subscribe="t", startingOffsets="earliest", **broker)
+    assert_rows(source.stream(session, EMPLOYEE_UPDATES), [(1, None, None, 9)])
+
+
+def test_a_socket_is_named_by_host_and_port(spark):
+    session, with_options = session_that_streams(spark.sql("SELECT 'a line' AS value"))
+    lines = Source("feed.invalid:9000", "socket").stream(session, TEXT_LINES)
+    assert lines.columns == ["line_text", "received_at"]
+    with_options.assert_called_once_with(host="feed.invalid", port="9000")
 
 
 def test_the_kafka_producer_hands_its_options_to_spark():

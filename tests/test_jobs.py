@@ -232,5 +232,5 @@ def test_a_stored_model_gives_the_same_scores_later(
     spark, small_tables, tmp_path, dataset, train, score
 ):
     rows, path = dataset.load(spark, small_tables), str(tmp_path / "model")
-    held_out = set(rows_of(train(rows, model_path=path)))
+    held_out = set(rows_of(train(rows, model_path=path, training_ends=at(0))))
     assert held_out and held_out < set(rows_of(score(rows, model_path=path)))

@@ -39,7 +39,7 @@ def feed(feed_of):
     return feed_of(SCHEMA)
 
 
-def events(*seconds: float, key: str = "k", v: int = 1) -> list[tuple]:
+def events(*seconds: float, key: str | None = "k", v: int = 1) -> list[tuple]:
     return [(key, at(second), v) for second in seconds]
 
 
@@ -58,6 +58,17 @@ def test_window_sums_drop_late_rows_only_under_a_watermark(feed, max_delay, firs
     assert_rows(changes.writes[1].drop("window_end"), [("k", at(0), 2), ("k", at(20), 1)])
 
 
+def test_stored_sums_are_not_added_to_from_a_new_checkpoint(feed):
+    def job(*where):
+        return keep_window_sums(*where, ["key"], "ts", WINDOWS, {"v": F.col("v")})
+
+    feed.play(job, events(1))
+    feed.run = Run(f"{feed.run.checkpoint}-new")
+    with pytest.raises(StreamingQueryException, match="a second time"):
+        feed.resume(job)
+    assert_rows(feed.table().select("v"), [(1,)])
+
+
 @pytest.mark.parametrize(("max_delay", "partners"), [(None, [-1, -2]), (SECOND, [-1])])
 def test_window_pairs_span_batches_and_restarts(feed, max_delay, partners):
     def job(stream, *where):
@@ -109,9 +120,9 @@ def test_closed_windows_are_written_once_and_leave_the_state(spark, feed):
 
 
 def test_wall_clock_windows_close_while_the_stream_is_idle(feed):
-    total = F.sum("v").alias("v")
+    total = F.count("*").alias("v")
     counts = aggregate_by_wall_clock(feed.stream, ["key"], TimeWindows(SECOND), total)
-    feed.deliver(events(1, 2))
+    feed.deliver(events(1, 2) + events(3, key=None))
     query = replace(feed.run, interval=timedelta(milliseconds=100)).append(counts, feed.target)
     try:
         deadline = time.monotonic() + 120
@@ -119,7 +130,7 @@ def test_wall_clock_windows_close_while_the_stream_is_idle(feed):
             query.awaitTermination(0.3)
     finally:
         query.stop()
-    assert_rows(feed.table().select("key", "v"), [("k", 2)])
+    assert_rows(feed.table().select("key", "v"), [("k", 2), (None, 1)])
 
 
 def test_running_totals_go_on_across_restarts(feed):

@@ -119,9 +119,18 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--checkpoint", required=True, help="the folder to resume from")
         command.add_argument("--interval", type=duration, help="keep running, polling this often")
     elif parameter.annotation is not SparkSession:
-        usual = {} if required else {"default": parameter.default, "help": "default: %(default)s"}
         form = _OPTION_FORMS[parameter.annotation]
-        command.add_argument(flag, required=required, **usual, **form)
+        option = command.add_argument(flag, required=required, **form)
+        if not required:
+            option.default, option.help = parameter.default, f"default: {_shown(parameter.default)}"
+
+
+def _shown(default: Any) -> str:
+    """A default as it would be typed."""
+    if isinstance(default, timedelta):
+        return f"{default.total_seconds():g}s"
+    values = default if isinstance(default, tuple) else [default]
+    return " ".join(str(value) for value in values if value is not None) or "none"
 
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, given: dict[str, Any]) -> Any:

@@ -79,7 +79,7 @@ def score_edits(described: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def classify_later_edits(
-    edits: DataFrame, *, model_path: str, training_ends: datetime = TRAINING_ENDS
+    edits: DataFrame, *, model_path: str, training_ends: datetime
 ) -> DataFrame:
     """Train on the edits received before a time, store the model, and score the rest with it."""
     spark = edits.sparkSession
@@ -97,4 +97,5 @@ def classify_edits(edits: DataFrame, *, model_path: str) -> DataFrame:
 def bot_edit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bot scores for the edits received after the training period."""
     model_path = f"{scratch_folder(spark, 'bot-model')}/model.json"
-    return classify_later_edits(PAGE_EDITS.load(spark, data_dir), model_path=model_path)
+    edits = PAGE_EDITS.load(spark, data_dir)
+    return classify_later_edits(edits, model_path=model_path, training_ends=TRAINING_ENDS)

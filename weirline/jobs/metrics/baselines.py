@@ -40,7 +40,7 @@ def score_samples(samples: DataFrame, baselines: DataFrame) -> DataFrame:
 
 
 def score_later_samples(
-    messages: DataFrame, *, model_path: str, training_ends: datetime = TRAINING_ENDS
+    messages: DataFrame, *, model_path: str, training_ends: datetime
 ) -> DataFrame:
     """Learn baselines from the samples before a time, store them, and score the rest with them."""
     samples = materialize(usage_samples(messages).distinct(), "usage-samples")
@@ -60,4 +60,5 @@ def score_usage(messages: DataFrame, *, model_path: str) -> DataFrame:
 def metric_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores for the samples after the training period."""
     messages = METRIC_MESSAGES.load(spark, data_dir, spread=True)
-    return score_later_samples(messages, model_path=scratch_folder(spark, "baselines"))
+    model_path = scratch_folder(spark, "baselines")
+    return score_later_samples(messages, model_path=model_path, training_ends=TRAINING_ENDS)

@@ -60,7 +60,7 @@ def forecast(described: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def forecast_later_readings(
-    readings: DataFrame, *, model_path: str, training_ends: datetime = TRAINING_ENDS
+    readings: DataFrame, *, model_path: str, training_ends: datetime
 ) -> DataFrame:
     """Train on the readings received before a time, store the model, and forecast the rest."""
     spark = readings.sparkSession
@@ -79,4 +79,5 @@ def forecast_readings(readings: DataFrame, *, model_path: str) -> DataFrame:
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for the readings received after the training period."""
     model_path = f"{scratch_folder(spark, 'forecast-model')}/model.json"
-    return forecast_later_readings(TRAFFIC_COUNTS.load(spark, data_dir), model_path=model_path)
+    readings = TRAFFIC_COUNTS.load(spark, data_dir)
+    return forecast_later_readings(readings, model_path=model_path, training_ends=TRAINING_ENDS)

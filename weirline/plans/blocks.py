@@ -21,8 +21,8 @@ BLOCK = "_block"
 # the bound under which tables with one row per numbered block are broadcast.
 MAX_CUTS = 32_768
 
-# A block spans this many sampled rows, so keys below roughly 16,000 rows are never cut.
-SAMPLE_RATE = 1 / 512
+# A block spans this many sampled rows, so keys below roughly 8,000 rows are never cut.
+SAMPLE_RATE = 1 / 256
 SAMPLES_PER_BLOCK = 32
 _BLOCKS_PER_TASK = 8
 

@@ -165,7 +165,8 @@ class Table:
         if among is not None:
             rows = rows.where(among)
         if self.layout.keys and len(commits) > 1:
-            rows = last_per_key(rows, self.layout.keys, [*self.layout.version, _COMMIT])
+            numbered = rows.withColumn(_COMMIT, F.substring_index(_COMMIT, "-", 1).cast("long"))
+            rows = last_per_key(numbered, self.layout.keys, [*self.layout.version, _COMMIT])
         return rows.select(*self.schema.names)
 
 

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirline.datasets import Dataset
+from weirline.datasets import MESSAGE_SCHEMA, Dataset
 from weirline.sinks.table import read_table
-from weirline.sources.files import number_lines, read_files
+from weirline.sources.files import FILE_OPTIONS, number_lines, read_files
 from weirline.sources.jdbc import read_jdbc
 from weirline.sources.topics import read_kafka
 
 FORMATS = ("parquet", "json", "csv", "text", "socket", "kafka", "jdbc", "table")
 
+_LINE = "line_text string"
+
 # The stored types from which each declared type can be read without loss.
 _NARROWER = {"bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tinyint")}
 
@@ -43,14 +45,13 @@ class Source:
         """Read all that is there now. A source with a schema of its own is checked against ours."""
         match self.format:
             case "kafka":
-                return read_kafka(spark, self.location, self.options, watch=False)
+                stored = self._topic(spark, dataset, watch=False)
             case "text":
-                lines = number_lines(self._files(spark, "line_text string", watch=False))
-                return lines.withColumn("received_at", F.current_timestamp())
+                stored = _received_now(number_lines(self._files(spark, _LINE, watch=False)))
             case "json" | "csv":
-                return self._files(spark, dataset.schema, watch=False)
+                stored = self._files(spark, self._stored_schema(dataset), watch=False)
             case "jdbc":
-                key = self.columns.get(dataset.arrival[0], dataset.arrival[0])
+                key = self.columns.get(dataset.arrival[-1], dataset.arrival[-1])
                 stored = read_jdbc(spark, self.location, self.options, key)
             case "table":
                 stored = read_table(spark, self.location)
@@ -61,26 +62,47 @@ class Source:
         return conform(stored, dataset.schema, self.columns)
 
     def stream(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
-        """Read what is there and whatever comes later."""
+        """Read what is there and whatever comes later. Plain text comes without line numbers."""
         match self.format:
             case "kafka":
-                return read_kafka(spark, self.location, self.options)
+                stored = self._topic(spark, dataset, watch=True)
             case "parquet" | "json" | "csv":
-                return self._files(spark, dataset.schema, watch=True)
+                stored = self._files(spark, self._stored_schema(dataset), watch=True)
             case "text":
-                lines = self._files(spark, "line_text string", watch=True)
+                return _received_now(self._files(spark, _LINE, watch=True))
             case "socket":
                 host, _, port = self.location.rpartition(":")
                 lines = spark.readStream.format("socket").options(host=host, port=port).load()
+                return _received_now(lines.toDF("line_text"))
             case _:
                 raise ValueError(f"a {self.format} source cannot be read as a stream")
-        return lines.toDF("line_text").withColumn("received_at", F.current_timestamp())
+        return conform(stored, dataset.schema, self.columns)
+
+    def _stored_schema(self, dataset: Dataset) -> StructType:
+        stored = StructType()
+        for column in StructType.fromDDL(dataset.schema):
+            stored.add(self.columns.get(column.name, column.name), column.dataType)
+        return stored
 
-    def _files(self, spark: SparkSession, schema: str, watch: bool) -> DataFrame:
+    def _files(self, spark: SparkSession, schema: StructType | str, watch: bool) -> DataFrame:
         return read_files(
             spark, self.location, self.format, schema, watch=watch, options=self.options
         )
 
+    def _topic(self, spark: SparkSession, dataset: Dataset, watch: bool) -> DataFrame:
+        """The messages themselves or, for any other layout, the JSON records in their values."""
+        messages = read_kafka(spark, self.location, self.options, watch=watch)
+        if dataset.schema == MESSAGE_SCHEMA:
+            return messages
+        options = {**FILE_OPTIONS["json"], "mode": "FAILFAST"}
+        text = F.col("msg_value").cast("string")
+        record = F.from_json(text, self._stored_schema(dataset), options).alias("record")
+        return messages.where(text.isNotNull()).select(record).select("record.*")
+
+
+def _received_now(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("received_at", F.current_timestamp())
+
 
 def conform(stored: DataFrame, schema: str, columns: Mapping[str, str] | None = None) -> DataFrame:
     """Select the declared columns, refusing a table that lacks one or stores it as another type."""

@@ -74,6 +74,14 @@ def unseen_rows(table: Table, batch: Batch, rows: DataFrame, keys: Sequence[str]
     return kept.join(recall(table, batch, kept, keys[0]), list(keys), "left_anti")
 
 
+def _has_totals(table: Table, batch: Batch) -> bool:
+    """Whether there are stored totals to add to. They must stem from the same checkpoint."""
+    is_written = not table.is_unwritten(batch.token)
+    if is_written and batch.number == 0:
+        raise ValueError(f"a new checkpoint would count the rows in {table.path} a second time")
+    return is_written
+
+
 def keep_window_sums(
     stream: DataFrame,
     target: str,
@@ -109,7 +117,7 @@ def keep_window_sums(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         changed = sum_windows(rows, keys, time, windows, amounts)
-        if not table.is_unwritten(batch.token):
+        if _has_totals(table, batch):
             changed = plus_stored(batch.keep(changed), batch)
         batch.emit(changed, table, *also)
 
@@ -214,9 +222,9 @@ def keep_sessions(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         fresh = batch.keep(session_spans(rows, keys, time, gap, measures))
-        if table.is_unwritten(batch.token):
-            batch.emit(sessions_of(label_spans(fresh, keys)), table)
-        else:
+        if _has_totals(table, batch):
             batch.emit(merged_with_stored(fresh, batch), table)
+        else:
+            batch.emit(sessions_of(label_spans(fresh, keys)), table)
 
     return run.each_batch(stream.where(all_present(time, *keys)), handle)

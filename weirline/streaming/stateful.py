@@ -56,11 +56,12 @@ def aggregate_by_wall_clock(
         .unionByName(heartbeat, allowMissingColumns=True)
         .withColumn("_now", F.current_timestamp())
     )
-    has_rows = F.bool_or("_real").alias("_real")
+    # A filter on the grouping column itself would be pushed down and remove the heartbeat.
+    has_rows = F.bool_or("_real").alias("_has_rows")
     totals = aggregate_windows(
-        stamped, keys, "_now", windows, has_rows, *aggregates, max_delay=timedelta(0)
+        stamped, [*keys, "_real"], "_now", windows, has_rows, *aggregates, max_delay=timedelta(0)
     )
-    return totals.where("_real").drop("_real")
+    return totals.where("_has_rows").drop("_real", "_has_rows")
 
 
 @dataclass(frozen=True)
