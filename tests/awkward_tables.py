@@ -28,10 +28,10 @@ TEXTS = [
     "A  b ",
     " a\tb\vc\fd\r",
     "two\nlines\r\nor\rmore\n",
-    "﻿marked",
+    "\ufeffmarked",
     "Café_x café",
-    "café ＣＡＦＥ Straße",
-    "İstanbul K 東京 🌵",
+    "cafe\u0301 ＣＡＦＥ\u00a0Straße",
+    "İstanbul \u212a 東京 🌵",
     '"quoted", \\N \\ "" \\"',
     '"',
     '""',

@@ -5,6 +5,7 @@ Addresses, messages and the clients' answers are made up for the tests.
 
 import json
 from datetime import date, datetime
+from itertools import product
 from unittest.mock import MagicMock, call
 
 import pyarrow as pa
@@ -23,9 +24,11 @@ from weirline.datasets import (
 )
 from weirline.jobs.users.accounts import insert_new_users, read_users
 from weirline.sinks.clients import BulkWriter, cell_writer, hash_writer, search_writer
+from weirline.sinks.files import write_records
 from weirline.sinks.jdbc import JdbcInsert
 from weirline.sinks.table import read_table
 from weirline.sinks.topics import KafkaProducer
+from weirline.sources.files import read_files
 from weirline.sources.locate import Source
 from weirline.sources.sharded import ShardReader, read_shards
 from weirline.sources.topics import kafka_options
@@ -94,6 +97,16 @@ def test_a_table_of_another_shape_is_refused(spark, tmp_path):
         read_users(spark, table=Source(path))
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_any_text_survives_export_and_import(spark, tmp_path, file_format):
+    characters = ["", *'a ,"\\\r\n\t#\x00\x1a\x85\u2028\ufeff\uffff🌵']
+    texts = [None, *dict.fromkeys(map("".join, product(characters, repeat=3)))]
+    schema = "number int, inner string, last string"
+    records = list(zip(range(len(texts)), texts, reversed(texts)))
+    write_records(spark.createDataFrame(records, schema), str(tmp_path), file_format)
+    assert_rows(read_files(spark, str(tmp_path), file_format, schema), records)
+
+
 def test_text_files_are_numbered_in_order_or_streamed(spark, tmp_path):
     folder, run = tmp_path / "texts", Run(str(tmp_path / "checkpoint"))
     folder.mkdir()

@@ -3,6 +3,7 @@
 import json
 import re
 from datetime import date, timedelta
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -79,7 +80,7 @@ def test_tokens_of_worked_lines(spark):
 
 
 @few_examples
-@given(st.lists(st.text("aB_9é, \t\r\v 🌵", max_size=6), min_size=60, max_size=60))
+@given(st.lists(st.text("aB_9é, \t\r\v\u00a0🌵", max_size=6), min_size=60, max_size=60))
 def test_tokens_equal_a_split_without_its_empty_tail(spark, lines):
     words = [split_without_empty_tail(r"\W+", line.lower()) for line in lines]
     pieces = [split_without_empty_tail(r"\s", line) for line in lines]
@@ -101,6 +102,13 @@ def test_integers_survive_as_eight_bytes(spark):
     assert decoded == [*numbers, None, None]
 
 
+def test_ill_formed_bytes_are_replaced_as_python_replaces_them(spark):
+    chance, octets = Random(4), b"a\x80\x90\xa0\xbf\xc0\xc2\xe0\xed\xf0\xf4\xff"
+    inputs = [bytes(chance.choices(octets, k=5)) for _ in range(5000)]
+    expected = [data.decode(errors="replace") for data in inputs]
+    assert values_of(spark, "binary", inputs, binary.lenient_text) == expected
+
+
 def test_times_before_1970_are_floored_in_utc(spark):
     def of_last_instant(expression):
         return values_of(spark, "timestamp", [EPOCH - timedelta(microseconds=1)], expression)[0]
@@ -157,6 +165,23 @@ def test_only_strict_json_is_readable(spark):
     assert_rows(found, [(data, False, None, None) for data in NEARLY_JSON])
 
 
+def test_randomly_damaged_messages_are_read_as_python_reads_them(spark):
+    sound = rb'{"a":1,"b":-20,"c":"x\u00e9","d":["y",{"q":[]}],"e":{"a":0.5e2,"b":"z"},"z":"\""}'
+    chance, expected = Random(5), {}
+    for _ in range(5000):
+        place, damaged = chance.randrange(len(sound) + 1), bytearray(sound)
+        stray = chance.choices(b'{}[]",:\\ \n019-+.eEtx\x00\xc3', k=chance.randrange(3))
+        damaged[place : place + chance.randrange(3)] = stray
+        try:
+            content = json.loads(damaged.decode())
+        except ValueError:
+            content = None
+        expected[bytes(damaged)] = decoded_by_python(content)
+    rows = spark.createDataFrame([(data,) for data in expected], "data binary")
+    decoded = decode_members(rows, "data", MEMBERS)
+    assert_rows(decoded, [(data, *members) for data, members in expected.items()])
+
+
 def test_json_kinds(spark):
     kinds = [kind for kind in values_of(spark, "binary", UNREADABLE, json_kind) if kind]
     assert kinds == ["null", "boolean", "number", "string", "array", "object"]

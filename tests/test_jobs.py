@@ -74,7 +74,7 @@ def test_storing_word_counts_again_replaces_the_cells(spark, tmp_path):
 def test_a_message_that_comes_again_is_delivered_once(topic, printed):
     first, second = message(1, b"one"), message(2, b"\xfftwo")
     topic.play(deliver_text, [first, first], [first, second], echo=True)
-    assert printed() == ["one", "�two"]
+    assert printed() == ["one", "\ufffdtwo"]
     assert topic.table().count() == 2
 
 
@@ -177,13 +177,15 @@ def test_the_caller_picks_where_a_topic_is_read_from(spark, start, count):
     assert list_messages_from(messages, start=start).count() == count
 
 
-def test_a_resumed_reader_group_gets_nothing_twice(spark, tmp_path):
+@pytest.mark.parametrize(("group", "backlog"), [("g", [2, 3]), ("uncommitted", [])])
+def test_a_resumed_reader_group_gets_nothing_twice(spark, tmp_path, group, backlog):
     commits = spark.createDataFrame([(1, "g", "t", 0, 2, at(0))], datasets.OFFSET_COMMITS.schema)
     reader = Recorder()
     for end in (4, 4, 5):
         messages = spark.createDataFrame(map(message, range(end)), MESSAGE_SCHEMA)
-        resume_group(messages, commits, str(tmp_path), group="g", also=[reader])
-    assert [sorted(write["msg_offset"].to_pylist()) for write in reader.writes] == [[2, 3], [], [4]]
+        resume_group(messages, commits, str(tmp_path), group=group, also=[reader])
+    offsets = [sorted(write["msg_offset"].to_pylist()) for write in reader.writes]
+    assert offsets == [backlog, [], [4]]
 
 
 @pytest.mark.parametrize("small_batches", [False, True])

@@ -10,9 +10,11 @@ QUERIES = all_queries()
 
 
 @pytest.fixture
-def plan_of(spark, small_tables, capsys):
+def plan_of(spark, awkward_tables, capsys):
+    """Plans over tables in which one key holds a third of the rows."""
+
     def explain(name: str) -> str:
-        QUERIES[name](spark, small_tables).explain("formatted")
+        QUERIES[name](spark, awkward_tables).explain("formatted")
         return capsys.readouterr().out
 
     return explain

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import pkgutil
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 from typing import Any
 
@@ -71,7 +71,8 @@ def query(spark: SparkSession, *, name: str, data: str) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
     queries = all_queries()
     if name not in queries:
-        raise SystemExit(f"the queries are: {', '.join(sorted(queries))}")
+        purposes = (f"  {known}: {inspect.getdoc(queries[known])}" for known in sorted(queries))
+        raise SystemExit("\n".join([f"There is no query {name}. The queries are:", *purposes]))
     return queries[name](spark, data)
 
 
@@ -94,18 +95,14 @@ def build_parser() -> argparse.ArgumentParser:
             job.__name__.replace("_", "-"), help=purpose.splitlines()[0], description=purpose
         )
         command.set_defaults(job=job)
-        for parameter in _parameters(job):
+        signature = inspect.signature(job)
+        for parameter in signature.parameters.values():
             _add_options(command, parameter)
-        if inspect.signature(job).return_annotation is DataFrame:
+        if signature.return_annotation is DataFrame:
             command.add_argument("--output", help="a new Parquet folder (default: show a preview)")
     return parser
 
 
-def _parameters(job: Callable) -> list[inspect.Parameter]:
-    parameters = inspect.signature(job).parameters.values()
-    return [parameter for parameter in parameters if parameter.kind != parameter.VAR_POSITIONAL]
-
-
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
     required = parameter.default is parameter.empty
@@ -152,7 +149,8 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, given: dict[str
 def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Call the chosen job, then wait for its stream or deliver its result."""
     job, given = options.job, vars(options)
-    result = job(**{each.name: _argument(spark, each, given) for each in _parameters(job)})
+    parameters = inspect.signature(job).parameters.values()
+    result = job(**{each.name: _argument(spark, each, given) for each in parameters})
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif given.get("output"):

@@ -35,6 +35,7 @@ class Dataset:
         return rows.repartition(cores, *self.arrival)
 
 
+# A logged topic. Rows with equal partition and offset are one message, delivered more than once.
 MESSAGE_SCHEMA = (
     "msg_offset bigint, partition_no bigint, topic string, msg_ts timestamp, "
     "msg_key binary, msg_value binary"
@@ -46,43 +47,53 @@ METRIC_MESSAGES = Dataset("metric_messages", MESSAGE_SCHEMA, MESSAGE_ORDER)
 PRODUCT_MESSAGES = Dataset("product_messages", MESSAGE_SCHEMA, MESSAGE_ORDER)
 USER_MESSAGES = Dataset("user_messages", MESSAGE_SCHEMA, MESSAGE_ORDER)
 
+# A wiki's edit feed. `ts` is when an edit was made, `received_at` when it reached us, and `channel`
+# names the wiki. An edit that is sent again keeps its `revision_id` but gets a new `seq`.
 PAGE_EDITS = Dataset(
     "page_edits",
     "seq bigint, revision_id bigint, ts timestamp, received_at timestamp, editor string, "
     "channel string, title string, byte_diff int, is_bot boolean, summary string",
     ("seq",),
 )
+# The vehicles that a sensor has counted since its last reading, relayed by one of the gateways.
 TRAFFIC_COUNTS = Dataset(
     "traffic_counts",
     "seq bigint, sensor_id bigint, gateway_id bigint, ts timestamp, received_at timestamp, "
     "vehicles int",
     ("seq",),
 )
+# Changes to the count that a sensor's readings should not exceed. A null lifts the limit.
 SENSOR_LIMITS = Dataset(
     "sensor_limits",
     "rule_seq bigint, sensor_id bigint, effective_at timestamp, max_vehicles int",
     ("rule_seq",),
 )
+# The lines of a text feed.
 TEXT_LINES = Dataset(
     "text_lines", "line_no bigint, received_at timestamp, line_text string", ("line_no",)
 )
+# Salary records; an employee can have several.
 EMPLOYEE_UPDATES = Dataset(
     "employee_updates", "seq bigint, employee_id bigint, shop_id bigint, salary int", ("seq",)
 )
+# The positions that readers of the topics have saved: each is the first offset not yet read.
 OFFSET_COMMITS = Dataset(
     "offset_commits",
     "commit_seq bigint, reader_group string, topic string, partition_no bigint, "
     "next_offset bigint, committed_at timestamp",
     ("commit_seq",),
 )
+# A relational table whose primary key is `user_id`.
 USER_ACCOUNTS = Dataset(
     "user_accounts", "user_id bigint, username string, age int, create_date date", ("user_id",)
 )
+# All versions of the cells of a wide-column table.
 WIDE_CELLS = Dataset(
     "wide_cells",
     "seq bigint, row_key binary, col_family string, qualifier string, cell_value binary",
     ("seq",),
 )
+# Versions of the threshold for a metric's field. A null threshold switches the alert off.
 ALERT_RULES = Dataset(
     "alert_rules",
     "rule_id bigint, metric_name string, field_name string, valid_from timestamp, "

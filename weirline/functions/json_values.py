@@ -6,6 +6,7 @@ JSON value, and a member counts only if it has the very type asked for: ``"12"``
 not integers, and ``12`` is not a string.
 """
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.binary import strict_text
+from weirline.functions.evaluation import once
 
 IS_OBJECT = "is_object"
 
@@ -44,6 +46,9 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_flawed",
 }
+# A text is parsed inside a list that ends with a member of this name, which no message can know.
+# Anything after the text's first value then either breaks the list or displaces the seal.
+_SEAL = f"_{uuid.uuid4().hex}"
 
 
 class Member(NamedTuple):
@@ -65,20 +70,22 @@ def decode_members(rows: DataFrame, source: str, members: Mapping[str, Member])
     # JSON allows a member name to repeat. With this setting the last one counts.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     data = F.col(source)
-    text = F.when(_opening(data) == "{", F.concat(F.lit('{"all":'), _sealed(data), F.lit("}")))
-    layout = _layout([*members.values(), Member("_seal", "bigint")])
-    parsed = F.from_json(text, f"all array<{layout}>, _flawed string", _STRICT)
+    text = F.when(_opening(data) == "{", _sealed(data, f'{{"{_SEAL}":', "}"))
+    layout = _layout([*members.values(), Member(_SEAL, "boolean")])
+    parsed = F.from_json(text, f"{_SEAL} array<{layout}>, _flawed string", _STRICT)
+    first, second = (F.get(f"_parsed.{_SEAL}", index) for index in (0, 1))
     # The parser flags wrong types and broken syntax alike, so flagged rows are looked at again.
     is_valid = F.isnull("_parsed._flawed") | F.try_parse_json(text).isNotNull()
-    opens, closes = (F.get("_parsed.all", end)["_seal"] == F.xxhash64(data) for end in (0, 2))
-    content = F.when(opens & closes, F.when(is_valid, F.get("_parsed.all", 1)))
-    values = (_typed(F.col(f"_content.{path}"), kind) for path, kind in members.values())
-    decoded = F.struct(F.isnotnull("_content"), *values)
+    content = F.when(second[_SEAL], F.when(is_valid, first))
+    values = (
+        _typed(F.col(f"_content.{path}"), data_type).alias(name)
+        for name, (path, data_type) in members.items()
+    )
     return (
         rows.withColumn("_parsed", parsed)
-        .withColumn("_content", F.explode(F.array(content)))
-        # Filters are not pushed below a generator, so they cannot repeat any of this work.
-        .select(*rows.columns, F.inline(F.array(decoded)).alias(IS_OBJECT, *members))
+        .withColumn("_content", once(content))
+        .withColumn("_decoded", once(F.struct(F.isnotnull("_content").alias(IS_OBJECT), *values)))
+        .select(*rows.columns, "_decoded.*")
     )
 
 
@@ -86,11 +93,11 @@ def json_kind(data: Column) -> Column:
     """One of object, array, string, number, boolean and null; null if the bytes are not JSON."""
     opening, sealed = _opening(data), _sealed(data)
     # Skipping through an object is twice as fast as building a variant of it.
-    after_object = F.get(F.from_json(sealed, "array<struct<_seal bigint>>", _STRICT), 2)["_seal"]
-    after_other = F.try_variant_get(F.try_parse_json(sealed), "$[2]._seal", "bigint")
-    seal = F.when(opening == "{", after_object).otherwise(after_other)
-    kind = F.coalesce(_look_up(_OPENINGS, opening), F.lit("number"))
-    return F.when(seal == F.xxhash64(data), kind)
+    objects = F.from_json(sealed, f"array<struct<{_SEAL} boolean>>", _STRICT)
+    is_intact = F.when(opening == "{", F.get(objects, 1)[_SEAL]).otherwise(
+        F.try_variant_get(F.try_parse_json(sealed), f"$[1].{_SEAL}", "boolean")
+    )
+    return F.when(is_intact, F.coalesce(_look_up(_OPENINGS, opening), F.lit("number")))
 
 
 def member_names(data: Column) -> Column:
@@ -108,6 +115,11 @@ def variant_integer(value: Column) -> Column:
     return F.when(_variant_type(value) == "BIG", value.cast("bigint"))
 
 
+def variant_number(value: Column) -> Column:
+    """The value as a double if it is a number of any form, otherwise null."""
+    return F.when(variant_kind(value) == "number", value.cast("double"))
+
+
 def _variant_string(value: Column) -> Column:
     return F.when(_variant_type(value) == "STR", value.cast("string"))
 
@@ -139,13 +151,8 @@ def _layout(members: Iterable[Member]) -> str:
     return f"struct<{', '.join(f'{name} {data_type}' for name, data_type in fields.items())}>"
 
 
-def _sealed(data: Column) -> Column:
-    """The text in a list, between two copies of its hash.
-
-    Anything after the text's first value either breaks the list or displaces a hash.
-    """
-    seal = F.lit('{"_seal":'), F.xxhash64(data).cast("string"), F.lit("}")
-    return F.concat(F.lit("["), *seal, F.lit(","), strict_text(data), F.lit(","), *seal, F.lit("]"))
+def _sealed(data: Column, before: str = "", after: str = "") -> Column:
+    return F.concat(F.lit(f"{before}["), strict_text(data), F.lit(f',{{"{_SEAL}":true}}]{after}'))
 
 
 def _opening(data: Column) -> Column:

@@ -119,7 +119,7 @@ def group_coeditors(edits: DataFrame) -> DataFrame:
         "channel", "title", floor_time("ts", MINUTE).alias("minute"), "seq", "editor"
     )
     # Linking everyone on a page to one of them connects the same people as linking all pairs.
-    links = running(visits, ["channel", "title", "minute"], ["seq"], hub=min_of("editor").overall())
+    links = running(visits, ["title", "channel", "minute"], ["seq"], hub=min_of("editor").overall())
     members = connected_components(links.select("editor", "hub"))
     groups = running(
         members,

@@ -22,12 +22,15 @@ from weirline.streaming.run import Run
 
 PAGE = ("channel", "title")
 
+# Spark sorts fastest when the first column already tells most rows apart.
+_PAGE_KEY = ("title", "channel")
+
 
 def replay_page_sizes(edits: DataFrame) -> DataFrame:
     """Work out the sizes of pages from their changes, taken in the order of arrival."""
     changes = edits.where(all_present("title", "byte_diff"))
-    sizes = floored_balance(changes, PAGE, ["seq"], "byte_diff")
-    return sizes.toDF(*PAGE, "edits", "final_size", "peak_size")
+    sizes = floored_balance(changes, _PAGE_KEY, ["seq"], "byte_diff")
+    return sizes.selectExpr(*PAGE, "changes AS edits", "final AS final_size", "peak AS peak_size")
 
 
 def fold_page_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +99,7 @@ def pair_people_with_bots(
 
     people, bots = side("human", False), side("bot", True)
     return keep_window_pairs(
-        people, bots, target, run, PAGE, "ts", TimeWindows(size), max_delay=max_delay
+        people, bots, target, run, _PAGE_KEY, "ts", TimeWindows(size), max_delay=max_delay
     )
 
 

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirline.datasets import ALERT_RULES, MESSAGE_ID, METRIC_MESSAGES
 from weirline.functions.clock import floor_div
-from weirline.functions.json_values import variant_kind
+from weirline.functions.evaluation import once
+from weirline.functions.json_values import variant_number
 from weirline.functions.nulls import all_present
 from weirline.jobs.metrics.decode import metric_fields
 from weirline.operators.joins import broadcast_as_of_join
-from weirline.plans.lineage import computed_once
 from weirline.sinks.console import console_if
 from weirline.sinks.table import Table, read_table
 from weirline.sources.locate import Source
@@ -53,9 +53,8 @@ def raise_alerts(
     alerts = Table.create(spark, target, _ALERT_SCHEMA)
     numbers = (
         metric_fields(messages)
-        .where(all_present("metric_name", "event_ms"))
-        .where(variant_kind(F.col("value")) == "number")
-        .withColumn("field_value", F.col("value").try_cast("double"))
+        .withColumn("field_value", once(variant_number(F.col("value"))))
+        .where(all_present("metric_name", "event_ms", "field_value"))
         .drop("value")
     )
 
@@ -64,7 +63,7 @@ def raise_alerts(
         new = unseen_rows(alerts, batch, raised.distinct(), ["event_ms", *MESSAGE_ID, "field_name"])
         batch.emit(new, alerts, *console_if(echo))
 
-    return run.each_batch(computed_once(numbers), handle)
+    return run.each_batch(numbers, handle)
 
 
 def broadcast_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from weirline.streaming.run import Batch, Run
 
 PRICE_HASH = "redis-sink"
 
-_FIELD = ("hash_key", "field")
+_FIELD = ("field", "hash_key")
 _HASH_SCHEMA = (
     "hash_key string, field string, field_value string, "
     "msg_ts timestamp, partition_no bigint, msg_offset bigint"
@@ -74,7 +74,7 @@ def keep_latest_prices(
         batch.emit(judged, quarantine)
         if followers:
             winners = stored.read().join(latest.select(*_FIELD), list(_FIELD), "left_semi")
-            batch.emit(winners.drop(*MESSAGE_ORDER), *followers)
+            batch.emit(winners.select("hash_key", "field", "field_value"), *followers)
 
     return run.each_batch(entries, handle)
 

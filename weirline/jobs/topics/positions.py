@@ -20,7 +20,14 @@ from weirline.operators.routing import union_all
 from weirline.plans.lineage import cached
 from weirline.sinks import Sink
 from weirline.sinks.table import Table, read_table
-from weirline.sources.topics import PARTITION, Start, latest_commits, messages_from, start_offsets
+from weirline.sources.topics import (
+    PARTITION,
+    Start,
+    end_offset,
+    latest_commits,
+    messages_from,
+    start_offsets,
+)
 from weirline.storage import scratch_folder
 
 REPLAY_FROM = datetime(2024, 5, 18, tzinfo=timezone.utc)
@@ -47,7 +54,7 @@ def resume_group(
     """Deliver what a reader group has not read, then save its new positions.
 
     Messages go to the table ``delivered`` and positions to ``positions``. The next run goes on from
-    those, unless the group has committed anew. A partition without a commit delivers nothing.
+    those, unless the group has committed anew. A partition without either starts at its end.
     """
     spark = messages.sparkSession
     schema = f"{MESSAGE_SCHEMA}, start_offset bigint"
@@ -59,12 +66,15 @@ def resume_group(
     starts = latest_commits(own_commits).select(
         *PARTITION, "commit_seq", F.col("next_offset").alias("start_offset")
     )
+    end = end_offset().alias("next_offset")
+    uncommitted = messages.groupBy(*PARTITION).agg(end).join(starts, list(PARTITION), "left_anti")
     with cached(messages_from(messages, starts).distinct()) as unread:
         for sink in (delivered, *also):
             sink.write(unread.drop("commit_seq"))
         saved.write(
             unread.groupBy(*PARTITION, "commit_seq")
-            .agg((F.max("msg_offset") + 1).alias("next_offset"))
+            .agg(end)
+            .unionByName(uncommitted, allowMissingColumns=True)
             .withColumns({"reader_group": F.lit(group), "committed_at": F.current_timestamp()})
         )
 
@@ -77,18 +87,23 @@ def topic_from_group_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _receipts(read_table(spark, f"{target}/delivered"))
 
 
-def measure_lag(commits: DataFrame, messages: DataFrame, *more_messages: DataFrame) -> DataFrame:
-    """Count the unread messages behind each group's last commit, and find the oldest.
+def measure_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Count the unread messages behind each group's last commit, and find the oldest."""
+    return _lag_in_logs(commits, [messages])
+
+
+def _lag_in_logs(commits: DataFrame, logs: Sequence[DataFrame]) -> DataFrame:
+    """The commits cut each partition into stretches, and a message counts only for its own.
 
-    The commits cut each partition into stretches. A message is counted once, for its stretch, and a
-    group's lag is the sum of the stretches from its own on, however many groups there are.
+    A group's lag is then the sum of the stretches from its commit on, so the work does not grow
+    with the number of groups.
     """
     positions = latest_commits(commits).drop("commit_seq")
     stretch = [*PARTITION, "next_offset"]
     logged = union_all(
         *(
             log.select(F.lit(number).alias("log_no"), *PARTITION, "msg_offset", "msg_ts")
-            for number, log in enumerate([messages, *more_messages])
+            for number, log in enumerate(logs)
         )
     )
     marks = positions.select(*stretch).distinct()
@@ -113,5 +128,5 @@ def measure_lag(commits: DataFrame, messages: DataFrame, *more_messages: DataFra
 
 def reader_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each reader group is behind in every partition for which it has committed."""
-    logs = (log.load(spark, data_dir) for log in (METRIC_MESSAGES, PRODUCT_MESSAGES, USER_MESSAGES))
-    return measure_lag(OFFSET_COMMITS.load(spark, data_dir), *logs)
+    logs = [log.load(spark, data_dir) for log in (METRIC_MESSAGES, PRODUCT_MESSAGES, USER_MESSAGES)]
+    return _lag_in_logs(OFFSET_COMMITS.load(spark, data_dir), logs)

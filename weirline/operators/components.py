@@ -37,6 +37,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         leaders = materialize(_pick_leaders(edges, seed=len(passes)), "leaders")
         edges = materialize(_contract(edges, leaders), "edges")
         passes.append(leaders)
+    # The loop has just counted at most `task_edges` edges, however large the graph was.
     labels = materialize(edges.coalesce(1).mapInArrow(resolve, schema), "components")
     for leaders in reversed(passes):
         found = salted_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")

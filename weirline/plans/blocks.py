@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from weirline.functions.evaluation import once
 from weirline.session import shuffle_partitions
 
 BLOCK = "_block"
@@ -50,10 +51,8 @@ def with_blocks(
     telling = {name: position[name] for name in _telling_fields(cuts, order)}
     marked = rows.withColumn("_is_heavy", _is_cut(keys, cuts))
     block = F.when(F.col("_is_heavy"), F.col("_reached") + 1).otherwise(0)
-    # A filter on the block would be rewritten with the whole search inlined; a generator stops it.
-    return _count_cuts_reached(marked, telling, cuts).select(
-        *rows.columns, F.explode(F.array(block)).alias(BLOCK)
-    )
+    searched = _count_cuts_reached(marked, telling, cuts)
+    return searched.select(*rows.columns, once(block).alias(BLOCK))
 
 
 def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:

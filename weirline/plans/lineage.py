@@ -4,20 +4,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from weirline.storage import scratch_folder
 
 
-def computed_once(rows: DataFrame) -> DataFrame:
-    """The same rows, with their columns computed ahead of any later filter.
-
-    Spark pushes a filter down by copying the expressions it depends on, which repeats costly ones.
-    Nothing is pushed below a generator, so select only the columns that are needed first.
-    """
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
-
-
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to the shared scratch folder and continue from the files.
 

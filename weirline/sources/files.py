@@ -21,6 +21,8 @@ FILE_OPTIONS = {
         "multiLine": "true",
         "lineSep": "\n",
         "escape": '"',
+        # Left unset, this is the NUL character, which is then lost from quoted values.
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from datetime import datetime, timedelta, timezone
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.operators.ranking import last_per_key
@@ -61,11 +61,17 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def end_offset() -> Column:
+    """The offset after a group's last message, as an aggregate. It stops at the 64-bit limit."""
+    last = F.max("msg_offset")
+    return F.coalesce(F.try_add(last, F.lit(1)), last)
+
+
 def start_offsets(messages: DataFrame, start: Start) -> DataFrame:
     """The ``start_offset`` of each partition of one topic; none if all it has is before a time."""
     if isinstance(start, datetime):
         messages, start = messages.where(F.col("msg_ts") >= _in_utc(start)), "earliest"
-    offset = F.min("msg_offset") if _named_start(start) == "earliest" else F.max("msg_offset") + 1
+    offset = F.min("msg_offset") if _named_start(start) == "earliest" else end_offset()
     return messages.groupBy("partition_no").agg(offset.alias("start_offset"))
 
 
