@@ -10,6 +10,7 @@ def shrink_blocks(patch: pytest.MonkeyPatch) -> None:
     """Treat a key of a few rows as heavy."""
     patch.setattr(blocks, "SAMPLE_RATE", 1.0)
     patch.setattr(blocks, "SAMPLES_PER_BLOCK", 2)
+    patch.setattr(blocks, "MIN_CUTS_PER_KEY", 2)
     patch.setattr(tiles, "SAMPLE_RATE", 1.0)
     patch.setattr(tiles, "TILE_ROWS", 2)
     patch.setattr(count_windows, "CHUNK_ROWS", 10)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def once(value: Column) -> Column:
     """The same value, for ``withColumn`` or ``select``, computed only once per row.
 
-    Spark pushes a filter down by copying the expressions that it depends on. Nothing is pushed
-    below a generator, not even one that gives a single row.
+    Spark pushes a filter down by copying the expressions that it depends on. It never does so
+    with the output of a generator, not even of one that gives a single row.
     """
     return F.explode(F.array(value))

@@ -12,7 +12,7 @@ from weirline.functions.nulls import all_present
 from weirline.jobs.edits.measures import byte_change
 from weirline.operators.linear_model import LinearModel
 from weirline.operators.running import first_of, last_of, row_count, running, sum_of
-from weirline.plans.lineage import cached, materialize
+from weirline.plans.lineage import materialize
 from weirline.storage import scratch_folder
 
 TRAINING_ENDS = datetime(2024, 5, 18, 1, tzinfo=timezone.utc)
@@ -66,11 +66,12 @@ def train_bot_model(described: DataFrame) -> LinearModel:
     Edits that look alike become one weighted example, so the iterations do not grow with the feed.
     """
     label = F.col("is_bot").cast("int").alias("label")
+    alike = described.where(all_present("is_bot")).groupBy(label, *FEATURES).count()
+    examples = materialize(alike, "bot-examples")
+    if tuple(examples.agg(F.min("label"), F.max("label")).first()) != (0, 1):
+        return LinearModel(0.0, {})
     learner = LogisticRegression(weightCol="count", regParam=0.001, tol=0.001)
-    with cached(described.where(all_present("is_bot")).groupBy(label, *FEATURES).count()) as alike:
-        if tuple(alike.agg(F.min("label"), F.max("label")).first()) != (0, 1):
-            return LinearModel(0.0, {})
-        return LinearModel.fit(learner, alike, FEATURES)
+    return LinearModel.fit(learner, examples, FEATURES)
 
 
 def score_edits(described: DataFrame, model: LinearModel) -> DataFrame:

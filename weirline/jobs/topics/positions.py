@@ -1,5 +1,6 @@
 """Starting a read at a time or at a reader group's commits, and how far the groups are behind."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
@@ -17,8 +18,7 @@ from weirline.datasets import (
 from weirline.functions.nulls import all_present
 from weirline.operators.joins import broadcast_as_of_join
 from weirline.operators.routing import union_all
-from weirline.plans.lineage import cached
-from weirline.sinks import Sink
+from weirline.sinks import Sink, write_to_all
 from weirline.sinks.table import Table, read_table
 from weirline.sources.topics import (
     PARTITION,
@@ -66,17 +66,16 @@ def resume_group(
     starts = latest_commits(own_commits).select(
         *PARTITION, "commit_seq", F.col("next_offset").alias("start_offset")
     )
+    token = uuid.uuid4().hex
+    delivered.write(messages_from(messages, starts).distinct(), token)
+    unread = delivered.written_by(token)
+    write_to_all(unread, also)
+
     end = end_offset().alias("next_offset")
+    advanced = unread.groupBy(*PARTITION).agg(end).join(starts, list(PARTITION))
     uncommitted = messages.groupBy(*PARTITION).agg(end).join(starts, list(PARTITION), "left_anti")
-    with cached(messages_from(messages, starts).distinct()) as unread:
-        for sink in (delivered, *also):
-            sink.write(unread.drop("commit_seq"))
-        saved.write(
-            unread.groupBy(*PARTITION, "commit_seq")
-            .agg(end)
-            .unionByName(uncommitted, allowMissingColumns=True)
-            .withColumns({"reader_group": F.lit(group), "committed_at": F.current_timestamp()})
-        )
+    stamp = {"reader_group": F.lit(group), "committed_at": F.current_timestamp()}
+    saved.write(advanced.unionByName(uncommitted, allowMissingColumns=True).withColumns(stamp))
 
 
 def topic_from_group_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

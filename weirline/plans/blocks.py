@@ -22,11 +22,14 @@ BLOCK = "_block"
 # the bound under which tables with one row per numbered block are broadcast.
 MAX_CUTS = 32_768
 
-# A block spans this many sampled rows, so keys below roughly 8,000 rows are never cut.
-SAMPLE_RATE = 1 / 256
+# A block spans this many sampled rows, which stand for about 4,000 rows or more.
+SAMPLE_RATE = 1 / 128
 SAMPLES_PER_BLOCK = 32
 _BLOCKS_PER_TASK = 8
 
+# Cutting costs an extra pass, so keys with less than about half a task's share stay whole.
+MIN_CUTS_PER_KEY = 4
+
 _KEY = "_key"
 
 
@@ -56,7 +59,7 @@ def with_blocks(
 
 
 def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition on ``keys`` that holds for those with more than a block's worth of ``rows``."""
+    """A condition on ``keys`` that holds for those that would fill several blocks of ``rows``."""
     return _is_cut(keys, _find_cuts(sample_of(rows), _position(rows, keys, ())))
 
 
@@ -94,7 +97,7 @@ def _find_cuts(sampled: DataFrame, position: dict[str, Column]) -> list[dict]:
     spaced = F.filter("sample", lambda _, index: (index + 1) % SAMPLES_PER_BLOCK == 0)
     marks = json.loads(sample.select(F.to_json(spaced)).first()[0])
     marks_of_key = Counter(mark[_KEY] for mark in marks)
-    return [mark for mark in marks if marks_of_key[mark[_KEY]] > 1]
+    return [mark for mark in marks if marks_of_key[mark[_KEY]] >= MIN_CUTS_PER_KEY]
 
 
 def _telling_fields(cuts: list[dict], order: Sequence[str]) -> list[str]:

@@ -3,6 +3,9 @@
 Every write becomes a numbered sub-folder that appears in one step. Nothing is overwritten or
 deleted: where a key was written more than once, reading picks its newest row. A table has one
 writer at a time and any number of readers.
+
+Plain Parquet has neither upserts nor a way to repeat a write safely, and this is the least that
+gives both. Where a table format such as Delta Lake is at hand, add it to a job as a further sink.
 """
 
 import json
