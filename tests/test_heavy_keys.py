@@ -24,26 +24,37 @@ from weirline.plans.blocks import BLOCK, with_blocks
 from weirline.plans.tiles import tiled_join
 
 
-def skewed(spark, rows: int):
+def skewed(spark, rows: int, partitions: int | None = None):
     """Key 0 holds a third of the rows, and the gaps in ``seq`` grow ever wider."""
-    return spark.range(rows).selectExpr("if(id % 3 = 0, 0, id % 9000) as key", "id * id as seq")
+    numbers = spark.range(rows, numPartitions=partitions)
+    return numbers.selectExpr("if(id % 3 = 0, 0, id % 9000) as key", "id * id as seq")
 
 
 def largest_group(rows, *keys) -> int:
     return rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
 
 
+@pytest.mark.parametrize("partitions", [2, 4, 8])
 @pytest.mark.parametrize("keys", [["key"], []], ids=["keyed", "unkeyed"])
-def test_no_block_holds_a_large_share(spark, keys):
-    blocked = with_blocks(skewed(spark, 1_500_000), keys, ["seq"])
+def test_no_block_holds_a_large_share(spark, keys, partitions):
+    blocked = with_blocks(skewed(spark, 1_500_000, partitions), keys, ["seq"])
     assert largest_group(blocked, *keys, BLOCK) < 75_000
 
 
-def test_ties_in_the_leading_order_column_are_split_by_the_next(spark):
-    blocked = with_blocks(skewed(spark, 1_500_000), [], ["key", "seq"])
+@pytest.mark.parametrize("partitions", [2, 4, 8])
+def test_ties_in_the_leading_order_column_are_split_by_the_next(spark, partitions):
+    blocked = with_blocks(skewed(spark, 1_500_000, partitions), [], ["key", "seq"])
     assert largest_group(blocked, BLOCK) < 75_000
 
 
+def test_the_same_rows_give_the_same_cuts(spark):
+    def cuts(partitions: int) -> list[tuple]:
+        blocked = with_blocks(skewed(spark, 1_500_000, partitions), [], ["seq"])
+        return rows_of(blocked.groupBy(BLOCK).agg(F.min("seq")))
+
+    assert cuts(2) == cuts(7)
+
+
 def test_the_pairs_of_one_key_are_shared_among_all_tasks(spark):
     left, right = (spark.range(9000).selectExpr("0 as key", f"id as {name}") for name in "ab")
     pairs = tiled_join(left, right, ["key"]).where("a = b % 9000 or a + b < 5")

@@ -31,7 +31,8 @@ def _tokens(lines: DataFrame) -> DataFrame:
 def count_words_so_far(lines: DataFrame, *, echo: bool = False) -> DataFrame:
     """Give every token of the lines with the number of times that its word has occurred so far."""
     # Common words are found in a sample of the lines, which spares cutting all lines once more.
-    tokens = with_blocks(_tokens(lines), ["word"], _TOKEN_ORDER, _tokens(sample_of(lines)))
+    sample = _tokens(sample_of(lines, ["line_no"]))
+    tokens = with_blocks(_tokens(lines), ["word"], _TOKEN_ORDER, sample)
     counts = running(tokens, ["word"], _TOKEN_ORDER, count_so_far=row_count()).drop(BLOCK)
     if echo:
         Console(labelled("word", "count_so_far"), _TOKEN_ORDER).write(counts)

@@ -113,7 +113,7 @@ def running_over_distinct(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Total
 ) -> DataFrame:
     """``running`` after dropping copies of rows, without an extra shuffle to find heavy keys."""
-    blocked = with_blocks(rows.distinct(), keys, order, sample_of(rows).distinct())
+    blocked = with_blocks(rows.distinct(), keys, order, sample_of(rows, [*keys, *order]).distinct())
     return running(blocked, keys, order, **totals).drop(BLOCK)
 
 

@@ -2,7 +2,8 @@
 
 A window over a key hands all of the key's rows to one task. Grouping by key and block instead keeps
 every group near a fixed share of the input, and since blocks are consecutive, their results can be
-joined up afterwards. The cuts come from a sample; they decide how work is shared, never a result.
+joined up afterwards. The cuts come from a sample that is drawn by hash, so the same rows always give
+the same cuts. They decide how work is shared, never a result.
 """
 
 import json
@@ -22,20 +23,24 @@ BLOCK = "_block"
 # the bound under which tables with one row per numbered block are broadcast.
 MAX_CUTS = 32_768
 
-# A block spans this many sampled rows, which stand for about 4,000 rows or more.
+# A block spans at least this many sampled rows, which stand for about 4,000 rows or more. Where
+# there are more, it spans up to eight times as many, which makes the blocks more even.
 SAMPLE_RATE = 1 / 128
 SAMPLES_PER_BLOCK = 32
+_MAX_OVERSAMPLING = 8
 _BLOCKS_PER_TASK = 8
 
 # Cutting costs an extra pass, so keys with less than about half a task's share stay whole.
 MIN_CUTS_PER_KEY = 4
 
 _KEY = "_key"
+_DRAWS = 1 << 30
 
 
-def sample_of(rows: DataFrame) -> DataFrame:
-    """The share of the rows from which cuts are found."""
-    return rows.sample(SAMPLE_RATE, seed=1)
+def sample_of(rows: DataFrame, identifying: Sequence[str]) -> DataFrame:
+    """The share of the rows from which cuts are found, drawn by columns that tell rows apart."""
+    draw = F.pmod(F.xxhash64(F.lit("sample"), *identifying), F.lit(_DRAWS))
+    return rows.where(draw < int(SAMPLE_RATE * _DRAWS))
 
 
 def with_blocks(
@@ -47,8 +52,8 @@ def with_blocks(
     ``order`` when this function is called. Where the rows are costly to derive, derive a ``sample``
     in the same way from ``sample_of`` their source.
     """
-    position = _position(rows, keys, order)
-    cuts = _find_cuts(sample_of(rows) if sample is None else sample, position)
+    position, place = _position(rows, keys, order), [*keys, *order]
+    cuts = _find_cuts(sample_of(rows, place) if sample is None else sample, position, place)
     if not cuts:
         return rows.withColumn(BLOCK, F.lit(0))
     telling = {name: position[name] for name in _telling_fields(cuts, order)}
@@ -60,7 +65,8 @@ def with_blocks(
 
 def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A condition on ``keys`` that holds for those that would fill several blocks of ``rows``."""
-    return _is_cut(keys, _find_cuts(sample_of(rows), _position(rows, keys, ())))
+    sample = sample_of(rows, rows.columns)
+    return _is_cut(keys, _find_cuts(sample, _position(rows, keys, ()), rows.columns))
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -82,19 +88,22 @@ def _as_struct(fields: dict[str, Column]) -> Column:
     return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
-def _find_cuts(sampled: DataFrame, position: dict[str, Column]) -> list[dict]:
+def _find_cuts(
+    sampled: DataFrame, position: dict[str, Column], identifying: Sequence[str]
+) -> list[dict]:
     """Evenly spaced positions in a sorted, bounded sample, for the keys that span several."""
     wanted = min(_BLOCKS_PER_TASK * shuffle_partitions(sampled.sparkSession), MAX_CUTS)
-    # Drawing a fixed number from each of `wanted` random lots bounds the sample without a count.
-    draw = F.row_number().over(Window.partitionBy("lot").orderBy("luck"))
+    # Drawing a fixed number from each of `wanted` lots bounds the sample without a count.
+    lot = F.pmod(F.xxhash64(F.lit("lot"), *identifying), F.lit(wanted))
+    luck = F.xxhash64(F.lit("luck"), *identifying)
     sample = (
-        sampled.select(_as_struct(position).alias("position"))
-        .withColumns({"lot": F.floor(F.rand(1 << 20) * wanted), "luck": F.rand(2 << 20)})
-        .withColumn("draw", draw)
-        .where(F.col("draw") <= SAMPLES_PER_BLOCK)
+        sampled.select(_as_struct(position).alias("position"), lot.alias("lot"), luck.alias("luck"))
+        .withColumn("draw", F.row_number().over(Window.partitionBy("lot").orderBy("luck")))
+        .where(F.col("draw") <= SAMPLES_PER_BLOCK * min(MAX_CUTS // wanted, _MAX_OVERSAMPLING))
         .agg(F.sort_array(F.collect_list("position")).alias("sample"))
     )
-    spaced = F.filter("sample", lambda _, index: (index + 1) % SAMPLES_PER_BLOCK == 0)
+    spacing = F.greatest(F.floor(F.size("sample") / wanted), F.lit(SAMPLES_PER_BLOCK))
+    spaced = F.filter("sample", lambda _, index: (index + 1) % spacing == 0)
     marks = json.loads(sample.select(F.to_json(spaced)).first()[0])
     marks_of_key = Counter(mark[_KEY] for mark in marks)
     return [mark for mark in marks if marks_of_key[mark[_KEY]] >= MIN_CUTS_PER_KEY]
