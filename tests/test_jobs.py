@@ -1,7 +1,10 @@
 """What the jobs do beside their main result. All messages are made up for the tests."""
 
 import json
+import os
+import time
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 
@@ -9,9 +12,9 @@ from tests.comparing import assert_rows, rows_of
 from tests.feeds import Recorder, at
 from weirline import datasets
 from weirline.datasets import MESSAGE_SCHEMA, TEXT_LINES, TRAFFIC_COUNTS
-from weirline.functions.clock import SECOND
+from weirline.functions.clock import DAY, SECOND
 from weirline.jobs.cells.writing import store_word_counts
-from weirline.jobs.edits import bots
+from weirline.jobs.edits import bots, live
 from weirline.jobs.metrics import baselines
 from weirline.jobs.metrics.alerts import raise_alerts
 from weirline.jobs.metrics.indexing import index_metrics
@@ -211,14 +214,28 @@ def test_sensor_state_can_be_queried_by_name_between_batches(spark, feed_of):
         assert_rows(spark.sql("SELECT last_seq, vehicle_sum FROM global_temp.live"), [expected])
 
 
-def test_a_watched_folder_gives_each_matching_file_once(spark, feed_of):
+def test_a_watched_folder_gives_each_matching_file_once_however_old(spark, feed_of):
     feed = feed_of(TRAFFIC_COUNTS.schema)
-    for seq in (1, 2):
+    for seq, days_old in ((1, 0), (2, 30), (3, 0)):
         for name in (f"{seq}.json", f"{seq}.json.tmp"):
             (feed.inbox / name).write_text(json.dumps({"seq": seq, "gateway_id": 0}))
+            os.utime(feed.inbox / name, (time.time() - days_old * DAY.total_seconds(),) * 2)
         watch = monitoring.total_watched_readings
         feed.run.drain(watch(spark, feed.target, feed.run, folder=str(feed.inbox)))
-    assert_rows(feed.table(), [(0, 2, None, 2)])
+    assert_rows(feed.table(), [(0, 3, None, 3)])
+
+
+def test_a_wall_clock_window_is_waited_for_if_its_trigger_started_before_the_border():
+    def report(started: float, rows: int, watermark: float) -> SimpleNamespace:
+        times = {"max": at(started + 0.032).isoformat(), "watermark": at(watermark).isoformat()}
+        return SimpleNamespace(timestamp=str(at(started)), numInputRows=rows, eventTime=times)
+
+    # The rows are stamped 41.005, so only the last of these batches emits their window.
+    coming = [report(40.973, 500, 0), report(41.5, 1, 41.005), report(42.2, 1, 42.0)]
+    query = SimpleNamespace(recentProgress=[])
+    query.awaitTermination = lambda _: query.recentProgress.append(coming.pop(0))
+    live.wait_for_idle_windows(query, SECOND)
+    assert not coming
 
 
 @pytest.mark.parametrize(

@@ -149,8 +149,9 @@ def wait_for_idle_windows(query: StreamingQuery, size: timedelta) -> None:
         reports = query.recentProgress
         for report in reports:
             if report.numInputRows > 1:
-                started = datetime.fromisoformat(report.timestamp).timestamp()
-                due = started - started % size.total_seconds() + size.total_seconds()
+                # Rows are stamped after their trigger starts, at times in the following window.
+                stamped = datetime.fromisoformat(report.eventTime["max"]).timestamp()
+                due = stamped - stamped % size.total_seconds() + size.total_seconds()
         if reports and reports[-1].numInputRows <= 1:
             watermark = datetime.fromisoformat(reports[-1].eventTime["watermark"]).timestamp()
             if due is None or watermark >= due:

@@ -28,6 +28,9 @@ FILE_OPTIONS = {
     },
 }
 
+# By default a stream passes over files a week older than its newest, such as restored ones.
+_ANY_AGE = "3650000d"
+
 
 def read_files(
     spark: SparkSession,
@@ -41,10 +44,12 @@ def read_files(
 ) -> DataFrame:
     """Read the files whose names match ``pattern``. A record that breaks the schema is an error.
 
-    With ``watch`` the result is a stream that takes in each new file once. Files must be complete
-    when they get a matching name, and must not change afterwards.
+    With ``watch`` the result is a stream that takes in each new file once, however old it is. Files
+    must be complete when they get a matching name, and must not change afterwards.
     """
     chosen = {**FILE_OPTIONS.get(file_format, {}), "pathGlobFilter": pattern, "mode": "FAILFAST"}
+    if watch:
+        chosen["maxFileAge"] = _ANY_AGE
     if file_format == "csv":
         # A bare empty field is always null. With a null marker that no text equals, "" stays text.
         chosen["nullValue"] = uuid.uuid4().hex
