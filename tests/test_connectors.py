@@ -4,6 +4,8 @@ Addresses, messages and the clients' answers are made up for the tests.
 """
 
 import json
+import re
+from dataclasses import replace
 from datetime import date, datetime
 from itertools import product
 from unittest.mock import MagicMock, call
@@ -11,6 +13,7 @@ from unittest.mock import MagicMock, call
 import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
@@ -22,8 +25,16 @@ from weirline.datasets import (
     USER_ACCOUNTS,
     USER_MESSAGES,
 )
+from weirline.jobs.payroll.stores import read_records, record_writer
 from weirline.jobs.users.accounts import insert_new_users, read_users
-from weirline.sinks.clients import BulkWriter, cell_writer, hash_writer, search_writer
+from weirline.sinks.clients import (
+    REFUSED_INDEX,
+    BulkWriter,
+    cell_writer,
+    hash_writer,
+    legal_index_name,
+    search_writer,
+)
 from weirline.sinks.files import write_records
 from weirline.sinks.jdbc import JdbcInsert
 from weirline.sinks.table import read_table
@@ -224,6 +235,11 @@ def test_the_rest_is_flushed_and_the_client_closed_when_the_input_fails(client,
     client.close.assert_called_once()
 
 
+def bulk_answer(*statuses: int) -> dict:
+    outcomes = [{"status": code} | ({"error": "no"} if code >= 400 else {}) for code in statuses]
+    return {"errors": max(statuses) >= 400, "items": [{"index": each} for each in outcomes]}
+
+
 def test_documents_are_indexed_under_their_ids_in_bulks_of_3000(client):
     client.bulk.return_value = {"errors": False}
     document = {"index_name": "i", "doc_id": "d", "body": "{\n}"}
@@ -232,12 +248,48 @@ def test_documents_are_indexed_under_their_ids_in_bulks_of_3000(client):
     operations = [{"index": {"_index": "i", "_id": "d"}}, "{ }"]
     assert client.bulk.mock_calls == [call(operations=operations * size) for size in (3000, 1)]
 
-    client.bulk.return_value = {"errors": True}
+    client.bulk.return_value = bulk_answer(201, 429)
     with pytest.raises(OSError, match="refused"):
         search_writer(lambda: client).send_all([documents])
     assert client.close.call_count == 2
 
 
+def test_any_metric_name_gets_a_legal_index_of_its_own():
+    names = ["memory", "Memory", "cpu/io", "cpu io", "cpu_io", "_x", "-", "..", "内存", "a" * 300]
+    indexes = [legal_index_name(name) for name in [*names, REFUSED_INDEX]]
+    assert indexes[0] == "memory" and len({*indexes, REFUSED_INDEX}) == len(indexes) + 1
+    assert all(re.fullmatch(r"[a-z0-9][a-z0-9_.-]{0,254}", index) for index in indexes)
+
+
+def test_a_document_that_is_refused_for_good_is_set_aside(client):
+    client.bulk.side_effect = [bulk_answer(201, 400), bulk_answer(201)]
+    documents = {"index_name": ["disk pool", "i"], "doc_id": ["a", "b"], "body": ["{}", '{"x":1}']}
+    search_writer(lambda: client).send_all([pa.record_batch(documents)])
+    sent, (action, note) = (each.kwargs["operations"] for each in client.bulk.mock_calls)
+    assert sent[0]["index"]["_index"].startswith("disk_pool.")
+    assert action == {"index": {"_index": REFUSED_INDEX, "_id": "b"}}
+    assert json.loads(note) == {"index_name": "i", "body": '{"x":1}', "reason": "no"}
+
+
+@pytest.mark.parametrize(("writers", "bulk_size"), [(1, 1000), (3, 7), (8, 1)])
+def test_the_record_store_holds_each_record_once_after_a_failure(
+    spark, tmp_path, writers, bulk_size
+):
+    records = [(seq * seq, seq, None, seq % 3) for seq in range(60)]
+    rows = spark.createDataFrame(records, EMPLOYEE_UPDATES.schema)
+    writer = record_writer(tmp_path.as_uri(), writers, bulk_size)
+
+    def send_and_fail(store, bulk):
+        writer.send(store, bulk)
+        raise ConnectionError("lost after the bulk was stored")
+
+    with pytest.raises(PythonException, match="lost after"):
+        replace(writer, send=send_and_fail).write(rows)
+    assert not read_records(spark, str(tmp_path)).isEmpty()
+    writer.write(rows.orderBy("salary"))
+    assert_rows(read_records(spark, str(tmp_path)), records)
+
+
 def test_hash_fields_are_set_together(client):
     entries = {"hash_key": ["h", "h"], "field": ["1", "2"], "field_value": ["450", "-30"]}
     hash_writer(lambda: client).send_all([pa.record_batch(entries)])

@@ -109,6 +109,7 @@ COMMANDS = (
     salaries.store_in_partitions,
     blending.blend_salaries,
     stores.track_shop_totals,
+    stores.store_records,
     consume.deliver_text,
     consume.deliver_json,
     consume.measure_partitions,

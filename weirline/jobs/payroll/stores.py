@@ -3,7 +3,6 @@
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import replace
 
 import pyarrow as pa
 from pyarrow import csv, fs, parquet
@@ -16,12 +15,9 @@ from pyspark.sql.types import StructType
 from weirline.datasets import EMPLOYEE_UPDATES
 from weirline.sinks.clients import BulkWriter
 from weirline.sources.sharded import ShardReader
-from weirline.storage import Location, scratch_folder
-from weirline.streaming.replay import stream_table
 from weirline.streaming.run import Run
 
 _BULK_SIZE = 100_000
-_OUTAGE_NOTE = "_outage"
 
 
 def _connect(uri: str) -> fs.FileSystem:
@@ -83,40 +79,28 @@ def track_shop_totals(updates: DataFrame, target: str, run: Run) -> StreamingQue
     return run.upsert(shop_totals(updates), target, ["shop_id"])
 
 
-def record_writer(uri: str, bulk_size: int = _BULK_SIZE) -> BulkWriter:
-    """Write to a store of records keyed by ``seq``, which takes each bulk whole or not at all."""
+def record_writer(uri: str, writers: int, bulk_size: int = _BULK_SIZE) -> BulkWriter:
+    """Write to a store of records keyed by ``seq``, which takes each bulk whole or not at all.
 
-    def send(store: fs.FileSystem, bulk: pa.Table) -> None:
-        name = f"{uuid.uuid4().hex}.parquet"
-        parquet.write_table(bulk, f"_{name}", filesystem=store)
-        store.move(f"_{name}", name)
+    A bulk is named after its first record, so sending it again replaces it. For that, a failed
+    write must be repeated with the same number of writers and the same bulk size.
+    """
 
-    return BulkWriter(lambda: _connect(uri), send, _disconnect, bulk_size)
+    def send(store: fs.FileSystem, bulk: pa.Table) -> None:
+        staged = f"_{uuid.uuid4().hex}"
+        parquet.write_table(bulk, staged, filesystem=store)
+        store.move(staged, f"from-{bulk['seq'][0]}.parquet")
 
+    return BulkWriter(lambda: _connect(uri), send, _disconnect, bulk_size, writers, key=["seq"])
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """That store's content: one record per ``seq``, however often it was put."""
-    return spark.read.schema(EMPLOYEE_UPDATES.schema).parquet(folder).dropDuplicates(["seq"])
 
+def store_records(
+    updates: DataFrame, run: Run, *, uri: str, writers: int, bulk_size: int = _BULK_SIZE
+) -> StreamingQuery:
+    """Send every record of a stream to the record store, each exactly once."""
+    return run.into(updates, record_writer(uri, writers, bulk_size))
 
-def with_one_outage(writer: BulkWriter) -> BulkWriter:
-    """For recovery drills: lose the acknowledgement of the first bulk that reaches the store."""
 
-    def send(store: fs.FileSystem, bulk: pa.Table) -> None:
-        writer.send(store, bulk)
-        if not store.get_file_info(_OUTAGE_NOTE).is_file:
-            store.open_output_stream(_OUTAGE_NOTE).close()
-            raise ConnectionError("planned outage of the record store")
-
-    return replace(writer, send=send)
-
-
-def custom_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stream the records into the store through an outage, and read them back."""
-    folder = scratch_folder(spark, "record-store")
-    store, run = Location(spark, f"{folder}/store"), Run(f"{folder}/checkpoint")
-    store.make_folder()
-    updates = stream_table(spark, data_dir, EMPLOYEE_UPDATES)
-    writer = with_one_outage(record_writer(store.uri()))
-    run.drain_with_restarts(lambda: run.into(updates, writer), restarts=1)
-    return read_records(spark, store.path)
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The record store's content, exactly as it lies there."""
+    return spark.read.schema(EMPLOYEE_UPDATES.schema).parquet(folder)

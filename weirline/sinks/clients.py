@@ -4,15 +4,20 @@ Spark may run a task or a batch again, so a writer must store each row under a k
 row. A repeated write then changes nothing.
 """
 
+import hashlib
+import json
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from http import HTTPStatus
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SEARCH_BULK_SIZE = 3000
+REFUSED_INDEX = "refused.documents"
 
 
 def _close(client: Any) -> None:
@@ -24,7 +29,8 @@ class BulkWriter:
     """Each task calls ``open()`` once, ``send(client, bulk)`` per bulk, and ``close(client)``.
 
     A bulk is an Arrow table of at most ``bulk_size`` rows. ``writers`` limits how many tasks talk
-    to the store at once.
+    to the store at once. With a ``key``, rows are dealt to the writers and sorted by it, so that a
+    repeated write sends the very same bulks.
     """
 
     open: Callable[[], Any]
@@ -32,18 +38,22 @@ class BulkWriter:
     close: Callable[[Any], None] = _close
     bulk_size: int = 1000
     writers: int | None = None
+    key: Sequence[str] = ()
 
     def __post_init__(self):
         if self.bulk_size < 1:
             raise ValueError("the bulk size must be positive")
+        if self.key and not self.writers:
+            raise ValueError("bulks are repeatable only with a fixed number of writers")
 
     def write(self, rows: DataFrame, token: str | None = None) -> None:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             self.send_all(batches)
             return iter(())
 
-        dealt = rows.repartition(self.writers) if self.writers else rows
-        dealt.mapInArrow(run, "unused int").write.format("noop").mode("append").save()
+        dealt = rows.repartition(self.writers, *self.key) if self.writers else rows
+        lined_up = dealt.sortWithinPartitions(*self.key) if self.key else dealt
+        lined_up.mapInArrow(run, "unused int").write.format("noop").mode("append").save()
 
     def send_all(self, batches: Iterator[pa.RecordBatch]) -> None:
         """One task's work. Rows taken in are flushed and the client closed, come what may."""
@@ -71,17 +81,41 @@ class BulkWriter:
                 self.close(client)
 
 
+def legal_index_name(name: str) -> str:
+    """The name if search stores allow it, else a readable form with a hash that keeps it apart."""
+    if re.fullmatch(r"[a-z0-9][a-z0-9_-]{0,199}", name):
+        return name
+    readable = re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_")[:100] or "index"
+    return f"{readable}.{hashlib.sha256(name.encode()).hexdigest()[:16]}"
+
+
 def search_writer(connect: Callable[[], Any], bulk_size: int = SEARCH_BULK_SIZE) -> BulkWriter:
-    """Index ``index_name, doc_id, body`` rows through a client with Elasticsearch's ``bulk``."""
+    """Index ``index_name, doc_id, body`` rows through a client with Elasticsearch's ``bulk``.
 
-    def send(client: Any, bulk: pa.Table) -> None:
+    A document that the store finds malformed would be refused on every retry, so it goes to
+    ``REFUSED_INDEX`` with the reason. Any other refusal fails the write, which can be repeated.
+    """
+
+    def index(client: Any, documents: list[tuple[str, str, str]]) -> list[tuple[tuple, dict]]:
         operations = []
-        for document in bulk.to_pylist():
-            action = {"index": {"_index": document["index_name"], "_id": document["doc_id"]}}
+        for name, doc_id, body in documents:
             # A bulk has one document per line. In valid JSON, line breaks are mere spacing.
-            operations += [action, document["body"].replace("\r", " ").replace("\n", " ")]
-        if client.bulk(operations=operations)["errors"]:
-            raise OSError("the search store refused part of a bulk")
+            operations += [{"index": {"_index": name, "_id": doc_id}}, re.sub("[\r\n]", " ", body)]
+        answer = client.bulk(operations=operations)
+        outcomes = (item["index"] for item in answer["items"]) if answer["errors"] else ()
+        return [pair for pair in zip(documents, outcomes) if "error" in pair[1]]
+
+    def send(client: Any, bulk: pa.Table) -> None:
+        names, ids, bodies = (bulk[name].to_pylist() for name in ("index_name", "doc_id", "body"))
+        refused = index(client, list(zip(map(legal_index_name, names), ids, bodies)))
+        notes = []
+        for (name, doc_id, body), outcome in refused:
+            if outcome["status"] != HTTPStatus.BAD_REQUEST:
+                raise OSError(f"the search store refused part of a bulk: {outcome['error']}")
+            note = {"index_name": name, "body": body, "reason": str(outcome["error"])}
+            notes.append((REFUSED_INDEX, doc_id, json.dumps(note)))
+        if notes and index(client, notes):
+            raise OSError(f"the search store refused to write to {REFUSED_INDEX}")
 
     return BulkWriter(connect, send, bulk_size=bulk_size)
 

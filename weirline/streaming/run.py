@@ -7,7 +7,6 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -81,15 +80,6 @@ class Run:
         finally:
             query.stop()
 
-    def drain_with_restarts(self, start: Callable[[], StreamingQuery], restarts: int) -> None:
-        """Drain the job that ``start`` begins, resuming it after up to ``restarts`` failures."""
-        for restarts_left in reversed(range(restarts + 1)):
-            try:
-                return self.drain(start())
-            except StreamingQueryException:
-                if not restarts_left:
-                    raise
-
     def _identity(self, spark: SparkSession) -> str:
         """A name that lasts as long as the checkpoint, because batch numbers restart with it."""
         stored = Location(spark, f"{self.checkpoint}/identity")
