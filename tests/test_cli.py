@@ -22,8 +22,8 @@ def test_a_stream_job_runs_resumes_and_is_exported(spark, run, small_tables, tmp
     readings, table = TRAFFIC_COUNTS.path(small_tables), tmp_path / "table"
     where = f"--readings {readings} --target {table} --checkpoint {tmp_path}/checkpoint"
     for _ in range(2):
-        run(f"count-vehicles {where} --size 1m --slide 30s")
-    run(f"compact-table --path {table}")
+        run(f"count-vehicles {where} --size 1m --slide 30s --time-bucket 20m")
+    assert len(list(table.glob("bucket=*"))) >= 12
     run(f"export-table --path {table} --output {tmp_path}/export")
     exported = spark.read.parquet(f"{tmp_path}/export").toArrow()
     assert_matches_sql(exported, small_tables, stated_sql(sliding_window))

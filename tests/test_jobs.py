@@ -4,15 +4,19 @@ import json
 import os
 import time
 from dataclasses import replace
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
 from tests.feeds import Recorder, at
 from weirline import datasets
 from weirline.datasets import MESSAGE_SCHEMA, TEXT_LINES, TRAFFIC_COUNTS
 from weirline.functions.clock import DAY, SECOND
+from weirline.jobs.cells import writing
+from weirline.jobs.cells.reading import find_values_with_prefix
 from weirline.jobs.cells.writing import store_word_counts
 from weirline.jobs.edits import bots, live
 from weirline.jobs.metrics import baselines
@@ -22,15 +26,18 @@ from weirline.jobs.products.catalog import maintain_catalog
 from weirline.jobs.products.events import store_product_events
 from weirline.jobs.products.prices import keep_latest_prices
 from weirline.jobs.text import word_counts
-from weirline.jobs.topics.consume import deliver_json, deliver_text
+from weirline.jobs.topics.consume import deliver_json, deliver_text, json_envelopes
 from weirline.jobs.topics.positions import list_messages_from, resume_group
+from weirline.jobs.topics.rejections import rejections_by_reason
 from weirline.jobs.traffic import forecast, monitoring
 from weirline.jobs.traffic.changes import report_changes
-from weirline.jobs.users.accounts import insert_new_users, merge_users
+from weirline.jobs.users.accounts import insert_new_users, merge_users, read_users
 from weirline.sinks.quarantine import NOT_AN_OBJECT
 from weirline.sinks.table import read_table
 from weirline.sources.literals import given_lines
 from weirline.sources.locate import Source
+from weirline.streaming.history import recall
+from weirline.streaming.replay import replay
 
 
 def message(offset: int, raw: bytes | None = None, **members) -> tuple:
@@ -74,6 +81,62 @@ def test_storing_word_counts_again_replaces_the_cells(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path)), [(b"a", "f", "q", b"3"), (b"b", "f", "q", b"1")])
 
 
+def test_putting_the_same_accounts_again_changes_no_cell(spark, tmp_path):
+    stored = [(1, b"ann", "info", "bar", b"old"), (2, b"bo", "info", "bar", b"kept")]
+    cells = spark.createDataFrame(stored, datasets.WIDE_CELLS.schema)
+    accounts = spark.createDataFrame([(7, "ann", 30, None)], datasets.USER_ACCOUNTS.schema)
+    expected = [(b"ann", "info", "bar", b"7"), (b"ann", "info", "age", b"30"), stored[1][1:]]
+    for _ in range(2):
+        writing.put_accounts(cells, accounts, str(tmp_path))
+        cells = read_table(spark, str(tmp_path)).drop("outcome").withColumn("seq", F.lit(0))
+        assert_rows(cells.drop("seq"), expected)
+
+
+def test_archiving_a_grown_topic_again_doubles_nothing(spark, tmp_path):
+    for offsets in ((3, 8), (3, 8, 9)):
+        messages = [message(offset, b"%d" % offset) for offset in offsets]
+        writing.archive_messages(spark.createDataFrame(messages, MESSAGE_SCHEMA), str(tmp_path))
+    archived = read_table(spark, str(tmp_path)).select("row_key", "cell_value")
+    assert_rows(archived, [(b"0:0", b"3"), (b"0:1", b"8"), (b"0:2", b"9")])
+
+
+def test_arrivals_are_printed_and_can_be_replayed_into_a_filled_table(feed_of, printed):
+    feed = feed_of(TEXT_LINES.schema)
+    feed.play(writing.store_arrivals, [(1, at(0), "a")], [(2, at(9999), "b")], echo=True)
+    stored = rows_of(feed.table())
+    assert printed() == ["a", "b"] and len(stored) == 2
+    feed.run = replace(feed.run, checkpoint=f"{feed.run.checkpoint}-new")
+    feed.resume(writing.store_arrivals)
+    assert_rows(feed.table(), stored)
+
+
+def test_users_and_scanned_cells_are_printed(spark, tmp_path, printed):
+    users = Source(str(tmp_path / "users"))
+    accounts = spark.createDataFrame([(7, "ann", 30, None)], datasets.USER_ACCOUNTS.schema)
+    accounts.write.parquet(users.location)
+    read_users(spark, table=users, echo=True)
+    assert printed() == ['{"user_id":7,"username":"ann","age":30,"create_date":null}']
+    stored = [(1, b"a", "info", "bar", b"yes!"), (2, b"b", "info", "bar", b"no")]
+    cells = spark.createDataFrame(stored, datasets.WIDE_CELLS.schema)
+    find_values_with_prefix(cells, prefix="yes", echo=True)
+    assert printed() == ["a : yes!"]
+
+
+def test_only_the_byte_totals_that_change_are_printed(feed_of, printed):
+    feed = feed_of("editor string, received_at timestamp, byte_diff int")
+    edits = [("ann", at(0), 5)], [("bo", at(0), 1)], [("ann", at(0.5), -7)]
+    feed.play(live.total_bytes_per_editor, *edits, echo=True)
+    assert [json.loads(line)["net_bytes"] for line in printed()] == [5, 1, -2]
+
+
+def test_each_value_is_parsed_once_for_its_envelope(spark, small_tables, capsys):
+    json_envelopes(datasets.METRIC_MESSAGES.load(spark, small_tables)).explain("formatted")
+    plan = capsys.readouterr().out
+    # Key and value each have one parse if they begin as an object, and another if they do not.
+    assert plan.count("from_json(") == plan.count(".parseJson(") == 2
+    assert "jsonObjectKeys" not in plan
+
+
 def test_a_message_that_comes_again_is_delivered_once(topic, printed):
     first, second = message(1, b"one"), message(2, b"\xfftwo")
     topic.play(deliver_text, [first, first], [first, second], echo=True)
@@ -112,15 +175,47 @@ def test_merging_the_same_users_again_changes_nothing(spark, tmp_path):
         assert read_table(spark, f"{tmp_path}/rejected").count() == 1
 
 
-def test_metrics_are_stored_per_index_in_bulks_and_the_rest_quarantined(topic):
-    named = [message(offset, name="a/b" if offset else "A/B") for offset in range(6)]
-    topic.play(index_metrics, [*named, message(7, name="")], bulk_size=2)
-    files = topic.table("documents").selectExpr("input_file_name() as file", "index_name")
-    sizes = files.groupBy("file", "index_name").count().collect()
-    assert max(row["count"] for row in sizes) <= 2
-    assert len({row.file for row in sizes}) == len(sizes)
-    topic.play(index_metrics, named, bulk_size=2)
-    assert topic.table("documents").count() == 6
+def test_stored_users_are_read_once_per_batch(topic, monkeypatch):
+    topic.play(insert_new_users, [message(1, id=7, username="a", age=1)])
+    scanned = topic.spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    def counted_recall(table, batch, rows):
+        return recall(table, batch, rows).mapInArrow(counting, table.schema)
+
+    monkeypatch.setattr("weirline.jobs.users.accounts.recall", counted_recall)
+    later = [message(offset, id=5 + offset, username="b", age=2) for offset in (2, 3)]
+    topic.play(insert_new_users, later, also=[Recorder()])
+    assert scanned.value == 1
+
+
+def test_the_dry_run_counts_what_the_loads_quarantine(spark, small_tables):
+    accounts = Source(datasets.USER_ACCOUNTS.path(small_tables))
+    loads = {
+        "metrics": (datasets.METRIC_MESSAGES, index_metrics),
+        "prices": (datasets.PRODUCT_MESSAGES, keep_latest_prices),
+        "users": (datasets.USER_MESSAGES, partial(insert_new_users, accounts=accounts)),
+    }
+    quarantined = []
+    for name, load in loads.items():
+        rejected = read_table(spark, f"{replay(spark, small_tables, *load)}/rejected")
+        counts = rejected.groupBy("partition_no", "reason").count()
+        quarantined += [(name, *row) for row in rows_of(counts)]
+    assert any(reason == "id is already in the table" for _, _, reason, _ in quarantined)
+    assert_rows(rejections_by_reason(spark, small_tables).drop("first_ts", "last_ts"), quarantined)
+
+
+def test_metrics_are_stored_in_one_file_per_index_and_the_rest_quarantined(topic):
+    named = [message(offset, name="a/b" if offset else "A/B") for offset in range(3500)]
+    topic.play(index_metrics, [*named, message(3500, name="")])
+    files = topic.table("documents").groupBy(F.input_file_name().alias("file"), "index_name")
+    assert_rows(files.count().drop("file"), [("A/B", 1), ("a/b", 3499)])
+    topic.play(index_metrics, named[:9])
+    assert topic.table("documents").count() == 3500
     assert_rows(topic.table("rejected").select("reason"), [("name is not a non-empty string",)])
 
 
@@ -134,9 +229,9 @@ def test_an_older_price_never_reaches_the_hash_or_its_followers(topic):
 
 def test_only_a_newer_message_brings_a_deleted_product_back(topic):
     topic.play(maintain_catalog, [message(5, id=1, status=-3)], [message(4, id=1, status=1)])
-    assert_rows(topic.table(), [])
+    assert_rows(topic.table().where("not deleted"), [])
     topic.play(maintain_catalog, [message(6, id=1, status=-2)])
-    assert_rows(topic.table().select("status_name"), [("frozen",)])
+    assert_rows(topic.table().where("not deleted").select("status_name"), [("frozen",)])
 
 
 def test_strict_decoding_fails_where_the_usual_one_quarantines(spark, tmp_path):
@@ -145,7 +240,8 @@ def test_strict_decoding_fails_where_the_usual_one_quarantines(spark, tmp_path):
         store_product_events(messages, str(tmp_path), strict=True)
     assert not list(tmp_path.iterdir())
     store_product_events(messages, str(tmp_path))
-    assert_rows(read_table(spark, f"{tmp_path}/rejected"), [("t", 0, 2, b"[]", NOT_AN_OBJECT)])
+    rejected = read_table(spark, f"{tmp_path}/rejected")
+    assert_rows(rejected, [("t", 0, 2, at(2), b"[]", NOT_AN_OBJECT)])
 
 
 def test_new_alert_rules_apply_without_a_restart(spark, topic, tmp_path):

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.feeds import at
 from weirline.functions.clock import SECOND
 from weirline.operators.lateness import (
@@ -15,7 +15,7 @@ from weirline.operators.lateness import (
     LatenessPolicy,
     closings_by_slowest_source,
     judge_lateness,
-    too_late_rows,
+    judge_with_watermarks,
 )
 
 SECONDS = [1, 3, 2, 7, 3, 5, 6, 9, 0]
@@ -56,7 +56,11 @@ def test_earlier_batches_count_toward_the_watermark(arrivals):
 
 def test_rows_that_are_too_late_show_the_watermark_they_met(arrivals):
     expected = [(5, at(3), at(4), at(6)), (9, at(0), at(4), at(8))]
-    assert_rows(too_late_rows(arrivals, "seq", "ts", policy(1)), expected)
+    judged = judge_with_watermarks(arrivals, "seq", "ts", policy(1))
+    too_late = judged.where(judged.verdict == TOO_LATE)
+    assert_rows(too_late.select("seq", "ts", "window_end", "watermark_ts"), expected)
+    unsorted = judge_lateness(arrivals, "seq", "ts", policy(1))
+    assert_rows(judged.drop("watermark_ts"), rows_of(unsorted))
 
 
 def test_the_slowest_source_holds_windows_open(arrivals):

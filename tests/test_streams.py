@@ -3,6 +3,7 @@
 import time
 from dataclasses import replace
 from datetime import timedelta
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,24 +12,17 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.feeds import Recorder, at
 from weirline.datasets import TRAFFIC_COUNTS
-from weirline.functions.clock import DAY, SECOND
+from weirline.functions.clock import SECOND
 from weirline.jobs import all_queries, stated_sql
+from weirline.jobs.traffic.late_data import emit_closed_windows, final_window_results
 from weirline.operators.keyed_process import KeyedProcess
 from weirline.operators.running import first_of, last_of, max_of, sum_of
 from weirline.operators.windows import TimeWindows, aggregate_windows, cumulative_sums, sum_windows
-from weirline.sinks import table as tables
-from weirline.storage import Location
-from weirline.streaming import replay
-from weirline.streaming.history import keep_window_pairs, keep_window_sums, touched_by
+from weirline.streaming.history import keep_sessions, keep_window_pairs, keep_window_sums
 from weirline.streaming.incremental import continue_totals
+from weirline.streaming.replay import MIN_BATCHES, replay
 from weirline.streaming.run import Run
-from weirline.streaming.stateful import (
-    Timer,
-    aggregate_by_wall_clock,
-    closed_windows,
-    process_stream,
-    read_state,
-)
+from weirline.streaming.stateful import Timer, aggregate_by_wall_clock, process_stream, read_state
 
 SCHEMA = "key string, ts timestamp, v bigint"
 WINDOWS = TimeWindows(4 * SECOND)
@@ -105,18 +99,27 @@ def test_a_window_operator_gives_the_same_on_a_stream_as_on_a_table(spark, feed,
     assert_rows(feed.table(), rows_of(operator(spark.createDataFrame(first + second, SCHEMA))))
 
 
-def test_closed_windows_are_written_once_and_leave_the_state(spark, feed):
-    def job(stream, target, run):
-        counts = closed_windows(stream, [], "ts", WINDOWS, SECOND, F.count("*").alias("rows"))
-        return run.append(counts.drop("window_end"), target)
+def test_closed_windows_are_written_once_and_leave_the_state(spark, feed_of):
+    feed, arrivals = feed_of("seq bigint, gateway_id bigint, ts timestamp"), count()
+
+    def play(*batches: list[float]):
+        readings = ([(next(arrivals), 0, at(second)) for second in batch] for batch in batches)
+        feed.play(emit_closed_windows, *readings, delay=SECOND)
+        return feed.table().select("window_start", "readings")
+
+    assert_rows(play([1, 3, 2, 4.9]), [])
+    assert_rows(play([3, 5, 3]), [(at(0), 4)])
+    assert_rows(play([6, 9], [0, 10]), [(at(0), 4), (at(4), 3)])
+    assert spark.read.parquet(f"{feed.run.checkpoint}/carried/3").count() == 1
 
-    feed.play(job, events(1, 3, 2, 4.9))
-    assert_rows(feed.table(), [])
-    feed.play(job, events(3, 5))
-    assert_rows(feed.table(), [(at(0), 4)])
-    feed.play(job, events(6, 9), events(0, 10))
-    assert_rows(feed.table(), [(at(0), 4), (at(4), 3)])
-    assert read_state(spark, feed.run.checkpoint).count() == 1
+
+def test_closed_windows_are_the_same_however_the_stream_is_cut(spark, small_tables):
+    def in_batches(batches: int) -> list[tuple]:
+        session = spark.newSession()
+        session.conf.set(MIN_BATCHES, batches)
+        return rows_of(final_window_results(session, small_tables))
+
+    assert in_batches(1) == in_batches(3) == in_batches(6)
 
 
 def test_wall_clock_windows_close_while_the_stream_is_idle(feed):
@@ -167,12 +170,18 @@ def test_a_process_on_the_state_store_keeps_state_and_fires_timers(feed):
     feed.play(job, events(2, v=10) + events(1), events(3), events(9, key="other"), events(10))
     reports = [("k", total, False) for total in (1, 11, 12, 1)]
     assert_rows(feed.table(), [*reports, ("k", 12, True), ("other", 1, False)])
+    assert read_state(feed.spark, feed.run.checkpoint).count() == 2
 
 
-def test_a_stray_row_does_not_make_a_batch_read_the_whole_history(spark):
-    batch = spark.createDataFrame(events(0, 1, 2, 3, -400 * DAY.total_seconds()), SCHEMA)
-    history = spark.createDataFrame([("k", at(0) - days * DAY, 1) for days in range(500)], SCHEMA)
-    assert history.where(touched_by(batch, "ts")).count() == 2
+def test_late_rows_merge_sessions_across_many_buckets(feed):
+    def job(*where):
+        return keep_sessions(*where, ["key"], "ts", 5 * SECOND, {"v": F.sum})
+
+    feed.run = replace(feed.run, time_bucket=4 * SECOND)
+    apart = events(*range(0, 100, 5), *range(105, 200, 5), 300) + events(99, key="other")
+    feed.play(job, apart, events(100), events(42))
+    unchanged = [("k", at(300), at(305), 1), ("other", at(99), at(104), 1)]
+    assert_rows(feed.table(), [("k", at(0), at(200), 41), *unchanged])
 
 
 @pytest.mark.usefixtures("three_batches")
@@ -189,6 +198,8 @@ def test_a_stray_row_does_not_make_a_batch_read_the_whole_history(spark):
         "sliding_count_window",
         "allowed_lateness",
         "latest_state_table",
+        "product_prices_to_hash",
+        "limit_breach_stream",
     ],
 )
 def test_a_batch_that_is_repeated_after_its_writes_changes_nothing(
@@ -210,21 +221,18 @@ def test_a_batch_that_is_repeated_after_its_writes_changes_nothing(
         return each_batch(run, stream, handle, mode)
 
     monkeypatch.setattr(Run, "each_batch", crash_once_then_resume)
-    monkeypatch.setattr(tables, "MERGE_WRITES", 2)
     query = all_queries()[name]
     assert_matches_sql(query(spark, awkward_tables).toArrow(), awkward_tables, stated_sql(query))
     assert crashed
 
 
-def test_a_large_table_is_replayed_in_several_ordered_batches(spark, small_tables, monkeypatch):
-    size = Location(spark, TRAFFIC_COUNTS.path(small_tables)).size()
-    monkeypatch.setattr(replay, "BATCH_BYTES_PER_CORE", size // 10)
+def test_a_table_is_replayed_in_ordered_batches(spark, small_tables):
     batches = Recorder()
 
     def job(stream, _, run):
         return run.into(stream.select("seq"), batches)
 
-    replay.replay(spark, small_tables, TRAFFIC_COUNTS, job, order=["seq"])
+    replay(spark, small_tables, TRAFFIC_COUNTS, job, order=["seq"], min_batches=3)
     replayed = [seq for batch in batches.writes for seq in sorted(batch["seq"].to_pylist())]
     assert len(batches.writes) == 3
     assert replayed == sorted(TRAFFIC_COUNTS.load(spark, small_tables).toArrow()["seq"].to_pylist())

@@ -1,14 +1,14 @@
-"""The Parquet table that jobs append to and upsert into."""
+"""The bucketed Parquet table that jobs append to and upsert into."""
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
-from weirline.sinks import table as tables
-from weirline.sinks.table import DELETED, Table, read_table
+from weirline.sinks.table import Table, read_table
+from weirline.storage import Location
 
-SCHEMA = f"key string, version int, {DELETED} boolean"
+SCHEMA = "key int, version int"
 
 
 @pytest.fixture
@@ -18,50 +18,73 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table.create(spark, str(tmp_path), SCHEMA, keys=["key"], version=["version"])
+    return Table.create(spark, str(tmp_path), SCHEMA, keys=["key"], bucket="key div 10")
 
 
-def test_the_greatest_version_of_a_key_counts_whenever_it_was_written(table, rows):
-    table.write(rows(("a", 5, False), ("b", 5, False), (None, 5, False)))
-    table.write(rows(("a", 4, True), ("b", 6, True), (None, 7, False)))
-    assert_rows(table.read(), [("a", 5), (None, 7)])
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(table, rows):
+    table.write(rows((1, 5), (2, 5), (-11, 5), (None, 5)))
+    untouched = table.read(["-1"]).inputFiles()
+    table.write(rows((1, 4), (None, 7), (21, 1)))
+    assert_rows(table.read(), [(1, 4), (2, 5), (-11, 5), (None, 7), (21, 1)])
+    assert table.read(["-1"]).inputFiles() == untouched
+    assert len(table.read().inputFiles()) == len(table.buckets()) == 4
 
 
-def test_a_delete_outlasts_compaction(table, rows):
-    table.write(rows(("a", 5, True), ("b", 1, False)))
-    table.compact()
-    table.write(rows(("a", 4, False)))
-    assert_rows(table.read(), [("b", 1)])
+def test_reading_is_a_plain_scan(table, rows, capsys):
+    for version in range(3):
+        table.write(rows((1, version)))
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_replacing_empties_the_named_buckets_or_all(table, rows):
+    table.write(rows((1, 1), (2, 1), (11, 1), (21, 1)))
+    table.replace(rows((1, 2)), buckets=["1"])
+    assert_rows(table.read(), [(1, 2), (21, 1)])
+    table.replace(rows((31, 3)))
+    assert_rows(table.read(), [(31, 3)])
 
 
 def test_a_repeated_write_is_skipped_and_can_be_looked_behind(table, rows):
-    table.write(rows(("a", 1, False)), "run-0")
-    table.write(rows(("a", 2, False)), "run-1")
-    table.write(rows(("a", 3, False)), "run-1")
-    assert_rows(table.read(), [("a", 2)])
-    assert_rows(table.read(before="run-1"), [("a", 1)])
-    assert_rows(table.written_by("run-0"), [("a", 1, False)])
-    assert table.is_unwritten(before="run-0")
+    table.write(rows((1, 1)), "run-0")
+    table.write(rows((1, 2)), "run-1")
+    table.write(rows((1, 3)), "run-1")
+    assert_rows(table.read(), [(1, 2)])
+    assert_rows(table.read(before="run-1"), [(1, 1)])
+    assert_rows(table.read(before="run-0"), [])
 
 
 def test_a_failed_write_leaves_nothing_to_read(table, rows):
-    broken = rows(("a", 1, False)).withColumn("key", F.raise_error("no").cast("string"))
+    broken = rows((1, 1)).withColumn("key", F.raise_error("no").cast("int"))
     with pytest.raises(SparkRuntimeException):
-        table.write(rows(("b", 1, False)).union(broken), "run-0")
+        table.write(rows((2, 1)).union(broken), "run-0")
     assert_rows(table.read(), [])
-    table.write(rows(("b", 1, False)), "run-0")
-    assert_rows(table.read(), [("b", 1)])
+    table.write(rows((2, 1)), "run-0")
+    assert_rows(table.read(), [(2, 1)])
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]], ids=["appended", "upserted"])
-def test_small_writes_are_merged(spark, tmp_path, rows, monkeypatch, keys):
-    monkeypatch.setattr(tables, "MERGE_WRITES", 3)
-    table = Table.create(spark, str(tmp_path), SCHEMA, keys=keys)
-    written = [("abc"[number % 3], -number) for number in range(8)]
-    for number, record in [*enumerate(written), (0, written[0])]:
-        table.write(rows((*record, False)), f"run-{number}")
-    assert_rows(table.read(), dict(written).items() if keys else written)
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
+def test_a_write_that_stops_between_two_buckets_is_finished(spark, tmp_path, rows, keys):
+    table = Table.create(spark, str(tmp_path), SCHEMA, keys=keys, bucket="key")
+    records, move_to = [(1, 1), (2, 1), (3, 1)], Location.move_to
+
+    def move_only_one_bucket(source: Location, target: Location) -> None:
+        if list(tmp_path.glob("bucket=*/write=*")):
+            raise OSError("the machine is gone")
+        move_to(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", move_only_one_bucket)
+        table.write(rows(*records), "run-0")
+    table.write(rows(*records), "run-0")
+    assert_rows(table.read(), records)
+
+
+def test_a_write_that_later_ones_would_hide_is_refused(table, rows):
+    table.write(rows((1, 1)), "run-5")
+    with pytest.raises(ValueError, match="taken over"):
+        table.write(rows((2, 1), (11, 1), (21, 1)), "run-4")
+    assert_rows(table.read(), [(1, 1)])
 
 
 def test_other_layouts_are_refused(spark, tmp_path, table, rows):

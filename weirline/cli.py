@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 import re
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import datetime, timedelta, timezone
 from typing import Any
 
@@ -15,10 +16,11 @@ from weirline.commands import COMMANDS, INPUTS
 from weirline.jobs import all_queries
 from weirline.session import build_session
 from weirline.sinks import Sink
-from weirline.sinks.table import Table
+from weirline.sinks.table import read_table
 from weirline.sources.locate import FORMATS, Source
 from weirline.sources.topics import Start
 from weirline.streaming.run import Run
+from weirline.streaming.stateful import read_state
 
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -78,18 +80,18 @@ def query(spark: SparkSession, *, name: str, data: str) -> DataFrame:
 
 def export_table(spark: SparkSession, *, path: str) -> DataFrame:
     """Read the current rows of a table that a job keeps."""
-    return Table.open(spark, path).read()
+    return read_table(spark, path)
 
 
-def compact_table(spark: SparkSession, *, path: str) -> None:
-    """Rewrite a table in one piece for faster reading. Its job must be stopped."""
-    Table.open(spark, path).compact()
+def export_state(spark: SparkSession, *, path: str) -> DataFrame:
+    """Read what Spark's state store holds for the job whose checkpoint lies at a path."""
+    return read_state(spark, path)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="weirline", description="Event-stream jobs on Spark.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for job in (query, export_table, compact_table, *COMMANDS):
+    for job in (query, export_table, export_state, *COMMANDS):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=purpose.splitlines()[0], description=purpose
@@ -115,6 +117,10 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.annotation is Run:
         command.add_argument("--checkpoint", required=True, help="the folder to resume from")
         command.add_argument("--interval", type=duration, help="keep running, polling this often")
+        for name, kind in (("time_bucket", duration), ("key_buckets", int)):
+            option = command.add_argument(f"--{name.replace('_', '-')}", type=kind)
+            option.default = getattr(Run, name)
+            option.help = f"how the job's tables are cut (default: {_shown(option.default)})"
     elif parameter.annotation is not SparkSession:
         form = _OPTION_FORMS[parameter.annotation]
         option = command.add_argument(flag, required=required, **form)
@@ -135,7 +141,7 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, given: dict[str
     if parameter.annotation is SparkSession:
         return spark
     if parameter.annotation is Run:
-        return Run(given["checkpoint"], given["interval"])
+        return Run(*(given[field.name] for field in fields(Run)))
     if parameter.annotation not in _INPUT_TYPES or given[name] is None:
         return given[name]
     options, columns = dict(given[f"{name}_option"]), dict(given[f"{name}_column"])

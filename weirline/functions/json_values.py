@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.binary import strict_text
-from weirline.functions.evaluation import once
+from weirline.functions.evaluation import let, once
 
 IS_OBJECT = "is_object"
 
@@ -89,20 +89,29 @@ def decode_members(rows: DataFrame, source: str, members: Mapping[str, Member])
     )
 
 
-def json_kind(data: Column) -> Column:
-    """One of object, array, string, number, boolean and null; null if the bytes are not JSON."""
-    opening, sealed = _opening(data), _sealed(data)
-    # Skipping through an object is twice as fast as building a variant of it.
-    objects = F.from_json(sealed, f"array<struct<{_SEAL} boolean>>", _STRICT)
-    is_intact = F.when(opening == "{", F.get(objects, 1)[_SEAL]).otherwise(
-        F.try_variant_get(F.try_parse_json(sealed), f"$[1].{_SEAL}", "boolean")
+def json_kind(data: Column, names: Column | None = None) -> Column:
+    """One of object, array, string, number, boolean and null; null if the bytes are not JSON.
+
+    Where its ``member_names`` are at hand, pass them as ``names`` to spare parsing an object again.
+    """
+    opening, names = _opening(data), member_names(data) if names is None else names
+    is_intact = F.when(opening == "{", names.isNotNull()).otherwise(
+        F.try_variant_get(F.try_parse_json(_sealed(data)), f"$[1].{_SEAL}", "boolean")
     )
     return F.when(is_intact, F.coalesce(_look_up(_OPENINGS, opening), F.lit("number")))
 
 
 def member_names(data: Column) -> Column:
-    """The distinct member names of a JSON object, in code point order."""
-    return F.sort_array(F.array_distinct(F.json_object_keys(data.cast("string"))))
+    """The distinct member names in code point order; null unless the bytes are a JSON object."""
+
+    def names_in(parsed: Column) -> Column:
+        content, seal = (F.map_keys(F.get(parsed[_SEAL], index)) for index in (0, 1))
+        is_intact = parsed["_flawed"].isNull() & F.array_contains(seal, _SEAL)
+        return F.when(is_intact, F.sort_array(F.array_distinct(content)))
+
+    text = F.when(_opening(data) == "{", _sealed(data, f'{{"{_SEAL}":', "}"))
+    layout = f"{_SEAL} array<map<string, string>>, _flawed string"
+    return let(F.from_json(text, layout, _STRICT), names_in)
 
 
 def variant_kind(value: Column) -> Column:

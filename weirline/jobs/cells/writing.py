@@ -21,6 +21,8 @@ from weirline.storage import scratch_folder
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Run
 
+_TIME_IN_KEY = "timestamp_millis(bigint(conv(hex(substr(row_key, 1, 8)), 16, -10)))"
+
 
 def _as_text(name: str) -> Column:
     return F.col(name).cast("string")
@@ -62,7 +64,7 @@ def store_arrivals(
     key = F.concat(long_bytes(F.unix_millis("received_at")), long_bytes(F.col("line_no")))
     cell = cell_columns(key, family, qualifier, text_bytes(F.col("line_text")))
     cells = lines.where(all_present("line_text")).select(*cell)
-    table = cell_table(lines.sparkSession, target)
+    table = cell_table(lines.sparkSession, target, run.by_time(_TIME_IN_KEY))
     return run.into(cells, table, *also, *console_if(echo, _as_text("cell_value")))
 
 

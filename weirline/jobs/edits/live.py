@@ -1,5 +1,6 @@
 """Tables that a stream of edits keeps up to date."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weirline.datasets import PAGE_EDITS
 from weirline.functions.clock import DAY, HOUR, SECOND, utc_date
 from weirline.jobs.edits.measures import byte_change, edit_count, net_bytes
+from weirline.operators.sessions import aggregate_sessions
 from weirline.operators.windows import TimeWindows, aggregate_windows
 from weirline.sinks.console import console_if
 from weirline.sinks.table import Table, read_table
@@ -19,6 +21,7 @@ from weirline.streaming.run import Run
 from weirline.streaming.stateful import aggregate_by_wall_clock
 
 _TICK = timedelta(milliseconds=100)
+_SESSION_MEASURES = {"edits": F.sum, "net_bytes": F.sum}
 
 # A theta sketch of 2^14 hashes is exact up to that many editors and errs by about 0.8% beyond.
 _EDITOR_SKETCH_BITS = 14
@@ -53,13 +56,22 @@ def edit_bytes_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("window_start", "window_end", "editor", "net_bytes")
 
 
+def _session_events(edits: DataFrame) -> DataFrame:
+    named = edits.where(F.col("editor").isNotNull())
+    return named.select("editor", "ts", F.lit(1).alias("edits"), byte_change().alias("net_bytes"))
+
+
+def list_sessions(edits: DataFrame, *, gap: timedelta = 5 * SECOND) -> DataFrame:
+    """Group each editor's logged edits into sessions that close after a silence."""
+    return aggregate_sessions(_session_events(edits), ["editor"], "ts", gap, _SESSION_MEASURES)
+
+
 def track_sessions(
     edits: DataFrame, target: str, run: Run, *, gap: timedelta = 5 * SECOND
 ) -> StreamingQuery:
     """Keep a table of each editor's sessions, which late edits may extend or merge."""
-    events = edits.select("editor", "ts", F.lit(1).alias("edits"), byte_change().alias("net_bytes"))
-    measures = {"edits": F.sum, "net_bytes": F.sum}
-    return keep_sessions(events, target, run, ["editor"], "ts", gap, measures)
+    events = _session_events(edits)
+    return keep_sessions(events, target, run, ["editor"], "ts", gap, _SESSION_MEASURES)
 
 
 def session_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +102,8 @@ def estimate_active_editors(
         F.theta_sketch_estimate(sketch).alias("editors_estimate"),
         max_delay=max_delay,
     )
-    return run.upsert(totals.drop("window_end"), target, ["channel", "window_start"])
+    keys, bucket = ["channel", "window_start"], run.by_time("window_start")
+    return run.upsert(totals.drop("window_end"), target, keys, bucket=bucket)
 
 
 def approx_editors_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,15 +133,8 @@ def latest_daily_totals(publications: DataFrame) -> DataFrame:
 
 def periodic_partial_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's daily totals as last published, the feed arriving in several parts."""
-    target = replay(
-        spark,
-        data_dir,
-        PAGE_EDITS,
-        publish_daily_totals,
-        merge=lambda edits: edits.select("channel", "received_at", "byte_diff"),
-        min_batches=2,
-        interval=_TICK,
-    )
+    edits = replace(PAGE_EDITS, schema="channel string, received_at timestamp, byte_diff int")
+    target = replay(spark, data_dir, edits, publish_daily_totals, min_batches=2, interval=_TICK)
     return latest_daily_totals(read_table(spark, target))
 
 

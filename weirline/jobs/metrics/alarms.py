@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirline.datasets import MESSAGE_ORDER, METRIC_MESSAGES
+from weirline.datasets import MESSAGE_ID, MESSAGE_ORDER, METRIC_MESSAGES
 from weirline.jobs.metrics.decode import SERIES, usage_samples
 from weirline.operators.keyed_process import KeyedProcess, Shortcut, State
 from weirline.sinks.table import Table, read_table
-from weirline.streaming.history import log_batch, unseen_rows
+from weirline.streaming.history import unseen_rows
 from weirline.streaming.incremental import continue_process
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
@@ -92,11 +92,14 @@ def track_alarms(
     """
     spark, process = messages.sparkSession, AlarmRule(open_at, close_below).process()
     samples = usage_samples(messages).withColumn("msg_ts", F.unix_micros("msg_ts"))
-    log = Table.create(spark, f"{run.checkpoint}/samples", samples.schema)
-    alarms = Table.create(spark, target, _ALARM_SCHEMA, keys=[*SERIES, "alarm_no"])
+    by_sample, by_opening = run.by_time("timestamp_micros(msg_ts)"), run.by_time("opened_at")
+    log = Table.create(spark, f"{run.checkpoint}/samples", samples.schema, bucket=by_sample)
+    keys = [*SERIES, "alarm_no", "opened_at"]
+    alarms = Table.create(spark, target, _ALARM_SCHEMA, keys=keys, bucket=by_opening)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        fresh = log_batch(unseen_rows(log, batch, rows.distinct(), MESSAGE_ORDER), batch, log)
+        fresh = batch.keep(unseen_rows(log, batch, rows.distinct(), MESSAGE_ID))
+        batch.emit(fresh, log)
         changes = continue_process(fresh, batch, SERIES, MESSAGE_ORDER, process)
         # All of an alarm's figures only grow, so their maxima are its latest state.
         latest = changes.groupBy(*SERIES, "alarm_no").agg(

@@ -50,7 +50,7 @@ def raise_alerts(
     The rules are read anew for every batch, so new versions apply without a restart.
     """
     spark = messages.sparkSession
-    alerts = Table.create(spark, target, _ALERT_SCHEMA)
+    alerts = Table.create(spark, target, _ALERT_SCHEMA, bucket=run.by_id("msg_offset"))
     numbers = (
         metric_fields(messages)
         .withColumn("field_value", once(variant_number(F.col("value"))))
@@ -60,7 +60,7 @@ def raise_alerts(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         raised = _above_threshold(rows, rules.read(rows.sparkSession, ALERT_RULES))
-        new = unseen_rows(alerts, batch, raised.distinct(), ["event_ms", *MESSAGE_ID, "field_name"])
+        new = unseen_rows(alerts, batch, raised.distinct(), [*MESSAGE_ID, "field_name"])
         batch.emit(new, alerts, *console_if(echo))
 
     return run.each_batch(numbers, handle)

@@ -46,7 +46,7 @@ def score_later_samples(
     samples = materialize(usage_samples(messages).distinct(), "usage-samples")
     is_past = F.col("msg_ts") < training_ends
     baselines = learn_baselines(samples.where(is_past))
-    stored = Table.create(messages.sparkSession, model_path, baselines.schema)
+    stored = Table.create(messages.sparkSession, model_path, baselines.schema, keys=SERIES)
     stored.replace(baselines)
     return score_samples(samples.where(~is_past), stored.read())
 

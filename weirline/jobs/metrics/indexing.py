@@ -10,7 +10,6 @@ from weirline.datasets import MESSAGE_ID, MESSAGE_ORDER, METRIC_MESSAGES
 from weirline.functions.json_values import IS_OBJECT
 from weirline.jobs.metrics.decode import decode_metrics
 from weirline.sinks import Sink
-from weirline.sinks.clients import SEARCH_BULK_SIZE
 from weirline.sinks.quarantine import NOT_AN_OBJECT, Quarantine, accepted
 from weirline.sinks.table import Table, read_table
 from weirline.streaming.history import unseen_rows
@@ -44,38 +43,27 @@ def _documents(judged: DataFrame) -> DataFrame:
 
 
 def index_metrics(
-    messages: DataFrame,
-    target: str,
-    run: Run,
-    *,
-    bulk_size: int = SEARCH_BULK_SIZE,
-    also: Sequence[Sink] = (),
+    messages: DataFrame, target: str, run: Run, *, also: Sequence[Sink] = ()
 ) -> StreamingQuery:
     """Store each named metric as a document in the index of that name, and quarantine the rest.
 
-    The table ``documents`` has a folder per index and a file per bulk. To fill a search cluster as
-    well, pass ``sinks.clients.search_writer`` in ``also``.
+    The table ``documents`` has a folder per index. To fill a search cluster as well, in bulks of at
+    most 3,000 documents, pass ``sinks.clients.search_writer`` in ``also``.
     """
-    spark = messages.sparkSession
-    judged = judge_metrics(messages).drop("msg_key")
-    quarantine = Quarantine(spark, target)
-    store = Table.create(
-        spark,
-        f"{target}/documents",
-        _documents(judged).schema,
-        folders=["index"],
-        rows_per_file=bulk_size,
-    )
+    spark, bucket = messages.sparkSession, run.by_time("msg_ts")
+    schema = _documents(judge_metrics(messages)).schema
+    store = Table.create(spark, f"{target}/documents", schema, bucket=bucket, folders=["index"])
+    quarantine = Quarantine(spark, target, bucket)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        once = batch.keep(rows.distinct())
-        batch.emit(unseen_rows(store, batch, _documents(once), MESSAGE_ORDER), store, *also)
-        batch.emit(once, quarantine)
+        judged = batch.keep(judge_metrics(rows.dropDuplicates(list(MESSAGE_ID))))
+        batch.emit(unseen_rows(store, batch, _documents(judged), MESSAGE_ID), store, *also)
+        batch.emit(judged, quarantine)
 
-    return run.each_batch(judged, handle)
+    return run.each_batch(messages.drop("msg_key"), handle)
 
 
 def metrics_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents in the search store after the whole metric topic has been indexed."""
-    target = replay(spark, data_dir, METRIC_MESSAGES, index_metrics, spread=True)
+    target = replay(spark, data_dir, METRIC_MESSAGES, index_metrics)
     return read_table(spark, f"{target}/documents").drop("msg_ts", "index")

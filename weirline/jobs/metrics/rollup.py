@@ -9,7 +9,7 @@ from weirline.functions.clock import MINUTE, floor_time, from_epoch_millis
 from weirline.functions.nulls import all_present
 from weirline.jobs.metrics.decode import decode_metrics
 from weirline.sinks.table import Table, read_table
-from weirline.streaming.history import FRESH, log_batch, recall
+from weirline.streaming.history import FRESH, recall
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
 
@@ -54,12 +54,14 @@ def roll_up_usage(messages: DataFrame, target: str, run: Run) -> StreamingQuery:
     logged in the checkpoint, and a minute is worked out anew from them whenever it gains one.
     """
     spark, samples = messages.sparkSession, _timed_samples(messages)
-    log = Table.create(spark, f"{run.checkpoint}/samples", samples.schema)
-    table = Table.create(spark, target, _changed_minutes(samples, samples).schema, keys=_MINUTE)
+    schema, bucket = _changed_minutes(samples, samples).schema, run.by_time("minute_start")
+    log = Table.create(spark, f"{run.checkpoint}/samples", samples.schema, bucket=bucket)
+    table = Table.create(spark, target, schema, keys=_MINUTE, bucket=bucket)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        fresh = log_batch(rows, batch, log)
-        batch.emit(_changed_minutes(fresh, recall(log, batch, fresh, "minute_start")), table)
+        fresh = batch.keep(rows)
+        batch.emit(_changed_minutes(fresh, recall(log, batch, fresh)), table)
+        batch.emit(fresh, log)
 
     return run.each_batch(samples, handle)
 

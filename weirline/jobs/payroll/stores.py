@@ -76,7 +76,7 @@ def shop_totals(updates: DataFrame) -> DataFrame:
 
 def track_shop_totals(updates: DataFrame, target: str, run: Run) -> StreamingQuery:
     """Keep a table of each shop's number of records, salary sum and last record."""
-    return run.upsert(shop_totals(updates), target, ["shop_id"])
+    return run.upsert(shop_totals(updates), target, ["shop_id"], bucket=run.by_key("shop_id"))
 
 
 def record_writer(uri: str, writers: int, bulk_size: int = _BULK_SIZE) -> BulkWriter:

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from weirline.datasets import MESSAGE_ID, PRODUCT_MESSAGES
 from weirline.functions.nulls import all_present
 from weirline.jobs.products.events import DELISTED, FROZEN, LISTED, REMOVED, decode_products
-from weirline.operators.ranking import last_per_key
-from weirline.sinks.table import DELETED, Table, read_table
+from weirline.sinks.table import Table, read_table
+from weirline.streaming.history import merge_newest
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
 
@@ -18,7 +18,7 @@ _VERSION = ("updated_at", *MESSAGE_ID)
 def maintain_catalog(messages: DataFrame, target: str, run: Run) -> StreamingQuery:
     """Merge product events into a catalog in which each product's last message wins whole.
 
-    A delete stays in the table as a hidden row, so an older message cannot bring the product back.
+    A deleted product keeps its row, marked as ``deleted``, so no older message can bring it back.
     """
     status = F.col("status")
     status_name = (
@@ -36,14 +36,13 @@ def maintain_catalog(messages: DataFrame, target: str, run: Run) -> StreamingQue
         F.col("msg_ts").alias("updated_at"),
         status_name.alias("status_name"),
         *MESSAGE_ID,
-        (status == REMOVED).alias(DELETED),
-    )
-    catalog = Table.create(
-        messages.sparkSession, target, changes.schema, keys=["product_id"], version=_VERSION
+        status.eqNullSafe(REMOVED).alias("deleted"),
     )
+    keys, bucket = ["product_id"], run.by_key("product_id")
+    catalog = Table.create(messages.sparkSession, target, changes.schema, keys=keys, bucket=bucket)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        batch.emit(last_per_key(rows, ["product_id"], _VERSION), catalog)
+        merge_newest(catalog, batch, batch.keep(rows), keys, _VERSION)
 
     return run.each_batch(changes, handle)
 
@@ -51,4 +50,4 @@ def maintain_catalog(messages: DataFrame, target: str, run: Run) -> StreamingQue
 def product_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after the whole product topic."""
     target = replay(spark, data_dir, PRODUCT_MESSAGES, maintain_catalog, spread=True)
-    return read_table(spark, target).drop(*MESSAGE_ID)
+    return read_table(spark, target).where(~F.col("deleted")).drop("deleted", *MESSAGE_ID)

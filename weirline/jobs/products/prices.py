@@ -10,12 +10,12 @@ from weirline.datasets import MESSAGE_ORDER, PRODUCT_MESSAGES
 from weirline.functions.text import labelled
 from weirline.jobs.products.events import decode_products
 from weirline.operators.folds import value_periods
-from weirline.operators.ranking import last_per_key
 from weirline.plans.lineage import materialize
 from weirline.sinks import Sink
 from weirline.sinks.console import console_if
 from weirline.sinks.quarantine import Quarantine, accepted
 from weirline.sinks.table import Table, read_table
+from weirline.streaming.history import merge_newest
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
 
@@ -52,9 +52,9 @@ def keep_latest_prices(
     Each entry of the table ``hash`` remembers its message, so an older price never replaces a newer
     one. Sinks in ``also``, such as ``sinks.clients.hash_writer``, get the entries that have won.
     """
-    spark = messages.sparkSession
-    stored = Table.create(spark, f"{target}/hash", _HASH_SCHEMA, keys=_FIELD, version=MESSAGE_ORDER)
-    quarantine = Quarantine(spark, target)
+    spark, bucket = messages.sparkSession, run.by_key("field")
+    stored = Table.create(spark, f"{target}/hash", _HASH_SCHEMA, keys=_FIELD, bucket=bucket)
+    quarantine = Quarantine(spark, target, run.by_time("msg_ts"))
     followers = [*also, *console_if(echo, labelled("field", "field_value"))]
     entries = judge_prices(messages).select(
         F.lit(hash_key).alias("hash_key"),
@@ -68,12 +68,11 @@ def keep_latest_prices(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         judged = batch.keep(rows)
-        valid = accepted(judged).select(*stored.schema.names)
-        latest = last_per_key(valid, _FIELD, MESSAGE_ORDER)
-        batch.emit(latest, stored)
+        merge_newest(stored, batch, accepted(judged), _FIELD, MESSAGE_ORDER)
         batch.emit(judged, quarantine)
         if followers:
-            winners = stored.read().join(latest.select(*_FIELD), list(_FIELD), "left_semi")
+            fields = accepted(judged).select(*_FIELD).distinct()
+            winners = stored.read(stored.touched_by(fields)).join(fields, list(_FIELD), "left_semi")
             batch.emit(winners.select("hash_key", "field", "field_value"), *followers)
 
     return run.each_batch(entries, handle)

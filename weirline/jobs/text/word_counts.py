@@ -110,8 +110,10 @@ def track_frequent_words(
         .select(F.inline("leaders").alias("word", "count_estimate"), "total_words")
         .where(F.col("count_estimate") >= F.col("total_words") * (0.75 * share))
     )
-    table = Table.create(lines.sparkSession, target, frequent.schema)
-    return run.each_batch(frequent, lambda rows, _: table.replace(rows), "complete")
+    table = Table.create(lines.sparkSession, target, frequent.schema, keys=["word"])
+    return run.each_batch(
+        frequent, lambda rows, batch: table.replace(rows, batch.token), "complete"
+    )
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

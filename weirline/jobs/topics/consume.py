@@ -1,10 +1,19 @@
 """Consuming a topic as text or as JSON. A message that comes again is not delivered again."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirline.datasets import MESSAGE_ORDER, METRIC_MESSAGES, PRODUCT_MESSAGES, USER_MESSAGES
+from weirline.datasets import (
+    MESSAGE_ID,
+    MESSAGE_ORDER,
+    METRIC_MESSAGES,
+    PRODUCT_MESSAGES,
+    USER_MESSAGES,
+)
 from weirline.functions.binary import lenient_text
 from weirline.functions.json_values import json_kind, member_names
 from weirline.operators.routing import union_all
@@ -18,21 +27,33 @@ from weirline.streaming.run import Batch, Run
 _INVALID = "invalid"
 
 
-def _deliver(decoded: DataFrame, target: str, run: Run, *also: Sink) -> StreamingQuery:
-    table = Table.create(decoded.sparkSession, target, decoded.schema)
+def _deliver(
+    messages: DataFrame,
+    decode: Callable[[DataFrame], DataFrame],
+    target: str,
+    run: Run,
+    *also: Sink,
+) -> StreamingQuery:
+    """Copies are dropped before decoding. Of the output, only the ids are ever read back."""
+    schema = decode(messages).schema
+    table = Table.create(messages.sparkSession, target, schema, bucket=run.by_time("msg_ts"))
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        batch.emit(unseen_rows(table, batch, rows.distinct(), MESSAGE_ORDER), table, *also)
+        unseen = unseen_rows(table, batch, rows.dropDuplicates(list(MESSAGE_ID)), MESSAGE_ID)
+        batch.emit(decode(unseen), table, *also)
+
+    return run.each_batch(messages, handle)
+
 
-    return run.each_batch(decoded, handle)
+def _texts(messages: DataFrame) -> DataFrame:
+    return messages.select(*MESSAGE_ORDER, lenient_text(F.col("msg_value")).alias("value_text"))
 
 
 def deliver_text(
     messages: DataFrame, target: str, run: Run, *, echo: bool = False
 ) -> StreamingQuery:
     """Deliver every message's value as text, replacing ill-formed bytes with U+FFFD."""
-    texts = messages.select(*MESSAGE_ORDER, lenient_text(F.col("msg_value")).alias("value_text"))
-    return _deliver(texts, target, run, *console_if(echo, F.col("value_text")))
+    return _deliver(messages, _texts, target, run, *console_if(echo, F.col("value_text")))
 
 
 def topic_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +64,8 @@ def topic_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_envelopes(messages: DataFrame, metadata: bool = True) -> DataFrame:
     """Classify each message's key and value, and nest both in one JSON object if they are sound."""
 
-    def kind(data: Column) -> Column:
-        return F.coalesce(F.when(data.isNull(), "absent"), json_kind(data), F.lit(_INVALID))
+    def kind(data: Column, names: Column | None = None) -> Column:
+        return F.coalesce(F.when(data.isNull(), "absent"), json_kind(data, names), F.lit(_INVALID))
 
     # Valid JSON text can be nested as it stands, which also keeps every digit of its numbers.
     members = {"key": F.col("msg_key").cast("string"), "value": F.col("msg_value").cast("string")}
@@ -53,13 +74,14 @@ def json_envelopes(messages: DataFrame, metadata: bool = True) -> DataFrame:
         members["metadata"] = F.to_json(F.struct("topic", *origin))
     inside = F.concat_ws(",", *(F.concat(F.lit(f'"{name}":'), members[name]) for name in members))
     is_sound = (F.col("key_kind") != _INVALID) & (F.col("value_kind") != _INVALID)
-    kinds = {"key_kind": kind(F.col("msg_key")), "value_kind": kind(F.col("msg_value"))}
-    names = F.array_join(member_names(F.col("msg_value")), ",")
-    return messages.withColumns(kinds).select(
+    value, names = F.col("msg_value"), F.col("_names")
+    kinds = {"key_kind": kind(F.col("msg_key")), "value_kind": kind(value, names)}
+    parsed = messages.withColumn("_names", member_names(value))
+    return parsed.withColumns(kinds).select(
         "topic",
         *MESSAGE_ORDER,
         *kinds,
-        F.when(F.col("value_kind") == "object", names).alias("value_members"),
+        F.array_join(names, ",").alias("value_members"),
         F.when(is_sound, F.concat(F.lit("{"), inside, F.lit("}"))).alias("envelope"),
     )
 
@@ -68,14 +90,13 @@ def deliver_json(
     messages: DataFrame, target: str, run: Run, *, metadata: bool = True, echo: bool = False
 ) -> StreamingQuery:
     """Deliver every message as a JSON envelope, marking unreadable keys and values."""
-    envelopes = json_envelopes(messages, metadata)
-    return _deliver(envelopes, target, run, *console_if(echo, F.col("envelope")))
+    wrap = partial(json_envelopes, metadata=metadata)
+    return _deliver(messages, wrap, target, run, *console_if(echo, F.col("envelope")))
 
 
 def topic_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric message wrapped with its topic, partition and offset."""
-    target = replay(spark, data_dir, METRIC_MESSAGES, deliver_json, spread=True)
-    return read_table(spark, target).drop("msg_ts")
+    return read_table(spark, replay(spark, data_dir, METRIC_MESSAGES, deliver_json)).drop("msg_ts")
 
 
 def measure_partitions(messages: DataFrame, target: str, run: Run) -> StreamingQuery:
@@ -91,8 +112,8 @@ def measure_partitions(messages: DataFrame, target: str, run: Run) -> StreamingQ
 def union_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume of all three topics as one stream, in which the user topic is taken twice."""
 
-    def united(metrics: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
-        return union_all(metrics, products, users, users)
+    def job(metrics: DataFrame, products: DataFrame, users: DataFrame, *where) -> StreamingQuery:
+        return measure_partitions(union_all(metrics, products, users, users), *where)
 
     topics = [METRIC_MESSAGES, PRODUCT_MESSAGES, USER_MESSAGES]
-    return read_table(spark, replay(spark, data_dir, topics, measure_partitions, merge=united))
+    return read_table(spark, replay(spark, data_dir, topics, job))

@@ -1,6 +1,5 @@
 """Starting a read at a time or at a reader group's commits, and how far the groups are behind."""
 
-import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
@@ -18,6 +17,7 @@ from weirline.datasets import (
 from weirline.functions.nulls import all_present
 from weirline.operators.joins import broadcast_as_of_join
 from weirline.operators.routing import union_all
+from weirline.plans.lineage import materialize
 from weirline.sinks import Sink, write_to_all
 from weirline.sinks.table import Table, read_table
 from weirline.sources.topics import (
@@ -32,6 +32,8 @@ from weirline.storage import scratch_folder
 
 REPLAY_FROM = datetime(2024, 5, 18, tzinfo=timezone.utc)
 
+_BY_HOUR = "unix_seconds(msg_ts) div 3600"
+
 
 def _receipts(delivered: DataFrame) -> DataFrame:
     size = F.length("msg_value").alias("value_bytes")
@@ -58,7 +60,9 @@ def resume_group(
     """
     spark = messages.sparkSession
     schema = f"{MESSAGE_SCHEMA}, start_offset bigint"
-    delivered = Table.create(spark, f"{target}/delivered", schema, keys=["topic", *MESSAGE_ID])
+    delivered = Table.create(
+        spark, f"{target}/delivered", schema, keys=["topic", *MESSAGE_ID], bucket=_BY_HOUR
+    )
     saved = Table.create(
         spark, f"{target}/positions", OFFSET_COMMITS.schema, keys=["reader_group", *PARTITION]
     )
@@ -66,10 +70,8 @@ def resume_group(
     starts = latest_commits(own_commits).select(
         *PARTITION, "commit_seq", F.col("next_offset").alias("start_offset")
     )
-    token = uuid.uuid4().hex
-    delivered.write(messages_from(messages, starts).distinct(), token)
-    unread = delivered.written_by(token)
-    write_to_all(unread, also)
+    unread = materialize(messages_from(messages, starts).distinct(), "unread").drop("commit_seq")
+    write_to_all(unread, [delivered, *also])
 
     end = end_offset().alias("next_offset")
     advanced = unread.groupBy(*PARTITION).agg(end).join(starts, list(PARTITION))

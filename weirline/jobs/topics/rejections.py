@@ -3,23 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.datasets import MESSAGE_ORDER, METRIC_MESSAGES, PRODUCT_MESSAGES, USER_MESSAGES
+from weirline.datasets import (
+    MESSAGE_ORDER,
+    METRIC_MESSAGES,
+    PRODUCT_MESSAGES,
+    USER_ACCOUNTS,
+    USER_MESSAGES,
+)
 from weirline.functions.nulls import all_present
 from weirline.jobs.metrics.indexing import judge_metrics
 from weirline.jobs.products.prices import judge_prices
+from weirline.jobs.users.accounts import claim_ids, refused_users, without_origin
 from weirline.jobs.users.messages import decode_users
 from weirline.operators.routing import union_all
+from weirline.plans.lineage import materialize
 
 
-def tally_rejections(metrics: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
-    """Count the messages that the index, price and user loads would find invalid, by reason.
+def tally_rejections(
+    metrics: DataFrame, products: DataFrame, users: DataFrame, accounts: DataFrame
+) -> DataFrame:
+    """Count the messages that the index, price and user loads would turn down, by reason.
 
     Partition and times help to trace a fault back to its producer and to when it began.
     """
+    decoded = materialize(decode_users(users).drop("msg_value"), "decoded-users")
     loads = {
         "metrics": judge_metrics(metrics),
         "prices": judge_prices(products),
-        "users": decode_users(users),
+        "users": refused_users(decoded, claim_ids(decoded, without_origin(accounts))),
     }
     verdicts = (
         judged.select(F.lit(job).alias("job"), *MESSAGE_ORDER, "reason")
@@ -39,6 +50,7 @@ def tally_rejections(metrics: DataFrame, products: DataFrame, users: DataFrame)
 
 
 def rejections_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invalid messages of all three topics, per partition and reason."""
+    """The messages of all three topics that their loads turn down, per partition and reason."""
     topics = (METRIC_MESSAGES, PRODUCT_MESSAGES, USER_MESSAGES)
-    return tally_rejections(*(topic.load(spark, data_dir, spread=True) for topic in topics))
+    logs = (topic.load(spark, data_dir, spread=True) for topic in topics)
+    return tally_rejections(*logs, USER_ACCOUNTS.load(spark, data_dir))

@@ -24,7 +24,6 @@ from weirline.sinks.table import Table, read_table
 from weirline.streaming.incremental import continue_late_windows
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
-from weirline.streaming.stateful import closed_windows
 
 _READING = ("seq", "sensor_id", "gateway_id", "ts", "vehicles")
 _GATEWAY_WINDOW = ("gateway_id", "window_start")
@@ -50,10 +49,20 @@ def emit_closed_windows(
     size: timedelta = 4 * SECOND,
     delay: timedelta = 10 * SECOND,
 ) -> StreamingQuery:
-    """Append each gateway's reading count once, when the watermark reaches the window's end."""
-    count = F.count("*").alias("readings")
-    counts = closed_windows(readings, ["gateway_id"], "ts", TimeWindows(size), delay, count)
-    return run.append(counts, target)
+    """Append each gateway's reading count once, when the watermark reaches the window's end.
+
+    The watermark moves with every reading, so the same ones are late however the stream is cut.
+    """
+    schema = "gateway_id bigint, window_start timestamp, window_end timestamp, readings bigint"
+    table = Table.create(readings.sparkSession, target, schema)
+    policy, amounts = LatenessPolicy(size, delay), {"readings": F.lit(1)}
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        windows = continue_late_windows(rows, batch, ["gateway_id"], "seq", "ts", policy, amounts)
+        closed = windows.where("final").withColumn("window_end", shifted("window_start", size))
+        batch.emit(closed, table)
+
+    return run.each_batch(readings.select("seq", "gateway_id", "ts"), handle)
 
 
 def final_window_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +119,10 @@ def total_with_corrections(
     }
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        changed = continue_late_windows(
+        windows = continue_late_windows(
             rows, batch, ["gateway_id"], "seq", "ts", policy, amounts, too_late
         )
-        batch.emit(changed, totals)
+        batch.emit(windows.where("changed"), totals)
 
     return run.each_batch(readings.select(*_READING), handle)
 

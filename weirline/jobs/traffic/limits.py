@@ -1,10 +1,13 @@
 """Readings held against the changing limit of their sensor."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirline.datasets import SENSOR_LIMITS, TRAFFIC_COUNTS
+from weirline.functions.clock import shifted
 from weirline.functions.text import labelled
 from weirline.jobs.traffic.readings import counted
 from weirline.operators.joins import as_of_join
@@ -12,12 +15,18 @@ from weirline.operators.ranking import last_per_key
 from weirline.operators.routing import union_all
 from weirline.operators.running import last_of, running, sum_of
 from weirline.sinks.table import Table, read_table
+from weirline.streaming.incremental import evaluated_time
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
 
 # At equal times rules come first, as "limit" sorts before "reading".
 TIMELINE_ORDER = ("event_time", "side", "source_seq")
 
+_BREACH_SCHEMA = (
+    "seq bigint, sensor_id bigint, vehicles int, rule_seq bigint, max_vehicles int, "
+    "breach_no bigint"
+)
+
 
 def sensor_timeline(readings: DataFrame, limits: DataFrame, clock: str = "ts") -> DataFrame:
     """Readings, timed by ``clock``, and limit changes in one layout; for tables or streams."""
@@ -54,62 +63,87 @@ def limits_as_of_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_limits(TRAFFIC_COUNTS.load(spark, data_dir), SENSOR_LIMITS.load(spark, data_dir))
 
 
-def arrival_timeline(readings: DataFrame, limits: DataFrame) -> DataFrame:
-    """The timeline of the usable readings, placed at the time of their arrival."""
-    return sensor_timeline(counted(readings), limits, "received_at")
+def report_breaches(
+    readings: DataFrame,
+    limits: DataFrame,
+    target: str,
+    run: Run,
+    *,
+    max_rule_delay: timedelta | None = None,
+) -> StreamingQuery:
+    """Report each reading above its sensor's current limit, numbered since that limit was set.
 
+    Each stream must come in the order of its own time, but either may run ahead of the other.
+    Entries are held until both have passed them, and their breaches are then appended to the table
+    ``settled``. Meanwhile ``provisional`` shows them under the rules known so far. Where rules are
+    rare, ``max_rule_delay`` bounds how long a reading waits for one that may still be under way.
+    """
+    spark = readings.sparkSession
+    settled = Table.create(spark, f"{target}/settled", _BREACH_SCHEMA)
+    provisional = Table.create(spark, f"{target}/provisional", _BREACH_SCHEMA, keys=["seq"])
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        entries = rows.withColumn("breaches", (~_is_rule()).cast("long"))
+        timeline = batch.keep(entries.unionByName(batch.carried(entries.schema)))
+        is_settled = _passed_by_both(timeline, max_rule_delay)
+        notable = batch.keep(_rules_and_breaches(timeline))
+        batch.carry(timeline.where(~is_settled).unionByName(_last_rules(notable.where(is_settled))))
+        numbered = running(notable, ["rule_seq"], TIMELINE_ORDER, breach_no=sum_of("breaches"))
+        names = {"source_seq": "seq", "amount": "vehicles"}
+        breaches = batch.keep(numbered.where(~_is_rule()).withColumnsRenamed(names))
+        provisional.replace(breaches.where(~is_settled), batch.token)
+        batch.emit(breaches.where(is_settled), settled)
+
+    return run.each_batch(sensor_timeline(counted(readings), limits, "received_at"), handle)
+
+
+def read_breaches(spark: SparkSession, target: str) -> DataFrame:
+    """The breaches among all that ``report_breaches`` has been given, settled or not."""
+    return read_table(spark, f"{target}/settled").union(read_table(spark, f"{target}/provisional"))
 
-def report_timeline_breaches(timeline: DataFrame, target: str, run: Run) -> StreamingQuery:
-    """Append each reading above its sensor's current limit, numbered since that limit was set."""
-    schema = (
-        "seq bigint, sensor_id bigint, vehicles int, rule_seq bigint, max_vehicles int, "
-        "breach_no bigint"
-    )
-    table = Table.create(timeline.sparkSession, target, schema)
-    return run.each_batch(timeline, lambda rows, batch: batch.emit(_breaches(rows, batch), table))
 
+def _is_rule() -> Column:
+    return F.col("side") == "limit"
 
-def _breaches(rows: DataFrame, batch: Batch) -> DataFrame:
-    """The batch's breaches. Each sensor's rule is carried on as an entry ahead of all times."""
-    is_rule = F.col("side") == "limit"
-    entries = rows.withColumn("breaches", (~is_rule).cast("long"))
-    timeline = entries.unionByName(batch.carried(entries.schema))
+
+def _passed_by_both(timeline: DataFrame, max_rule_delay: timedelta | None) -> Column:
+    """Neither stream has passed its own newest entry, so that one is held and keeps its clock."""
+    time = F.col("event_time")
+    rules, readings = (F.max(F.when(side, time)) for side in (_is_rule(), ~_is_rule()))
+    if max_rule_delay is not None:
+        rules = F.greatest(rules, shifted(readings, -max_rule_delay))
+    both = F.when(rules.isNotNull() & readings.isNotNull(), F.least(rules, readings))
+    return F.coalesce(time < evaluated_time(timeline, both), time.isNull())
+
+
+def _rules_and_breaches(timeline: DataFrame) -> DataFrame:
     rule = F.struct("event_time", F.col("source_seq").alias("seq"), F.col("amount").alias("limit"))
-    ruled = running(timeline, ["sensor_id"], TIMELINE_ORDER, rule=last_of(F.when(is_rule, rule)))
-    notable = batch.keep(
-        ruled.where(is_rule | (F.col("amount") > F.col("rule.limit"))).select(
-            *entries.columns,
-            F.col("rule.event_time").alias("rule_time"),
-            F.col("rule.seq").alias("rule_seq"),
-            F.col("rule.limit").alias("max_vehicles"),
-        )
+    ruled = running(timeline, ["sensor_id"], TIMELINE_ORDER, rule=last_of(F.when(_is_rule(), rule)))
+    return ruled.where(_is_rule() | (F.col("amount") > F.col("rule.limit"))).select(
+        *timeline.columns,
+        F.col("rule.event_time").alias("rule_time"),
+        F.col("rule.seq").alias("rule_seq"),
+        F.col("rule.limit").alias("max_vehicles"),
     )
+
+
+def _last_rules(notable: DataFrame) -> DataFrame:
+    """Each sensor's last rule with its number of breaches, as an entry ahead of all times."""
     per_rule = notable.groupBy("sensor_id", "rule_time", "rule_seq", "max_vehicles").agg(
         F.sum("breaches").alias("breaches")
     )
-    batch.carry(
-        last_per_key(per_rule, ["sensor_id"], ["rule_time", "rule_seq"]).select(
-            F.lit("limit").alias("side"),
-            F.col("rule_seq").alias("source_seq"),
-            "sensor_id",
-            F.lit(None).cast("timestamp").alias("event_time"),
-            F.col("max_vehicles").alias("amount"),
-            "breaches",
-        )
+    return last_per_key(per_rule, ["sensor_id"], ["rule_time", "rule_seq"]).select(
+        F.lit("limit").alias("side"),
+        F.col("rule_seq").alias("source_seq"),
+        "sensor_id",
+        F.lit(None).cast("timestamp").alias("event_time"),
+        F.col("max_vehicles").alias("amount"),
+        "breaches",
     )
-    numbered = running(notable, ["rule_seq"], TIMELINE_ORDER, breach_no=sum_of("breaches"))
-    return numbered.where(~is_rule).withColumnsRenamed({"source_seq": "seq", "amount": "vehicles"})
-
-
-def report_breaches(
-    readings: DataFrame, limits: DataFrame, target: str, run: Run
-) -> StreamingQuery:
-    """Connect a stream of readings to a stream of limits, and append each breach to a table."""
-    return report_timeline_breaches(arrival_timeline(readings, limits), target, run)
 
 
 def limit_breach_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The breaches found when both logs are replayed as one stream in time order."""
-    logs, job = [TRAFFIC_COUNTS, SENSOR_LIMITS], report_timeline_breaches
-    target = replay(spark, data_dir, logs, job, merge=arrival_timeline, order=TIMELINE_ORDER)
-    return read_table(spark, target)
+    """The breaches found when the two logs are replayed as separate streams."""
+    logs = [TRAFFIC_COUNTS, SENSOR_LIMITS]
+    order = ["received_at", "seq", "effective_at", "rule_seq"]
+    return read_breaches(spark, replay(spark, data_dir, logs, report_breaches, order=order))

@@ -1,5 +1,6 @@
 """Watching the health of sensors and gateways."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weirline.datasets import TRAFFIC_COUNTS
 from weirline.functions.clock import HOUR, MINUTE, floor_div, floor_time, micros
 from weirline.functions.nulls import all_present
-from weirline.sinks.table import NamedView, Table, read_table
+from weirline.sinks.table import Table, read_table
 from weirline.sources.files import read_files
 from weirline.streaming.incremental import continue_timers
 from weirline.streaming.replay import replay
@@ -61,6 +62,17 @@ def keyed_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, target)
 
 
+@dataclass(frozen=True)
+class _NamedView:
+    """A sink that, placed after a table, keeps ``global_temp.<name>`` on its current rows."""
+
+    name: str
+    path: str
+
+    def write(self, rows: DataFrame, token: str | None = None) -> None:
+        read_table(rows.sparkSession, self.path).createOrReplaceGlobalTempView(self.name)
+
+
 def track_sensor_state(
     readings: DataFrame, target: str, run: Run, *, name: str = "sensor_state"
 ) -> StreamingQuery:
@@ -80,7 +92,8 @@ def track_sensor_state(
             F.max("vehicles").alias("peak_vehicles"),
         )
     )
-    return run.upsert(state, target, ["sensor_id"], NamedView(name, target))
+    view = _NamedView(name, target)
+    return run.upsert(state, target, ["sensor_id"], view, bucket=run.by_key("sensor_id"))
 
 
 def latest_state_table(spark: SparkSession, data_dir: str) -> DataFrame:

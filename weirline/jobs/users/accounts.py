@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirline.datasets import MESSAGE_ID, MESSAGE_ORDER, USER_ACCOUNTS, USER_MESSAGES
-from weirline.functions.nulls import all_present
 from weirline.jobs.users.messages import decode_users
 from weirline.operators.ranking import first_per_key, last_per_key
 from weirline.plans.lineage import cached
@@ -18,13 +17,15 @@ from weirline.sinks.quarantine import Quarantine, accepted
 from weirline.sinks.table import Table, read_table
 from weirline.sources.locate import Source
 from weirline.storage import scratch_folder
-from weirline.streaming.history import log_batch, recall
+from weirline.streaming.history import recall
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
 
 _DETAILS = ("username", "age", "create_date")
 _USER = ("user_id", *_DETAILS)
 _ID_TAKEN = "id is already in the table"
+# The token of the write that fills the table to begin with. It sorts before those of all batches.
+_FIRST_WRITE = "0"
 
 
 def read_users(spark: SparkSession, *, table: Source, echo: bool = False) -> DataFrame:
@@ -40,6 +41,29 @@ def read_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_users(spark, table=Source(USER_ACCOUNTS.path(data_dir)))
 
 
+def without_origin(accounts: DataFrame) -> DataFrame:
+    """Accounts in the layout of the table users, as rows that no message has inserted."""
+    return accounts.withColumns({name: F.lit(None).cast("long") for name in MESSAGE_ID})
+
+
+def claim_ids(decoded: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first valid message of each id, whether it ``is_new``, and the id's ``owner``.
+
+    The owner is the message that inserts or has inserted the id; null for an original account.
+    """
+    valid = accepted(decoded).select(*_USER, *MESSAGE_ORDER)
+    owners = stored.select("user_id", F.struct(*MESSAGE_ID).alias("owner"))
+    claims = first_per_key(valid, ["user_id"], MESSAGE_ORDER).join(owners, "user_id", "left")
+    owner = F.coalesce("owner", F.struct(*MESSAGE_ID))
+    return claims.withColumns({"is_new": F.isnull("owner"), "owner": owner})
+
+
+def refused_users(decoded: DataFrame, claims: DataFrame) -> DataFrame:
+    """The messages that own no id, each with the reason."""
+    refused = decoded.join(claims.select("owner.*"), list(MESSAGE_ID), "left_anti")
+    return refused.fillna({"reason": _ID_TAKEN})
+
+
 def insert_new_users(
     messages: DataFrame,
     target: str,
@@ -56,22 +80,17 @@ def insert_new_users(
     """
     spark = messages.sparkSession
     schema = f"{USER_ACCOUNTS.schema}, partition_no bigint, msg_offset bigint"
-    users, quarantine = Table.create(spark, f"{target}/users", schema), Quarantine(spark, target)
-    if accounts and users.is_unwritten():
-        no_message = {name: F.lit(None).cast("long") for name in MESSAGE_ID}
-        users.write(read_users(spark, table=accounts).withColumns(no_message))
+    users = Table.create(spark, f"{target}/users", schema, bucket=run.by_id("user_id"))
+    quarantine = Quarantine(spark, target, run.by_time("msg_ts"))
+    if accounts and not run.has_begun(spark):
+        users.write(without_origin(read_users(spark, table=accounts)), _FIRST_WRITE)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        judged = batch.keep(rows.distinct())
-        valid = accepted(judged).select(*_USER, *MESSAGE_ORDER)
-        stored = recall(users, batch, valid, "user_id")
-        firsts = first_per_key(valid, ["user_id"], MESSAGE_ORDER)
-        inserted = log_batch(firsts.join(stored, "user_id", "left_anti"), batch, users)
-        batch.emit(inserted.select(*_USER), *also)
-
-        origins = inserted.union(stored).where(all_present(*MESSAGE_ID))
-        refused = judged.join(origins, list(MESSAGE_ID), "left_anti")
-        batch.emit(refused.fillna({"reason": _ID_TAKEN}), quarantine)
+        decoded = batch.keep(rows)
+        claims = batch.keep(claim_ids(decoded, recall(users, batch, accepted(decoded))))
+        batch.emit(claims.where("is_new"), users)
+        batch.emit(claims.where("is_new").select(*_USER), *also)
+        batch.emit(refused_users(decoded, claims), quarantine)
 
     return run.each_batch(decode_users(messages), handle)
 
@@ -102,7 +121,7 @@ def merge_users(messages: DataFrame, accounts: DataFrame, target: str) -> None:
             .withColumn("current", F.coalesce("sent", "stored"))
             .select("user_id", "current.*", outcome.alias("outcome"))
         )
-        Table.create(spark, f"{target}/users", merged.schema).replace(merged)
+        Table.create(spark, f"{target}/users", merged.schema, keys=["user_id"]).replace(merged)
         Quarantine(spark, target).write(judged)
 
 

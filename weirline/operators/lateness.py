@@ -61,20 +61,26 @@ def judge_lateness(
     return marked.withColumn("verdict", verdict.otherwise(ON_TIME)).drop(*lags)
 
 
-def too_late_rows(
+def judge_with_watermarks(
     rows: DataFrame,
     arrival: str,
     time: str,
     policy: LatenessPolicy,
     newest_before: Column | None = None,
 ) -> DataFrame:
-    """The rows that are too late, each with its ``window_end`` and the ``watermark_ts`` it met."""
+    """``judge_lateness`` with the ``watermark_ts`` that each row met, at the price of a sort."""
     newest = F.col("_newest") if newest_before is None else F.greatest("_newest", newest_before)
+    windows, watermark = TimeWindows(policy.size), F.col("watermark_ts")
+    verdict = (
+        F.when(watermark >= shifted("window_end", policy.allowed), TOO_LATE)
+        .when(watermark >= F.col("window_end"), CORRECTION)
+        .otherwise(ON_TIME)
+    )
     return (
         _with_newest(rows.where(all_present(time)), arrival, time)
-        .withColumn("window_end", TimeWindows(policy.size).end_of(time))
+        .withColumns({"window_start": windows.start_of(time), "window_end": windows.end_of(time)})
         .withColumn("watermark_ts", shifted(newest, -policy.delay))
-        .where(F.col("watermark_ts") >= shifted("window_end", policy.allowed))
+        .withColumn("verdict", verdict)
         .drop("_newest")
     )
 

@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.datasets import MESSAGE_ID
-from weirline.sinks.table import Table
+from weirline.sinks.table import ONE_BUCKET, Table
 
 NOT_AN_OBJECT = "value is not a UTF-8 JSON object"
 
-_SCHEMA = "topic string, partition_no bigint, msg_offset bigint, msg_value binary, reason string"
+_SCHEMA = (
+    "topic string, partition_no bigint, msg_offset bigint, msg_ts timestamp, msg_value binary, "
+    "reason string"
+)
 
 
 class Quarantine:
     """The table ``rejected`` in a job's target: each message once, with raw value and reason."""
 
-    def __init__(self, spark: SparkSession, target: str):
-        self.table = Table.create(spark, f"{target}/rejected", _SCHEMA, keys=["topic", *MESSAGE_ID])
+    def __init__(self, spark: SparkSession, target: str, bucket: str = ONE_BUCKET):
+        keys = ["topic", *MESSAGE_ID]
+        self.table = Table.create(spark, f"{target}/rejected", _SCHEMA, keys=keys, bucket=bucket)
 
     def write(self, rows: DataFrame, token: str | None = None) -> None:
         """Store those of the decoded messages that have a ``reason``."""

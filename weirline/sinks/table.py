@@ -1,77 +1,41 @@
-"""A Parquet folder that takes whole writes once each and can be upserted by key.
+"""Partitioned Parquet folders that take each write once: ``bucket=B/write=T/*.parquet``.
 
-Every write becomes a numbered sub-folder that appears in one step. Nothing is overwritten or
-deleted: where a key was written more than once, reading picks its newest row. A table has one
-writer at a time and any number of readers.
-
-Plain Parquet has neither upserts nor a way to repeat a write safely, and this is the least that
-gives both. Where a table format such as Delta Lake is at hand, add it to a job as a further sink.
+In a table that only grows, every write of a bucket counts. In one with keys, a write holds the
+whole bucket anew and only the last counts. Either way a read is a plain scan, and a write leaves
+the buckets that it does not touch alone. Each bucket changes in one step, and nothing is deleted. A
+table has one writer at a time.
 """
 
 import json
-import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
-from itertools import takewhile
-from typing import NamedTuple
+import time
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from weirline.operators.ranking import last_per_key
+from weirline.plans.lineage import cached
 from weirline.storage import Location
 
-DELETED = "_deleted"
-
-# This many small writes in a row are merged, so frequent batches do not slow reading down.
-MERGE_WRITES = 16
-_SMALL_WRITE_BYTES = 64 << 20
-
-_COMMIT = "commit"
-_LAYOUT_FILE = "_layout.json"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """What a reader must know about a table; stored beside the data.
-
-    Without ``keys`` the table only grows. With them, a key's row with the greatest ``version``
-    counts, and the one written last among equals. A true ``DELETED`` column hides the key.
-    """
-
-    schema: dict
-    keys: list[str] = field(default_factory=list)
-    version: list[str] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
-
-
-class _Commit(NamedTuple):
-    """A published folder. It stands in for all those numbered from ``first`` up to itself."""
+ONE_BUCKET = "0"
 
-    number: int
-    first: int
-    token: str
 
-    @classmethod
-    def parse(cls, folder: str) -> "_Commit":
-        number, first, token = folder.removeprefix(f"{_COMMIT}=").split("-", 2)
-        return cls(int(number), int(first), token)
-
-    @property
-    def folder(self) -> str:
-        return f"{_COMMIT}={self.number:012d}-{self.first}-{self.token}"
+def new_token() -> str:
+    """A name for a write. Tokens sort in the order in which they were made."""
+    return f"{time.time_ns():020d}"
 
 
 class Table:
-    """A handle on a stored table. Get one from ``create`` or ``open``."""
+    """A stored table, which ``create`` lays out."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, rows_per_file: int = 0):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.layout = layout
-        self.schema = StructType.fromJson(layout.schema)
-        self._rows_per_file = rows_per_file
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        if not (stored := self._at("_layout.json")).exists():
+            raise ValueError(f"there is no table at {path}")
+        self._layout = json.loads(stored.read_text())
+        self.schema = StructType.fromJson(self._layout["schema"])
 
     @classmethod
     def create(
@@ -81,121 +45,106 @@ class Table:
         schema: StructType | str,
         *,
         keys: Sequence[str] = (),
-        version: Sequence[str] = (),
+        bucket: str = ONE_BUCKET,
         folders: Sequence[str] = (),
-        rows_per_file: int = 0,
     ) -> "Table":
-        """Create the table if it is absent, and refuse one that is laid out differently."""
+        """Create the table if it is absent, and refuse one that is laid out differently.
+
+        ``bucket`` is a SQL expression, of the ``keys`` alone if rows are to be upserted. Within a
+        write, each value of the ``folders`` columns gets a sub-folder.
+        """
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         plain = StructType([StructField(column.name, column.dataType) for column in declared])
-        layout = Layout(plain.toNullable().jsonValue(), list(keys), list(version), list(folders))
-        stored = Location(spark, f"{path}/{_LAYOUT_FILE}")
-        if not stored.exists():
-            stored.publish_text(json.dumps(asdict(layout)))
-        elif Layout(**json.loads(stored.read_text())) != layout:
+        layout = {"keys": list(keys), "bucket": bucket, "folders": list(folders)}
+        layout["schema"] = plain.toNullable().jsonValue()
+        if not (stored := Location(spark, f"{path}/_layout.json")).exists():
+            stored.publish_text(json.dumps(layout))
+        if (table := cls(spark, path))._layout != layout:
             raise ValueError(f"the table at {path} has another layout")
-        return cls(spark, path, layout, rows_per_file)
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "Table":
-        stored = Location(spark, f"{path}/{_LAYOUT_FILE}")
-        if not stored.exists():
-            raise ValueError(f"there is no table at {path}")
-        return cls(spark, path, Layout(**json.loads(stored.read_text())))
+        return table
+
+    def buckets(self) -> set[str]:
+        """The buckets that have ever been written."""
+        return set(self._entries("", "bucket"))
+
+    def touched_by(self, rows: DataFrame) -> set[str]:
+        """The stored buckets into which any of the rows fall."""
+        if not (stored := self.buckets()) or self._layout["bucket"] == ONE_BUCKET:
+            return stored
+        return stored & {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+
+    def read(self, buckets: Collection[str] | None = None, before: str | None = None) -> DataFrame:
+        """The rows of all or some stored buckets, now or ``before`` the write with that token."""
+        paths = []
+        for bucket in self.buckets() if buckets is None else buckets:
+            tokens = [token for token in self._tokens(bucket) if before is None or token < before]
+            counting = tokens[-1:] if self._layout["keys"] else tokens
+            paths += (f"{self.path}/bucket={bucket}/write={token}" for token in counting)
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        stored = StructType([*self.schema]).add("bucket", "string").add("write", "string")
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def write(self, rows: DataFrame, token: str | None = None) -> None:
-        """Add rows, at most one per key, unless a write with this ``token`` has succeeded."""
-        commits = self._commits()
-        if any(commit.token == token for commit in commits):
+        """Add the rows. Where the table has keys, each takes the place of its key's stored row."""
+        if not self._layout["keys"] or not self.buckets():
+            return self.replace(rows, token, buckets=())
+        with cached(self._fitted(rows)) as fresh:
+            stored = self.read(self.touched_by(fresh), token).withColumn("_is_new", F.lit(False))
+            both = fresh.withColumn("_is_new", F.lit(True)).union(stored)
+            self.replace(last_per_key(both, self._layout["keys"], ["_is_new"]), token, buckets=())
+
+    def replace(
+        self, rows: DataFrame, token: str | None = None, buckets: Collection[str] | None = None
+    ) -> None:
+        """Make the rows all that a table with keys holds in their buckets and the given ones.
+
+        Repeating a write with the same ``token`` only finishes what was left undone.
+        """
+        token, folders = token or new_token(), ["bucket", *self._layout["folders"]]
+        placed = self._fitted(rows).withColumn("bucket", self._bucket())
+        if self._layout["bucket"] != ONE_BUCKET:
+            placed = placed.hint("rebalance", *folders)
+        if (staged := self._at(f"_writes/{token}")).exists():
             # A repeated batch of a stateful stream must still be computed to advance its state.
             rows.write.format("noop").mode("append").save()
-            return
-        latest = _live(commits)[-MERGE_WRITES:]
-        if len(latest) == MERGE_WRITES and all(map(self._is_small, latest)):
-            self._publish(self._newest(latest), "merged", first=latest[0].first)
-        self._publish(rows, token or uuid.uuid4().hex)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole content. Readers skip all earlier writes."""
-        self._publish(rows, "whole", first=0)
-
-    def read(self, among: Column | None = None, before: str | None = None) -> DataFrame:
-        """The current rows, or those that were current ``before`` the write with that token.
-
-        ``among`` narrows the scan. Once it holds for a row it must hold for the key's newer rows.
-        """
-        rows = self._newest(_live(self._commits(before)), among)
-        return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
-
-    def written_by(self, token: str) -> DataFrame:
-        """The rows of the one write with this ``token``."""
-        return self._newest([commit for commit in self._commits() if commit.token == token])
-
-    def is_unwritten(self, before: str | None = None) -> bool:
-        return not self._commits(before)
-
-    def compact(self) -> None:
-        """Rewrite the content in one piece, so that reading no longer has to compare versions."""
-        self.replace(self._newest(_live(self._commits())))
-
-    def _commits(self, before: str | None = None) -> list[_Commit]:
-        names = Location(self.spark, self.path).names()
-        commits = (_Commit.parse(name) for name in names if name.startswith(f"{_COMMIT}="))
-        return list(takewhile(lambda commit: commit.token != before, commits))
-
-    def _is_small(self, commit: _Commit) -> bool:
-        return Location(self.spark, f"{self.path}/{commit.folder}").size() < _SMALL_WRITE_BYTES
-
-    def _publish(self, rows: DataFrame, token: str, first: int | None = None) -> None:
+        else:
+            staged.publish_parquet(placed.write.partitionBy(*folders))
+        filled = set(self._entries(f"_writes/{token}", "bucket"))
+        changed = filled.union(self.buckets() if buckets is None else buckets)
+        if self._layout["keys"] and any(self._tokens(bucket)[-1:] > [token] for bucket in changed):
+            raise ValueError(f"a job that began later has taken over the table at {self.path}")
+        for bucket in changed:
+            self._at(home := f"bucket={bucket}").make_folder()
+            if bucket in filled:
+                self._at(f"_writes/{token}/{home}").move_to(self._at(f"{home}/write={token}"))
+            else:
+                self._at(f"{home}/write={token}").make_folder()
+
+    def _at(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def _entries(self, folder: str, column: str) -> list[str]:
+        named = (name.partition("=") for name in self._at(folder).names())
+        return [value for name, _, value in named if name == column]
+
+    def _tokens(self, bucket: str) -> list[str]:
+        return self._entries(f"bucket={bucket}", "write")
+
+    def _bucket(self) -> Column:
+        return F.coalesce(F.expr(self._layout["bucket"]).cast("string"), F.lit("none"))
+
+    def _fitted(self, rows: DataFrame) -> DataFrame:
         chosen = rows.select(*self.schema.names)
         if chosen.schema.simpleString() != self.schema.simpleString():
             raise ValueError(f"{chosen.schema.simpleString()} does not fit the table {self.path}")
-        number = max((commit.number + 1 for commit in self._commits()), default=0)
-        commit = _Commit(number, number if first is None else first, token)
-        writer = chosen.write.partitionBy(*self.layout.folders)
-        if self._rows_per_file:
-            writer = writer.option("maxRecordsPerFile", self._rows_per_file)
-        Location(self.spark, f"{self.path}/{commit.folder}").publish_parquet(writer)
-
-    def _newest(self, commits: Sequence[_Commit], among: Column | None = None) -> DataFrame:
-        if not commits:
-            return no_rows(self.spark, self.schema)
-        rows = (
-            self.spark.read.schema(StructType([*self.schema]).add(_COMMIT, "string"))
-            .option("basePath", self.path)
-            .parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
-        )
-        if among is not None:
-            rows = rows.where(among)
-        if self.layout.keys and len(commits) > 1:
-            numbered = rows.withColumn(_COMMIT, F.substring_index(_COMMIT, "-", 1).cast("long"))
-            rows = last_per_key(numbered, self.layout.keys, [*self.layout.version, _COMMIT])
-        return rows.select(*self.schema.names)
-
-
-def _live(commits: Sequence[_Commit]) -> list[_Commit]:
-    """The commits for which no later one stands in."""
-    live = []
-    for commit in reversed(commits):
-        if not live or commit.number < live[-1].first:
-            live.append(commit)
-    return live[::-1]
+        return chosen
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table at ``path``."""
-    return Table.open(spark, path).read()
-
-
-@dataclass(frozen=True)
-class NamedView:
-    """A sink that, placed after a table, keeps ``global_temp.<name>`` on its current rows."""
-
-    name: str
-    path: str
-
-    def write(self, rows: DataFrame, token: str | None = None) -> None:
-        read_table(rows.sparkSession, self.path).createOrReplaceGlobalTempView(self.name)
+    return Table(spark, path).read()
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -56,7 +56,9 @@ class Location:
         return self._files.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
-        """The sorted names of this folder's entries."""
+        """The sorted names of this folder's entries; none if there is no such folder."""
+        if not self.exists():
+            return []
         statuses = self._files.listStatus(self._path)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         if not paths:

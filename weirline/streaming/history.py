@@ -1,13 +1,11 @@
-"""Streaming operators whose state is a table, so that no row is ever too late.
+"""Streaming operators for which no row is ever too late.
 
-Without a watermark, Spark's state store would have to hold every window and key for good. Here that
-history lies in Parquet files, and a batch reads back only the stretches that it touches.
+Without a watermark, Spark's state store would have to hold every window and key for good. Here each
+batch is merged with the partitions of the output table that it touches, and reads no others.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,71 +13,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirline.functions.nulls import all_present
 from weirline.operators.joins import join_in_windows
-from weirline.operators.ranking import first_per_key
+from weirline.operators.ranking import first_per_key, last_per_key
 from weirline.operators.sessions import Measures, combine_spans, label_spans, session_spans
 from weirline.operators.windows import TimeWindows, assign_windows, sum_windows
 from weirline.plans.tiles import tiled_join
 from weirline.sinks import Sink
-from weirline.sinks.table import DELETED, Table
+from weirline.sinks.table import Table
 from weirline.streaming.run import Batch, Run
 
 # True for the batch's own rows and null for those of earlier batches.
 FRESH = "_fresh"
 
 
-def touched_by(rows: DataFrame, start: str, end: str | None = None) -> Column:
-    """A filter that passes every span from ``start`` to ``end`` that meets a span of ``rows``.
-
-    The columns hold times or integers. The filter is at most 39 ranges, one per power of ten in
-    distance from the median, so a few stray rows do not stretch it over the whole history.
-    """
-    end = end or start
-    is_time = dict(rows.dtypes)[start] == "timestamp"
-    low, high = (F.unix_micros(name) if is_time else F.col(name) for name in (start, end))
-    spans = rows.select(low.alias("low"), high.alias("high")).where(all_present("low"))
-    (median,) = spans.agg(F.percentile_approx("low", 0.5, 100)).first()
-    distance = F.col("low").cast("double") - (median or 0)
-    band = F.signum(distance) * F.floor(F.log10(F.abs(distance) + 1))
-    ranges = spans.groupBy(band).agg(F.min("low"), F.max("high")).collect()
-
-    def bound(number: int) -> Column:
-        return F.timestamp_micros(F.lit(number)) if is_time else F.lit(number)
-
-    meets = ((F.col(end) >= bound(low)) & (F.col(start) <= bound(high)) for _, low, high in ranges)
-    return reduce(or_, meets, F.lit(False))
-
-
-def recall(
-    table: Table, batch: Batch, rows: DataFrame, start: str, end: str | None = None
-) -> DataFrame:
-    """What earlier batches left in the stretches of the table that ``rows`` touch."""
-    among = None if table.is_unwritten(batch.token) else touched_by(rows, start, end)
-    return table.read(among, before=batch.token)
-
-
-def log_batch(rows: DataFrame, batch: Batch, log: Table) -> DataFrame:
-    """Append the rows to a log, and continue from the written files."""
-    batch.emit(rows, log)
-    return log.written_by(batch.token)
+def recall(table: Table, batch: Batch, rows: DataFrame) -> DataFrame:
+    """What earlier batches left in the buckets of the table that ``rows`` fall into."""
+    return table.read(table.touched_by(rows), before=batch.token)
 
 
 def unseen_rows(table: Table, batch: Batch, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys earlier batches have not left in the table.
-
-    The first key is a time or an integer, and narrows the search best if it rises with the stream.
-    """
-    if table.is_unwritten(batch.token):
+    """The rows whose keys earlier batches have not left in the table. Equal keys share a bucket."""
+    if not table.buckets():
         return rows
     kept = batch.keep(rows)
-    return kept.join(recall(table, batch, kept, keys[0]), list(keys), "left_anti")
+    return kept.join(recall(table, batch, kept), list(keys), "left_anti")
+
+
+def merge_newest(
+    table: Table, batch: Batch, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> None:
+    """Rewrite the buckets that the rows touch, keeping each key's last row by ``order``."""
+    both = rows.select(*table.schema.names).union(recall(table, batch, rows))
+    table.replace(last_per_key(both, keys, order), batch.token, buckets=())
 
 
-def _has_totals(table: Table, batch: Batch) -> bool:
-    """Whether there are stored totals to add to. They must stem from the same checkpoint."""
-    is_written = not table.is_unwritten(batch.token)
-    if is_written and batch.number == 0:
+def _refuse_recount(table: Table, batch: Batch) -> None:
+    """Totals may be added only to those that stem from the same checkpoint."""
+    if batch.number == 0 and table.buckets() and not table.read(before=batch.token).isEmpty():
         raise ValueError(f"a new checkpoint would count the rows in {table.path} a second time")
-    return is_written
 
 
 def keep_window_sums(
@@ -99,27 +69,26 @@ def keep_window_sums(
     With ``max_delay``, later rows are dropped and the open windows stay in Spark's state store,
     which suits frequent small batches.
     """
-    window = [*keys, "window_start"]
+    window, bucket = [*keys, "window_start"], run.by_time("window_start")
     sums = sum_windows(stream, keys, time, windows, amounts, max_delay)
     if max_delay is not None:
-        return run.upsert(sums, target, window, *also)
-    table = Table.create(stream.sparkSession, target, sums.schema, keys=window)
+        return run.upsert(sums, target, window, *also, bucket=bucket)
+    table = Table.create(stream.sparkSession, target, sums.schema, keys=window, bucket=bucket)
 
     def plus_stored(fresh: DataFrame, batch: Batch) -> DataFrame:
         return (
-            fresh.withColumn(FRESH, F.lit(True))
-            .unionByName(recall(table, batch, fresh, "window_start"), allowMissingColumns=True)
+            fresh.unionByName(recall(table, batch, fresh), allowMissingColumns=True)
             .groupBy(*window, "window_end")
             .agg(*(F.sum(name).alias(name) for name in amounts), F.max(FRESH).alias(FRESH))
-            .where(FRESH)
-            .drop(FRESH)
         )
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        changed = sum_windows(rows, keys, time, windows, amounts)
-        if _has_totals(table, batch):
-            changed = plus_stored(batch.keep(changed), batch)
-        batch.emit(changed, table, *also)
+        _refuse_recount(table, batch)
+        totals = sum_windows(rows, keys, time, windows, amounts).withColumn(FRESH, F.lit(True))
+        if table.buckets():
+            totals = plus_stored(batch.keep(totals), batch)
+        table.replace(batch.keep(totals) if also else totals, batch.token, buckets=())
+        batch.emit(totals.where(FRESH).drop(FRESH), *also)
 
     return run.each_batch(stream, handle)
 
@@ -152,7 +121,8 @@ def keep_window_pairs(
     both = lefts.withColumn("is_left", F.lit(True)).unionByName(
         rights.withColumn("is_left", F.lit(False)), allowMissingColumns=True
     )
-    log = Table.create(spark, f"{run.checkpoint}/rows", both.schema)
+    by_window = run.by_time("window_start")
+    log = Table.create(spark, f"{run.checkpoint}/rows", both.schema, bucket=by_window)
     table = Table.create(spark, target, pairs.schema)
 
     def paired(with_lefts: DataFrame, with_rights: DataFrame) -> DataFrame:
@@ -163,12 +133,13 @@ def keep_window_pairs(
         )
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        fresh = log_batch(rows, batch, log)
+        fresh = batch.keep(rows)
         found = paired(fresh, fresh)
-        if not log.is_unwritten(batch.token):
-            earlier = recall(log, batch, fresh, "window_start")
+        if log.buckets():
+            earlier = recall(log, batch, fresh)
             found = found.union(paired(fresh, earlier)).union(paired(earlier, fresh))
         batch.emit(found, table)
+        batch.emit(fresh, log)
 
     return run.each_batch(both.where(all_present(*window)), handle)
 
@@ -181,7 +152,7 @@ def keep_first_arrivals(
     ``dropDuplicates`` would keep any one row of a batch and shuffle every copy. This keeps the
     first by ``order``, and drops most copies before the shuffle.
     """
-    table = Table.create(stream.sparkSession, target, stream.schema)
+    table = Table.create(stream.sparkSession, target, stream.schema, bucket=run.by_id(key))
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         firsts = first_per_key(rows.where(all_present(key)), [key], order)
@@ -202,29 +173,37 @@ def keep_sessions(
 ) -> StreamingQuery:
     """Keep a table of ``aggregate_sessions``, in which a late row may extend or merge sessions.
 
+    A session is stored under the smallest aligned group of 1, 2, 4, ... time buckets that holds it.
+    A batch thus reads its own buckets, and the sessions that cross the few borders around them.
     Rows with a null key are skipped.
     """
-    layout = session_spans(stream, keys, time, gap, measures).withColumn(DELETED, F.lit(False))
-    table = Table.create(stream.sparkSession, target, layout.schema, keys=[*keys, "session_start"])
-
-    def sessions_of(labelled: DataFrame) -> DataFrame:
-        return combine_spans(labelled, keys, measures).withColumn(DELETED, F.lit(False))
-
-    def merged_with_stored(fresh: DataFrame, batch: Batch) -> DataFrame:
-        # A session's end only ever grows, and a delete keeps it, as narrowing a read requires.
-        near = recall(table, batch, fresh, "session_start", "session_end")
-        stored = near.join(fresh.select(*keys).distinct(), list(keys), "left_semi")
-        spans = fresh.withColumn(FRESH, F.lit(True)).unionByName(stored, allowMissingColumns=True)
-        labelled = batch.keep(label_spans(batch.keep(spans), keys))
-        absorbed = labelled.where(F.isnull(FRESH) & (F.col("opened_at") < F.col("session_start")))
-        deletes = absorbed.withColumn(DELETED, F.lit(True)).select(*layout.columns)
-        return sessions_of(labelled).unionByName(deletes)
+    # Counting from far before any calendar date keeps the buckets' numbers positive.
+    first, last = (f"({run.by_time(end)} + {1 << 60})" for end in ("session_start", "session_end"))
+    level = f"length(trim(LEADING '0' FROM bin({first} ^ {last})))"
+    table = Table.create(
+        stream.sparkSession,
+        target,
+        session_spans(stream, keys, time, gap, measures).schema,
+        keys=[*keys, "session_start"],
+        bucket=f"concat_ws('_', {level}, shiftright({first}, {level}))",
+    )
+
+    def groups_around(spans: DataFrame) -> set[str]:
+        reached = spans.selectExpr(f"explode(sequence({first}, {last}))").distinct().collect()
+        return {f"{bits}_{number >> bits}" for (number,) in reached for bits in range(63)}
+
+    def sessions_of(spans: DataFrame) -> DataFrame:
+        return combine_spans(label_spans(spans, keys), keys, measures)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
+        _refuse_recount(table, batch)
         fresh = batch.keep(session_spans(rows, keys, time, gap, measures))
-        if _has_totals(table, batch):
-            batch.emit(merged_with_stored(fresh, batch), table)
-        else:
-            batch.emit(sessions_of(label_spans(fresh, keys)), table)
+        if not (written := table.buckets()):
+            return batch.emit(sessions_of(fresh), table)
+        near = written & groups_around(fresh)
+        stored, active = table.read(near, batch.token), fresh.select(*keys).distinct()
+        spans = batch.keep(fresh.unionByName(stored.join(active, list(keys), "left_semi")))
+        unchanged = stored.join(active, list(keys), "left_anti")
+        table.replace(sessions_of(spans).unionByName(unchanged), batch.token, near)
 
     return run.each_batch(stream.where(all_present(time, *keys)), handle)

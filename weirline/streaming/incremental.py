@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from weirline.functions.clock import shifted
 from weirline.operators.count_windows import ROW_NO, CountWindows, close_windows
 from weirline.operators.keyed_process import KeyedProcess, emitted_rows, final_states, trace_process
-from weirline.operators.lateness import TOO_LATE, LatenessPolicy, judge_lateness, too_late_rows
+from weirline.operators.lateness import (
+    TOO_LATE,
+    LatenessPolicy,
+    judge_lateness,
+    judge_with_watermarks,
+)
 from weirline.operators.ranking import top_per_group
 from weirline.operators.running import Total, min_of, row_count, running
 from weirline.operators.silences import unanswered_timers
@@ -83,7 +88,7 @@ def continue_timers(
         unanswered_timers(seen.unionByName(batch.carried(seen.schema)), keys, time, timeout)
     )
     # Nothing answers the newest row, so its timer is always pending and keeps the clock.
-    clock = _constant(timers, F.max("last_seen"))
+    clock = evaluated_time(timers, F.max("last_seen"))
     pending = timers.where(F.col("deadline") >= clock)
     batch.carry(pending.select(*keys, F.col("last_seen").alias(time)))
     return timers.where(F.col("deadline") < clock)
@@ -101,33 +106,36 @@ def continue_late_windows(
 ) -> DataFrame:
     """Sum amounts per key and window under a lateness policy; they may refer to ``verdict``.
 
-    Gives the new totals of the windows that changed, and writes the rows that missed their window
-    to ``too_late``. The state is the totals of the windows that can still change, and with them the
-    newest time.
+    Gives the totals of the windows that were open during the batch, and whether each has
+    ``changed`` in it or become ``final``. Rows that missed their window go to ``too_late``. The
+    state is the totals that are not yet final, and with them the newest time.
     """
     window = [*keys, "window_start"]
     shares = [*window, *(amount.alias(name) for name, amount in amounts.items()), time]
     sums = [*(F.sum(name).alias(name) for name in amounts), F.max(time).alias(time)]
     blank = rows.withColumns({"window_start": F.col(time), "verdict": F.lit(TOO_LATE)})
     state = batch.carried(blank.select(*shares).groupBy(*window).agg(*sums).schema)
-    newest_before = _constant(state, F.max(time)) if batch.number else None
+    newest_before = evaluated_time(state, F.max(time)) if batch.number else None
 
     if too_late:
-        batch.emit(too_late_rows(rows, arrival, time, policy, newest_before), too_late)
+        judged = batch.keep(judge_with_watermarks(rows, arrival, time, policy, newest_before))
+        batch.emit(judged.where(F.col("verdict") == TOO_LATE), too_late)
+    else:
+        judged = judge_lateness(rows, arrival, time, policy, newest_before)
     totals = batch.keep(
-        judge_lateness(rows, arrival, time, policy, newest_before)
-        .where(F.col("verdict") != TOO_LATE)
+        judged.where(F.col("verdict") != TOO_LATE)
         .select(*shares, F.lit(True).alias(_FRESH))
         .unionByName(state, allowMissingColumns=True)
         .groupBy(*window)
         .agg(*sums, F.max(_FRESH).alias(_FRESH))
     )
     closes_for_good = shifted("window_start", policy.size + policy.allowed + policy.delay)
-    batch.carry(totals.where(closes_for_good > _constant(totals, F.max(time))).drop(_FRESH))
-    return totals.where(_FRESH).drop(_FRESH, time)
+    final = closes_for_good <= evaluated_time(totals, F.max(time))
+    batch.carry(totals.where(~final).drop(_FRESH))
+    return totals.withColumns({"changed": F.isnotnull(_FRESH), "final": final}).drop(_FRESH, time)
 
 
-def _constant(rows: DataFrame, time_aggregate: Column) -> Column:
+def evaluated_time(rows: DataFrame, time_aggregate: Column) -> Column:
     """Evaluate an aggregate of times now, so that filters on it reach the scans."""
     (instant,) = rows.agg(F.unix_micros(time_aggregate)).first()
     return F.timestamp_micros(F.lit(instant).cast("long"))

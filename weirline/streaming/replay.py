@@ -1,6 +1,5 @@
-"""Feeding a logged table through a streaming job, to backfill or to check it."""
+"""Feeding logged tables through a streaming job, to backfill or to check it."""
 
-import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -16,73 +15,59 @@ from weirline.streaming.run import Run
 # A session setting: cut every replay into at least this many batches.
 MIN_BATCHES = "spark.weirline.replay.minBatches"
 
-BATCH_BYTES_PER_CORE = 256 << 20
-
-Job = Callable[[DataFrame, str, Run], StreamingQuery]
-
 
 def replay(
     spark: SparkSession,
     data_dir: str,
     datasets: Dataset | Sequence[Dataset],
-    job: Job,
+    job: Callable[..., StreamingQuery],
     *,
     order: Sequence[str] = (),
-    merge: Callable[..., DataFrame] = lambda rows: rows,
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     spread: bool = False,
     min_batches: int = 1,
     interval: timedelta | None = None,
 ) -> str:
-    """Run ``job(stream, target, run)`` over whole tables and give the scratch ``target`` it wrote.
+    """Run ``job(*streams, target, run)`` over whole tables and give the scratch ``target``.
 
-    The number of batches follows the size of the tables and of the cluster. With ``order``, no row
-    comes in a later batch than a row that follows it. ``merge`` makes the job's input out of the
-    tables, and ``spread`` is as for ``Dataset.load``.
+    Whatever their size, the tables are one batch unless more are asked for. Each is then cut on its
+    own, along those columns of ``order`` that it has or that ``derive`` adds, and the job is
+    restarted for every part. ``spread`` is as for ``Dataset.load``.
     """
     datasets = [datasets] if isinstance(datasets, Dataset) else datasets
     folder = scratch_folder(spark, f"replay-{datasets[0].name}")
     target, run = f"{folder}/target", Run(f"{folder}/checkpoint", interval)
     batches = max(min_batches, int(spark.conf.get(MIN_BATCHES, "1")))
-    if order:
-        size = sum(Location(spark, dataset.path(data_dir)).size() for dataset in datasets)
-        batches = max(batches, math.ceil(size / _batch_bytes(spark)))
-
     if batches == 1:
-        streams = (stream_table(spark, data_dir, dataset, spread=spread) for dataset in datasets)
-        run.drain(job(merge(*streams), target, run))
+        streams = [stream_table(spark, data_dir, dataset, spread=spread) for dataset in datasets]
+        run.drain(job(*streams, target, run))
         return target
 
-    rows = merge(*(dataset.load(spark, data_dir) for dataset in datasets))
-    inbox = Location(spark, f"{folder}/inbox")
-    inbox.make_folder()
-    stream = read_files(spark, f"{inbox.path}/*", "parquet", rows.schema, watch=True)
-    deliveries = _cut(rows, order, batches, f"{folder}/deliveries")
-    for number, delivery in enumerate(deliveries):
-        delivery.move_to(Location(spark, f"{inbox.path}/{number}"))
-        run.drain(job(stream, target, run))
-    if not deliveries:
-        run.drain(job(stream, target, run))
+    homes, streams = [f"{folder}/{dataset.name}" for dataset in datasets], []
+    for dataset, home in zip(datasets, homes):
+        rows = derive(dataset.load(spark, data_dir))
+        _cut(rows, [name for name in order if name in rows.columns], batches, home)
+        Location(spark, f"{home}/inbox").make_folder()
+        streams.append(read_files(spark, f"{home}/inbox/*", "parquet", dataset.schema, watch=True))
+    for number in range(batches):
+        for home in homes:
+            if (delivery := Location(spark, f"{home}/delivery={number}")).exists():
+                delivery.move_to(Location(spark, f"{home}/inbox/{number}"))
+        run.drain(job(*streams, target, run))
     return target
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, dataset: Dataset, *, spread: bool = False
 ) -> DataFrame:
-    """A table's files as a stream, where they lie, in batches that suit the cluster."""
-    limit = {"maxBytesPerTrigger": str(_batch_bytes(spark))}
-    path = dataset.path(data_dir)
-    stream = read_files(spark, path, "parquet", dataset.schema, watch=True, options=limit)
+    """A table's files as a stream, where they lie."""
+    stream = read_files(spark, dataset.path(data_dir), "parquet", dataset.schema, watch=True)
     return dataset.spread(stream, data_dir) if spread else stream
 
 
-def _batch_bytes(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
-
-
-def _cut(rows: DataFrame, order: Sequence[str], batches: int, folder: str) -> list[Location]:
+def _cut(rows: DataFrame, order: Sequence[str], batches: int, folder: str) -> None:
     """Write the rows to one folder per batch: consecutive ranges of ``order``, or dealt in turn."""
-    spark = rows.sparkSession
-    files = spark.sparkContext.defaultParallelism
+    files = rows.sparkSession.sparkContext.defaultParallelism
     numbered = rows.withColumn("_row_id", F.monotonically_increasing_id())
     if order:
         # The row id lets a long run of copies spread over several tasks.
@@ -92,5 +77,3 @@ def _cut(rows: DataFrame, order: Sequence[str], batches: int, folder: str) -> li
         batch_no = F.col("_row_id") % batches
     placed = numbered.select(*rows.columns, batch_no.alias("delivery"))
     placed.write.partitionBy("delivery").parquet(folder)
-    deliveries = (Location(spark, f"{folder}/delivery={number}") for number in range(batches))
-    return [delivery for delivery in deliveries if delivery.exists()]

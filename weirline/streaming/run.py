@@ -1,7 +1,6 @@
 """Starting a stream so that it can be stopped and resumed without losing or doubling output."""
 
 import threading
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -11,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from weirline.functions.clock import interval_text
+from weirline.functions.clock import HOUR, interval_text, micros
 from weirline.plans.lineage import cached
 from weirline.session import shuffle_partitions
 from weirline.sinks import Sink, write_to_all
-from weirline.sinks.table import Table, no_rows
+from weirline.sinks.table import ONE_BUCKET, Table, new_token, no_rows
 from weirline.storage import Location, OwnFolder
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -29,16 +28,43 @@ class Run:
     ``checkpoint`` is the shared folder that holds its progress and state; starting again with the
     same folder resumes the job. With an ``interval`` the job looks for new input that often until
     it is stopped. Without one it works off what is there and ends.
+
+    Tables that a job reads back are cut into buckets, by spans of ``time_bucket`` or into
+    ``key_buckets`` shares of their keys. A batch reads and rewrites only the buckets that it
+    touches, so a busy stream wants small ones. Both are fixed once the job has started.
     """
 
     checkpoint: str
     interval: timedelta | None = None
+    time_bucket: timedelta = HOUR
+    key_buckets: int = 8
+
+    def __post_init__(self):
+        if self.time_bucket <= timedelta(0) or self.key_buckets < 1:
+            raise ValueError("the span and the number of buckets must be positive")
+
+    def by_time(self, time: str) -> str:
+        """The ``bucket`` of a table that is cut along this SQL expression of a time."""
+        return f"unix_micros({time}) div {micros(self.time_bucket)}"
+
+    def by_key(self, key: str) -> str:
+        """The ``bucket`` of a table that is cut by a hash of this SQL expression."""
+        return f"pmod(xxhash64({key}), {self.key_buckets})"
+
+    def by_id(self, number: str) -> str:
+        """``by_key`` for integers, keeping neighbours together so that new ids touch few buckets."""
+        return self.by_key(f"shiftright({number}, 16)")
 
     def upsert(
-        self, totals: DataFrame, target: str, keys: Sequence[str], *also: Sink
+        self,
+        totals: DataFrame,
+        target: str,
+        keys: Sequence[str],
+        *also: Sink,
+        bucket: str = ONE_BUCKET,
     ) -> StreamingQuery:
         """Keep the table at ``target`` equal to a streaming aggregate, by writing changed keys."""
-        table = Table.create(totals.sparkSession, target, totals.schema, keys=keys)
+        table = Table.create(totals.sparkSession, target, totals.schema, keys=keys, bucket=bucket)
         return self.into(totals, table, *also, mode="update")
 
     def append(self, rows: DataFrame, target: str, *also: Sink) -> StreamingQuery:
@@ -66,7 +92,7 @@ class Run:
 
         def on_batch(rows: DataFrame, number: int) -> None:
             with ExitStack() as held:
-                handle(rows, Batch(number, f"{identity}-{number}", states, held))
+                handle(rows, Batch(number, f"{identity}-{number:012d}", states, held))
 
         return self._start(spark, stream.writeStream.foreachBatch(on_batch), mode)
 
@@ -80,11 +106,15 @@ class Run:
         finally:
             query.stop()
 
+    def has_begun(self, spark: SparkSession) -> bool:
+        """Whether a job has been started with this checkpoint before."""
+        return Location(spark, f"{self.checkpoint}/metadata").exists()
+
     def _identity(self, spark: SparkSession) -> str:
         """A name that lasts as long as the checkpoint, because batch numbers restart with it."""
         stored = Location(spark, f"{self.checkpoint}/identity")
         if not stored.exists():
-            stored.publish_text(uuid.uuid4().hex)
+            stored.publish_text(new_token())
         return stored.read_text()
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, mode: str) -> StreamingQuery:
@@ -137,19 +167,19 @@ class _CarriedStates:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._written: dict[int, OwnFolder] = {}
+        self._written: dict[str, OwnFolder] = {}
 
-    def load(self, number: int, schema: StructType) -> DataFrame:
+    def load(self, number: int, name: str, schema: StructType) -> DataFrame:
         if number < 0:
             return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(f"{self._folder}/{number}")
+        return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}{number}")
 
-    def save(self, number: int, state: DataFrame) -> None:
-        place = Location(self._spark, f"{self._folder}/{number}")
+    def save(self, number: int, name: str, state: DataFrame) -> None:
+        place = Location(self._spark, f"{self._folder}/{name}{number}")
         if not place.exists():
-            self._written[number] = place.publish_parquet(state.write)
+            self._written[f"{name}{number}"] = place.publish_parquet(state.write)
         # A restart repeats this batch at most, and for that needs only the state just before it.
-        if outdated := self._written.pop(number - 2, None):
+        if outdated := self._written.pop(f"{name}{number - 2}", None):
             outdated.remove()
 
 
@@ -173,10 +203,10 @@ class Batch:
         """Cache rows that are used more than once, until the batch ends."""
         return self._held.enter_context(cached(rows))
 
-    def carried(self, schema: StructType) -> DataFrame:
+    def carried(self, schema: StructType, name: str = "") -> DataFrame:
         """The state left by the previous batch; empty for the first."""
-        return self._states.load(self.number - 1, schema)
+        return self._states.load(self.number - 1, name, schema)
 
-    def carry(self, state: DataFrame) -> None:
+    def carry(self, state: DataFrame, name: str = "") -> None:
         """Leave state for the next batch. A job that uses state must do so in every batch."""
-        self._states.save(self.number, state)
+        self._states.save(self.number, name, state)

@@ -11,32 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from weirline.functions.clock import shifted
 from weirline.operators.keyed_process import KeyedProcess, State
 from weirline.operators.windows import TimeWindows, aggregate_windows
 
-# Two thousand Gregorian years.
-_BEYOND_YEAR_ONE = timedelta(days=730_485)
-
-
-def closed_windows(
-    stream: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    windows: TimeWindows,
-    delay: timedelta,
-    *aggregates: Column,
-) -> DataFrame:
-    """Emit each window once, when a watermark ``delay`` behind reaches its end. Run in append mode.
-
-    Spark's watermark begins at 1970 and would drop older rows even from the first batch. Times are
-    therefore moved ahead by a whole number of windows, which also shows in progress reports.
-    """
-    lift = (_BEYOND_YEAR_ONE // windows.step + 1) * windows.step
-    lifted = stream.withColumn("_lifted", shifted(time, lift))
-    totals = aggregate_windows(lifted, keys, "_lifted", windows, *aggregates, max_delay=delay)
-    return totals.withColumns({end: shifted(end, -lift) for end in ("window_start", "window_end")})
-
 
 def aggregate_by_wall_clock(
     stream: DataFrame, keys: Sequence[str], windows: TimeWindows, *aggregates: Column
