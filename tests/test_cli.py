@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.feeds import at
 from weirline.cli import build_parser, run_command
 from weirline.commands import COMMANDS, INPUTS
-from weirline.datasets import TRAFFIC_COUNTS
+from weirline.datasets import MESSAGE_SCHEMA, TRAFFIC_COUNTS
 from weirline.jobs import stated_sql
 from weirline.jobs.traffic.volumes import sliding_window
 
@@ -35,6 +36,20 @@ def test_a_table_job_reads_text_and_prints(run, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == ["rose : 1", "is : 1", "a : 1", "rose : 2"]
 
 
+def test_a_text_can_be_given_inline(run, capsys):
+    run("count-words-so-far --lines so,so --lines-format inline --echo")
+    assert capsys.readouterr().out.splitlines() == ["so : 1", "so : 2"]
+
+
+def test_any_topic_job_takes_a_start_position(run, feed_of, capsys):
+    topic = feed_of(MESSAGE_SCHEMA)
+    where = f"--messages {topic.inbox} --target {topic.target} --checkpoint {topic.run.checkpoint}"
+    for offset, value in enumerate([b"backlog", b"news"]):
+        topic.deliver([(offset, 0, "t", at(0), None, value)])
+        run(f"deliver-text {where} --messages-start latest --echo")
+    assert capsys.readouterr().out.splitlines() == ["news"]
+
+
 def test_reader_options_and_parameters_reach_the_job(spark, run, tmp_path):
     (tmp_path / "pay.csv").write_text("seq;employee_id;shop_id;salary\n1;7;;10\n2;8;;9\n")
     source = f"--updates {tmp_path}/pay.csv --updates-format csv --updates-option sep=;"

@@ -162,13 +162,15 @@ def test_kafka_records_come_as_messages_or_are_decoded_into_the_layout_asked_for
     assert_rows(source.stream(session, USER_MESSAGES), [(7, 2, "t", at(1), None, value)])
     with_options.assert_called_once_with(subscribe="t", startingOffsets="earliest", **broker)
     assert_rows(source.stream(session, EMPLOYEE_UPDATES), [(1, None, None, 9)])
+    replace(source, start="latest").stream(session, USER_MESSAGES)
+    with_options.assert_called_with(subscribe="t", startingOffsets="latest", **broker)
 
 
 def test_a_socket_is_named_by_host_and_port(spark):
     session, with_options = session_that_streams(spark.sql("SELECT 'a line' AS value"))
     lines = Source("feed.invalid:9000", "socket").stream(session, TEXT_LINES)
-    assert lines.columns == ["line_text", "received_at"]
-    with_options.assert_called_once_with(host="feed.invalid", port="9000")
+    assert lines.columns == ["line_text", "_origin", "received_at"]
+    with_options.assert_called_once_with(host="feed.invalid", port="9000", numPartitions=1)
 
 
 def test_the_kafka_producer_hands_its_options_to_spark():

@@ -303,6 +303,13 @@ def test_a_silence_is_reported_once_without_the_sensor_returning(feed_of):
     assert_rows(feed.table(), [(7, at(0), at(60))])
 
 
+def test_timers_in_the_state_store_find_the_same_silences(feed_of):
+    feed = feed_of(TRAFFIC_COUNTS.schema)
+    first = [reading(1, 7, 0), reading(2, 7, 60), reading(3, 7, 121)]
+    feed.play(monitoring.alert_on_silence, first, [reading(4, None, 183)], small_batches=True)
+    assert_rows(feed.table(), [(7, at(60), at(120)), (7, at(121), at(181))])
+
+
 def test_sensor_state_can_be_queried_by_name_between_batches(spark, feed_of):
     feed = feed_of(TRAFFIC_COUNTS.schema)
     for seq, expected in ((5, (5, 5)), (3, (5, 8))):

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from weirline.operators.ranking import first_per_key, last_per_key
-from weirline.operators.routing import has_any_tag, place_in_tasks, tags_where, union_all
-from weirline.sources.literals import number_sequence
+from weirline.operators.routing import checked_partition, has_any_tag, tags_where, union_all
 
 
 @pytest.fixture
 def numbers(spark):
-    return number_sequence(spark, 1, 6)
+    return spark.range(1, 7).toDF("number")
 
 
 def test_a_row_with_several_of_the_tags_is_selected_once(numbers):
@@ -34,11 +33,11 @@ def test_a_union_keeps_duplicates_and_refuses_other_types(numbers):
             union_all(numbers, other)
 
 
-def test_rows_land_in_the_partition_that_the_rule_picks(numbers):
-    placed = place_in_tasks(numbers, numbers.number % 3, 3).select("*", F.spark_partition_id())
+def test_a_rule_must_pick_one_of_the_partitions(numbers):
+    placed = numbers.select("*", checked_partition(numbers.number % 3, 3))
     assert_rows(placed, [(number, number % 3) for number in range(1, 7)])
     with pytest.raises(SparkRuntimeException, match="not between 0 and 5"):
-        place_in_tasks(numbers, numbers.number, 6).collect()
+        numbers.select(checked_partition(numbers.number, 6)).collect()
 
 
 def test_picked_rows_keep_their_nulls(spark):

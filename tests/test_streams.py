@@ -200,6 +200,7 @@ def test_late_rows_merge_sessions_across_many_buckets(feed):
         "latest_state_table",
         "product_prices_to_hash",
         "limit_breach_stream",
+        "report_then_trim",
     ],
 )
 def test_a_batch_that_is_repeated_after_its_writes_changes_nothing(

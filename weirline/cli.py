@@ -12,8 +12,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from weirline.commands import COMMANDS, INPUTS
+from weirline.commands import BOUNDED_INPUTS, COMMANDS, INPUTS
 from weirline.jobs import all_queries
+from weirline.jobs.cells.tabulating import CellColumn
 from weirline.session import build_session
 from weirline.sinks import Sink
 from weirline.sinks.table import read_table
@@ -48,6 +49,13 @@ def setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def cell_column(text: str) -> CellColumn:
+    match = re.fullmatch(r"(\w+)=([^:]+):(.*):(\w+)", text)
+    if not match:
+        raise ValueError(text)
+    return CellColumn(*match.groups())
+
+
 def sink(text: str) -> Sink:
     """Call the function named ``module:function`` to get a sink."""
     return pkgutil.resolve_name(text)()
@@ -55,15 +63,18 @@ def sink(text: str) -> Sink:
 
 _OPTION_FORMS = {
     str: {},
+    str | None: {},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},
+    float | None: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     timedelta: {"type": duration},
     timedelta | None: {"type": duration},
     datetime: {"type": instant},
     Start: {"type": start_position, "metavar": "earliest|latest|TIME"},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[CellColumn]: {"type": cell_column, "nargs": "+", "metavar": "NAME=FAMILY:CELL:TYPE"},
     Sequence[Sink]: {"type": sink, "nargs": "+", "metavar": "MODULE:FUNCTION"},
 }
 _INPUT_TYPES = (DataFrame, Source, Source | None)
@@ -114,6 +125,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(f"{flag}-format", choices=FORMATS, default="parquet")
         command.add_argument(f"{flag}-option", metavar="NAME=VALUE", help="reader option", **pairs)
         command.add_argument(f"{flag}-column", metavar="OURS=STORED", help="column name", **pairs)
+        command.add_argument(f"{flag}-start", default="earliest", **_OPTION_FORMS[Start])
     elif parameter.annotation is Run:
         command.add_argument("--checkpoint", required=True, help="the folder to resume from")
         command.add_argument("--interval", type=duration, help="keep running, polling this often")
@@ -145,11 +157,12 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, given: dict[str
     if parameter.annotation not in _INPUT_TYPES or given[name] is None:
         return given[name]
     options, columns = dict(given[f"{name}_option"]), dict(given[f"{name}_column"])
-    source = Source(given[name], given[f"{name}_format"], options, columns)
+    source = Source(given[name], given[f"{name}_format"], options, columns, given[f"{name}_start"])
     if parameter.annotation is not DataFrame:
         return source
-    open_input = source.stream if "checkpoint" in given else source.read
-    return open_input(spark, INPUTS[name])
+    if "checkpoint" in given and name not in BOUNDED_INPUTS:
+        return source.stream(spark, INPUTS[name], given["checkpoint"])
+    return source.read(spark, INPUTS[name])
 
 
 def run_command(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,13 +1,13 @@
 """The jobs that the command line offers, and the layouts of their inputs."""
 
 from weirline import datasets
-from weirline.jobs.cells import reading, writing
-from weirline.jobs.edits import bots, delivery, editors, live, pages, timing, volume
+from weirline.jobs.cells import reading, tabulating, writing
+from weirline.jobs.edits import bots, delivery, editors, live, pages, timing, undoing, volume
 from weirline.jobs.metrics import alarms, alerts, baselines, decode, indexing, rollup
 from weirline.jobs.payroll import blending, salaries, stores
 from weirline.jobs.products import catalog, compression, events, prices
 from weirline.jobs.text import lines, word_counts
-from weirline.jobs.topics import consume, positions, progress, rejections
+from weirline.jobs.topics import consume, positions, progress, rejections, windows
 from weirline.jobs.traffic import (
     build_ups,
     changes,
@@ -16,6 +16,8 @@ from weirline.jobs.traffic import (
     limits,
     monitoring,
     readings,
+    rolling,
+    trimming,
     volumes,
 )
 from weirline.jobs.users import accounts, messages
@@ -26,6 +28,7 @@ INPUTS = {
     "cells": datasets.WIDE_CELLS,
     "commits": datasets.OFFSET_COMMITS,
     "edits": datasets.PAGE_EDITS,
+    "history": datasets.TRAFFIC_COUNTS,
     "limits": datasets.SENSOR_LIMITS,
     "lines": datasets.TEXT_LINES,
     "messages": datasets.METRIC_MESSAGES,
@@ -35,6 +38,8 @@ INPUTS = {
     "updates": datasets.EMPLOYEE_UPDATES,
     "users": datasets.USER_MESSAGES,
 }
+# The inputs that even a streaming job reads whole.
+BOUNDED_INPUTS = ("history",)
 
 COMMANDS = (
     word_counts.count_words_so_far,
@@ -45,6 +50,7 @@ COMMANDS = (
     lines.tally_lines,
     lines.locate_words,
     live.total_bytes_per_editor,
+    live.list_sessions,
     live.track_sessions,
     live.estimate_active_editors,
     live.publish_daily_totals,
@@ -58,6 +64,7 @@ COMMANDS = (
     pages.rank_pages,
     pages.merge_title_spellings,
     pages.pair_people_with_bots,
+    undoing.find_undone_edits,
     editors.take_first_edits,
     editors.take_first_edits_per_editor,
     editors.thin_out_bursts,
@@ -86,6 +93,8 @@ COMMANDS = (
     readings.select_tagged_readings,
     readings.follow_sensor_totals,
     readings.sum_last_readings,
+    rolling.follow_sensors,
+    trimming.report_from_open_windows,
     build_ups.find_build_ups,
     changes.report_changes,
     limits.label_timeline,
@@ -110,6 +119,7 @@ COMMANDS = (
     blending.blend_salaries,
     stores.track_shop_totals,
     stores.store_records,
+    consume.follow_topic,
     consume.deliver_text,
     consume.deliver_json,
     consume.measure_partitions,
@@ -118,6 +128,7 @@ COMMANDS = (
     positions.measure_lag,
     progress.flag_order_violations,
     progress.measure_progress,
+    windows.count_topic_windows,
     rejections.tally_rejections,
     decode.flatten_fields,
     indexing.index_metrics,
@@ -140,6 +151,7 @@ COMMANDS = (
     reading.find_values_with_prefix,
     reading.look_up_accounts,
     reading.read_time_series,
+    tabulating.tabulate_cells,
     writing.store_word_counts,
     writing.store_arrivals,
     writing.put_accounts,

@@ -18,8 +18,9 @@ from weirline.sinks.console import console_if
 from weirline.sinks.table import Table, read_table
 from weirline.sources.cells import current_cells
 from weirline.storage import scratch_folder
+from weirline.streaming.incremental import continue_line_numbers
 from weirline.streaming.replay import replay
-from weirline.streaming.run import Run
+from weirline.streaming.run import Batch, Run
 
 _TIME_IN_KEY = "timestamp_millis(bigint(conv(hex(substr(row_key, 1, 8)), 16, -10)))"
 
@@ -63,9 +64,13 @@ def store_arrivals(
     """Put each value of a stream in a cell keyed by its arrival millisecond and its line number."""
     key = F.concat(long_bytes(F.unix_millis("received_at")), long_bytes(F.col("line_no")))
     cell = cell_columns(key, family, qualifier, text_bytes(F.col("line_text")))
-    cells = lines.where(all_present("line_text")).select(*cell)
     table = cell_table(lines.sparkSession, target, run.by_time(_TIME_IN_KEY))
-    return run.into(cells, table, *also, *console_if(echo, _as_text("cell_value")))
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        cells = continue_line_numbers(rows, batch).where(all_present("line_text")).select(*cell)
+        batch.emit(cells, table, *also, *console_if(echo, _as_text("cell_value")))
+
+    return run.each_batch(lines, handle)
 
 
 def stream_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:

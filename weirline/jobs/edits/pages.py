@@ -2,6 +2,7 @@
 
 import unicodedata
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,9 +90,13 @@ def pair_people_with_bots(
     run: Run,
     *,
     size: timedelta = 5 * SECOND,
+    slide: timedelta | None = None,
     max_delay: timedelta | None = None,
 ) -> StreamingQuery:
-    """Append each pair of a person's and a bot's edit of one page in one window of event time."""
+    """Append each pair of a person's and a bot's edit of one page in one window of event time.
+
+    With a ``slide``, windows overlap and a pair is given once for each that holds both edits.
+    """
 
     def side(name: str, is_bot: bool) -> DataFrame:
         own = [F.col("seq").alias(f"{name}_seq"), F.col("byte_diff").alias(f"{name}_diff")]
@@ -99,7 +104,7 @@ def pair_people_with_bots(
 
     people, bots = side("human", False), side("bot", True)
     return keep_window_pairs(
-        people, bots, target, run, _PAGE_KEY, "ts", TimeWindows(size), max_delay=max_delay
+        people, bots, target, run, _PAGE_KEY, "ts", TimeWindows(size, slide), max_delay=max_delay
     )
 
 
@@ -107,3 +112,10 @@ def window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """People's edits paired with bots' edits of the same page in the same five seconds."""
     pairs = read_table(spark, replay(spark, data_dir, PAGE_EDITS, pair_people_with_bots))
     return pairs.select("human_seq", "bot_seq", *PAGE, "window_start", "human_diff", "bot_diff")
+
+
+def sliding_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People's and bots' edits of a page, paired once per sliding five-second window."""
+    job = partial(pair_people_with_bots, slide=SECOND)
+    pairs = read_table(spark, replay(spark, data_dir, PAGE_EDITS, job))
+    return pairs.select("human_seq", "bot_seq", "window_start", *PAGE, "human_diff", "bot_diff")

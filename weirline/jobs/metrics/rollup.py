@@ -9,9 +9,9 @@ from weirline.functions.clock import MINUTE, floor_time, from_epoch_millis
 from weirline.functions.nulls import all_present
 from weirline.jobs.metrics.decode import decode_metrics
 from weirline.sinks.table import Table, read_table
-from weirline.streaming.history import FRESH, recall
+from weirline.streaming.history import recall
 from weirline.streaming.replay import replay
-from weirline.streaming.run import Batch, Run
+from weirline.streaming.run import FRESH, Batch, Run
 
 _MINUTE = ("cluster_name", "metric_name", "minute_start")
 _SAMPLE = (*_MINUTE, *MESSAGE_ID, "host_ip", "used_percent")

@@ -1,65 +1,13 @@
-"""A blended salary per shop: each new salary is averaged with the previous result.
-
-Fractions are cut off at every step, so the order matters and no closed form exists. A shop's state
-is ``(first employee, blended salary)``.
-"""
-
-from collections.abc import Iterator
-from functools import reduce
-from itertools import islice
+"""A blended salary per shop: each new salary is averaged with the previous result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weirline.datasets import EMPLOYEE_UPDATES
 from weirline.functions.nulls import all_present
-from weirline.operators.keyed_process import KeyedProcess, Shortcut, process_keyed
-
-Blend = tuple[int, int]
-Summary = tuple[int, list[int], dict[int, int]]
-
-# Every step halves the distance between two possible results. After 64 steps, all 64-bit starting
-# values have led to one of two neighbouring integers.
-_STEPS_TO_FORGET = 64
-_LOWEST_START = -(1 << 63)
-
-
-def halfway(blended: int, salary: int) -> int:
-    """The mean of the two, cut off toward zero."""
-    total = blended + salary
-    return total // 2 if total >= 0 else -(-total // 2)
-
-
-def _step(state: Blend | None, update: tuple) -> tuple[Blend, list]:
-    first_employee, blended = state or (update.employee_id, update.salary)
-    blended = halfway(blended, update.salary)
-    return (first_employee, blended), [(update.seq, first_employee, blended)]
-
-
-def _summarize(updates: Iterator[tuple]) -> Summary:
-    """The stretch's first salaries, and where each of the two results after them ends up."""
-    head = list(islice(updates, _STEPS_TO_FORGET))
-    salaries = [update.salary for update in head]
-    lower = reduce(halfway, salaries, _LOWEST_START)
-    from_lower, from_upper = lower, lower + 1
-    for update in updates:
-        from_lower = halfway(from_lower, update.salary)
-        from_upper = halfway(from_upper, update.salary)
-    return head[0].employee_id, salaries, {lower: from_lower, lower + 1: from_upper}
-
-
-def _resume(state: Blend | None, summary: Summary) -> Blend:
-    first_of_stretch, salaries, endings = summary
-    first_employee, blended = state or (first_of_stretch, salaries[0])
-    blended = reduce(halfway, salaries, blended)
-    return first_employee, endings[blended] if len(salaries) == _STEPS_TO_FORGET else blended
-
+from weirline.operators.blending import blending
+from weirline.operators.keyed_process import process_keyed
 
-BLENDING = KeyedProcess(
-    _step,
-    state_schema="first_employee_id bigint, blended bigint",
-    output_schema="seq bigint, first_employee_id bigint, blended bigint",
-    shortcut=Shortcut(_summarize, _resume),
-)
+BLENDING = blending("salary", label="employee_id")
 
 
 def blend_salaries(updates: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from weirline.plans.blocks import BLOCK, sample_of, with_blocks
 from weirline.sinks.console import Console, console_if
 from weirline.sinks.table import Table, read_table
 from weirline.streaming.history import keep_window_sums
-from weirline.streaming.incremental import continue_totals
+from weirline.streaming.incremental import continue_line_numbers, continue_totals
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
 
@@ -47,18 +47,20 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_counting_words(
     lines: DataFrame, target: str, run: Run, *, echo: bool = False
 ) -> StreamingQuery:
-    """Append every token of a stream of lines to a table, with its word's count so far."""
+    """Append every token of a stream of lines to a table, with its word's count so far.
+
+    Lines of plain text are numbered as they come, and within a batch by file name.
+    """
     schema = "line_no bigint, token_pos int, word string, count_so_far bigint"
     table = Table.create(lines.sparkSession, target, schema)
     console = console_if(echo, labelled("word", "count_so_far"), _TOKEN_ORDER)
 
-    def handle(tokens: DataFrame, batch: Batch) -> None:
-        counts = continue_totals(
-            batch.keep(tokens), batch, ["word"], _TOKEN_ORDER, count_so_far=row_count()
-        )
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        tokens = batch.keep(_tokens(continue_line_numbers(rows, batch)))
+        counts = continue_totals(tokens, batch, ["word"], _TOKEN_ORDER, count_so_far=row_count())
         batch.emit(counts, table, *console)
 
-    return run.each_batch(_tokens(lines), handle)
+    return run.each_batch(lines.drop("received_at"), handle)
 
 
 def count_recent_words(

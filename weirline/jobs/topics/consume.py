@@ -1,6 +1,7 @@
 """Consuming a topic as text or as JSON. A message that comes again is not delivered again."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from weirline.datasets import (
     MESSAGE_ID,
     MESSAGE_ORDER,
     METRIC_MESSAGES,
+    OFFSET_COMMITS,
     PRODUCT_MESSAGES,
     USER_MESSAGES,
 )
@@ -20,6 +22,8 @@ from weirline.operators.routing import union_all
 from weirline.sinks import Sink
 from weirline.sinks.console import console_if
 from weirline.sinks.table import Table, read_table
+from weirline.sources.locate import Source
+from weirline.sources.topics import group_offsets
 from weirline.streaming.history import unseen_rows
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
@@ -45,6 +49,30 @@ def _deliver(
     return run.each_batch(messages, handle)
 
 
+def follow_topic(
+    spark: SparkSession,
+    target: str,
+    run: Run,
+    *,
+    topic: Source,
+    group: str | None = None,
+    commits: Source | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Deliver a topic's messages unchanged, from its source's start on.
+
+    With a ``group``, start at its last ``commits`` instead. They are looked up under ``name``, by
+    default the source's location. A restart goes on where the job stopped, whatever its start was.
+    """
+    if (group is None) != (commits is None):
+        raise ValueError("a reader group and its commits must be given together")
+    if commits:
+        saved = commits.read(spark, OFFSET_COMMITS)
+        topic = replace(topic, start=group_offsets(saved, group, name or topic.location))
+    messages = topic.stream(spark, METRIC_MESSAGES, run.checkpoint)
+    return _deliver(messages, lambda rows: rows, target, run)
+
+
 def _texts(messages: DataFrame) -> DataFrame:
     return messages.select(*MESSAGE_ORDER, lenient_text(F.col("msg_value")).alias("value_text"))
 

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirline.datasets import TRAFFIC_COUNTS
-from weirline.functions.clock import HOUR, MINUTE, floor_div, floor_time, micros
+from weirline.functions.clock import HOUR, MINUTE, floor_div, floor_time, micros, shifted
 from weirline.functions.nulls import all_present
+from weirline.operators.keyed_process import KeyedProcess, State
 from weirline.sinks.table import Table, read_table
 from weirline.sources.files import read_files
 from weirline.streaming.incremental import continue_timers
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
+from weirline.streaming.stateful import Timer, process_stream
 
 
 def chart_gateway_minutes(readings: DataFrame) -> DataFrame:
@@ -42,11 +44,22 @@ def gateway_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_on_silence(
-    readings: DataFrame, target: str, run: Run, *, timeout: timedelta = MINUTE
+    readings: DataFrame,
+    target: str,
+    run: Run,
+    *,
+    timeout: timedelta = MINUTE,
+    small_batches: bool = False,
 ) -> StreamingQuery:
-    """Append an alert as soon as other arrivals show that a sensor has been silent for too long."""
+    """Append an alert as soon as other arrivals show that a sensor has been silent for too long.
+
+    For frequent small batches, the timers can stay in Spark's state store instead. Each sensor is
+    then handled by a single task, and an alert comes up to a second later.
+    """
     schema = "sensor_id bigint, last_seen timestamp, alert_at timestamp"
     table = Table.create(readings.sparkSession, target, schema)
+    if small_batches:
+        return run.into(_silences_by_timer(readings, timeout), table)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         fired = continue_timers(rows, batch, ["sensor_id"], "received_at", timeout)
@@ -56,6 +69,24 @@ def alert_on_silence(
     return run.each_batch(readings.select("sensor_id", "received_at"), handle)
 
 
+def _silences_by_timer(readings: DataFrame, timeout: timedelta) -> DataFrame:
+    span = micros(timeout)
+
+    def step(last: State, reading: tuple) -> tuple[tuple, list]:
+        return (reading.seen_us,), [last] if last and reading.seen_us - last[0] > span else []
+
+    process = KeyedProcess(step, state_schema="seen_us bigint", output_schema="seen_us bigint")
+    timer = Timer(due=lambda last: (last[0] + span) // 1000, fire=lambda last: (None, [last]))
+    seen = readings.select("sensor_id", "received_at").withWatermark("received_at", "1 second")
+    timed = seen.withColumn("seen_us", F.unix_micros("received_at"))
+    return (
+        process_stream(timed, ["sensor_id"], ["seen_us"], process, timer)
+        .where(all_present("sensor_id"))
+        .withColumn("last_seen", F.timestamp_micros("seen_us"))
+        .withColumn("alert_at", shifted("last_seen", timeout))
+    )
+
+
 def keyed_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for every time that a sensor was silent for over a minute."""
     target = replay(spark, data_dir, TRAFFIC_COUNTS, alert_on_silence, order=["received_at", "seq"])

@@ -19,7 +19,7 @@ from weirline.streaming.history import keep_window_sums
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Run
 
-_SENSOR_WINDOW = ("sensor_id", "window_start")
+SENSOR_WINDOW = ("sensor_id", "window_start")
 
 
 def _vehicle_sum() -> Column:
@@ -31,7 +31,7 @@ def _complete(readings: DataFrame) -> DataFrame:
     return readings.where(all_present(*columns)).select("seq", *columns)
 
 
-def _in_windows(readings: DataFrame, size: timedelta) -> DataFrame:
+def in_windows(readings: DataFrame, size: timedelta) -> DataFrame:
     return _complete(readings).withColumn("window_start", TimeWindows(size).start_of("ts"))
 
 
@@ -115,8 +115,8 @@ def report_early_sums(
     """Report from inside each sensor's time window whenever a few more readings have arrived."""
     totals = {ROW_NO: row_count(), "so_far": sum_of("vehicles")}
     return close_windows(
-        running(_in_windows(readings, size), _SENSOR_WINDOW, ["seq"], **totals),
-        _SENSOR_WINDOW,
+        running(in_windows(readings, size), SENSOR_WINDOW, ["seq"], **totals),
+        SENSOR_WINDOW,
         CountWindows(every),
         F.max("seq").alias("seq"),
         F.max_by("so_far", "seq").alias("sum_so_far"),
@@ -133,7 +133,7 @@ def sum_last_arrivals(
     readings: DataFrame, *, size: timedelta = 5 * MINUTE, count: int = 4
 ) -> DataFrame:
     """Sum only the readings that arrived last in each sensor's window."""
-    return keep_last(_in_windows(readings, size), _SENSOR_WINDOW, ["seq"], count, _vehicle_sum())
+    return keep_last(in_windows(readings, size), SENSOR_WINDOW, ["seq"], count, _vehicle_sum())
 
 
 def window_keep_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +145,8 @@ def sum_newest_readings(
     readings: DataFrame, *, size: timedelta = 5 * MINUTE, within: timedelta = MINUTE
 ) -> DataFrame:
     """Sum only the readings taken shortly before the newest in each sensor's window."""
-    windowed = _in_windows(readings, size)
-    sums = keep_recent(windowed, _SENSOR_WINDOW, ["seq"], "ts", within, _vehicle_sum())
+    windowed = in_windows(readings, size)
+    sums = keep_recent(windowed, SENSOR_WINDOW, ["seq"], "ts", within, _vehicle_sum())
     return sums.withColumnRenamed("newest", "newest_ts")
 
 
@@ -159,10 +159,10 @@ def sum_readings_near_last(
     readings: DataFrame, *, size: timedelta = 5 * MINUTE, distance: int = 5
 ) -> DataFrame:
     """Sum only the readings whose value is close to the last one in each sensor's window."""
-    windowed, vehicles = _in_windows(readings, size), F.col("vehicles").cast("long")
-    sums = keep_near_last(windowed, _SENSOR_WINDOW, ["seq"], vehicles, distance, _vehicle_sum())
+    windowed, vehicles = in_windows(readings, size), F.col("vehicles").cast("long")
+    sums = keep_near_last(windowed, SENSOR_WINDOW, ["seq"], vehicles, distance, _vehicle_sum())
     last_vehicles = F.col("last_value").cast("int").alias("last_vehicles")
-    return sums.select(*_SENSOR_WINDOW, last_vehicles, "kept", "evicted", "vehicle_sum")
+    return sums.select(*SENSOR_WINDOW, last_vehicles, "kept", "evicted", "vehicle_sum")
 
 
 def window_keep_near_last(spark: SparkSession, data_dir: str) -> DataFrame:

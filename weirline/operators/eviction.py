@@ -11,15 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.clock import shifted
+from weirline.operators.ranking import top_per_group
 from weirline.operators.running import last_of, max_of, row_count, running
 
 
 def keep_last(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, *aggregates: Column
 ) -> DataFrame:
-    """Keep the last ``count`` rows of each group."""
-    sized = running(rows, keys, order, _size=row_count().overall(), _row_no=row_count())
-    return _aggregate_kept(sized.where(F.col("_size") - F.col("_row_no") < count), keys, aggregates)
+    """Keep the last ``count`` rows of each group. Tasks trim their rows before the shuffle."""
+    group = F.struct(*keys).alias("_group")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).select(group, "_size")
+    kept = top_per_group(rows, keys, [F.desc(name) for name in order], count)
+    totals = kept.groupBy(*keys).agg(F.count("*").alias("kept"), *aggregates)
+    evicted = (F.col("_size") - F.col("kept")).alias("evicted")
+    sized = totals.select("*", group).join(sizes, "_group")
+    return sized.select(*keys, "kept", evicted, *totals.columns[len(keys) + 1 :])
 
 
 def keep_recent(

@@ -121,7 +121,8 @@ def closings_by_slowest_source(
     """When each occupied window closes if every source has a watermark and the lowest one counts.
 
     Gives ``window_start``, the arrival ``closed_at`` and the source ``closed_by``. For a window
-    that never closes, the arrival is null and the source is one that it is still waiting for.
+    that never closes, the arrival is null and the source is one that it is still waiting for. The
+    arrival can be of any type that has an order.
     """
     windows = TimeWindows(size)
     # A row takes its source past all windows that start before `_frontier`.
@@ -129,15 +130,15 @@ def closings_by_slowest_source(
     firsts = materialize(
         rows.where(all_present(time))
         .groupBy(source, frontier, windows.start_of(time).alias("window_start"))
-        .agg(F.min(arrival).cast("long").alias("_arrival")),
+        .agg(F.lit(False).alias("_never"), F.min(arrival).alias("_arrival")),
         "frontiers",
     )
-    ends = firsts.select(source, F.lit(_NEVER).alias("_arrival")).distinct()
+    ends = firsts.select(source, F.lit(True).alias("_never")).distinct()
     steps = firsts.unionByName(ends, allowMissingColumns=True)
     # Each window from a source's frontier on must wait at least until that source's next step.
     waits = (
-        running(steps, [source], ["_arrival"], window_start=max_of("_frontier").before())
-        .select("window_start", F.struct("_arrival", source).alias("_wait"))
+        running(steps, [source], ["_never", "_arrival"], window_start=max_of("_frontier").before())
+        .select("window_start", F.struct("_never", "_arrival", source).alias("_wait"))
         .unionByName(firsts.select("window_start"), allowMissingColumns=True)
         .groupBy("window_start")
         .agg(F.max("_wait").alias("_wait"), F.bool_or(F.isnull("_wait")).alias("_occupied"))
@@ -145,7 +146,7 @@ def closings_by_slowest_source(
     longest = running(materialize(waits, "waits"), [], ["window_start"], _wait=max_of("_wait"))
     return longest.where("_occupied").select(
         "window_start",
-        F.nullif("_wait._arrival", F.lit(_NEVER)).alias("closed_at"),
+        F.col("_wait._arrival").alias("closed_at"),
         F.col(f"_wait.{source}").alias("closed_by"),
     )
 

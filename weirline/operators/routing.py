@@ -39,8 +39,3 @@ def checked_partition(rule: Column, count: int) -> Column:
         raise ValueError("the number of partitions must be positive")
     complaint = F.format_string(f"partition %s is not between 0 and {count - 1}", rule)
     return F.when(rule.between(0, count - 1), rule.cast("int")).otherwise(F.raise_error(complaint))
-
-
-def place_in_tasks(rows: DataFrame, rule: Column, count: int) -> DataFrame:
-    """Send each row to the Spark partition that ``rule`` picks."""
-    return rows.repartitionById(count, checked_partition(rule, count))

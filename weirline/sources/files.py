@@ -68,12 +68,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder).toDF("line_text")
 
 
+def with_origins(text: DataFrame) -> DataFrame:
+    """Add the ``_origin`` of each line of freshly read text files: its file and the part of it."""
+    return text.withColumn("_origin", F.struct("_metadata.file_path", "_metadata.file_block_start"))
+
+
 def number_lines(text: DataFrame) -> DataFrame:
-    """Add ``line_no`` from 1 to freshly read text files, in order of file name and position."""
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_line": F.monotonically_increasing_id(),
-    }
-    placed = materialize(text.withColumns(place), "lines")
-    return running(placed, [], list(place), line_no=row_count()).drop(*place)
+    """Replace ``_origin`` by ``line_no`` from 1, in order of origin and of the rows as read."""
+    placed = materialize(text.withColumn("_line", F.monotonically_increasing_id()), "lines")
+    place = ["_origin", "_line"]
+    return running(placed, [], place, line_no=row_count()).drop(*place)

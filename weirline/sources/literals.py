@@ -10,8 +10,3 @@ def given_lines(spark: SparkSession, texts: Iterable[str]) -> DataFrame:
     """The texts as lines that arrive now, numbered from 1, in the layout the text jobs take."""
     lines = spark.createDataFrame(list(enumerate(texts, 1)), "line_no bigint, line_text string")
     return lines.select("line_no", F.current_timestamp().alias("received_at"), "line_text")
-
-
-def number_sequence(spark: SparkSession, first: int, last: int) -> DataFrame:
-    """Every ``number`` from ``first`` to ``last``, both included, generated in parallel."""
-    return spark.range(max(last - first + 1, 0)).select((F.col("id") + first).alias("number"))

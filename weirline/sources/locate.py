@@ -1,7 +1,7 @@
 """Opening a job's input from a description of where it lies."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +9,13 @@ from pyspark.sql.types import StructType
 
 from weirline.datasets import MESSAGE_SCHEMA, Dataset
 from weirline.sinks.table import read_table
-from weirline.sources.files import FILE_OPTIONS, number_lines, read_files
+from weirline.sources.files import FILE_OPTIONS, number_lines, read_files, with_origins
 from weirline.sources.jdbc import read_jdbc
-from weirline.sources.topics import read_kafka
+from weirline.sources.literals import given_lines
+from weirline.sources.topics import Start, messages_after, read_kafka, skipped_offsets
+from weirline.storage import Location
 
-FORMATS = ("parquet", "json", "csv", "text", "socket", "kafka", "jdbc", "table")
+FORMATS = ("parquet", "json", "csv", "text", "inline", "socket", "kafka", "jdbc", "table")
 
 _LINE = "line_text string"
 
@@ -25,15 +27,18 @@ _NARROWER = {"bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tiny
 class Source:
     """Where an input lies.
 
-    ``location`` is a path, or the topic for ``kafka``, the table for ``jdbc`` and ``host:port`` for
-    ``socket``. ``options`` go to Spark's reader and hold any connection settings. ``columns`` maps
-    a declared column to the stored table's name for it, where the two differ.
+    ``location`` is a path, or the topic for ``kafka``, the table for ``jdbc``, ``host:port`` for
+    ``socket`` and the text itself for ``inline``. ``options`` go to Spark's reader and hold any
+    connection settings. ``columns`` maps a declared column to the stored table's name for it, where
+    the two differ. A topic, in Kafka or logged in files, is read from ``start``: its earliest or
+    latest offsets, a time, or an offset per partition.
     """
 
     location: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     columns: Mapping[str, str] = field(default_factory=dict)
+    start: Start | Mapping[int, int] = "earliest"
 
     def __post_init__(self):
         if not self.location:
@@ -47,7 +52,10 @@ class Source:
             case "kafka":
                 stored = self._topic(spark, dataset, watch=False)
             case "text":
-                stored = _received_now(number_lines(self._files(spark, _LINE, watch=False)))
+                lines = with_origins(self._files(spark, _LINE, watch=False))
+                stored = _received_now(number_lines(lines))
+            case "inline":
+                stored = given_lines(spark, self.location.split("\n"))
             case "json" | "csv":
                 stored = self._files(spark, self._stored_schema(dataset), watch=False)
             case "jdbc":
@@ -59,25 +67,58 @@ class Source:
                 stored = spark.read.options(**self.options).parquet(self.location)
             case _:
                 raise ValueError(f"a {self.format} source can only be read as a stream")
-        return conform(stored, dataset.schema, self.columns)
-
-    def stream(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
-        """Read what is there and whatever comes later. Plain text comes without line numbers."""
+        rows = conform(stored, dataset.schema, self.columns)
+        if self._skips_messages(dataset):
+            return messages_after(rows, skipped_offsets(rows, self.start))
+        return rows
+
+    def stream(
+        self, spark: SparkSession, dataset: Dataset, checkpoint: str | None = None
+    ) -> DataFrame:
+        """Read what is there and whatever comes later.
+
+        Plain text comes with what ``incremental.continue_line_numbers`` needs to number its lines.
+        The ``start`` counts only for the first run of the job that has this ``checkpoint``.
+        """
+        if self._skips_messages(dataset):
+            return self._stream_from_start(spark, dataset, checkpoint)
         match self.format:
             case "kafka":
                 stored = self._topic(spark, dataset, watch=True)
             case "parquet" | "json" | "csv":
                 stored = self._files(spark, self._stored_schema(dataset), watch=True)
             case "text":
-                return _received_now(self._files(spark, _LINE, watch=True))
+                return _received_now(with_origins(self._files(spark, _LINE, watch=True)))
             case "socket":
                 host, _, port = self.location.rpartition(":")
-                lines = spark.readStream.format("socket").options(host=host, port=port).load()
-                return _received_now(lines.toDF("line_text"))
+                # Several partitions would take the lines in turn, and so lose their order.
+                reader = spark.readStream.format("socket")
+                lines = reader.options(host=host, port=port, numPartitions=1).load()
+                return _received_now(lines.toDF("line_text").withColumn("_origin", F.lit(0)))
             case _:
                 raise ValueError(f"a {self.format} source cannot be read as a stream")
         return conform(stored, dataset.schema, self.columns)
 
+    def _skips_messages(self, dataset: Dataset) -> bool:
+        """Whether the start is ours to find. Kafka finds its own."""
+        if self.start == "earliest" or self.format == "kafka":
+            return False
+        if dataset.schema != MESSAGE_SCHEMA:
+            raise ValueError("only a topic can be read from a start position")
+        return True
+
+    def _stream_from_start(
+        self, spark: SparkSession, dataset: Dataset, checkpoint: str | None
+    ) -> DataFrame:
+        if not checkpoint:
+            raise ValueError("a stream needs a checkpoint to remember where it started")
+        whole, skipped = replace(self, start="earliest"), Location(spark, f"{checkpoint}/skipped")
+        if not skipped.exists():
+            backlog = self._files(spark, self._stored_schema(dataset), watch=False)
+            backlog = conform(backlog, dataset.schema, self.columns)
+            skipped.publish_parquet(skipped_offsets(backlog, self.start).write)
+        return messages_after(whole.stream(spark, dataset), spark.read.parquet(skipped.path))
+
     def _stored_schema(self, dataset: Dataset) -> StructType:
         stored = StructType()
         for column in StructType.fromDDL(dataset.schema):

@@ -75,6 +75,34 @@ def start_offsets(messages: DataFrame, start: Start) -> DataFrame:
     return messages.groupBy("partition_no").agg(offset.alias("start_offset"))
 
 
+def skipped_offsets(messages: DataFrame, start: Start | Mapping[int, int]) -> DataFrame:
+    """Each partition's ``last_skipped`` offset, for a read that begins now and goes on for ever.
+
+    A partition starts at its end if it has nothing from the time on, or no offset in the mapping.
+    """
+    if isinstance(start, datetime):
+        first = F.min(F.when(F.col("msg_ts") >= _in_utc(start), F.col("msg_offset")))
+    elif isinstance(start, Mapping):
+        offsets = F.from_json(F.lit(json.dumps(dict(start))), "map<string, bigint>")
+        first = F.try_element_at(offsets, F.col("partition_no").cast("string"))
+    else:
+        first = F.when(F.lit(_named_start(start) == "earliest"), F.min("msg_offset"))
+    last = F.when(first.isNull(), F.max("msg_offset")).otherwise(F.try_subtract(first, F.lit(1)))
+    return messages.groupBy("partition_no").agg(last.alias("last_skipped"))
+
+
+def messages_after(messages: DataFrame, skipped: DataFrame) -> DataFrame:
+    """The messages beyond their partition's ``last_skipped`` offset, and all of new partitions."""
+    is_due = F.coalesce(F.col("msg_offset") > F.col("last_skipped"), F.lit(True))
+    return messages.join(skipped, "partition_no", "left").where(is_due).select(*messages.columns)
+
+
+def group_offsets(commits: DataFrame, group: str, topic: str) -> dict[int, int]:
+    """The offset at which a reader group goes on in each partition for which it has committed."""
+    own = commits.where((F.col("reader_group") == group) & (F.col("topic") == topic))
+    return dict(latest_commits(own).select("partition_no", "next_offset").collect())
+
+
 def latest_commits(commits: DataFrame) -> DataFrame:
     """Each reader group's last commit per partition, even if an earlier one was further on."""
     return last_per_key(commits, ["reader_group", *PARTITION], ["commit_seq", "next_offset"])

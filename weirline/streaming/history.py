@@ -19,10 +19,7 @@ from weirline.operators.windows import TimeWindows, assign_windows, sum_windows
 from weirline.plans.tiles import tiled_join
 from weirline.sinks import Sink
 from weirline.sinks.table import Table
-from weirline.streaming.run import Batch, Run
-
-# True for the batch's own rows and null for those of earlier batches.
-FRESH = "_fresh"
+from weirline.streaming.run import FRESH, Batch, Run
 
 
 def recall(table: Table, batch: Batch, rows: DataFrame) -> DataFrame:

@@ -26,10 +26,8 @@ from weirline.operators.ranking import top_per_group
 from weirline.operators.running import Total, min_of, row_count, running
 from weirline.operators.silences import unanswered_timers
 from weirline.sinks import Sink
-from weirline.streaming.run import Batch
-
-# True for the batch's own rows and null for carried ones.
-_FRESH = "_fresh"
+from weirline.sources.files import number_lines
+from weirline.streaming.run import FRESH, Batch
 
 
 def continue_totals(
@@ -37,16 +35,16 @@ def continue_totals(
 ) -> DataFrame:
     """``running`` over the whole stream, for this batch's rows. The state is a row per key."""
     valued = rows.withColumns(
-        {_FRESH: F.lit(True), **{name: total.value for name, total in totals.items()}}
+        {FRESH: F.lit(True), **{name: total.value for name, total in totals.items()}}
     )
     totals = {name: replace(total, value=F.col(name)) for name, total in totals.items()}
     # Carried totals have nulls for the order, so they sort ahead of the batch's rows.
-    order = [*order, _FRESH]
+    order = [*order, FRESH]
     so_far = [total.grouped(order).alias(name) for name, total in totals.items()]
     state = batch.carried(valued.groupBy(*keys).agg(*so_far).schema)
     timeline = valued.unionByName(state, allowMissingColumns=True)
     batch.carry(timeline.groupBy(*keys).agg(*so_far))
-    return running(timeline, keys, order, **totals).where(_FRESH).drop(_FRESH)
+    return running(timeline, keys, order, **totals).where(FRESH).drop(FRESH)
 
 
 def continue_count_windows(
@@ -59,14 +57,39 @@ def continue_count_windows(
 ) -> DataFrame:
     """The count windows that close in this batch. The state is each key's last few rows."""
     state = batch.carried(rows.withColumn(ROW_NO, F.lit(0).cast("long")).schema)
-    places = {f"_place_{name}": F.col(name) for name in order} | {_FRESH: F.lit(True)}
-    timeline = rows.withColumns(places).unionByName(state, allowMissingColumns=True)
-    counted = running(timeline, keys, [*places, ROW_NO], _seen=row_count(), _from=min_of(ROW_NO))
+    numbered = batch.keep(number_on(rows, state, keys, order))
+    batch.carry(rows_to_hold(numbered, keys, windows).select(*state.columns))
+    return close_windows(numbered, keys, windows, *aggregates, closed_by=F.col(FRESH))
+
+
+def number_on(
+    rows: DataFrame, held: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Total
+) -> DataFrame:
+    """The ``held`` rows and after them the ``FRESH`` ones, with each key's ``ROW_NO`` continued."""
+    places = {f"_place_{name}": F.col(name) for name in order}
+    fresh = rows.withColumns({**places, FRESH: F.lit(True)})
+    timeline = fresh.unionByName(held, allowMissingColumns=True)
+    counts = {"_seen": row_count(), "_from": min_of(ROW_NO)}
+    counted = running(timeline, keys, [*places, FRESH, ROW_NO], **counts, **totals)
     row_no = F.coalesce("_from", F.lit(1)) + F.col("_seen") - 1
-    numbered = batch.keep(counted.select(*rows.columns, _FRESH, row_no.alias(ROW_NO)))
-    tail = top_per_group(numbered, keys, [F.desc(ROW_NO)], max(windows.size - 1, 1))
-    batch.carry(tail.select(*state.columns))
-    return close_windows(numbered, keys, windows, *aggregates, closed_by=F.col(_FRESH))
+    return counted.withColumn(ROW_NO, row_no).drop(*places, *counts)
+
+
+def rows_to_hold(numbered: DataFrame, keys: Sequence[str], windows: CountWindows) -> DataFrame:
+    """Each key's last rows, as far as a window that is yet to close can reach back."""
+    return top_per_group(numbered, keys, [F.desc(ROW_NO)], max(windows.size - 1, 1))
+
+
+def continue_line_numbers(lines: DataFrame, batch: Batch) -> DataFrame:
+    """Give lines of plain text their ``line_no`` in the whole stream. Others keep their own."""
+    if "line_no" in lines.columns:
+        return lines
+    numbered = batch.keep(number_lines(lines))
+    (before,) = batch.carried(numbered.select("line_no").schema, "lines-").first() or (0,)
+    continued = numbered.withColumn("line_no", F.col("line_no") + before)
+    reached = F.coalesce(F.max("line_no"), F.lit(before))
+    batch.carry(continued.agg(reached.alias("line_no")), "lines-")
+    return continued
 
 
 def continue_process(
@@ -124,15 +147,15 @@ def continue_late_windows(
         judged = judge_lateness(rows, arrival, time, policy, newest_before)
     totals = batch.keep(
         judged.where(F.col("verdict") != TOO_LATE)
-        .select(*shares, F.lit(True).alias(_FRESH))
+        .select(*shares, F.lit(True).alias(FRESH))
         .unionByName(state, allowMissingColumns=True)
         .groupBy(*window)
-        .agg(*sums, F.max(_FRESH).alias(_FRESH))
+        .agg(*sums, F.max(FRESH).alias(FRESH))
     )
     closes_for_good = shifted("window_start", policy.size + policy.allowed + policy.delay)
     final = closes_for_good <= evaluated_time(totals, F.max(time))
-    batch.carry(totals.where(~final).drop(_FRESH))
-    return totals.withColumns({"changed": F.isnotnull(_FRESH), "final": final}).drop(_FRESH, time)
+    batch.carry(totals.where(~final).drop(FRESH))
+    return totals.withColumns({"changed": F.isnotnull(FRESH), "final": final}).drop(FRESH, time)
 
 
 def evaluated_time(rows: DataFrame, time_aggregate: Column) -> Column:

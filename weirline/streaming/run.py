@@ -17,6 +17,9 @@ from weirline.sinks import Sink, write_to_all
 from weirline.sinks.table import ONE_BUCKET, Table, new_token, no_rows
 from weirline.storage import Location, OwnFolder
 
+# A column that is true for a batch's own rows and null for those left by earlier batches.
+FRESH = "_fresh"
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _START_LOCK = threading.Lock()
 
@@ -52,7 +55,7 @@ class Run:
         return f"pmod(xxhash64({key}), {self.key_buckets})"
 
     def by_id(self, number: str) -> str:
-        """``by_key`` for integers, keeping neighbours together so that new ids touch few buckets."""
+        """``by_key`` for integers, with neighbours together so that new ids touch few buckets."""
         return self.by_key(f"shiftright({number}, 16)")
 
     def upsert(
