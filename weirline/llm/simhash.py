@@ -106,17 +106,22 @@ def close_links(
     """Pairs of distinct fingerprints within ``max_distance``, enough to connect all such pairs."""
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"the distance must be from 0 to {_BITS - 1} bits")
-    members = _segments(distinct, max_distance // 2 + 1)
+    masks = _segment_masks(max_distance // 2 + 1)
+    members = distinct.withColumn("mask", F.explode(F.array(*masks)))
+    members = members.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask")))
     values = materialize(members.groupBy("mask", "value").count(), "segments")
     adjacent = materialize(_adjacent_values(values, crowd), "adjacent-segments")
 
     others = members.withColumnsRenamed({"fingerprint": "other", "value": "other_value"})
+    differing = F.col("fingerprint").bitwiseXOR(F.col("other"))
+    # A pair can be close in several segments, and counts only in the first.
+    close_in = (F.when(F.bit_count(differing.bitwiseAND(mask)) <= 1, mask) for mask in masks)
     verified = (
         adjacent.where(~F.col("crowded"))
         .join(members, ["mask", "value"])
         .join(others, ["mask", "other_value"])
         .where((F.col("value") != F.col("other_value")) | (F.col("fingerprint") < F.col("other")))
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_distance)
+        .where((F.bit_count(differing) <= max_distance) & (F.col("mask") == F.coalesce(*close_in)))
     )
     crowded = adjacent.where("crowded").select(
         "mask", F.explode(F.array("value", "other_value")).alias("value")
@@ -126,15 +131,12 @@ def close_links(
     return verified.select("fingerprint", "other").unionByName(met)
 
 
-def _segments(distinct: DataFrame, count: int) -> DataFrame:
-    """A row per fingerprint and segment: the segment's ``mask``, and the ``value`` under it."""
+def _segment_masks(count: int) -> list[Column]:
     borders = [_BITS * number // count for number in range(count + 1)]
-    masks = [
+    return [
         F.shiftleft(F.shiftrightunsigned(F.lit(-1).cast("long"), _BITS - (end - start)), start)
         for start, end in pairwise(borders)
     ]
-    cut = distinct.withColumn("mask", F.explode(F.array(*masks)))
-    return cut.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
 def _adjacent_values(values: DataFrame, crowd: int) -> DataFrame:
