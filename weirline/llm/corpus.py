@@ -5,7 +5,6 @@ of a row has to travel along, it is packed into one struct, so no column name ca
 """
 
 import os
-from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -37,11 +36,6 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once even where ``body`` uses it in a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def identity() -> Column:
     """Orders documents by ``doc_id``, nulls last, and tells apart texts that share or lack one."""
     return F.struct(

@@ -7,7 +7,8 @@ to find each run's first occurrence, and the texts move once, to meet the spans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.llm.corpus import DOCUMENTS, SPACES, identity, let, whole_text
+from weirline.functions.evaluation import let
+from weirline.llm.corpus import DOCUMENTS, SPACES, identity, whole_text
 from weirline.llm.skew import join_to_groups
 from weirline.plans.lineage import materialize
 

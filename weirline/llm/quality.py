@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.functions.evaluation import once
-from weirline.llm.corpus import DOCUMENTS, SPACES, let, whole_text, words_of
+from weirline.functions.evaluation import let, once
+from weirline.llm.corpus import DOCUMENTS, SPACES, whole_text, words_of
 
 # When a document fails each rule, in terms of its measurements. A rule's place is its bit in stored
 # ledgers, so rules are only ever appended.
