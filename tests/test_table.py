@@ -5,6 +5,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
+from weirline.sinks import table as tables
 from weirline.sinks.table import Table, read_table
 from weirline.storage import Location
 
@@ -80,6 +81,16 @@ def test_a_write_that_stops_between_two_buckets_is_finished(spark, tmp_path, row
     assert_rows(table.read(), records)
 
 
+def test_a_run_removes_only_old_versions_of_its_own(spark, tmp_path, table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "KEPT_VERSIONS", 2)
+    Table(spark, table.path).write(rows((0, 0)), "earlier-run")
+    for number in range(1, 5):
+        table.write(rows((number, 0)), f"run-{number}")
+    versions = {path.name for path in tmp_path.glob("bucket=0/write=*")}
+    assert versions == {"write=earlier-run", "write=run-3", "write=run-4"}
+    assert table.read().count() == 5
+
+
 def test_a_write_that_later_ones_would_hide_is_refused(table, rows):
     table.write(rows((1, 1)), "run-5")
     with pytest.raises(ValueError, match="taken over"):

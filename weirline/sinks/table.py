@@ -2,12 +2,13 @@
 
 In a table that only grows, every write of a bucket counts. In one with keys, a write holds the
 whole bucket anew and only the last counts. Either way a read is a plain scan, and a write leaves
-the buckets that it does not touch alone. Each bucket changes in one step, and nothing is deleted. A
-table has one writer at a time.
+the buckets that it does not touch alone. Each bucket changes in one step. A table has one writer at a
+time.
 """
 
 import json
 import time
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -17,10 +18,13 @@ from pyspark.sql.types import StructField, StructType
 
 from weirline.operators.ranking import last_per_key
 from weirline.plans.lineage import cached
-from weirline.storage import Location
+from weirline.storage import Location, OwnFolder
 
 ONE_BUCKET = "0"
 
+# Of a bucket's versions that one run has written, this many stay, for readers still under way.
+KEPT_VERSIONS = 10
+
 
 def new_token() -> str:
     """A name for a write. Tokens sort in the order in which they were made."""
@@ -36,6 +40,7 @@ class Table:
             raise ValueError(f"there is no table at {path}")
         self._layout = json.loads(stored.read_text())
         self.schema = StructType.fromJson(self._layout["schema"])
+        self._own_versions: dict[str, list[OwnFolder]] = defaultdict(list)
 
     @classmethod
     def create(
@@ -106,7 +111,7 @@ class Table:
         placed = self._fitted(rows).withColumn("bucket", self._bucket())
         if self._layout["bucket"] != ONE_BUCKET:
             placed = placed.hint("rebalance", *folders)
-        if (staged := self._at(f"_writes/{token}")).exists():
+        if is_repeat := (staged := self._at(f"_writes/{token}")).exists():
             # A repeated batch of a stateful stream must still be computed to advance its state.
             rows.write.format("noop").mode("append").save()
         else:
@@ -117,10 +122,15 @@ class Table:
             raise ValueError(f"a job that began later has taken over the table at {self.path}")
         for bucket in changed:
             self._at(home := f"bucket={bucket}").make_folder()
+            version = self._at(f"{home}/write={token}")
             if bucket in filled:
-                self._at(f"_writes/{token}/{home}").move_to(self._at(f"{home}/write={token}"))
+                self._at(f"_writes/{token}/{home}").move_to(version)
             else:
-                self._at(f"{home}/write={token}").make_folder()
+                version.make_folder()
+            if self._layout["keys"] and not is_repeat:
+                (own := self._own_versions[bucket]).append(OwnFolder(version))
+                if len(own) > KEPT_VERSIONS:
+                    own.pop(0).remove()
 
     def _at(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
