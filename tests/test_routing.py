@@ -2,7 +2,6 @@
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from weirline.operators.ranking import first_per_key, last_per_key

@@ -2,8 +2,8 @@
 
 A window over a key hands all of the key's rows to one task. Grouping by key and block instead keeps
 every group near a fixed share of the input, and since blocks are consecutive, their results can be
-joined up afterwards. The cuts come from a sample that is drawn by hash, so the same rows always give
-the same cuts. They decide how work is shared, never a result.
+joined up afterwards. The cuts come from a sample that is drawn by hash, so the same rows always
+give the same cuts. They decide how work is shared, never a result.
 """
 
 import json

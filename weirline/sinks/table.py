@@ -2,15 +2,14 @@
 
 In a table that only grows, every write of a bucket counts. In one with keys, a write holds the
 whole bucket anew and only the last counts. Either way a read is a plain scan, and a write leaves
-the buckets that it does not touch alone. Each bucket changes in one step. A table has one writer at a
-time.
+the buckets that it does not touch alone. Each bucket changes in one step. A table has one writer at
+a time.
 """
 
 import json
 import time
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

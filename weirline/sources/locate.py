@@ -132,7 +132,7 @@ class Source:
 
     def _topic(self, spark: SparkSession, dataset: Dataset, watch: bool) -> DataFrame:
         """The messages themselves or, for any other layout, the JSON records in their values."""
-        messages = read_kafka(spark, self.location, self.options, watch=watch)
+        messages = read_kafka(spark, self.location, self.options, start=self.start, watch=watch)
         if dataset.schema == MESSAGE_SCHEMA:
             return messages
         options = {**FILE_OPTIONS["json"], "mode": "FAILFAST"}
