@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirline.datasets import ALERT_RULES, MESSAGE_ID, METRIC_MESSAGES
-from weirline.functions.clock import floor_div
+from weirline.functions.clock import LAST_CALENDAR_MS, floor_div
 from weirline.functions.evaluation import once
 from weirline.functions.json_values import variant_number
 from weirline.functions.nulls import all_present
@@ -50,7 +50,9 @@ def raise_alerts(
     The rules are read anew for every batch, so new versions apply without a restart.
     """
     spark = messages.sparkSession
-    alerts = Table.create(spark, target, _ALERT_SCHEMA, bucket=run.by_id("msg_offset"))
+    # The remainder folds timestamps outside the calendar back into it.
+    bucket = run.by_time(f"timestamp_millis(pmod(event_ms, {LAST_CALENDAR_MS}))")
+    alerts = Table.create(spark, target, _ALERT_SCHEMA, bucket=bucket)
     numbers = (
         metric_fields(messages)
         .withColumn("field_value", once(variant_number(F.col("value"))))
