@@ -165,3 +165,10 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark, task_edges):
     labels = connected_components(spark.createDataFrame(edges, "a int, b int"), task_edges)
     groups = labels.groupBy("component").agg(F.min("node"), F.count("*")).drop("component")
     assert_rows(groups, [(0, 200), (1000, 100), (5000, 1)])
+
+
+def test_a_table_of_few_but_wide_rows_is_not_fetched(spark, monkeypatch):
+    wide = spark.range(3).withColumn("note", F.repeat(F.lit("x"), 500))
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(type(wide), "toArrow", lambda _: pytest.fail("the rows were fetched"))
+    assert lookup.fetch_if_small(wide) is None

@@ -17,6 +17,7 @@ from weirline.functions.clock import MINUTE, shifted
 from weirline.operators.lateness import closings_by_slowest_source
 from weirline.operators.running import max_of, running, running_over_distinct
 from weirline.operators.windows import TimeWindows
+from weirline.plans.lineage import materialize
 from weirline.plans.lookup import lookup_join
 from weirline.sinks.table import Table, read_table
 from weirline.streaming.incremental import evaluated_time
@@ -95,7 +96,7 @@ def _judged(arrivals: DataFrame, size: timedelta, all_heard: Column) -> DataFram
     start = TimeWindows(size).start_of("msg_ts").alias("window_start")
     is_late = (all_heard & (F.col("arrival") > F.col("closed_at"))).eqNullSafe(True).cast("long")
     fresh = arrivals.where(FRESH).select(start, "arrival")
-    return lookup_join(fresh, closings, ["window_start"]).select(
+    return lookup_join(fresh, materialize(closings, "closings"), ["window_start"]).select(
         "window_start", (1 - is_late).alias("on_time"), is_late.alias("late")
     )
 

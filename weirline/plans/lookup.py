@@ -5,6 +5,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from weirline.plans.blocks import heavy_key_test
 from weirline.session import shuffle_partitions
@@ -12,12 +13,20 @@ from weirline.session import shuffle_partitions
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
 _MAX_SALTS = 4096
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 
 
 def fetch_if_small(table: DataFrame) -> pa.Table | None:
     """The whole table if it is within the broadcast bounds, otherwise None."""
-    head = table.limit(BROADCAST_ROWS + 1).toArrow()
-    return head if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES else None
+    head = table.limit(BROADCAST_ROWS + 1)
+    if not all(isinstance(column.dataType, _FIXED_WIDTH) for column in table.schema):
+        # Such rows can have any size, so the executors measure them before any is fetched.
+        (size,) = head.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+        if (size or 0) > BROADCAST_BYTES:
+            return None
+    fetched = head.toArrow()
+    is_small = fetched.num_rows <= BROADCAST_ROWS and fetched.nbytes <= BROADCAST_BYTES
+    return fetched if is_small else None
 
 
 def lookup_join(
