@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from weirline.sinks import table as tables
-from weirline.sinks.table import Table, read_table
+from weirline.sinks.table import Buckets, Table, read_table
 from weirline.storage import Location
 
 SCHEMA = "key int, version int"
@@ -19,7 +19,8 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table.create(spark, str(tmp_path), SCHEMA, keys=["key"], bucket="key div 10")
+    tens = Buckets("key div 10", scattered=True)
+    return Table.create(spark, str(tmp_path), SCHEMA, keys=["key"], bucket=tens)
 
 
 def test_an_upsert_rewrites_only_the_buckets_that_it_touches(table, rows):
@@ -66,7 +67,7 @@ def test_a_failed_write_leaves_nothing_to_read(table, rows):
 
 @pytest.mark.parametrize("keys", [[], ["key"]], ids=["appended", "upserted"])
 def test_a_write_that_stops_between_two_buckets_is_finished(spark, tmp_path, rows, keys):
-    table = Table.create(spark, str(tmp_path), SCHEMA, keys=keys, bucket="key")
+    table = Table.create(spark, str(tmp_path), SCHEMA, keys=keys, bucket=Buckets("key"))
     records, move_to = [(1, 1), (2, 1), (3, 1)], Location.move_to
 
     def move_only_one_bucket(source: Location, target: Location) -> None:

@@ -11,7 +11,7 @@ from weirline.functions.json_values import IS_OBJECT
 from weirline.jobs.metrics.decode import decode_metrics
 from weirline.sinks import Sink
 from weirline.sinks.quarantine import NOT_AN_OBJECT, Quarantine, accepted
-from weirline.sinks.table import Table, read_table
+from weirline.sinks.table import Buckets, Table, read_table
 from weirline.streaming.history import unseen_rows
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
@@ -52,7 +52,8 @@ def index_metrics(
     """
     spark, bucket = messages.sparkSession, run.by_time("msg_ts")
     schema = _documents(judge_metrics(messages)).schema
-    store = Table.create(spark, f"{target}/documents", schema, bucket=bucket, folders=["index"])
+    by_index = Buckets(bucket.rule, scattered=True)
+    store = Table.create(spark, f"{target}/documents", schema, bucket=by_index, folders=["index"])
     quarantine = Quarantine(spark, target, bucket)
 
     def handle(rows: DataFrame, batch: Batch) -> None:

@@ -19,7 +19,7 @@ from weirline.operators.joins import broadcast_as_of_join
 from weirline.operators.routing import union_all
 from weirline.plans.lineage import materialize
 from weirline.sinks import Sink, write_to_all
-from weirline.sinks.table import Table, read_table
+from weirline.sinks.table import Buckets, Table, read_table
 from weirline.sources.topics import (
     PARTITION,
     Start,
@@ -32,7 +32,7 @@ from weirline.storage import scratch_folder
 
 REPLAY_FROM = datetime(2024, 5, 18, tzinfo=timezone.utc)
 
-_BY_HOUR = "unix_seconds(msg_ts) div 3600"
+_BY_HOUR = Buckets("unix_seconds(msg_ts) div 3600")
 
 
 def _receipts(delivered: DataFrame) -> DataFrame:

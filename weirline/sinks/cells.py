@@ -3,7 +3,7 @@
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.sinks.table import ONE_BUCKET, Table
+from weirline.sinks.table import ONE_BUCKET, Buckets, Table
 
 CELL_ID = ("row_key", "col_family", "qualifier")
 CELL_SCHEMA = "row_key binary, col_family string, qualifier string, cell_value binary"
@@ -21,7 +21,7 @@ def cell_columns(row_key: Column, family: str, qualifier: str, value: Column) ->
     ]
 
 
-def cell_table(spark: SparkSession, path: str, bucket: str = ONE_BUCKET) -> Table:
+def cell_table(spark: SparkSession, path: str, bucket: Buckets = ONE_BUCKET) -> Table:
     """Open or create a table in which a put replaces the cell.
 
     Each family is a folder of its own, created with the family's first cell.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.datasets import MESSAGE_ID
-from weirline.sinks.table import ONE_BUCKET, Table
+from weirline.sinks.table import ONE_BUCKET, Buckets, Table
 
 NOT_AN_OBJECT = "value is not a UTF-8 JSON object"
 
@@ -17,7 +17,7 @@ _SCHEMA = (
 class Quarantine:
     """The table ``rejected`` in a job's target: each message once, with raw value and reason."""
 
-    def __init__(self, spark: SparkSession, target: str, bucket: str = ONE_BUCKET):
+    def __init__(self, spark: SparkSession, target: str, bucket: Buckets = ONE_BUCKET):
         keys = ["topic", *MESSAGE_ID]
         self.table = Table.create(spark, f"{target}/rejected", _SCHEMA, keys=keys, bucket=bucket)
 

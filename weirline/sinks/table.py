@@ -10,6 +10,7 @@ import json
 import time
 from collections import defaultdict
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,23 @@ from weirline.operators.ranking import last_per_key
 from weirline.plans.lineage import cached
 from weirline.storage import Location, OwnFolder
 
-ONE_BUCKET = "0"
-
 # Of a bucket's versions that one run has written, this many stay, for readers still under way.
 KEPT_VERSIONS = 10
 
 
+class Buckets(NamedTuple):
+    """A SQL ``rule`` for a row's bucket.
+
+    Rows that are ``scattered`` over many folders are shuffled before a write, to get large files.
+    """
+
+    rule: str
+    scattered: bool = False
+
+
+ONE_BUCKET = Buckets("0")
+
+
 def new_token() -> str:
     """A name for a write. Tokens sort in the order in which they were made."""
     return f"{time.time_ns():020d}"
@@ -39,6 +51,7 @@ class Table:
             raise ValueError(f"there is no table at {path}")
         self._layout = json.loads(stored.read_text())
         self.schema = StructType.fromJson(self._layout["schema"])
+        self._buckets = Buckets(*self._layout["bucket"])
         self._own_versions: dict[str, list[OwnFolder]] = defaultdict(list)
 
     @classmethod
@@ -49,17 +62,17 @@ class Table:
         schema: StructType | str,
         *,
         keys: Sequence[str] = (),
-        bucket: str = ONE_BUCKET,
+        bucket: Buckets = ONE_BUCKET,
         folders: Sequence[str] = (),
     ) -> "Table":
         """Create the table if it is absent, and refuse one that is laid out differently.
 
-        ``bucket`` is a SQL expression, of the ``keys`` alone if rows are to be upserted. Within a
+        If rows are to be upserted, their ``bucket`` must follow from the ``keys`` alone. Within a
         write, each value of the ``folders`` columns gets a sub-folder.
         """
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         plain = StructType([StructField(column.name, column.dataType) for column in declared])
-        layout = {"keys": list(keys), "bucket": bucket, "folders": list(folders)}
+        layout = {"keys": list(keys), "bucket": list(bucket), "folders": list(folders)}
         layout["schema"] = plain.toNullable().jsonValue()
         if not (stored := Location(spark, f"{path}/_layout.json")).exists():
             stored.publish_text(json.dumps(layout))
@@ -73,7 +86,7 @@ class Table:
 
     def touched_by(self, rows: DataFrame) -> set[str]:
         """The stored buckets into which any of the rows fall."""
-        if not (stored := self.buckets()) or self._layout["bucket"] == ONE_BUCKET:
+        if not (stored := self.buckets()) or self._buckets == ONE_BUCKET:
             return stored
         return stored & {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
 
@@ -108,7 +121,7 @@ class Table:
         """
         token, folders = token or new_token(), ["bucket", *self._layout["folders"]]
         placed = self._fitted(rows).withColumn("bucket", self._bucket())
-        if self._layout["bucket"] != ONE_BUCKET:
+        if self._buckets.scattered:
             placed = placed.hint("rebalance", *folders)
         if is_repeat := (staged := self._at(f"_writes/{token}")).exists():
             # A repeated batch of a stateful stream must still be computed to advance its state.
@@ -142,7 +155,7 @@ class Table:
         return self._entries(f"bucket={bucket}", "write")
 
     def _bucket(self) -> Column:
-        return F.coalesce(F.expr(self._layout["bucket"]).cast("string"), F.lit("none"))
+        return F.coalesce(F.expr(self._buckets.rule).cast("string"), F.lit("none"))
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         chosen = rows.select(*self.schema.names)

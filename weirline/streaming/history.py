@@ -18,7 +18,7 @@ from weirline.operators.sessions import Measures, combine_spans, label_spans, se
 from weirline.operators.windows import TimeWindows, assign_windows, sum_windows
 from weirline.plans.tiles import tiled_join
 from weirline.sinks import Sink
-from weirline.sinks.table import Table
+from weirline.sinks.table import Buckets, Table
 from weirline.streaming.run import FRESH, Batch, Run
 
 
@@ -175,14 +175,15 @@ def keep_sessions(
     Rows with a null key are skipped.
     """
     # Counting from far before any calendar date keeps the buckets' numbers positive.
-    first, last = (f"({run.by_time(end)} + {1 << 60})" for end in ("session_start", "session_end"))
+    ends = ("session_start", "session_end")
+    first, last = (f"({run.by_time(end).rule} + {1 << 60})" for end in ends)
     level = f"length(trim(LEADING '0' FROM bin({first} ^ {last})))"
     table = Table.create(
         stream.sparkSession,
         target,
         session_spans(stream, keys, time, gap, measures).schema,
         keys=[*keys, "session_start"],
-        bucket=f"concat_ws('_', {level}, shiftright({first}, {level}))",
+        bucket=Buckets(f"concat_ws('_', {level}, shiftright({first}, {level}))", scattered=True),
     )
 
     def groups_around(spans: DataFrame) -> set[str]:

@@ -14,7 +14,7 @@ from weirline.functions.clock import HOUR, interval_text, micros
 from weirline.plans.lineage import cached
 from weirline.session import shuffle_partitions
 from weirline.sinks import Sink, write_to_all
-from weirline.sinks.table import ONE_BUCKET, Table, new_token, no_rows
+from weirline.sinks.table import ONE_BUCKET, Buckets, Table, new_token, no_rows
 from weirline.storage import Location, OwnFolder
 
 # A column that is true for a batch's own rows and null for those left by earlier batches.
@@ -46,15 +46,15 @@ class Run:
         if self.time_bucket <= timedelta(0) or self.key_buckets < 1:
             raise ValueError("the span and the number of buckets must be positive")
 
-    def by_time(self, time: str) -> str:
-        """The ``bucket`` of a table that is cut along this SQL expression of a time."""
-        return f"unix_micros({time}) div {micros(self.time_bucket)}"
+    def by_time(self, time: str) -> Buckets:
+        """Buckets along this SQL expression of a time."""
+        return Buckets(f"unix_micros({time}) div {micros(self.time_bucket)}")
 
-    def by_key(self, key: str) -> str:
-        """The ``bucket`` of a table that is cut by a hash of this SQL expression."""
-        return f"pmod(xxhash64({key}), {self.key_buckets})"
+    def by_key(self, key: str) -> Buckets:
+        """Buckets by a hash of this SQL expression."""
+        return Buckets(f"pmod(xxhash64({key}), {self.key_buckets})", scattered=True)
 
-    def by_id(self, number: str) -> str:
+    def by_id(self, number: str) -> Buckets:
         """``by_key`` for integers, with neighbours together so that new ids touch few buckets."""
         return self.by_key(f"shiftright({number}, 16)")
 
@@ -64,7 +64,7 @@ class Run:
         target: str,
         keys: Sequence[str],
         *also: Sink,
-        bucket: str = ONE_BUCKET,
+        bucket: Buckets = ONE_BUCKET,
     ) -> StreamingQuery:
         """Keep the table at ``target`` equal to a streaming aggregate, by writing changed keys."""
         table = Table.create(totals.sparkSession, target, totals.schema, keys=keys, bucket=bucket)
