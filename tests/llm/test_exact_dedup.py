@@ -25,11 +25,17 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     return [(doc_id, keep, len(ids), doc_id == keep) for ids, keep in smallest for doc_id in ids]
 
 
-def colliding(text):
-    return (F.length(text) % 2).cast("string").cast("binary")
+def length_only(text):
+    """A digest under which rare texts collide."""
+    return F.length(text).cast("string").cast("binary")
 
 
-@pytest.mark.parametrize("digest", [sha256, colliding])
+def constant(text):
+    """A digest under which all texts collide, and are salted."""
+    return length_only(F.left(text, F.lit(0)))
+
+
+@pytest.mark.parametrize("digest", [sha256, length_only, constant])
 def test_full_content_decides_whatever_the_digest(spark, digest):
     found = exact_duplicates(documents(spark, [*ROWS, (None, "hot")]), digest)
     assert_rows(found.drop("digest"), brute_force([*ROWS, (None, "hot")]))

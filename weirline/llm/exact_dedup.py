@@ -3,19 +3,18 @@
 Copies are combined in three steps: within each task, within each salt of a digest, and across the
 salts. Every step groups by the full text beside its digest, so a collision never merges two texts.
 A text that fills a third of the corpus leaves each task once, and reaches the last step once per
-salt.
+salt. Digests get salts by their number of rows. Most have one, and so a winner with no rival to be
+compared with, which is why nearly all texts are shuffled only once.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirline.llm.corpus import DOCUMENTS, keep_once, whole_text
-from weirline.llm.skew import join_to_groups
+from weirline.llm.skew import join_to_groups, with_parts
 from weirline.plans.lineage import materialize
-from weirline.session import shuffle_partitions
 
 # Any run of white space other than a single space, which needs no replacing.
 _UNTIDY_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
@@ -35,19 +34,21 @@ def exact_duplicates(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
     rows each count towards the size, and are all marked as kept if their id is.
     """
     texts = _digested(docs, digest)
-    groups = materialize(_combine(texts), "text-groups")
-    members = join_to_groups(texts, groups, "digest", F.col("doc_id"))
+    digests = materialize(texts.drop("text"), "digests")
+    groups = _groups(texts, digests)
     # Where combining has shown that each digest stands for one text, the texts need not move again.
-    if not groups.where(F.isnotnull("contested")).isEmpty():
-        members = members.where(F.isnull("contested") | (F.col("contested") == F.col("text")))
+    if "content" in groups.columns:
+        members = join_to_groups(texts, groups, "digest", F.col("doc_id")).where("text = content")
+    else:
+        members = join_to_groups(digests, groups, "digest", F.col("doc_id"))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return members.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One whole, unchanged row per group of ``exact_duplicates``: one that it marks as kept."""
-    groups = _combine(_digested(docs, sha256))
-    keepers = materialize(groups.select(F.struct("keep_id", "digest").alias("key")), "keepers")
+    texts = _digested(docs, sha256)
+    keepers = _groups(texts, texts).select(F.struct("keep_id", "digest"))
     key = F.struct(F.col("doc_id").alias("keep_id"), sha256(_tidy_text()).alias("digest"))
     return keep_once(docs, key, keepers)
 
@@ -62,24 +63,37 @@ def _digested(docs: DataFrame, digest: Digest) -> DataFrame:
     return texts.withColumn("digest", F.coalesce(digest(F.col("text")), F.lit(b"")))
 
 
-def _combine(texts: DataFrame) -> DataFrame:
-    """A row per distinct text. It is kept, as ``contested``, only if another has its digest."""
-    salts = math.isqrt(shuffle_partitions(texts.sparkSession)) * 8
+def _groups(texts: DataFrame, digests: DataFrame) -> DataFrame:
+    """A stored row per distinct text, which has its ``content`` only if any digests collide."""
+    sizes = materialize(digests.groupBy("digest").agg(F.count("*").alias("n_rows")), "digest-sizes")
     # All copies in a task get one salt, so Spark's map-side aggregation sends on only one of them.
-    salt = (F.spark_partition_id() % salts).alias("salt")
     salt_winners = (
-        texts.select("*", salt)
-        .groupBy("digest", "salt", "text")
+        with_parts(texts, sizes, "digest")
+        .withColumn("salt", F.spark_partition_id() % F.col("_parts"))
+        .groupBy("digest", "salt", "text", "_parts")
         .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     )
-    winners = (
-        salt_winners.repartition("digest")
-        .groupBy("digest", "text")
-        .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    if_salted = F.when(F.col("_parts") > 1, F.col("text"))
+    groups = materialize(_combine_winners(salt_winners, if_salted).drop("content"), "text-groups")
+    if groups.where("collides").isEmpty():
+        return groups
+    return materialize(_combine_winners(salt_winners, F.col("text")), "text-groups")
+
+
+def _combine_winners(salt_winners: DataFrame, content: Column) -> DataFrame:
+    """Merge winners of equal content, and flag each digest that has more than one text."""
+    return (
+        salt_winners.select("digest", content.alias("content"), "keep_id", "group_size", "_parts")
+        .repartition("digest")
+        .groupBy("digest", "content")
+        .agg(
+            F.min("keep_id").alias("keep_id"),
+            F.sum("group_size").alias("group_size"),
+            F.count_if(F.col("_parts") == 1).alias("unsalted"),
+        )
         .withColumn("n_rows", F.sum("group_size").over(Window.partitionBy("digest")))
+        .withColumn("collides", (F.col("unsalted") > 1) | (F.col("n_rows") > F.col("group_size")))
     )
-    contested = F.when(F.col("n_rows") > F.col("group_size"), F.col("text"))
-    return winners.select("digest", "keep_id", "group_size", "n_rows", contested.alias("contested"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

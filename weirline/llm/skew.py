@@ -10,17 +10,33 @@ MAX_SHARES = 65_536
 _SHARES_PER_TASK = 4
 
 
+def with_parts(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Add ``_parts``: over how many tasks to spread each row's short ``key``.
+
+    The stored table ``groups`` has counted each key's ``n_rows``. A key gets a part for every fair
+    share of the rows that it holds.
+    """
+    return _with_parts(rows, groups, key, _parts(groups))
+
+
 def join_to_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column) -> DataFrame:
-    """Inner join on a short ``key``, of which the stored table ``groups`` has counted ``n_rows``.
+    """The inner join on ``key``, with each key salted into as many parts as ``with_parts`` gives.
 
-    A key with more than a fair share of the rows is salted into as many parts as it has shares.
     The salt is a hash of ``spread_by``, so a task that is run again deals its rows the same way.
     """
-    shares = min(_SHARES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SHARES)
-    share = (groups.agg(F.sum("n_rows")).first()[0] or 0) // shares + 1
-    parts = F.ceil(F.col("n_rows") / share)
-    hot = groups.where(F.col("n_rows") > share).select(key, parts.alias("_parts")).distinct()
-    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_parts", F.lit(1)))
-    salted = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", salt)
+    parts = _parts(groups)
+    salt = F.pmod(F.xxhash64(spread_by), "_parts")
+    salted = _with_parts(rows, groups, key, parts).withColumn("_salt", salt)
     copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copies, [key, "_salt"]).drop("_parts", "_salt", "n_rows")
+
+
+def _parts(groups: DataFrame) -> Column:
+    shares = min(_SHARES_PER_TASK * shuffle_partitions(groups.sparkSession), MAX_SHARES)
+    share = (groups.agg(F.sum("n_rows")).first()[0] or 0) // shares + 1
+    return F.ceil(F.col("n_rows") / share)
+
+
+def _with_parts(rows: DataFrame, groups: DataFrame, key: str, parts: Column) -> DataFrame:
+    hot = groups.select(key, parts.alias("_parts")).where(F.col("_parts") > 1).distinct()
+    return rows.join(F.broadcast(hot), key, "left").fillna({"_parts": 1})
