@@ -70,9 +70,9 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
     draw = random.Random(0)
     lists = [draw.choices([*range(90, 260), 50_256, 99_999], k=9) for _ in range(200)]
     rows = [*enumerate(lists), (-1, None), (-2, [None, -5, 64])]
-    decoded = bpe.decode(spark.createDataFrame(rows, "doc_id int, token_ids array<int>"), vocabulary)
+    encoded = spark.createDataFrame(rows, "doc_id int, token_ids array<int>")
     wanted = library.decode_batch(lists, skip_special_tokens=False)
-    assert_rows(decoded, [*enumerate(wanted), (-1, ""), (-2, "a")])
+    assert_rows(bpe.decode(encoded, vocabulary), [*enumerate(wanted), (-1, ""), (-2, "a")])
 
 
 def test_other_kinds_of_tokenizer_are_refused():

@@ -25,9 +25,9 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 
 # A task forgets the words, or the token pairs, that it has worked out once it holds this many.
 REMEMBERED = 400_000
-# Beyond this many bytes, the rest of a word is a single edge of the trie.
-_BRANCHING_DEPTH = 32
-_WORD_END = ""
+
+# Stands before a word's first token.
+_START = -1
 
 
 def encode(docs: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
@@ -77,95 +77,92 @@ class TrieEncoder:
 
     def __init__(self, vocabulary: BpeVocabulary, remembered: int = REMEMBERED):
         self._vocabulary, self._remembered = vocabulary, remembered
-        self._endings = _token_endings(vocabulary)
+        self._tokens = {vocabulary.spellings[token]: token for token in vocabulary.origins}
+        self._sizes = list(map(len, vocabulary.spellings))
         self._added = {word: _pack([token]) for word, token in vocabulary.added.items()}
         self._encoded = dict(self._added)
+        # Whether a pair of tokens fits, and which token last came of a token and a further byte.
         self._fitting: dict[int, bool] = {}
+        self._guesses: dict[int, int] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if len(self._encoded) > self._remembered:
             self._encoded = dict(self._added)
-        if len(self._fitting) > self._remembered:
-            self._fitting = {}
+        if len(self._fitting) + len(self._guesses) > self._remembered:
+            self._fitting, self._guesses = {}, {}
         documents = [self._vocabulary.words(text) for text in texts.to_pylist()]
         new_words = set(chain.from_iterable(documents)).difference(self._encoded)
-        self._encoded.update(self._walk(_trie_of(new_words)))
+        self._encoded.update(self._walk(_trie_of(map(str.encode, new_words))))
         packed = [b"".join(map(self._encoded.__getitem__, words)) for words in documents]
         ids = np.frombuffer(b"".join(packed), np.int32)
         offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
     def _walk(self, trie: dict) -> Iterator[tuple[str, bytes]]:
-        """Each word with its packed tokens.
+        """Each word with its packed tokens, depth first.
 
-        ``last[n]`` is the last token of the first ``n`` bytes on the current path, and ``tail`` is
-        the longest end of the path with which any token begins.
+        ``last[n]`` is the last token of the first ``n`` bytes of the current path. Only one token
+        fits at each place, so a guess that fits is right and spares the search.
         """
-        endings, fitting, can_follow = self._endings, self._fitting, self._vocabulary.can_follow
-        last = [0]
-        path = [(iter(trie.items()), 0, "")]
-        while path:
-            edges, depth, tail = path[-1]
-            label, child = next(edges, (None, None))
+        sizes, guess, fits = self._sizes, self._guesses.get, self._fitting.get
+        last, pending = [_START], [(0, b"", trie)]
+        while pending:
+            depth, path, children = pending.pop()
             del last[depth + 1 :]
-            if label is None:
-                path.pop()
-            elif label == _WORD_END:
-                yield child, self._read_back(last)
-            else:
-                for byte in label:
-                    depth, tail = depth + 1, tail + byte
-                    while tail not in endings:
-                        tail = tail[1:]
-                    for token, size in endings[tail]:
-                        if size == depth:
-                            break
-                        before = last[depth - size]
-                        if (fits := fitting.get(pair := before << 32 | token)) is None:
-                            fits = fitting[pair] = can_follow(before, token)
-                        if fits:
-                            break
-                    last.append(token)
-                path.append((iter(child.items()), depth, tail))
-
-    def _read_back(self, last: list[int]) -> bytes:
-        tokens, end, spellings = [], len(last) - 1, self._vocabulary.spellings
-        while end:
-            tokens.append(last[end])
-            end -= len(spellings[last[end]])
-        return _pack(tokens[::-1])
-
-
-def _trie_of(words: Iterable[str]) -> dict:
+            token = last[depth]
+            for byte in path[depth:]:
+                token = guess(token << 8 | byte)
+                if token is None or not fits(last[-sizes[token]] << 32 | token):
+                    token = self._search(path, last)
+                last.append(token)
+            depth = len(path)
+            if children is None:
+                tokens = []
+                while depth:
+                    tokens.append(token := last[depth])
+                    depth -= sizes[token]
+                yield path.decode(), _pack(tokens[::-1])
+                continue
+            for label, child in children.items():
+                is_leaf = type(child) is bytes
+                pending.append((depth, child, None) if is_leaf else (depth, path + label, child))
+
+    def _search(self, path: bytes, last: list[int]) -> int:
+        """The token that ends the path's next prefix and can follow what comes before it."""
+        end = len(last)
+        for start in reversed(range(end)):
+            if (token := self._tokens.get(path[start:end])) is None:
+                continue
+            if (pair := last[start] << 32 | token) not in self._fitting:
+                self._fitting[pair] = start == 0 or self._vocabulary.can_follow(last[start], token)
+            if self._fitting[pair]:
+                # A token that reaches further back need not end the next prefix with this ending.
+                if end == 1 or end - start <= self._sizes[last[-1]] + 1:
+                    self._guesses[last[-1] << 8 | path[end - 1]] = token
+                return token
+        raise ValueError(f"the vocabulary cannot spell {path[:end]!r}")
+
+
+def _trie_of(words: Iterable[bytes]) -> dict:
+    """Distinct words in nested dictionaries by byte. Each is a leaf from where it is alone."""
     root: dict = {}
     for word in words:
-        node, labels = root, word.encode().decode("latin-1")
-        if len(labels) > _BRANCHING_DEPTH:
-            labels = [*labels[:_BRANCHING_DEPTH], labels[_BRANCHING_DEPTH:]]
-        for label in labels:
-            node = node.get(label) or node.setdefault(label, {})
-        node[_WORD_END] = word
+        node, depth = root, 0
+        while (child := node.setdefault(label := word[depth : depth + 1], word)) is not word:
+            depth += 1
+            if type(child) is bytes:
+                child = node[label] = {child[depth : depth + 1]: child}
+            node = child
     return root
 
 
-def _token_endings(vocabulary: BpeVocabulary) -> dict[str, tuple[tuple[int, int], ...]]:
-    """For each beginning of a token: the tokens that end it, with their sizes, longest first."""
-    spelled = ((vocabulary.spellings[token], token) for token in vocabulary.origins)
-    tokens = {text: (token, len(text)) for text, token in spelled}
-    beginnings = {text[:end] for text in tokens for end in range(1, len(text) + 1)}
-    return {
-        text: tuple(tokens[text[at:]] for at in range(len(text)) if text[at:] in tokens)
-        for text in beginnings
-    }
-
-
 def _pack(tokens: list[int]) -> bytes:
     return array("i", tokens).tobytes()
 
 
 def _spelling_table(vocabulary: BpeVocabulary) -> pa.Array:
     """The bytes of each token, and after them the empty spelling of an unknown one."""
-    return pa.array([text.encode("latin-1") for text in [*vocabulary.spellings, ""]])
+    return pa.array([*vocabulary.spellings, b""])
 
 
 def _spell(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:

@@ -19,7 +19,7 @@ _BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
 
 class BpeVocabulary:
-    """The tokens, merges and word rule of a tokenizer. Bytes are held as Latin-1 strings."""
+    """The tokens, merges and word rule of a tokenizer."""
 
     def __init__(self, path: str | Path):
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
@@ -29,11 +29,11 @@ class BpeVocabulary:
 
         unprintable = (byte for byte in range(256) if byte not in _PRINTABLE)
         to_bytes = dict(enumerate(unprintable, start=0x100))
-        self.spellings = [""] * (max([*ids.values(), *self.added.values()]) + 1)
+        self.spellings = [b""] * (max([*ids.values(), *self.added.values()]) + 1)
         for written, token in ids.items():
-            self.spellings[token] = written.translate(to_bytes)
+            self.spellings[token] = written.translate(to_bytes).encode("latin-1")
         for content, token in self.added.items():
-            self.spellings[token] = content.encode().decode("latin-1")
+            self.spellings[token] = content.encode()
 
         # Per token that encoding can yield: the rank of the merge that makes it, and its parts.
         self.origins = {token: (-1, token, token) for text, token in ids.items() if len(text) == 1}
