@@ -70,7 +70,8 @@ def test_odd_rows(spark, model):
     found = predict_languages(documents(spark, rows), model).collect()
     for (doc_id, text), row in zip(rows, found, strict=True):
         has_letter = any(map(str.isalpha, text or ""))
-        assert row.doc_id == doc_id and row.lang_pred in (model.languages if has_letter else ["und"])
+        assert row.doc_id == doc_id
+        assert row.lang_pred in (model.languages if has_letter else ["und"])
         assert 0.5 <= row.score <= 1 if has_letter else row.score == 0
 
 
