@@ -138,37 +138,46 @@ def _measure(text: Column, words: Column, lines: Column) -> Column:
 
 
 def _words_in_repeated_passages(words: Column) -> Column:
-    """Distinct hashes prove that no passage repeats. Otherwise the words themselves decide."""
+    """A passage with a hash of its own cannot repeat. For the others, the words decide."""
 
     def passage(start: Column) -> Column:
         return F.slice(words, start + 1, PASSAGE_WORDS)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (entry["words"] == before["words"]) | (entry["words"] == after["words"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
-
-    def covered(starts: Column) -> Column:
-        new_words = F.transform(
-            starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(PASSAGE_WORDS))
-        )
-        return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
-
-    def entry(digest: Column, start: Column) -> Column:
-        joined = F.concat_ws(" ", passage(start))
-        return F.struct(digest.alias("digest"), joined.alias("words"), start.alias("start"))
+    def spelled(start: Column) -> Column:
+        return _keyed(F.concat_ws(" ", passage(start)), start)
 
     def count(hashes: Column) -> Column:
-        exact = let(let(F.sort_array(F.transform(hashes, entry)), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), exact).otherwise(0)
+        suspects = _starts_of_twins(F.transform(hashes, _keyed))
+        repeated = _starts_of_twins(F.transform(suspects, spelled))
+        any_suspect = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(any_suspect, let(F.sort_array(repeated), _words_covered)).otherwise(0)
 
     starts = F.sequence(F.lit(0), F.size(words) - PASSAGE_WORDS)
     hashes = F.transform(starts, lambda start: F.xxhash64(passage(start)))
     return F.when(F.size(words) > PASSAGE_WORDS, let(hashes, count)).otherwise(0)
 
 
+def _keyed(key: Column, start: Column) -> Column:
+    return F.struct(key.alias("key"), start.alias("start"))
+
+
+def _starts_of_twins(entries: Column) -> Column:
+    def with_twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return entry["key"].isin(F.get(ordered, at - 1)["key"], F.get(ordered, at + 1)["key"])
+
+        return F.filter(ordered, has_twin)["start"]
+
+    return let(F.sort_array(entries), with_twins)
+
+
+def _words_covered(starts: Column) -> Column:
+    new_words = F.transform(
+        starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(PASSAGE_WORDS))
+    )
+    return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
+
+
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ledger entry, with the verdicts of the base and the current policy."""
     judged = apply_policy(build_ledger(DOCUMENTS.load(spark, data_dir, spread=True)))
