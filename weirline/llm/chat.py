@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.functions.evaluation import once
+from weirline.functions.evaluation import let, once
 from weirline.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 
 
@@ -57,11 +57,14 @@ class Template:
 
     def read_masked(self, formatted: Column, spans: Column) -> Column:
         """The unescaped text under the loss mask."""
-        data = formatted.cast("binary")
-        parts = F.transform(
-            spans, lambda s: F.substring(data, s["start"] + 1, s["end"] - s["start"]).cast("string")
-        )
-        return self.unescape(F.concat_ws("", parts))
+
+        def parts_of(data: Column) -> Column:
+            def part(span: Column) -> Column:
+                return F.substring(data, span["start"] + 1, span["end"] - span["start"])
+
+            return F.transform(spans, part).cast("array<string>")
+
+        return self.unescape(F.concat_ws("", let(formatted.cast("binary"), parts_of)))
 
 
 TEMPLATE = Template()
