@@ -4,13 +4,15 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.comparing import assert_rows
-from tests.llm.samples import ODD_TEXTS, documents, prose, sha256
+from tests.llm.samples import ODD_TEXTS, documents, plan_of, prose, sha256
 from weirline.plans.lineage import materialize
 
 MORE = ", lang string, source string, n_chars bigint"
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     clean = [(no, prose(no, 60), None, "big" if no % 5 else None, None) for no in range(1, 101)]
     long, unnamed = (200, prose(0, 30_000), "xx", "big", 1), (None, prose(300, 60), "xx", None, 1)
     near = (201, f"{long[1]} more", "xx", "big", 1)
@@ -20,7 +22,11 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
     columns, kept = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = materialize(stage(spark, docs, str(tmp_path)), name)
+        result = stage(spark, docs, str(tmp_path))
+        if "dedup" in name:
+            after_join, join, _ = plan_of(result).partition("SortMergeJoin")
+            assert join and "Exchange" not in after_join
+        docs = materialize(result, name)
         assert docs.columns == columns
         kept[name] = Counter(row[:5] for row in docs.collect())
     assert kept["quality_rules"] == Counter([*clean, long, unnamed, near, *copies])
