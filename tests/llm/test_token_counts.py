@@ -1,8 +1,10 @@
 """Viterbi counts against the unigram model of the ``tokenizers`` library."""
 
+import inspect
 import random
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.comparing import assert_rows
@@ -23,7 +25,7 @@ def library_for(vocabulary: UnigramVocabulary) -> Tokenizer:
     extra = ["<unk>", *(f"<0x{byte:02X}>" for byte in range(256) if vocabulary.byte_fallback)]
     pieces = [*((piece, worst) for piece in extra), *vocabulary.scores.items()]
     tokenizer = Tokenizer(models.Unigram(pieces, 0, vocabulary.byte_fallback))
-    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace()
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(split=not vocabulary.space_runs)
     return tokenizer
 
 
@@ -64,6 +66,21 @@ def test_a_unigram_file_is_read_and_a_file_without_scores_refused(tmp_path):
         read_vocabulary(tokenizer_file("byte_bpe_50k.json"))
 
 
+def test_counting_word_by_word_equals_one_pass_over_runs_of_spaces(vocabulary):
+    draw, parts = random.Random(0), [" ", "  ", " " * 7, "▁", "\n", "the", "a", "🫠"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(2000)]
+    counts = map(WordCounter(vocabulary).count_text, texts)
+    assert list(enumerate(counts)) == counted_by_library(vocabulary, list(enumerate(texts)))
+
+
+def test_merge_ranks_give_counts_close_to_the_tokenizers_own(small_tables, vocabulary):
+    own = SentencePieceProcessor(model_file=str(tokenizer_file(VOCABULARY_FILE)))
+    corpus = [text or "" for _, text in stored_texts(small_tables)]
+    for texts in (corpus, [inspect.getsource(random)]):
+        counted = sum(map(WordCounter(vocabulary).count_text, texts))
+        assert counted == pytest.approx(sum(map(len, own.encode(texts))), rel=0.03)
+
+
 def test_odd_rows(spark, vocabulary):
     rows = with_odd_ids([*ODD_TEXTS, prose(1, 100_000), "x" * 100_000])
     counts = count_tokens(documents(spark, rows), vocabulary)

@@ -8,6 +8,7 @@ equal those of the ``tokenizers`` library's unigram model behind its metaspace p
 import heapq
 import json
 import math
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from operator import itemgetter
@@ -28,8 +29,11 @@ REMEMBERED = 500_000
 _LONGEST_REMEMBERED = 64
 
 _WORD_START = "▁"
+_FIRST_SPACE_OF_RUN = re.compile(" (?<=[^ ] )")
 # How far the score of an unknown character lies below that of the worst piece.
 _UNKNOWN_PENALTY = 10.0
+# Multiples of this add up without rounding, so a tie is one wherever its word stands in a text.
+_SCORE_STEP = 2**-16
 
 
 @dataclass(frozen=True)
@@ -37,18 +41,21 @@ class UnigramVocabulary:
     """Pieces with their scores.
 
     With ``byte_fallback``, an unknown character costs a token per byte. Without it, a run of
-    unknown characters is one token.
+    unknown characters is one token. With ``space_runs``, a piece may cover several spaces in a row,
+    as in indented code. Without it, every space starts a word.
     """
 
     scores: Mapping[str, float]
     byte_fallback: bool = False
+    space_runs: bool = False
 
 
 def read_vocabulary(path: str | Path) -> UnigramVocabulary:
     """The pieces and scores in a unigram tokenizer's JSON file or in a SentencePiece model.
 
     Special tokens are left out, so their spellings count as ordinary text. A normalizer that the
-    file names is not applied.
+    file names is not applied. A SentencePiece model of the BPE kind holds merge ranks instead of
+    log-probabilities. They are converted, and the counts are then close to that tokenizer's own.
     """
     if Path(path).suffix == ".json":
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
@@ -62,7 +69,20 @@ def read_vocabulary(path: str | Path) -> UnigramVocabulary:
     tests = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
     ordinary = [token for token in ids if not any(test(token) for test in tests)]
     scores = dict(zip(model.id_to_piece(ordinary), model.get_score(ordinary)))
-    return UnigramVocabulary(scores, any(map(model.is_byte, ids)))
+    if all(score.is_integer() for score in scores.values()):
+        scores = _log_probabilities(scores)
+    return UnigramVocabulary(scores, any(map(model.is_byte, ids)), space_runs=True)
+
+
+def _log_probabilities(priorities: Mapping[str, float]) -> dict[str, float]:
+    """By Zipf's law, the piece of rank ``r`` is ``r`` times rarer than the first."""
+    in_order = sorted(set(priorities.values()), reverse=True)
+    ranks = {priority: rank for rank, priority in enumerate(in_order, start=1)}
+    total = math.fsum(1 / ranks[priority] for priority in priorities.values())
+    return {
+        piece: -round(math.log(ranks[priority] * total) / _SCORE_STEP) * _SCORE_STEP
+        for piece, priority in priorities.items()
+    }
 
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
@@ -85,6 +105,7 @@ class WordCounter(dict):
     def __init__(self, vocabulary: UnigramVocabulary, remembered: int = REMEMBERED):
         super().__init__()
         self._remembered, self._byte_fallback = remembered, vocabulary.byte_fallback
+        self._space_runs = vocabulary.space_runs
         self._alphabet = {piece for piece in vocabulary.scores if len(piece) == 1}
         self._unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
         self._automaton = ahocorasick.Automaton()
@@ -93,11 +114,13 @@ class WordCounter(dict):
         self._automaton.make_automaton()
 
     def count_text(self, text: str) -> int:
-        words = text.replace(_WORD_START, " ").removeprefix(" ").split(" ")
+        spaced = text.replace(_WORD_START, " ")
+        body, has_runs = spaced.removeprefix(" "), self._space_runs and "  " in spaced
+        words = _FIRST_SPACE_OF_RUN.split(body) if has_runs else body.split(" ")
         return sum(map(self.__getitem__, words)) if text else 0
 
     def __missing__(self, word: str) -> int:
-        count = self._viterbi(_WORD_START + word)
+        count = self._viterbi(_WORD_START + word.replace(" ", _WORD_START))
         if len(self) >= self._remembered:
             self.clear()
         if len(word) <= _LONGEST_REMEMBERED:
