@@ -1,5 +1,6 @@
 """The trie encoder and the decoder against the ``tokenizers`` library."""
 
+import pickle
 import random
 
 import pyarrow as pa
@@ -84,3 +85,11 @@ def test_the_query_matches_the_library(spark, small_tables, library):
     encoded = ((*row, ids_by(library, row[1])) for row in stored_texts(small_tables))
     wanted = [(no, len(ids), sha256(",".join(map(str, ids))), sha256(t)) for no, t, ids in encoded]
     assert_rows(bpe.bpe_round_trip(spark, small_tables), wanted)
+
+
+def test_a_few_long_words_do_not_fill_the_memory(vocabulary, library):
+    encoder = bpe.TrieEncoder(vocabulary, remembered=500)
+    at_first = len(pickle.dumps(encoder))
+    for extra in range(60):
+        assert_agrees(encoder, library, ["acgt" * (2500 + extra)])
+    assert len(pickle.dumps(encoder)) - at_first < 250_000

@@ -25,6 +25,8 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 
 # A task forgets the words, or the token pairs, that it has worked out once it holds this many.
 REMEMBERED = 400_000
+# A word counts once more for every so many characters, so that long words cannot fill the memory.
+_CHARS_PER_WORD = 64
 
 # Stands before a word's first token.
 _START = -1
@@ -80,19 +82,20 @@ class TrieEncoder:
         self._tokens = {vocabulary.spellings[token]: token for token in vocabulary.origins}
         self._sizes = list(map(len, vocabulary.spellings))
         self._added = {word: _pack([token]) for word, token in vocabulary.added.items()}
-        self._encoded = dict(self._added)
+        self._encoded, self._held = dict(self._added), 0
         # Whether a pair of tokens fits, and which token last came of a token and a further byte.
         self._fitting: dict[int, bool] = {}
         self._guesses: dict[int, int] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if len(self._encoded) > self._remembered:
-            self._encoded = dict(self._added)
+        if self._held > self._remembered:
+            self._encoded, self._held = dict(self._added), 0
         if len(self._fitting) + len(self._guesses) > self._remembered:
             self._fitting, self._guesses = {}, {}
         documents = [self._vocabulary.words(text) for text in texts.to_pylist()]
         new_words = set(chain.from_iterable(documents)).difference(self._encoded)
         self._encoded.update(self._walk(_trie_of(map(str.encode, new_words))))
+        self._held += len(new_words) + sum(map(len, new_words)) // _CHARS_PER_WORD
         packed = [b"".join(map(self._encoded.__getitem__, words)) for words in documents]
         ids = np.frombuffer(b"".join(packed), np.int32)
         offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
