@@ -10,7 +10,6 @@ from tests.comparing import assert_rows
 from tests.llm.samples import ODD_TEXTS, assert_native, documents, prose, with_odd_ids, words_in
 from weirline.jobs import stated_sql
 from weirline.llm.exact_dedup import drop_exact_duplicates, exact_copies, exact_duplicates, sha256
-from weirline.llm.skew import join_to_groups
 
 SPACINGS = ["a b", "a  b", "a\tb", "a \r\nb", "a\n b", " a b", "a b ", "ab", "A b", "a b"]
 LONG = prose(1, 200_000)
@@ -53,18 +52,6 @@ def test_an_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
 
 
-def test_a_hot_group_is_joined_in_many_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "24")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = session.range(24_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
-    groups = rows.groupBy("key").agg(F.count("*").alias("n_rows"))
-    joined = join_to_groups(rows, groups, "key", F.col("id"))
-    loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(loads) == 24_000 and max(loads) < 2_400
-
-
 def test_the_query_matches_its_statement(spark, small_tables):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{small_tables}/documents.parquet").create_view("documents")

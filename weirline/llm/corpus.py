@@ -46,12 +46,15 @@ def identity() -> Column:
 
 
 def keep_once(docs: DataFrame, key: Column, keepers: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each value of ``key`` that the one-column ``keepers`` holds."""
-    # Left to cast the key itself, the join would not share its shuffle with the step after it.
+    """One whole row of ``docs`` for each value of ``key`` that the one-column ``keepers`` holds.
+
+    However often a row is repeated, each task sends on only one of its copies.
+    """
+    # Left to cast the key itself, the join would not share its shuffle with the step before it.
     key = key.cast(keepers.schema.toNullable()[0].dataType)
     packed = docs.select(key.alias("key"), F.struct("*").alias("document"))
-    kept = packed.join(keepers.toDF("key"), "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("document.*")
+    kept = packed.dropDuplicates(["key"]).join(keepers.toDF("key"), "key", "left_semi")
+    return kept.select("document.*")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

@@ -68,7 +68,7 @@ def drop_near_duplicates(
     texts = docs.select(identity().alias("doc_id"), "text")
     groups = near_duplicates(texts, shingle_words, max_distance)
     keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return keep_once(docs, identity(), keepers)
+    return keep_once(docs, identity(), keepers.distinct())
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
