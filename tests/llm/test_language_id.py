@@ -57,6 +57,12 @@ def test_only_rows_with_a_label_and_a_letter_are_learned(model):
     assert model.languages == ("one", "two")
 
 
+def test_rows_without_an_id_are_sampled_like_any_others(spark):
+    rows = [(None, prose(no, 5), "one" if no % 3 else "two") for no in range(3000)]
+    learned = fit_languages(labelled(spark, rows), max_examples=20, steps=1)
+    assert learned.languages == ("one", "two")
+
+
 def test_the_whole_text_decides(spark, model):
     late_switch = f"{prose(1, 50_000)} {prose(2, 100_000).translate(OTHER)}"
     texts = [prose(200, 9), prose(201, 9).translate(OTHER).upper(), late_switch]

@@ -71,6 +71,12 @@ def test_the_natural_mix_of_odd_rows_is_the_input(spark):
     assert_rows(resample_sources(docs, target_entropy=0.0), rows_of(docs))
 
 
+def test_rows_without_an_id_do_not_gather_in_one_block(spark):
+    docs = documents(spark, [(None, "ka " * size, "hot") for size in range(400)], ", source string")
+    blocks = Counter(use.block for use in mix_sources(docs).collect())
+    assert blocks.total() == 400 and max(blocks.values()) < 40
+
+
 def test_no_rows_or_no_budget(spark):
     assert mix_sources(documents(spark, [], ", source string")).collect() == []
     assert mix_sources(skewed(spark), budget=0).collect() == []

@@ -50,8 +50,8 @@ def fit_languages(
     """Learn ``lang`` from ``text`` on excerpts of at most ``max_examples`` documents.
 
     Rows without a label or a letter are ignored. If none is left, the model knows no language. The
-    sample follows from the ids and ``seed`` alone, however the rows are partitioned. Many languages
-    need more ``steps`` and filters than a few.
+    sample follows from the ids, the texts and ``seed``, however the rows are partitioned. Many
+    languages need more ``steps`` and filters than a few.
     """
     examples = _sample(labelled.where(F.isnotnull("lang")), max_examples, seed)
     languages, counts = np.unique([lang for lang, _ in examples], return_counts=True)
@@ -91,7 +91,7 @@ def _sample(labelled: DataFrame, max_examples: int, seed: int) -> list[tuple[str
         return []
     rates = {lang: max_examples / len(sizes) / size for lang, size in sizes.items()}
     rate = F.create_map(*map(F.lit, chain.from_iterable(rates.items())))[F.col("lang")]
-    luck = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(_LOTS))
+    luck = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(_LOTS))
     places = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1
     excerpt = F.substring("text", (luck % places).cast("int") + 1, EXCERPT_CHARS)
     drawn = labelled.where((luck < rate * _LOTS) & F.col("text").rlike(_LETTER)).select(

@@ -104,8 +104,10 @@ def mix_sources(
         # Inside a struct, null joins like any other value.
         F.struct("source").alias("origin"),
         cost.cast("long").alias("n_tokens"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-    ).withColumn("block", F.pmod("draw", F.lit(math.isqrt(docs.count()) + 1)))
+    )
+    # The size takes part in the draw, so that rows which share or lack an id fill many blocks.
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "document.doc_id", "n_tokens"))
+    rows = rows.withColumn("block", F.pmod("draw", F.lit(math.isqrt(docs.count()) + 1)))
     blocks = rows.groupBy("origin", "block").agg(F.sum("n_tokens").alias("block_tokens"))
     blocks = materialize(blocks, "blocks")
 
