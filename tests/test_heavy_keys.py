@@ -170,5 +170,24 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark, task_edges):
 def test_a_table_of_few_but_wide_rows_is_not_fetched(spark, monkeypatch):
     wide = spark.range(3).withColumn("note", F.repeat(F.lit("x"), 500))
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 1000)
-    monkeypatch.setattr(type(wide), "toArrow", lambda _: pytest.fail("the rows were fetched"))
+    to_arrow = type(wide).toArrow
+
+    def without_notes(rows):
+        fetched = to_arrow(rows)
+        assert "x" * 500 not in str(fetched.to_pylist())
+        return fetched
+
+    monkeypatch.setattr(type(wide), "toArrow", without_notes)
     assert lookup.fetch_if_small(wide) is None
+
+
+@pytest.mark.usefixtures("tiny_blocks")
+@pytest.mark.parametrize(("width", "is_broadcast"), [(1, True), (5000, False)])
+def test_block_totals_are_broadcast_only_if_small(spark, monkeypatch, capsys, width, is_broadcast):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 10_000)
+    notes = [letter * width for letter in Random(4).choices("abcdefghijklmnop", k=80)]
+    rows = spark.createDataFrame(list(enumerate(notes)), "seq int, note string")
+    totals = running(rows, [], ["seq"], greatest=max_of("note"))
+    totals.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    assert_rows(totals, zip(range(80), notes, accumulate(notes, max)))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.plans.blocks import BLOCK, sample_of, with_blocks
+from weirline.plans.lookup import broadcast_unless_wide
 
 _PREVIOUS_ROW = -1
 
@@ -96,7 +97,7 @@ def running(
         }
     )
     # One row per numbered block: at most 2 * MAX_CUTS, whatever the size of the input.
-    across = F.broadcast(_totals_across_blocks(rows, keys, order, totals))
+    across = broadcast_unless_wide(_totals_across_blocks(rows, keys, order, totals))
     same_block = [F.col(name).eqNullSafe(F.col(f"_across_{name}")) for name in (*keys, BLOCK)]
 
     def corrected(name: str) -> Column:

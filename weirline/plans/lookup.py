@@ -3,9 +3,16 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StructType,
+    TimestampType,
+)
 
 from weirline.plans.blocks import heavy_key_test
 from weirline.session import shuffle_partitions
@@ -19,14 +26,36 @@ _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 def fetch_if_small(table: DataFrame) -> pa.Table | None:
     """The whole table if it is within the broadcast bounds, otherwise None."""
     head = table.limit(BROADCAST_ROWS + 1)
-    if not all(isinstance(column.dataType, _FIXED_WIDTH) for column in table.schema):
-        # Such rows can have any size, so the executors measure them before any is fetched.
-        (size,) = head.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()
-        if (size or 0) > BROADCAST_BYTES:
-            return None
-    fetched = head.toArrow()
-    is_small = fetched.num_rows <= BROADCAST_ROWS and fetched.nbytes <= BROADCAST_BYTES
-    return fetched if is_small else None
+    fetched = head.toArrow() if _has_fixed_width(table.schema) else _fetch_measured(head)
+    if fetched is None or fetched.num_rows > BROADCAST_ROWS or fetched.nbytes > BROADCAST_BYTES:
+        return None
+    return fetched
+
+
+def broadcast_unless_wide(table: DataFrame) -> DataFrame:
+    """Mark a table known to have few rows for broadcast, or for a shuffle if they are too wide."""
+    if _has_fixed_width(table.schema):
+        return F.broadcast(table)
+    if (fetched := fetch_if_small(table)) is None:
+        return table.hint("merge")
+    if not fetched.num_rows:
+        return table.limit(0)
+    return F.broadcast(table.sparkSession.createDataFrame(fetched, table.schema.toNullable()))
+
+
+def _has_fixed_width(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_has_fixed_width(field.dataType) for field in data_type)
+    return isinstance(data_type, _FIXED_WIDTH)
+
+
+def _fetch_measured(head: DataFrame) -> pa.Table | None:
+    """The task that holds the limited rows measures them, and sends nulls if they are too large."""
+    packed = head.select(F.struct("*").alias("row"), F.spark_partition_id().alias("task"))
+    size = F.sum(F.octet_length(F.col("row").cast("string"))).over(Window.partitionBy("task"))
+    guarded = packed.select(F.when(size <= BROADCAST_BYTES, F.col("row")).alias("row"))
+    fetched = guarded.select(F.when(F.isnotnull("row"), True), "row.*").toArrow()
+    return None if fetched[0].null_count else fetched.remove_column(0)
 
 
 def lookup_join(

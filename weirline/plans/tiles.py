@@ -16,7 +16,8 @@ from weirline.session import shuffle_partitions
 TILE_ROWS = 2048
 SAMPLE_RATE = 1 / 128
 
-# The grid is broadcast, so it covers only this many of the heaviest keys. Others are joined uncut.
+# The grid is broadcast, so it covers only this many of the heaviest keys. Others are joined uncut,
+# and none of them can hold more than one part in this many of all tiles.
 _MAX_CUT_KEYS = 50_000
 _TILES_PER_TASK = 4
 
