@@ -50,8 +50,8 @@ def _has_fixed_width(data_type: DataType) -> bool:
 
 
 def _fetch_measured(head: DataFrame) -> pa.Table | None:
-    """The task that holds the limited rows measures them, and sends nulls if they are too large."""
-    packed = head.select(F.struct("*").alias("row"), F.spark_partition_id().alias("task"))
+    """One task measures the limited rows, and sends nulls in their place if they are too large."""
+    packed = head.coalesce(1).select(F.struct("*").alias("row"), F.spark_partition_id().alias("task"))
     size = F.sum(F.octet_length(F.col("row").cast("string"))).over(Window.partitionBy("task"))
     guarded = packed.select(F.when(size <= BROADCAST_BYTES, F.col("row")).alias("row"))
     fetched = guarded.select(F.when(F.isnotnull("row"), True), "row.*").toArrow()
