@@ -61,6 +61,14 @@ def test_measurements_of_odd_rows(spark):
     assert_rows(ledger.select(MEASURES), [measure(*row) for row in rows])
 
 
+def test_a_repeat_at_the_end_counts_only_from_eight_words(spark):
+    words = [f"w{number}" for number in range(30)]
+    rows = [(size, " ".join(words + words[-size:])) for size in range(1, 11)]
+    ledger = build_ledger(documents(spark, rows))
+    wanted = [(size, 2 * size if size >= 8 else 0) for size, _ in rows]
+    assert_rows(ledger.select("doc_id", "n_repeat_words"), wanted)
+
+
 def test_each_rule_sets_its_own_bit(spark):
     texts = [CLEAN, prose(1, 20), None, *FAILING.values()]
     ledger = build_ledger(documents(spark, enumerate(texts)))

@@ -7,7 +7,7 @@ only the ledger. Measuring uses built-in functions and no shuffle.
 
 import operator
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,11 +140,8 @@ def _measure(text: Column, words: Column, lines: Column) -> Column:
 def _words_in_repeated_passages(words: Column) -> Column:
     """A passage with a hash of its own cannot repeat. For the others, the words decide."""
 
-    def passage(start: Column) -> Column:
-        return F.slice(words, start + 1, PASSAGE_WORDS)
-
     def spelled(start: Column) -> Column:
-        return _keyed(F.concat_ws(" ", passage(start)), start)
+        return _keyed(F.concat_ws(" ", F.slice(words, start + 1, PASSAGE_WORDS)), start)
 
     def count(hashes: Column) -> Column:
         suspects = _starts_of_twins(F.transform(hashes, _keyed))
@@ -152,9 +149,19 @@ def _words_in_repeated_passages(words: Column) -> Column:
         any_suspect = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(any_suspect, let(F.sort_array(repeated), _words_covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(0), F.size(words) - PASSAGE_WORDS)
-    hashes = F.transform(starts, lambda start: F.xxhash64(passage(start)))
-    return F.when(F.size(words) > PASSAGE_WORDS, let(hashes, count)).otherwise(0)
+    return F.when(F.size(words) > PASSAGE_WORDS, let(_passage_hashes(words), count)).otherwise(0)
+
+
+def _passage_hashes(words: Column) -> Column:
+    """A hash per passage. Each pass joins two shorter runs, so overlapping passages share work."""
+
+    def joined(runs: Column, gap: int) -> Column:
+        return F.transform(runs, lambda run, at: F.xxhash64(run, F.get(runs, at + gap)))
+
+    hashes, covered = words, 1
+    while gap := min(covered, PASSAGE_WORDS - covered):
+        hashes, covered = let(hashes, partial(joined, gap=gap)), covered + gap
+    return F.slice(hashes, 1, F.size(words) - PASSAGE_WORDS + 1)
 
 
 def _keyed(key: Column, start: Column) -> Column:
