@@ -3,10 +3,11 @@
 import hashlib
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from unittest.mock import patch
 
 from pyarrow import parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 # Names that operators use for their own columns, and so must tolerate in their input.
@@ -66,5 +67,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def planned_broadcasts(job: Callable[[], DataFrame]) -> list[str]:
+    """The step below each broadcast in the plans of the job's result and of all that it stores."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        plans.append(plan_of(job()))
+    return re.findall(r"BroadcastExchange.*\n\W*(.*)", "".join(plans))
+
+
 def assert_native(rows: DataFrame) -> None:
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(rows))

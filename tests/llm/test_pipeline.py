@@ -4,7 +4,7 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.comparing import assert_rows
-from tests.llm.samples import ODD_TEXTS, documents, plan_of, prose, sha256
+from tests.llm.samples import ODD_TEXTS, documents, plan_of, planned_broadcasts, prose, sha256
 from weirline.plans.lineage import materialize
 
 MORE = ", lang string, source string, n_chars bigint"
@@ -41,6 +41,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert_rows(encoded.select("doc_id", "decoded_sha256"), wanted)
 
 
+def test_dropping_near_copies_broadcasts_only_hot_keys(spark, tmp_path):
+    rows = [(no, prose(no, 30), None, None, None) for no in range(200)]
+    docs = materialize(documents(spark, rows, MORE), "documents")
+    sent = planned_broadcasts(
+        lambda: corpus_pipeline.simhash_near_dedup(spark, docs, str(tmp_path))
+    )
+    assert sent and [step for step in sent if "_parts" not in step] == []
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, [], MORE).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -7,6 +7,9 @@ than those of the usual ``k + 1`` cut, so few fingerprints share one by chance.
 
 Copies collapse into one fingerprint, and equal segments into one value, before anything is
 indexed. A variant thus has two entries at most, however skewed the corpus is.
+
+Tables that grow with the corpus are always joined by a shuffle. Spark judges exploded rows by the
+size of the files behind them, so left to itself it would broadcast millions of variants.
 """
 
 from itertools import islice, pairwise, repeat
@@ -50,14 +53,16 @@ def near_duplicates(
     distinct = materialize(_smallest(prints, "fingerprint", "doc_id"), "distinct-fingerprints")
     links = close_links(distinct.select("fingerprint"), max_distance, crowd)
     labels = connected_components(links).withColumnRenamed("node", "fingerprint")
-    components = _smallest(labels.join(distinct, "fingerprint"), "component", "smallest")
+    labelled = labels.join(distinct.hint("merge"), "fingerprint")
+    components = materialize(_smallest(labelled, "component", "smallest"), "components")
     reached = join_to_groups(
-        labels, materialize(components, "components"), "component", F.col("fingerprint")
+        labels, components, "component", F.col("fingerprint"), always_shuffle=True
     ).select("fingerprint", F.col("smallest").alias("reached"))
-    named = distinct.join(reached, "fingerprint", "left").select(
+    named = distinct.join(reached.hint("merge"), "fingerprint", "left").select(
         "fingerprint", "n_rows", F.coalesce("reached", "smallest").alias("component_id")
     )
-    members = join_to_groups(prints, materialize(named, "groups"), "fingerprint", F.col("doc_id"))
+    groups = materialize(named, "groups")
+    members = join_to_groups(prints, groups, "fingerprint", F.col("doc_id"), always_shuffle=True)
     return members.select("doc_id", "fingerprint", "component_id")
 
 
@@ -118,16 +123,16 @@ def close_links(
     close_in = (F.when(F.bit_count(differing.bitwiseAND(mask)) <= 1, mask) for mask in masks)
     verified = (
         adjacent.where(~F.col("crowded"))
-        .join(members, ["mask", "value"])
-        .join(others, ["mask", "other_value"])
+        .join(members.hint("merge"), ["mask", "value"])
+        .join(others.hint("merge"), ["mask", "other_value"])
         .where((F.col("value") != F.col("other_value")) | (F.col("fingerprint") < F.col("other")))
         .where((F.bit_count(differing) <= max_distance) & (F.col("mask") == F.coalesce(*close_in)))
     )
     crowded = adjacent.where("crowded").select(
         "mask", F.explode(F.array("value", "other_value")).alias("value")
     )
-    in_crowds = members.join(crowded, ["mask", "value"], "left_semi").select("fingerprint")
-    met = _meet_halfway(in_crowds.distinct(), max_distance)
+    in_crowds = members.join(crowded.hint("merge"), ["mask", "value"], "left_semi")
+    met = _meet_halfway(in_crowds.select("fingerprint").distinct(), max_distance)
     return verified.select("fingerprint", "other").unionByName(met)
 
 
@@ -150,7 +155,7 @@ def _adjacent_values(values: DataFrame, crowd: int) -> DataFrame:
     is_set, key = F.getbit("value", "wildcard") == 1, ["wildcard", "variant"]
     with_one = variants.where(is_set).select(*key, F.col("crowded").alias("other_crowded"))
     with_zero = variants.where(~is_set).select(*key, "mask", "crowded")
-    one_apart = with_zero.join(with_one, key).select(
+    one_apart = with_zero.join(with_one.hint("merge"), key).select(
         "mask",
         F.col("variant").alias("value"),
         F.col("variant").bitwiseXOR(_bit("wildcard")).alias("other_value"),

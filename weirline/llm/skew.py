@@ -19,16 +19,21 @@ def with_parts(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     return _with_parts(rows, groups, key, _parts(groups))
 
 
-def join_to_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column) -> DataFrame:
+def join_to_groups(
+    rows: DataFrame, groups: DataFrame, key: str, spread_by: Column, *, always_shuffle: bool = False
+) -> DataFrame:
     """The inner join on ``key``, with each key salted into as many parts as ``with_parts`` gives.
 
     The salt is a hash of ``spread_by`` and the task's number. Rows that are equal in every column
-    are thus spread too, and a task that is run again deals its rows the same way.
+    are thus spread too, and a task that is run again deals its rows the same way. Use
+    ``always_shuffle`` for groups that take little room on disk but are too many to broadcast.
     """
     parts = _parts(groups)
     salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), "_parts")
     salted = _with_parts(rows, groups, key, parts).withColumn("_salt", salt)
     copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    if always_shuffle:
+        copies = copies.hint("merge")
     return salted.join(copies, [key, "_salt"]).drop("_parts", "_salt", "n_rows")
 
 
