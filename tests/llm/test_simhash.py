@@ -7,7 +7,15 @@ import pytest
 import xxhash
 
 from tests.comparing import assert_rows
-from tests.llm.samples import ODD_TEXTS, documents, prose, stored_texts, with_odd_ids, words_in
+from tests.llm.samples import (
+    ODD_TEXTS,
+    documents,
+    planned_broadcasts,
+    prose,
+    stored_texts,
+    with_odd_ids,
+    words_in,
+)
 from weirline.llm.simhash import close_links, near_duplicates, simhash_groups
 
 
@@ -76,6 +84,13 @@ def test_odd_rows_near_copies_and_a_hot_text(spark):
     assert_rows(found, [(doc_id, signed(own), smallest) for doc_id, own, smallest in wanted])
 
 
+def test_the_query_broadcasts_only_hot_keys(spark, tmp_path):
+    docs = documents(spark, [(no, prose(no, 30)) for no in range(200)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    sent = planned_broadcasts(lambda: simhash_groups(spark, str(tmp_path)))
+    assert sent and [step for step in sent if "_parts" not in step] == []
+
+
 def test_the_query_matches_brute_force(spark, small_tables):
     wanted = brute_force(stored_texts(small_tables))
     found = simhash_groups(spark, small_tables)
