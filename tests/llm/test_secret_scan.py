@@ -114,9 +114,9 @@ def test_base_patterns_drop_short_matches_and_tie_in_order():
     digits, access = "0123456789abcdef01234567", "AKIA" + "X" * 16
     text = f"TOKEN\"  = '{digits}' Api_Key:{access} passwd=short {digits[1:]} {access[:-1]}"
     assert found(text) == [
-        ("assign", digits),
+        ("assign", f"TOKEN\"  = '{digits}"),
         ("hex", digits),
-        ("assign", access),
+        ("assign", f"Api_Key:{access}"),
         ("access", access),
     ]
     assert found("token:token:abcdefgh ſecret=abcdefgh") == []
@@ -134,6 +134,25 @@ def test_every_row_is_scanned_whole(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
 
 
+def test_the_query_digests_whole_matches_by_code_point(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = [
+        "\ufeff🙂é\0\r\n password = 'not-real'",
+        f"db_TOKEN:{'ab' * 12} apikey=AKIA{'X' * 16}",
+        "password = short",
+        None,
+    ]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    nested = "assign:3:33,hex:9:33,assign:34:61,access:41:61"
+    wanted = [
+        (0, 1, 0, 0, sha256("assign:7:27"), "assign:7:27", 0),
+        (1, 2, 1, 1, sha256(nested), nested, 0),
+        (2, 0, 0, 0, sha256(""), "", 0),
+        (3, 0, 0, 0, sha256(""), "", 0),
+    ]
+    assert_rows(secret_findings(spark, str(tmp_path)), wanted)
+
+
 def test_the_query_lists_the_spans(spark, data_root):
     def expected(doc_id: int, text: str) -> tuple:
         spans = find_spans(text)
