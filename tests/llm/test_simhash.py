@@ -1,6 +1,7 @@
 """SimHash groups against a comparison of all pairs."""
 
 import random
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -17,6 +18,7 @@ from tests.llm.samples import (
     words_in,
 )
 from weirline.llm.simhash import close_links, near_duplicates, simhash_groups
+from weirline.operators.components import connected_components
 
 
 def fingerprint(text: str | None) -> int:
@@ -91,6 +93,23 @@ def test_the_query_broadcasts_only_hot_keys(spark, tmp_path):
     assert sent and [step for step in sent if "_parts" not in step] == []
 
 
+def test_links_too_many_for_one_task_are_not_broadcast(spark, tmp_path, monkeypatch):
+    contracting = partial(connected_components, task_edges=40)
+    monkeypatch.setattr("weirline.llm.simhash.connected_components", contracting)
+    rows = [(no, f"{prose(no // 8, 102)} {no}") for no in range(120)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    wanted = [(doc_id, f"{own:016x}", smallest) for doc_id, own, smallest in brute_force(rows)]
+    assert len({row[1] for row in wanted}) - len({row[2] for row in wanted}) > 40
+
+    def checked_groups():
+        found = simhash_groups(spark, str(tmp_path))
+        assert_rows(found, wanted)
+        return found
+
+    sent = planned_broadcasts(checked_groups)
+    assert sent and [step for step in sent if "_parts" not in step] == []
+
+
 def test_the_query_matches_brute_force(spark, small_tables):
     wanted = brute_force(stored_texts(small_tables))
     found = simhash_groups(spark, small_tables)

@@ -4,6 +4,9 @@ The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-d
 component analysis", 2020). Each pass is expected to remove a fixed share of the nodes, so the
 number of passes grows with the logarithm of the size. Only a remainder that has been counted and
 found small is finished in one task.
+
+Tables with a row per node are always joined by a shuffle. Their files can be small enough for Spark
+to broadcast them, while their rows take many times that room in memory.
 """
 
 from collections.abc import Iterator
@@ -40,7 +43,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     # The loop has just counted at most `task_edges` edges, however large the graph was.
     labels = materialize(edges.coalesce(1).mapInArrow(resolve, schema), "components")
     for leaders in reversed(passes):
-        found = salted_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
+        of_leaders = labels.withColumnRenamed("node", "leader")
+        found = salted_join(leaders, of_leaders.hint("merge"), ["leader"], "left")
         labels = found.select("node", F.coalesce("component", "leader").alias("component"))
         labels = materialize(labels, "components")
     return labels
@@ -64,7 +68,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges between different leaders."""
     # Each turn replaces one end by its leader and swaps the ends.
     for _ in range(2):
-        edges = salted_join(edges, leaders, ["node"]).select(
+        edges = salted_join(edges, leaders.hint("merge"), ["node"]).select(
             F.col("component").alias("node"), F.col("leader").alias("component")
         )
     ends = ("node", "component")
