sliding_window_join: pair rows before repeating them per window

Symptom: Every edit was copied into its five windows before it was cached, shuffled, sorted and logged, so the join and the log write spilled on large batches.
Evidence: For 1.2 million edits, the join sorted 5,964,110 rows (86 MB in a task) to return 350,361, and the log write sorted as many again (101 MB in a task).
Fix: Keep and log each row once, join on stretches of time, and repeat only the pairs for the windows they share. A job with overlapping windows and no max_delay now refuses its older checkpoint and needs a new checkpoint and target; other jobs resume as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 627 -> 308 s, shuffle 1.99 -> 0.52 GB, spill 0.68 -> 0.00 GB, read 18.75 -> 4.64 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 638 -> 176 MB; at 6 GB of input CPU 2400 -> 772 s, shuffle 11.95 -> 3.13 GB, spill 4.08 -> 0.00 GB, read 77.62 -> 27.96 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 527 -> 295 s, shuffle 1.98 -> 0.52 GB, spill 0.61 -> 0.00 GB, read 18.82 -> 4.62 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 638 -> 176 MB.

@@ -34,18 +34,41 @@ def join_in_windows(
     that many copies of ``right``.
     """
     rest = [name for name in (*left.columns, *right.columns) if name not in (*keys, time)]
-    left, right = (
-        assign_windows(side, time, windows, max_delay).drop(time) for side in (left, right)
-    )
+
+    def windowed(side: DataFrame) -> DataFrame:
+        return assign_windows(side, time, windows, max_delay).drop(time)
+
     if left.isStreaming or right.isStreaming:
+        left, right = windowed(left), windowed(right)
         dealt = left.withColumn("_salt", F.pmod(F.hash(*left.columns), F.lit(stream_salts)))
         copied = right.withColumn("_salt", F.explode(F.lit(list(range(stream_salts)))))
         pairs = dealt.join(copied, [*keys, "window", "_salt"])
+    elif windows.per_row > 1:
+        pairs = _join_in_overlapping_windows(left, right, keys, time, windows)
     else:
-        pairs = tiled_join(left, right, [*keys, "window"])
+        pairs = tiled_join(windowed(left), windowed(right), [*keys, "window"])
     return pairs.select(*keys, F.col("window.start").alias("window_start"), *rest)
 
 
+def _join_in_overlapping_windows(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, windows: TimeWindows
+) -> DataFrame:
+    """Pair the rows first, so that only the pairs are repeated for each ``window`` they share.
+
+    Time is cut into stretches as long as all windows of one row together. A left row stays in its
+    own stretch, and a right row goes to the one or two that its windows reach into.
+    """
+    stretches = TimeWindows((2 * windows.per_row - 1) * windows.step, offset=windows.offset)
+    reached = F.array_distinct(F.array(*map(stretches.start_of, windows.reach_of(time))))
+    lefts = left.where(all_present(time)).withColumn("_stretch", stretches.start_of(time))
+    rights = right.where(all_present(time)).withColumn("_stretch", F.explode(reached))
+    near = tiled_join(lefts, rights.withColumnRenamed(time, "_right_time"), [*keys, "_stretch"])
+    right_time = F.col("_right_time")
+    pairs = near.where(right_time.between(*windows.reach_of(time)))
+    holds_both = (F.col("window.start") <= right_time) & (right_time < F.col("window.end"))
+    return assign_windows(pairs, time, windows).where(holds_both)
+
+
 def as_of_join(
     events: DataFrame,
     versions: DataFrame,

@@ -35,6 +35,11 @@ class TimeWindows:
     def step(self) -> timedelta:
         return self.size if self.slide is None else self.slide
 
+    @property
+    def per_row(self) -> int:
+        """The most windows that hold one row; more than one if they overlap."""
+        return -(-self.size // self.step)
+
     def start_of(self, time: Column | str) -> Column:
         """The start of the last window that begins at or before ``time``."""
         return floor_time(time, self.step, self.offset)
@@ -42,6 +47,11 @@ class TimeWindows:
     def end_of(self, time: Column | str) -> Column:
         return shifted(self.start_of(time), self.size)
 
+    def reach_of(self, time: Column | str) -> tuple[Column, Column]:
+        """Two instants before and after which nothing shares a window with ``time``."""
+        first = shifted(self.start_of(time), (1 - self.per_row) * self.step)
+        return first, shifted(self.end_of(time), -timedelta(microseconds=1))
+
 
 def assign_windows(
     rows: DataFrame, time: str, windows: TimeWindows, max_delay: timedelta | None = None

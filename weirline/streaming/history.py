@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirline.functions.clock import micros
 from weirline.functions.nulls import all_present
 from weirline.operators.joins import join_in_windows
 from weirline.operators.ranking import first_per_key, last_per_key
@@ -103,42 +104,56 @@ def keep_window_pairs(
 ) -> StreamingQuery:
     """Append each pair of ``join_in_windows`` to a table as soon as both of its rows have come.
 
-    With ``max_delay``, later rows are dropped and the others wait in Spark's state store.
+    Each row is logged once for later batches, however many windows hold it. With ``max_delay``,
+    later rows are dropped and the others wait in Spark's state store instead.
     """
     pairs = join_in_windows(left, right, keys, time, windows, max_delay=max_delay)
     if max_delay is not None:
         return run.append(pairs, target)
-    spark, window = left.sparkSession, [*keys, "window_start"]
-    lefts, rights = (
-        assign_windows(side, time, windows)
-        .withColumn("window_start", F.col("window.start"))
-        .drop(time, "window")
-        for side in (left, right)
-    )
-    both = lefts.withColumn("is_left", F.lit(True)).unionByName(
-        rights.withColumn("is_left", F.lit(False)), allowMissingColumns=True
+    spark, overlapping = left.sparkSession, windows.per_row > 1
+    if not overlapping:
+        # The start of a row's only window stands in for its time.
+        left, right = (
+            assign_windows(side, time, windows)
+            .withColumn("window_start", F.col("window.start"))
+            .drop(time, "window")
+            for side in (left, right)
+        )
+        time = "window_start"
+    both = left.withColumn("is_left", F.lit(True)).unionByName(
+        right.withColumn("is_left", F.lit(False)), allowMissingColumns=True
     )
-    by_window = run.by_time("window_start")
-    log = Table.create(spark, f"{run.checkpoint}/rows", both.schema, bucket=by_window)
+    log = Table.create(spark, f"{run.checkpoint}/rows", both.schema, bucket=run.by_time(time))
     table = Table.create(spark, target, pairs.schema)
 
     def paired(with_lefts: DataFrame, with_rights: DataFrame) -> DataFrame:
-        return tiled_join(
-            with_lefts.where(F.col("is_left")).select(*lefts.columns),
-            with_rights.where(~F.col("is_left")).select(*rights.columns),
-            window,
-        )
+        lefts = with_lefts.where(F.col("is_left")).select(*left.columns)
+        rights = with_rights.where(~F.col("is_left")).select(*right.columns)
+        if overlapping:
+            return join_in_windows(lefts, rights, keys, time, windows)
+        return tiled_join(lefts, rights, [*keys, time])
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         fresh = batch.keep(rows)
         found = paired(fresh, fresh)
         if log.buckets():
-            earlier = recall(log, batch, fresh)
+            near = _times_in_reach(fresh, time, windows, run.time_bucket) if overlapping else fresh
+            earlier = recall(log, batch, near)
             found = found.union(paired(fresh, earlier)).union(paired(earlier, fresh))
         batch.emit(found, table)
         batch.emit(fresh, log)
 
-    return run.each_batch(both.where(all_present(*window)), handle)
+    return run.each_batch(both.where(all_present(*keys, time)), handle)
+
+
+def _times_in_reach(
+    rows: DataFrame, time: str, windows: TimeWindows, bucket: timedelta
+) -> DataFrame:
+    """At least one ``time`` in every time bucket that the windows of the rows reach into."""
+    first, last = map(F.unix_micros, windows.reach_of(time))
+    marks = F.array_append(F.sequence(first, last, F.lit(micros(bucket))), last)
+    starts = rows.select(windows.start_of(time).alias(time)).distinct()
+    return starts.select(F.explode(marks).alias(time)).select(F.timestamp_micros(time).alias(time))
 
 
 def keep_first_arrivals(
