@@ -16,6 +16,7 @@ from weirline.operators.blending import blending
 from weirline.operators.keyed_process import fold_keyed, process_keyed
 from weirline.operators.ranking import last_per_key
 from weirline.operators.running import max_of, min_of, running, sum_of
+from weirline.plans.lineage import cached_on_disk
 from weirline.sinks.table import Table, read_table
 from weirline.streaming.replay import replay
 from weirline.streaming.run import Batch, Run
@@ -42,8 +43,7 @@ def follow_sensors(
     """
     table = Table.create(readings.sparkSession, target, _SCHEMA)
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        before = batch.carried(rows.schema) if batch.number else _condensed(_steps(history))
+    def report(rows: DataFrame, batch: Batch, before: DataFrame) -> None:
         timeline = batch.keep(rows.unionByName(before.withColumn("is_live", F.lit(False))))
         totals = {name: total(name) for name, total in _TOTALS.items()}
         blends = process_keyed(timeline.drop(*totals), _SENSOR, _ORDER, _BLENDING)
@@ -59,6 +59,13 @@ def follow_sensors(
         }
         batch.emit(figures.where("is_live").withColumns(extremes), table)
 
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        if batch.number:
+            return report(rows, batch, batch.carried(rows.schema))
+        # Condensing takes several passes, which share one read of the columns that they need.
+        with cached_on_disk(counted(history).select(*_SENSOR, "seq", "ts", "vehicles")) as past:
+            report(rows, batch, _condensed(_steps(past)))
+
     return run.each_batch(_steps(readings), handle)
 
 
