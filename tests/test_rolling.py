@@ -1,10 +1,13 @@
 """How often the rolling figures go over their input, and how they treat odd, made-up rows."""
 
+from unittest.mock import patch
+
 import pytest
 
 from tests.comparing import assert_rows
 from tests.feeds import at
 from weirline.jobs.traffic.rolling import follow_sensors
+from weirline.plans import blocks
 
 READING = "seq bigint, sensor_id bigint, ts timestamp, vehicles int"
 
@@ -27,6 +30,14 @@ def test_history_is_read_once(spark, feed_of):
     assert rows_read.value == 20
 
 
+@pytest.mark.usefixtures("tiny_blocks")
+def test_history_and_batch_are_each_sampled_once(spark, feed_of):
+    history = spark.createDataFrame(readings(range(10)), READING)
+    with patch.object(blocks, "sample_of", wraps=blocks.sample_of) as sample_of:
+        feed_of(READING).play(follow_sensors, readings(range(10, 20)), history=history)
+    assert sample_of.call_count == 2
+
+
 def test_nulls_copies_and_empty_batches(spark, feed_of):
     past = [(1, 7, None, 4), (1, 7, None, 4), (2, None, at(2), 5), (3, 7, at(3), None)]
     with_nulls = [(None, 7, at(0), 8), (5, 7, at(5), 2), (6, None, at(6), 1)]

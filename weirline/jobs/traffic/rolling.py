@@ -16,6 +16,7 @@ from weirline.operators.blending import blending
 from weirline.operators.keyed_process import fold_keyed, process_keyed
 from weirline.operators.ranking import last_per_key
 from weirline.operators.running import max_of, min_of, running, sum_of
+from weirline.plans.blocks import BLOCK, with_blocks
 from weirline.plans.lineage import cached_on_disk
 from weirline.sinks.table import Table, read_table
 from weirline.streaming.replay import replay
@@ -45,11 +46,11 @@ def follow_sensors(
 
     def report(rows: DataFrame, batch: Batch, before: DataFrame) -> None:
         timeline = batch.keep(rows.unionByName(before.withColumn("is_live", F.lit(False))))
+        blocked = with_blocks(timeline, _SENSOR, _ORDER)
         totals = {name: total(name) for name, total in _TOTALS.items()}
-        blends = process_keyed(timeline.drop(*totals), _SENSOR, _ORDER, _BLENDING)
-        figures = batch.keep(
-            running(timeline, _SENSOR, _ORDER, **totals).join(blends, ["seq", *_SENSOR])
-        )
+        blends = process_keyed(blocked.drop(*totals), _SENSOR, _ORDER, _BLENDING)
+        so_far = running(blocked, _SENSOR, _ORDER, **totals).drop(BLOCK)
+        figures = batch.keep(so_far.join(blends, ["seq", *_SENSOR]))
         last = last_per_key(figures, _SENSOR, _ORDER).withColumn("amount", F.col("blended"))
         batch.carry(last.select(*rows.columns))
         extremes = {

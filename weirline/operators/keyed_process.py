@@ -66,7 +66,8 @@ def trace_process(
 ) -> DataFrame:
     """Run the process, going on from earlier ``final_states`` if given.
 
-    The result holds both what ``emitted_rows`` and what ``final_states`` take from it.
+    The result holds both what ``emitted_rows`` and what ``final_states`` take from it. Rows that
+    already have blocks for these keys and this order keep them, unless ``states`` must be placed.
     """
     state_type = StructType.fromDDL(process.state_schema)
     # A starting state travels as an extra row that sorts first, with the state in the last column.
@@ -77,7 +78,8 @@ def trace_process(
     if process.shortcut is None:
         blocked = seeded.withColumn(BLOCK, F.lit(0))
     else:
-        blocked = with_blocks(seeded, keys, order)
+        has_blocks = BLOCK in rows.columns and states is None
+        blocked = seeded if has_blocks else with_blocks(seeded.drop(BLOCK), keys, order)
         entries = _entry_states(blocked.where(F.col(BLOCK) > 0), keys, in_order, process)
         blocked = blocked.unionByName(entries, allowMissingColumns=True)
     step = process.step
