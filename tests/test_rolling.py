@@ -6,7 +6,9 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.feeds import at
+from weirline.jobs.traffic import rolling
 from weirline.jobs.traffic.rolling import follow_sensors
+from weirline.operators.ranking import last_per_key
 from weirline.plans import blocks
 
 READING = "seq bigint, sensor_id bigint, ts timestamp, vehicles int"
@@ -38,6 +40,20 @@ def test_history_and_batch_are_each_sampled_once(spark, feed_of):
     assert sample_of.call_count == 2
 
 
+@pytest.mark.usefixtures("tiny_blocks")
+def test_only_each_sensors_last_row_is_sorted_for_the_state(spark, feed_of, monkeypatch):
+    seqs = []
+
+    def recording(rows, keys, order):
+        seqs.extend(rows.toArrow()["seq"].to_pylist())
+        return last_per_key(rows, keys, order)
+
+    monkeypatch.setattr(rolling, "last_per_key", recording)
+    history = spark.createDataFrame([(1, 8, at(1), 3), *readings(range(50, 60))], READING)
+    feed_of(READING).play(follow_sensors, readings(range(10, 20)), history=history)
+    assert sorted(seqs) == [1, 19]
+
+
 def test_nulls_copies_and_empty_batches(spark, feed_of):
     past = [(1, 7, None, 4), (1, 7, None, 4), (2, None, at(2), 5), (3, 7, at(3), None)]
     with_nulls = [(None, 7, at(0), 8), (5, 7, at(5), 2), (6, None, at(6), 1)]
@@ -51,6 +67,15 @@ def test_nulls_copies_and_empty_batches(spark, feed_of):
     assert_rows(feed.table(), [(5, 7, 18, 2, 5, at(5), 8, None, at(0), 4), *of_copies])
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_copies_that_end_a_batch_leave_one_state(spark, feed_of):
+    feed, history = feed_of(READING), spark.createDataFrame(readings(range(1, 2)), READING)
+    first = readings(range(2, 11)) + [(11, 7, at(11), 40)] * 2
+    feed.play(follow_sensors, first, readings(range(12, 13)), history=history)
+    # The copies tie as the last row. The one carried has both in its sum and one in its blend.
+    assert_rows(feed.table().where("seq = 12"), [(12, 7, 102, 0, 5, at(5), 40, 11, at(11), 11)])
+
+
 def test_an_empty_history(spark, feed_of):
     feed = feed_of(READING)
     feed.play(follow_sensors, readings(range(3, 4)), history=spark.createDataFrame([], READING))

@@ -15,7 +15,7 @@ from weirline.jobs.traffic.readings import counted
 from weirline.operators.blending import blending
 from weirline.operators.keyed_process import fold_keyed, process_keyed
 from weirline.operators.ranking import last_per_key
-from weirline.operators.running import max_of, min_of, running, sum_of
+from weirline.operators.running import last_of, max_of, min_of, running, sum_of
 from weirline.plans.blocks import BLOCK, with_blocks
 from weirline.plans.lineage import cached_on_disk
 from weirline.sinks.table import Table, read_table
@@ -49,9 +49,13 @@ def follow_sensors(
         blocked = with_blocks(timeline, _SENSOR, _ORDER)
         totals = {name: total(name) for name, total in _TOTALS.items()}
         blends = process_keyed(blocked.drop(*totals), _SENSOR, _ORDER, _BLENDING)
-        so_far = running(blocked, _SENSOR, _ORDER, **totals).drop(BLOCK)
-        figures = batch.keep(so_far.join(blends, ["seq", *_SENSOR]))
-        last = last_per_key(figures, _SENSOR, _ORDER).withColumn("amount", F.col("blended"))
+        so_far = running(blocked, _SENSOR, _ORDER, **totals, last_seq=last_of("seq").overall())
+        figures = batch.keep(
+            so_far.join(blends, ["seq", *_SENSOR]).drop(BLOCK, "amount", "first_seq")
+        )
+        # Several rows may share a sensor's last seq, and only one of them is carried.
+        latest = figures.where(F.col("seq") == F.col("last_seq"))
+        last = last_per_key(latest, _SENSOR, _ORDER).withColumn("amount", F.col("blended"))
         batch.carry(last.select(*rows.columns))
         extremes = {
             f"{prefix}_{field}": F.col(row)[field]
